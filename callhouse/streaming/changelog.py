@@ -1,0 +1,53 @@
+"""Streaming results that grow with the calls and that a late call can revise.
+
+Rewriting such a result in every micro-batch would cost its whole size each time. Only the changes
+are appended instead: a row with weight +1 when it comes to hold, and again with -1 when it no
+longer does. Whoever acts on alerts can follow these entries.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from callhouse import schemas
+from callhouse.storage.table import Table
+from callhouse.streaming.runs import start
+
+# Takes a micro-batch, its number and the entries so far. Returns the rows of the part of the
+# result that the batch can affect, as they were before it and as they are after it.
+Revision = Callable[[DataFrame, int, DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def change_log(spark: SparkSession, folder: str, schema: StructType) -> Table:
+    """The entries of a result with this schema."""
+    return Table(spark, folder, schemas.struct(schema, weight=schemas.LONG))
+
+
+def holding(entries: DataFrame) -> DataFrame:
+    """The rows that hold now. Entries may be filtered first, by any of the row's columns."""
+    return _net(entries).drop("weight")
+
+
+def keep_revised(
+    stream: DataFrame, folder: str, schema: StructType, revise: Revision, every: str | None
+) -> StreamingQuery:
+    """Log what each micro-batch changes. Its number is committed with it, so it counts once."""
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        log = change_log(stream.sparkSession, folder, schema)
+        if number > log.mark("batch", default=-1):
+            before, after = revise(batch, number, log.read())
+            changes = before.select(*schema.names, F.lit(-1).alias("weight")).union(
+                after.select(*schema.names, F.lit(1))
+            )
+            log.append(_net(changes), batch=number)
+
+    return start(stream, f"{folder}/checkpoint", apply_batch, every)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    row = [name for name in entries.columns if name != "weight"]
+    return entries.groupBy(*row).agg(F.sum("weight").alias("weight")).where("weight != 0")
