@@ -27,8 +27,8 @@ def clean_text(text: Column) -> Column:
     """
     single_spaced = F.regexp_replace(text, f"(?=[^!-~])(?! [!-~]){WHITE_SPACE}+", " ")
     rewritten = F.regexp_replace(single_spaced, _CONTROL, "")
-    irregular = text.contains("  ") | text.rlike("[^ -~]")
-    return F.coalesce(F.trim(F.when(irregular, rewritten).otherwise(text)), F.lit(""))
+    plain = text.rlike(r"\A(?>[ -~]*)\z") & ~text.contains("  ")
+    return F.coalesce(F.trim(F.when(plain, text).otherwise(rewritten)), F.lit(""))
 
 
 def cleans_to_nothing(text: Column) -> Column:

@@ -6,10 +6,15 @@ that a match can have. It turns away most positions at once and never changes a
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 
-WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Unicode white space and the four ASCII separator controls. Java tests single Latin-1 members of a
+# class with one table lookup, but each range and property with a call of its own.
+_LATIN_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x20\x85\xa0"
+WHITE_SPACE = rf"[{_LATIN_SPACES}\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_MAYBE_SPACE = rf"{_LATIN_SPACES}\u1680-\u3000"
+
 TOKEN_CHAR = r"[\p{L}\p{N}_]"
 SEPARATOR = r"[^\p{L}\p{N}_]"
 NEVER = "(?!)"
@@ -29,26 +34,23 @@ def any_phrase(patterns: Sequence[str]) -> str:
     return f"(?d){guard}(?:{choice})"
 
 
-def any_word(words: Iterable[str]) -> str:
+def any_word(words: Collection[str]) -> str:
     """Matches one of the literal `words` if the token ends there."""
-    branches = [
+    if not words:
+        return NEVER
+    branches = "|".join(
         re.escape(initial) + "(?:" + "|".join(re.escape(word[1:]) for word in group) + ")"
         for initial, group in groupby(sorted(words), key=lambda word: word[0])
-    ]
-    return f"(?:{'|'.join(branches)})(?!{TOKEN_CHAR})" if branches else NEVER
-
-
-def separator_before(words: Iterable[str]) -> str:
-    """Matches a separator that one of `words` may follow. The text must end in a space."""
-    return _guard(f" {word} "[:4] for word in words) + SEPARATOR
+    )
+    return f"{_guard(words)}(?:{branches})(?!{TOKEN_CHAR})"
 
 
 def _guard(openings: Iterable[str]) -> str:
-    """Look-ahead that admits all `openings`, in which a space is anything but a plain letter."""
-    classes = [
-        "".join("[^a-z]" if char == " " else re.escape(char) for char in sorted(set(chars))[::-1])
+    """Look-ahead, as long as the shortest of the `openings`, that admits them all."""
+    classes = (
+        "".join(map(re.escape, sorted(set(chars) - {" "}))) + (_MAYBE_SPACE if " " in chars else "")
         for chars in zip(*openings)
-    ]
+    )
     return "(?=" + "".join(f"[{members}]" for members in classes) + ")"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callhouse import schemas
-from callhouse.functions.patterns import SEPARATOR, TOKEN_CHAR, any_word, separator_before
+from callhouse.functions.patterns import SEPARATOR, TOKEN_CHAR, any_word
 from callhouse.rules import Rules
 
 LABELS = ("positive", "neutral", "negative")
@@ -60,12 +60,10 @@ class Lexicon:
         """The parts of a lower-cased text that bear on its sentiment, as one short text."""
         if self._keep_contractions:
             lowered = F.regexp_replace(lowered, f"({TOKEN_CHAR})'(?={TOKEN_CHAR})", f"$1{_JOINER}")
-        passage = (
-            separator_before(self._keywords | self._negations)
-            + f"(?:{self._negation}{self._in_reach}|{any_word(self._keywords)})"
-        )
-        padded = F.concat(F.lit(" "), lowered, F.lit(" "))
-        return F.array_join(F.regexp_extract_all(padded, F.lit(passage), 0), "")
+        # The cheap test for the start of a token lets "égreat" through; later steps are exact.
+        passage = f"[^a-z](?:{self._negation}{self._in_reach}|{any_word(self._keywords)})"
+        found = F.regexp_extract_all(F.concat(F.lit(" "), lowered), F.lit(passage), 0)
+        return F.array_join(found, " ")
 
     def has_keyword(self, lowered: Column) -> Column:
         """Whether a lower-cased text holds any keyword."""

@@ -25,10 +25,12 @@ def turn_text(tagged_turn: Column) -> Column:
     return F.trim(F.regexp_replace(tagged_turn, rf"\A{_TAG}", ""))
 
 
-def turns_of(transcript: Column, who: str) -> Column:
-    """The untrimmed text of every turn of one of the `SPEAKERS`."""
-    turn = rf"(?s)(?:\A| )(?i:{who}):(.*?)(?= {_TAG}|\z)"
-    return F.regexp_extract_all(transcript, F.lit(turn), 1)
+def turns_of(lowered: Column, who: str) -> Column:
+    """The untrimmed text of every turn of one of the `SPEAKERS` in a lower-cased transcript."""
+    (other,) = set(SPEAKERS) - {who}
+    pieces = F.split(F.concat(F.lit(" "), lowered), f" {who}:")
+    after_own_tags = F.filter(pieces, lambda _, index: index > 0)
+    return F.transform(after_own_tags, lambda piece: F.substring_index(piece, f" {other}:", 1))
 
 
 def joined(turn_texts: Column, gap_tokens: int = 0) -> Column:
@@ -36,6 +38,6 @@ def joined(turn_texts: Column, gap_tokens: int = 0) -> Column:
     return F.array_join(turn_texts, " " + "_ " * gap_tokens)
 
 
-def speech_of(transcript: Column, who: str, gap_tokens: int = 0) -> Column:
-    """All turns of one of the `SPEAKERS`, `joined`."""
-    return joined(turns_of(transcript, who), gap_tokens)
+def speech_of(lowered: Column, who: str, gap_tokens: int = 0) -> Column:
+    """The `turns_of` a speaker, `joined`."""
+    return joined(turns_of(lowered, who), gap_tokens)

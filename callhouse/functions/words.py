@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from callhouse.functions.patterns import TOKEN_CHAR
 
+_PARTS = (("first", 1), ("second", 2), ("third", 3))
 
-def tokens(text: Column) -> Column:
-    """The runs of letters, numbers and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{TOKEN_CHAR}+"), 0)
 
+def tokens(lowered: Column) -> Column:
+    """The runs of letters, numbers and underscores in a lower-cased text column.
 
-def ngrams(words: Column, size: int) -> Column:
-    """Every `size` successive tokens, joined by single spaces; overlapping ones too."""
-    phrase = " ".join(["[^ ]+"] * size)
-    return F.regexp_extract_all(F.array_join(words, " "), F.lit(rf"\G(?=({phrase}))[^ ]+ ?"), 1)
+    The column is read more than once, as ASCII text is split by a pattern twice as fast.
+    """
+    is_ascii = F.octet_length(lowered) == F.length(lowered)
+    return F.when(is_ascii, F.regexp_extract_all(lowered, F.lit(r"\w+"), 0)).otherwise(
+        F.regexp_extract_all(lowered, F.lit(f"{TOKEN_CHAR}+"), 0)
+    )
+
+
+def trigrams(words: Column) -> Column:
+    """Every three successive elements of an array column, as structs for `phrase_of`."""
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    return F.arrays_zip(*(F.slice(words, start, count).alias(name) for name, start in _PARTS))
+
+
+def phrase_of(trigram: Column) -> Column:
+    """The tokens of one of the `trigrams`, joined by single spaces."""
+    return F.concat_ws(" ", *(trigram[name] for name, _ in _PARTS))

@@ -1,13 +1,13 @@
 """Models of agents: fair conversion rates, and segments of similar performance."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callhouse.learning.clusters import k_means
 from callhouse.operators.marts import metric_date, tallies
 from callhouse.reports.agents import MIN_CALLS
 from callhouse.storage.scratch import checkpointed
@@ -85,32 +85,30 @@ def segments(agent_mart: DataFrame, count: int = 4, min_calls: int = MIN_CALLS)
         .repartition("agent_name")
         .sortWithinPartitions("agent_name")
     )
-    moments = agents.agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in SEGMENT_MEASURES)).first()
-    if moments[0][0] is None:
-        return agents.selectExpr("agent_name", "total_calls", "1 AS segment", "0d AS distance")
-
-    point = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(SEGMENT_MEASURES, moments, strict=True)
-    ]
+    point = _standardised(agents, SEGMENT_MEASURES)
     points = agents.withColumn("features", array_to_vector(F.array(*point)))
-    clustered = KMeans(k=count, seed=1, maxIter=60).fit(points).transform(points)
-    centres = sorted(
-        clustered.groupBy("prediction").agg(F.array(*map(F.avg, point)).alias("mean")).collect(),
-        key=lambda cluster: cluster.mean,
-    )
-    memberships = (
-        F.when(
-            F.col("prediction") == cluster,
-            F.struct(F.lit(number).alias("segment"), _distance(point, mean).alias("distance")),
-        )
-        for number, (cluster, mean) in enumerate(centres, start=1)
-    )
-    return clustered.withColumn("own", F.coalesce(*memberships)).select(
-        "agent_name", "total_calls", "own.*"
+    clustered = k_means(points, count, iterations=60).assign(points)
+    means = clustered.groupBy("cluster").agg(F.array(*map(F.avg, point)).alias("mean")).collect()
+
+    segment, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
+    for number, (cluster, mean) in enumerate(sorted(means, key=lambda row: row.mean), start=1):
+        member = F.col("cluster") == cluster
+        segment = F.when(member, number).otherwise(segment)
+        distance = F.when(member, _distance(point, mean)).otherwise(distance)
+    return clustered.select(
+        "agent_name", "total_calls", segment.alias("segment"), distance.alias("distance")
     )
 
 
+def _standardised(rows: DataFrame, measures: Sequence[str]) -> list[Column]:
+    """Each measure with mean 0 and variance 1 over the rows; a constant one as 0."""
+    moments = rows.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures))
+    return [
+        (F.col(name) - mean) / spread if varies else F.lit(0.0)
+        for name, (mean, spread, varies) in zip(measures, moments.first(), strict=True)
+    ]
+
+
 def _distance(point: list[Column], centre: list[float]) -> Column:
     return F.sqrt(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)))
 

@@ -1,17 +1,17 @@
 """Discover why customers call."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callhouse.functions.arithmetic import percent
-from callhouse.functions.turns import speech_of
+from callhouse.functions.turns import SPEAKERS, speech_of
 from callhouse.functions.words import tokens
-from callhouse.operators.frames import computed_once
+from callhouse.learning.clusters import Clusters, k_means
 from callhouse.operators.marts import tallies
 from callhouse.operators.ordering import place_few
+from callhouse.operators.scoring import with_scored_text
 from callhouse.storage.scratch import checkpointed
 
 NO_TOPIC = "(no subject words)"
@@ -61,30 +61,30 @@ def assign_topics(calls: DataFrame, max_topics: int = 24) -> DataFrame:
     if not vocabulary:
         return calls.select("call_id", F.lit(NO_TOPIC).alias("topic"))
 
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    words = calls.select("call_id", F.array_intersect(tokens(F.col("transcript_text")), known).alias("words"))
+    on_subject = F.filter(tokens(F.col("scored_text")), lambda word: word.isin(vocabulary))
+    words = with_scored_text(calls).select("call_id", on_subject.alias("words"))
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(words)
     vectors = checkpointed(
         Normalizer(inputCol="counts", outputCol="features")
         .transform(counted)
         .select("call_id", "features", (F.size("words") > 0).alias("has_subject"))
     )
-    model = KMeans(k=max_topics, seed=1, maxIter=8).fit(vectors.where("has_subject"))
-    names = _topic_names(np.array(model.clusterCenters()), model.summary.clusterSizes, vocabulary)
-    topic = F.when(F.col("has_subject"), F.get(F.lit(names), "prediction")).otherwise(NO_TOPIC)
-    return model.transform(vectors).select("call_id", topic.alias("topic"))
+    clusters = k_means(vectors.where("has_subject"), max_topics, iterations=8)
+    names = F.lit(_topic_names(clusters, vocabulary))
+    topic = F.when(F.col("has_subject"), F.get(names, "cluster")).otherwise(NO_TOPIC)
+    return clusters.assign(vectors).select("call_id", topic.alias("topic"))
 
 
 def subject_words(calls: DataFrame) -> list[str]:
     """The commonest words that one speaker takes up from the other.
 
-    Greetings and scripts belong to one speaker and filler words to any call, so both drop out
-    without a list of stop words.
+    Greetings and scripts belong to one speaker and small talk to any call, so both drop out.
     """
-    text, agent, customer = F.col("transcript_text"), F.col("agent"), F.col("customer")
-    spoken = computed_once(
-        calls,
-        **{who: F.array_distinct(tokens(speech_of(text, who))) for who in ("agent", "customer")},
+    agent, customer = F.col("agent"), F.col("customer")
+    spoken = (
+        with_scored_text(calls)
+        .select(*(speech_of(F.col("scored_text"), who).alias(who) for who in SPEAKERS))
+        .select(*(F.array_distinct(tokens(F.col(who))).alias(who) for who in SPEAKERS))
     )
     uses = spoken.select(
         F.posexplode(F.array(agent, customer, F.array_intersect(agent, customer))).alias("by", "words")
@@ -96,13 +96,15 @@ def subject_words(calls: DataFrame) -> list[str]:
     echoed = counts.where(
         (both >= MIN_ECHOES) & (both * float(calls.count()) >= MIN_ECHO_LIFT * agent * customer)
     )
-    return [row.word for row in echoed.orderBy(both.desc(), "word").take(VOCABULARY_SIZE)]
+    function_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    commonest = echoed.orderBy(both.desc(), "word").take(VOCABULARY_SIZE)
+    return [row.word for row in commonest if row.word not in function_words]
 
 
-def _topic_names(centres: np.ndarray, sizes: list[int], vocabulary: list[str]) -> list[str]:
+def _topic_names(clusters: Clusters, vocabulary: list[str]) -> list[str]:
     """Merge similar clusters, the closest first, and give each cluster the name of its topic."""
-    groups = [[cluster] for cluster in range(len(centres))]
-    weights = centres * np.array(sizes[: len(centres)])[:, None]
+    weights = np.array(clusters.centres) * np.array(clusters.sizes)[:, None]
+    groups = [[cluster] for cluster in range(len(weights))]
     while True:
         sums = np.array([weights[group].sum(axis=0) for group in groups])
         directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
@@ -116,4 +118,4 @@ def _topic_names(centres: np.ndarray, sizes: list[int], vocabulary: list[str]) -
     for group, total in zip(groups, sums, strict=True):
         leading = [i for i in np.argsort(-total, kind="stable")[:NAMING_WORDS] if total[i] > 0]
         names |= dict.fromkeys(group, ", ".join(vocabulary[i] for i in leading))
-    return [names[cluster] for cluster in range(len(centres))]
+    return [names[cluster] for cluster in range(len(weights))]

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from callhouse.functions import sentiment, turns
 from callhouse.functions.cleaning import word_count
 from callhouse.functions.clock import day_of
-from callhouse.functions.words import ngrams, tokens
+from callhouse.functions.phrases import as_scored
+from callhouse.functions.words import tokens
 from callhouse.operators.frames import stack
+from callhouse.operators.scoring import with_customer_speech, with_sentiment
+from callhouse.rules import Rules
 from callhouse.storage.scratch import checkpointed
 from callhouse.tuning.reviews import latest_labels
 
@@ -24,6 +27,8 @@ HASHED_FEATURES = 2**14
 # Sums over tasks differ in their last digits from run to run; published scores don't.
 SCORE_DECIMALS = 6
 
+_FEATURE_RULES = Rules(straighten_apostrophes=True, keep_contractions=True)
+
 
 class TranscriptModel(ABC):
     """A model of one review label that sees nothing of a call but its transcript."""
@@ -106,7 +111,7 @@ class TranscriptModel(ABC):
 
 
 class ConversionClassifier(TranscriptModel):
-    """The chance that a call made a sale: logistic regression on the customer's words and word pairs."""
+    """The chance that a call made a sale: logistic regression on the customer's words."""
 
     score_column = "probability"
     saved_as = LogisticRegressionModel
@@ -119,7 +124,7 @@ class ConversionClassifier(TranscriptModel):
         return label.cast("int")
 
     def with_features(self, calls: DataFrame) -> DataFrame:
-        return _with_hashed_words(calls)
+        return _with_hashed_words(_with_customer_words(calls))
 
     def estimator(self) -> Estimator:
         return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
@@ -129,7 +134,10 @@ class ConversionClassifier(TranscriptModel):
 
 
 class SentimentClassifier(TranscriptModel):
-    """The mood of a call: multinomial regression on the customer's words and word pairs."""
+    """The mood of a call: multinomial regression on the customer's words.
+
+    A bag of words can't see negation, so the keyword rules' verdict is a feature too.
+    """
 
     score_column = "predicted"
     saved_as = LogisticRegressionModel
@@ -143,7 +151,8 @@ class SentimentClassifier(TranscriptModel):
         return F.array_position(F.lit(list(sentiment.LABELS)), label) - 1
 
     def with_features(self, calls: DataFrame) -> DataFrame:
-        return _with_hashed_words(calls)
+        ruled = with_sentiment(_with_customer_words(calls), _FEATURE_RULES)
+        return _with_hashed_words(ruled, F.concat(F.lit("keywords say "), "sentiment_score"))
 
     def estimator(self) -> Estimator:
         return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
@@ -184,14 +193,19 @@ class TalkTimeModel(TranscriptModel):
         return F.round(F.greatest("prediction", F.lit(0.0)), SCORE_DECIMALS)
 
 
-def _with_hashed_words(calls: DataFrame) -> DataFrame:
-    """Which words and word pairs the customer used; in an untagged transcript, anybody."""
-    text, words = F.col("transcript_text"), F.col("_words")
-    speech = F.coalesce(F.nullif(turns.speech_of(text, "customer", gap_tokens=1), F.lit("")), text)
-    terms = calls.withColumn("_words", tokens(speech)).withColumn(
-        "_terms", F.concat(words, ngrams(words, 2))
-    )
+def _with_hashed_words(calls: DataFrame, *further_terms: Column) -> DataFrame:
+    """Add `features`: which tokens `scored_text` holds, and any further terms."""
+    terms = F.concat(tokens(F.col("scored_text")), F.array(*further_terms))
     hashing = HashingTF(
-        inputCol="_terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return hashing.transform(calls.withColumn("terms", terms))
+
+
+def _with_customer_words(calls: DataFrame) -> DataFrame:
+    """Put the customer's words in `scored_text`; all words, if the transcript has no tags."""
+    untagged = F.size("customer_turns") == 0
+    whole = as_scored(F.col("transcript_text"), _FEATURE_RULES)
+    return with_customer_speech(calls, _FEATURE_RULES).withColumn(
+        "scored_text", F.when(untagged, whole).otherwise(F.col("scored_text"))
     )
-    return hashing.transform(terms).drop("_words", "_terms")

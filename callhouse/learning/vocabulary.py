@@ -6,15 +6,17 @@ seeds and the call as context. It needs no labels.
 
 from dataclasses import replace
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callhouse.functions import phrases, turns
+from callhouse.functions import turns
 from callhouse.functions.sentiment import Lexicon
 from callhouse.functions.words import tokens
 from callhouse.operators.frames import stack
+from callhouse.operators.marts import tallies
 from callhouse.operators.ordering import first_places
-from callhouse.operators.scoring import with_sentiment_label
+from callhouse.operators.scoring import with_customer_speech, with_sentiment
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.storage.scratch import checkpointed
 
@@ -44,7 +46,8 @@ def suggest_sentiment_words(
         cell + 0.5 for cell in (positive, all_positive - positive, negative, all_negative - negative)
     )
     log_odds, error = F.log(a * d / (b * c)), F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
-    candidates = counts.where(word.rlike(r"\A\p{L}{3,}\z") & ~word.isin(*rules.negation_words)).select(
+    function_words = [*StopWordsRemover.loadDefaultStopWords("english"), *rules.negation_words]
+    candidates = counts.where(word.rlike(r"\A\p{Ll}{3,}\z") & ~word.isin(function_words)).select(
         word,
         F.when(log_odds > 0, "positive").otherwise("negative").alias("suggested_list"),
         positive,
@@ -64,14 +67,13 @@ def suggest_sentiment_words(
 
 
 def _calls_per_word(calls: DataFrame, rules: Rules) -> DataFrame:
-    lexicon, said, mood = Lexicon(rules), F.col("said"), F.col("mood")
-    own_turns = calls.select(turns.turns_of(F.col("transcript_text"), "customer").alias("said"))
-    plain = F.filter(said, lambda turn: ~lexicon.has_keyword(phrases.as_scored(turn, rules)))
-    words = F.array_distinct(tokens(turns.joined(plain)))
+    lexicon, mood = Lexicon(rules), F.col("sentiment_score")
+    moody = with_sentiment(with_customer_speech(calls, rules), rules).where(mood != "neutral")
+    without_keywords = F.filter("customer_turns", lambda turn: ~lexicon.has_keyword(turn))
+    words = F.array_append(F.array_distinct(tokens(F.col("rest"))), _ANY_WORD)
     return (
-        with_sentiment_label(own_turns, "mood", rules, turns.joined(said, rules.negation_reach))
-        .where(mood != "neutral")
-        .select(mood, F.explode(F.array_append(words, _ANY_WORD)).alias("word"))
+        moody.withColumn("rest", turns.joined(without_keywords))
+        .select(mood, F.explode(words).alias("word"))
         .groupBy("word")
-        .agg(*(F.count_if(mood == side).alias(f"{side}_calls") for side in ("positive", "negative")))
+        .agg(*tallies("positive_calls", "negative_calls"))
     )

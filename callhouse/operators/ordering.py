@@ -2,16 +2,16 @@
 
 A window function sends each of its groups to one task. Here the rows are range-partitioned into
 slices of even size instead, whatever their groups, and each slice only learns one number about
-the slices before it. Range boundaries come from a sample, so the slices are checkpointed before
-they are read twice.
+the slices before it. Range boundaries come from a sample, so the slices are stored before they
+are read twice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from callhouse.storage.scratch import checkpointed
+from callhouse.storage.scratch import checkpointed, scratch_folder, written
 
 
 def first_places(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -26,21 +26,26 @@ def place_few(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 def place_all(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Add `place`, from 1 in an `order` without ties, for each group of non-null `within` keys."""
-    sliced = checkpointed(
-        rows.orderBy(*within, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+    slices = Observation()
+    numbered = rows.orderBy(*within, *order).withColumns(
+        {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    )
+    # As Parquet, the slices can be counted without reading wide columns again.
+    sliced = written(
+        numbered.observe(slices, F.max("_slice").alias("last")),
+        f"{scratch_folder(rows.sparkSession, 'places')}/slices",
     )
+    if not within and not slices.get["last"]:
+        return sliced.select(*rows.columns, (F.col("_serial") + 1).alias("place"))
+
     # Serial numbers are consecutive inside a slice, so one shift turns them into places.
     shifts = (
         sliced.groupBy(*within, "_slice")
         .agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
         .select(*within, "_slice", (_before("_size", within) + 1 - F.col("_first")).alias("_shift"))
     )
-    one_row_per_partition = not within
-    placed = sliced.join(
-        F.broadcast(shifts) if one_row_per_partition else shifts, [*within, "_slice"]
-    )
+    # Without groups there is one shift per shuffle partition, which bounds the broadcast.
+    placed = sliced.join(shifts if within else F.broadcast(shifts), [*within, "_slice"])
     return placed.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("place"))
 
 

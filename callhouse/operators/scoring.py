@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
-from callhouse.functions import phrases, sentiment
+from callhouse.functions import phrases, sentiment, turns
 from callhouse.operators.frames import computed_once
 from callhouse.rules import STANDARD_RULES, Rules
 
@@ -16,24 +16,34 @@ BASE_CONFIDENCE = 0.7
 LATE_AGREEMENT_BONUS = 0.3
 
 
+def with_scored_text(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add `scored_text`, the form of the transcript that the rules are matched against.
+
+    The steps below share this column. It is kept if it is there, so a caller can also put part of
+    a call in it.
+    """
+    if "scored_text" in calls.columns:
+        return calls
+    return computed_once(calls, scored_text=phrases.as_scored(F.col("transcript_text"), rules))
+
+
 def with_conversion(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add `is_conversion`, `conversion_phrase` and `confidence`."""
-    transcript, match = F.col("transcript_text"), F.col("_agreement")
-    text = phrases.as_scored(transcript, rules)
+    text, match = F.col("scored_text"), F.col("_agreement")
+    matched = computed_once(
+        with_scored_text(calls, rules),
+        _agreement=phrases.first_match(text, rules.conversion_patterns),
+    )
     found = match != ""
-    progress = phrases.first_match_offset(text, match) / F.length(transcript)
+    progress = phrases.first_match_offset(text, match) / F.length("transcript_text")
     confidence = F.least(BASE_CONFIDENCE + progress * LATE_AGREEMENT_BONUS, F.lit(1.0))
-    return (
-        computed_once(calls, _agreement=phrases.first_match(text, rules.conversion_patterns))
-        .withColumns(
-            {
-                "is_conversion": found,
-                "conversion_phrase": F.when(found, F.substring(match, 1, phrases.PHRASE_LENGTH)),
-                "confidence": F.when(found, confidence).otherwise(0.0),
-            }
-        )
-        .drop("_agreement")
-    )
+    return matched.withColumns(
+        {
+            "is_conversion": found,
+            "conversion_phrase": F.when(found, F.substring(match, 1, phrases.PHRASE_LENGTH)),
+            "confidence": F.when(found, confidence).otherwise(0.0),
+        }
+    ).drop(match)
 
 
 def with_upsell(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -42,55 +52,57 @@ def with_upsell(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     A phrase without a number nearby is no upsell. A number too large to be money, usually a phone
     or account number, sets `amount_overflow` and leaves the amount null.
     """
-    transcript, match, number = F.col("transcript_text"), F.col("_offer"), F.col("_number")
-    text = phrases.as_scored(transcript, rules)
+    text, match, number = F.col("scored_text"), F.col("_offer"), F.col("_number")
+    matched = computed_once(
+        with_scored_text(calls, rules), _offer=phrases.first_match(text, rules.upsell_patterns)
+    )
     offset = phrases.first_match_offset(text, match)
-    nearby = phrases.number_near(transcript, offset, match, rules.amount_window)
-    matched = computed_once(calls, _offer=phrases.first_match(text, rules.upsell_patterns))
+    nearby = phrases.number_near(F.col("transcript_text"), offset, match, rules.amount_window)
+    quoted = computed_once(matched, _number=F.when(match != "", nearby).otherwise(""))
     priced, amount = number != "", phrases.to_amount(number)
-    return (
-        computed_once(matched, _number=F.when(match != "", nearby).otherwise(""))
-        .withColumns(
-            {
-                "upsell_amount": F.when(priced, amount).otherwise(F.lit(0).cast(schemas.AMOUNT)),
-                "upsell_product": F.when(priced, phrases.product_name(match)),
-                "amount_overflow": priced & amount.isNull(),
-            }
-        )
-        .drop("_offer", "_number")
-    )
-
+    return quoted.withColumns(
+        {
+            "upsell_amount": F.when(priced, amount).otherwise(F.lit(0).cast(schemas.AMOUNT)),
+            "upsell_product": F.when(priced, phrases.product_name(match)),
+            "amount_overflow": priced & amount.isNull(),
+        }
+    ).drop(match, number)
 
-def with_sentiment(
-    calls: DataFrame, rules: Rules = STANDARD_RULES, text: Column | None = None
-) -> DataFrame:
-    """Add `sentiment_score`, `sentiment_confidence` and both keyword counts.
 
-    The whole transcript is scored unless another `text` is given.
-    """
-    lexicon = sentiment.Lexicon(rules)
-    text = phrases.as_scored(F.col("transcript_text") if text is None else text, rules)
-    positives, negatives = lexicon.counts(F.col("_passages"))
+def with_sentiment(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add `sentiment_score`, `sentiment_confidence` and both keyword counts."""
+    lexicon, passages = sentiment.Lexicon(rules), F.col("_passages")
+    positives, negatives = lexicon.counts(passages)
     counted = computed_once(
-        calls.withColumn("_passages", lexicon.passages(text)),
+        with_scored_text(calls, rules).withColumn(
+            "_passages", lexicon.passages(F.col("scored_text"))
+        ),
         positive_keywords_count=positives,
         negative_keywords_count=negatives,
     )
     counts = F.col("positive_keywords_count"), F.col("negative_keywords_count")
-    return counted.drop("_passages").withColumns(
+    return counted.withColumns(
         {
             "sentiment_score": sentiment.label(*counts),
             "sentiment_confidence": sentiment.confidence(*counts),
         }
-    )
+    ).drop(passages)
 
 
-def with_sentiment_label(
-    calls: DataFrame, name: str, rules: Rules = STANDARD_RULES, text: Column | None = None
-) -> DataFrame:
+def with_sentiment_label(calls: DataFrame, name: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add only the label of `with_sentiment`, as column `name`."""
-    scored = with_sentiment(calls, rules, text)
-    return scored.select(*calls.columns, F.col("sentiment_score").alias(name))
+    return with_sentiment(calls, rules).select(*calls.columns, F.col("sentiment_score").alias(name))
+
+
+def with_customer_speech(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Narrow `scored_text` to the customer's words, which are also added as `customer_turns`.
+
+    Filler tokens between the turns keep a negation from reaching into the next one.
+    """
+    said = turns.turns_of(F.col("scored_text"), "customer")
+    return computed_once(with_scored_text(calls, rules), customer_turns=said).withColumn(
+        "scored_text", turns.joined(F.col("customer_turns"), rules.negation_reach)
+    )
 
 
 def score_calls(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -39,26 +39,26 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def clean_calls(records: DataFrame) -> DataFrame:
     """The valid raw records as cleaned calls. Repeats stay, and so do any further columns."""
-    return _cleaned(records.where(reject_reason().isNull()))
+    return cleaned(records.where(reject_reason().isNull()))
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """One row per file: its cleaned call, which is valid unless there is a `reason` against it."""
-    return _cleaned(parse_files(files).withColumn("reason", F.coalesce("reason", reject_reason())))
+    """The raw record of each file, with the `reason` of any layer against storing it."""
+    return parse_files(files).withColumn("reason", F.coalesce("reason", reject_reason()))
 
 
 def measure_transcripts(records: DataFrame) -> DataFrame:
     """Add `clean_text`, its length and word count, and both estimates of the call's duration."""
     text = F.col("clean_text")
-    return (
-        records.withColumn("clean_text", cleaning.clean_text(F.col("transcript_text")))
-        .withColumns({"transcript_length": F.length(text), "word_count": cleaning.word_count(text)})
-        .withColumns(
-            {
-                "seconds_by_words": cleaning.seconds_by_words(F.col("word_count")),
-                "seconds_by_characters": cleaning.seconds_by_characters(F.col("transcript_length")),
-            }
-        )
+    length, words = F.length(text), cleaning.word_count(text)
+    texts = computed_once(records, clean_text=cleaning.clean_text(F.col("transcript_text")))
+    return texts.withColumns(
+        {
+            "transcript_length": length,
+            "word_count": words,
+            "seconds_by_words": cleaning.seconds_by_words(words),
+            "seconds_by_characters": cleaning.seconds_by_characters(length),
+        }
     )
 
 
@@ -69,7 +69,8 @@ def agent_spellings(records: DataFrame) -> DataFrame:
     return spellings.select("raw_name", stored.alias("agent_name"), F.col("count").alias("records"))
 
 
-def _cleaned(records: DataFrame) -> DataFrame:
+def cleaned(records: DataFrame) -> DataFrame:
+    """Raw records in the form of stored calls, whether or not they are valid."""
     raw = ("call_id", "agent_name", "raw_timestamp", "transcript_text")
     return measure_transcripts(records).select(
         cleaning.clean_call_id(F.col("call_id")).alias("call_id"),

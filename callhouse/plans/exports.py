@@ -71,7 +71,8 @@ def export_dashboard(
 
 def document_export(spark: SparkSession, folder: str) -> Table:
     """The export in `folder`: JSON Lines with one call document per line."""
-    return Table(spark, folder, schemas.CALL_DOCUMENT, "json", {**JSON_OPTIONS, "mode": "FAILFAST"})
+    options = {**JSON_OPTIONS, "mode": "FAILFAST"}
+    return Table(spark, folder, schemas.CALL_DOCUMENT, file_format="json", read_options=options)
 
 
 def export_documents(calls: DataFrame, folder: str) -> int:

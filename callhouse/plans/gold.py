@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
-from callhouse.functions.clock import month_of
 from callhouse.operators import backlog, scoring
 from callhouse.operators.keys import without_keys_of
 from callhouse.plans.marts import refresh_marts
@@ -84,14 +83,13 @@ def catch_up(
     scorer, runs = _Scorer(warehouse, rules), []
     calls = scorer.untried()
     if calls is not None:
-        by_month = calls.withColumn("month_start", month_of(F.col("call_timestamp")))
-        with staged(by_month, partition_by=["month_start"]) as waiting:
-            months = sorted(waiting.groupBy("month_start").count().collect(), reverse=True)
+        with staged(calls, partition_by=["call_month"]) as waiting:
+            months = sorted(waiting.groupBy("call_month").count().collect(), reverse=True)
             fact_rows, left = scorer.fact.count(), sum(taken for _, taken in months)
             for number, (month, taken) in enumerate(months[:max_runs], start=1):
                 left -= taken
                 marks = {} if left else scorer.all_tried
-                added = scorer.append(waiting.where(F.col("month_start") == month), **marks)
+                added = scorer.append(waiting.where(F.col("call_month").cast("string") == str(month)), **marks)
                 fact_rows += added
                 figures = (number, month, taken, added, fact_rows, left)
                 runs.append(dict(zip(CATCH_UP_RUNS.names, figures, strict=True)))

@@ -59,7 +59,7 @@ def load_files(
 ) -> FileIntake:
     """Add the calls in the files to silver. Of several files with one call, `order` picks."""
     return _sort_files(
-        silver.check_files(files),
+        silver.cleaned(silver.check_files(files)),
         warehouse,
         lambda calls, count: _store_calls(calls, count, warehouse, order),
     )

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callhouse.functions.clock import month_of
 from callhouse.operators.keys import upserted
 from callhouse.operators.marts import AGENTS, DAYS, added_up, metric_date
 from callhouse.plans.steps import in_parallel, stamped
-from callhouse.storage.scratch import checkpointed
 from callhouse.storage.table import Table
 from callhouse.storage.warehouse import AGENT_MART, DAILY_MART, FACT, Warehouse
 
@@ -51,15 +51,20 @@ def upsert_days(daily_mart: Table, tallied: DataFrame) -> None:
     daily_mart.replace(upserted(daily_mart.read(), rows, [DAYS.key]), fact_version=0)
 
 
-def repair_days(daily_mart: Table, fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Recompute the days that a batch of new or late rows of `fact` touches.
+def repair_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Recompute the days of the daily mart that a batch of new or late fact rows touches.
 
-    Returns those days as now stored, with `calls_before`. Repeating a repair changes no measure.
+    Only the months of those days are read. Returns the days as now stored, with `calls_before`.
+    Repeating a repair changes no measure.
     """
-    # One row per date, so the calendar bounds this broadcast.
-    touched = F.broadcast(checkpointed(batch.select(metric_date()).distinct()))
-    before = daily_mart.read().select(DAYS.key, F.col("total_calls").alias("calls_before"))
-    calls = fact.select("*", metric_date()).join(touched, DAYS.key, "left_semi")
-    upsert_days(daily_mart, DAYS.tally(calls))
-    repaired = daily_mart.read().select(*DAYS.columns).join(touched, DAYS.key, "left_semi")
+    day, month = F.unix_date(metric_date()), F.unix_date(month_of(F.col("call_timestamp")))
+    # One row per date, so the calendar bounds what is fetched.
+    month_of_day = dict(batch.select(day, month).distinct().collect())
+    days, months = list(month_of_day), list(set(month_of_day.values()))
+
+    mart = warehouse.table(DAILY_MART)
+    before = mart.read().select(DAYS.key, F.col("total_calls").alias("calls_before"))
+    calls = warehouse.read(FACT).where(F.unix_date("call_month").isin(months) & day.isin(days))
+    upsert_days(mart, DAYS.tally(calls))
+    repaired = mart.read().select(*DAYS.columns).where(F.unix_date(DAYS.key).isin(days))
     return repaired.join(before, DAYS.key, "left").fillna({"calls_before": 0})

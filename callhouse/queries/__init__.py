@@ -4,3 +4,22 @@ The folder is never written to: a job that writes does so in a scratch copy and
 stored. Beside each module, `<module>_sql.py` states the same results in DuckDB's SQL, without any
 of the library's code; the tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callhouse.queries import audits, loads, models, records, reports, scores, streams
+
+MODULES = (records, loads, scores, reports, audits, streams, models)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all `MODULES`."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

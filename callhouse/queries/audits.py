@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callhouse.reports import quality
-from callhouse.sources.dataset import Dataset
+from callhouse.sources.call_files import listed
+from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER
 
 
@@ -19,6 +20,12 @@ def silver_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(data.read(SILVER), data.read(FACT))
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files and raw records each check rejects."""
+    data = Dataset(spark, data_dir)
+    return quality.rejects_by_reason(listed(data.read(CALL_FILES, spread=True)), data.read(BRONZE))
+
+
 def ingest_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a silver load does with the raw records of each arrival day."""
     data = Dataset(spark, data_dir)

@@ -39,6 +39,14 @@ SILVER_GOLD_RECONCILE = f"""
     UNION ALL SELECT call_id, 'differs', concat_ws(',', {_DIFFERING}) AS names
     FROM {_SILVER} AS s JOIN {_FACT} AS g USING (call_id) WHERE names <> ''"""
 
+REJECTS_BY_REASON = f"""
+    SELECT delivery, {sql.STAGE_OF_REASON} AS stage, reason, count(*) AS rejected,
+           {sql.half_up("100 * count(*)", "sum(count(*)) OVER (PARTITION BY delivery)")}
+               AS share_pct
+    FROM (SELECT 'files' AS delivery, reason FROM ({sql.CHECKED_FILES})
+          UNION ALL SELECT 'records', reason FROM ({sql.CHECKED_RECORDS}))
+    GROUP BY delivery, reason QUALIFY reason IS NOT NULL"""
+
 INGEST_FUNNEL_DAILY = f"""
     SELECT received_at::DATE AS received_date, count(*) AS records,
            {sql.count_where("fate = 'rejected'")} AS rejected,

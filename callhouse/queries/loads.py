@@ -96,11 +96,11 @@ def late_calls_daily_repair(
     spark: SparkSession, data_dir: str, cut_off: date = date(2025, 4, 7)
 ) -> DataFrame:
     """Write the daily mart as it stood on `cut_off`, then repair and return the days touched since."""
-    data = Dataset(spark, data_dir)
-    fact, mart = data.read(FACT), data.working_copy().table(DAILY_MART)
+    warehouse = Dataset(spark, data_dir).working_copy(FACT)
+    fact = warehouse.read(FACT)
     known = (day_of(F.col("created_at")) < cut_off).eqNullSafe(True)
-    marts.upsert_days(mart, DAYS.tally(fact.where(known)))
-    return marts.repair_days(mart, fact, batch=fact.where(~known))
+    marts.upsert_days(warehouse.table(DAILY_MART), DAYS.tally(fact.where(known)))
+    return marts.repair_days(warehouse, batch=fact.where(~known))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:

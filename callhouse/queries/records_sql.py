@@ -18,10 +18,7 @@ BRONZE_INGEST = f"""
     FROM ({sql.PARSED_FILES}) WHERE file_reason IS NULL"""
 
 FILE_QUARANTINE = f"""
-    SELECT source_file,
-           CASE WHEN reason IN ('bad_encoding', 'bad_json', 'not_object') THEN 'parse'
-                WHEN starts_with(reason, 'missing') THEN 'bronze' ELSE 'silver' END AS stage,
-           reason
+    SELECT source_file, {sql.STAGE_OF_REASON} AS stage, reason
     FROM ({sql.CHECKED_FILES}) WHERE reason IS NOT NULL"""
 
 TRANSCRIPT_CLEAN = f"""

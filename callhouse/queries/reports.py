@@ -99,6 +99,11 @@ def agent_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.alias_groups(_calls(spark, data_dir))
 
 
+def agent_performance_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent mart with every mistyped spelling counted for the agent's canonical name."""
+    return aliases.with_canonical_names(_fact(spark, data_dir), agent_alias_groups(spark, data_dir))
+
+
 def agent_transcripts(
     spark: SparkSession, data_dir: str, agent_name: str = "Overflow Desk"
 ) -> DataFrame:

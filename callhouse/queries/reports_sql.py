@@ -150,6 +150,15 @@ AGENT_ALIAS_GROUPS = """
            sum(calls)::BIGINT AS group_calls, count(*) AS group_names
     FROM reached JOIN names USING (name) GROUP BY agent_name"""
 
+_RENAMED_FACT = f"""(
+    SELECT * REPLACE (coalesce(canonical_name, agent_name) AS agent_name), agent_name AS spelling
+    FROM gold_call_analytics LEFT JOIN ({AGENT_ALIAS_GROUPS}) USING (agent_name))"""
+
+AGENT_PERFORMANCE_MERGED = f"""
+    SELECT * FROM ({sql.agent_mart(_RENAMED_FACT)})
+    JOIN (SELECT agent_name, count(DISTINCT spelling) AS spellings FROM {_RENAMED_FACT} GROUP BY 1)
+        USING (agent_name)"""
+
 AGENT_TRANSCRIPTS = """
     SELECT call_id, call_timestamp, transcript_text,
            row_number() OVER (ORDER BY call_timestamp, call_id) AS place

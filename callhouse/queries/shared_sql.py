@@ -150,6 +150,9 @@ PARSED_FILES = rf"""
                     THEN 'wrong_type' END AS file_reason
     FROM documents"""
 
+STAGE_OF_REASON = """CASE WHEN reason IN ('bad_encoding', 'bad_json', 'not_object') THEN 'parse'
+    WHEN starts_with(reason, 'missing') THEN 'bronze' ELSE 'silver' END"""
+
 CHECKED_FILES = checked(f"({PARSED_FILES})", "file_reason")
 CHECKED_RECORDS = checked("bronze_calls")
 

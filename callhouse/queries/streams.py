@@ -34,21 +34,21 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the calls as they were stored, and return the daily mart that this keeps."""
     calls, folder = Dataset(spark, data_dir).read(SILVER, spread=True), scratch_folder(spark, "days")
     replay(partial(boards.keep_daily_mart, folder=folder), calls, arrival="created_at")
-    return boards.daily_mart(spark, folder).read().select(*DAYS.columns)
+    return boards.read_daily_mart(spark, folder).select(*DAYS.columns)
 
 
 def stream_wallboard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallboard: the last hour's calls, sales and negative calls at every quarter hour."""
     fact, folder = Dataset(spark, data_dir).read(FACT), scratch_folder(spark, "wallboard")
     replay(partial(boards.keep_wallboard, folder=folder), fact, arrival="created_at")
-    return boards.wallboard(spark, folder).read()
+    return boards.read_wallboard(spark, folder)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected raw records, hour by hour and by reason."""
     records, folder = Dataset(spark, data_dir).read(BRONZE), scratch_folder(spark, "rejects")
     replay(partial(boards.keep_reject_monitor, folder=folder), records, arrival="received_at")
-    return boards.reject_monitor(spark, folder).read()
+    return boards.read_reject_monitor(spark, folder)
 
 
 def stream_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

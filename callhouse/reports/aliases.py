@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callhouse.functions.cleaning import UNKNOWN_AGENT
 from callhouse.operators.components import connected_components
+from callhouse.operators.marts import AGENTS, added_up
 from callhouse.storage.scratch import checkpointed
 
 
@@ -29,6 +30,18 @@ def alias_groups(calls: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_names(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """The agent mart, with the tallies of all spellings in `alias_groups` added up."""
+    name = F.coalesce("canonical_name", "agent_name").alias("agent_name")
+    merged = (
+        AGENTS.tally(fact)
+        .join(groups.select("agent_name", "canonical_name"), "agent_name", "left")
+        .groupBy(name)
+        .agg(*added_up(*AGENTS.tally_names), F.count("*").alias("spellings"))
+    )
+    return AGENTS.with_measures(merged).select(*AGENTS.columns, "spellings")
+
+
 def typo_links(names: DataFrame) -> DataFrame:
     """Links that connect exactly the distinct names joined by one-character edits.
 

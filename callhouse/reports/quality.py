@@ -8,10 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callhouse.functions.arithmetic import percent
 from callhouse.functions.cleaning import AGENT_NAME_LENGTH, CALL_ID_LENGTH, clean_call_id
 from callhouse.functions.clock import day_of, whole_seconds_between
 from callhouse.functions.phrases import PHRASE_LENGTH
 from callhouse.operators import quantiles, silver
+from callhouse.operators.bronze import stage_of
+from callhouse.operators.frames import stack
 from callhouse.storage.warehouse import FACT, SILVER
 
 # Columns that the fact copies from silver.
@@ -118,6 +121,23 @@ def reconcile(calls: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_reason(files: DataFrame, records: DataFrame) -> DataFrame:
+    """For files and for raw records: how many each check rejects, and their share of the delivery."""
+    reason, count = F.col("reason"), F.col("rejected")
+    outcomes = stack(
+        silver.check_files(files).select(F.lit("files").alias("delivery"), reason),
+        records.select(F.lit("records").alias("delivery"), silver.reject_reason().alias("reason")),
+    )
+    delivered = F.sum(count).over(Window.partitionBy("delivery"))
+    return (
+        outcomes.groupBy("delivery", reason)
+        .agg(F.count("*").alias("rejected"))
+        .withColumns({"stage": stage_of(reason), "share_pct": percent(count, delivered)})
+        .where(reason.isNotNull())
+        .select("delivery", "stage", reason, count, "share_pct")
+    )
+
+
 def ingest_funnel(records: DataFrame, calls: DataFrame) -> DataFrame:
     """Per arrival day, the records that a silver load would reject, know, insert or see again.
 

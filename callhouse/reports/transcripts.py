@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from callhouse.functions import turns
 from callhouse.functions.arithmetic import percent
 from callhouse.functions.cleaning import word_count
+from callhouse.operators import scoring
 from callhouse.operators.frames import require_columns
 from callhouse.operators.ordering import place_all
-from callhouse.operators.scoring import with_sentiment, with_sentiment_label
 from callhouse.reports.agents import lower_performers
 from callhouse.rules import STANDARD_RULES, Rules
 
@@ -43,13 +43,10 @@ def speaker_turns(calls: DataFrame) -> DataFrame:
 
 
 def customer_sentiment(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Sentiment of the customer's words alone, beside the label of the whole call.
-
-    Filler tokens between the turns keep a negation from reaching into the next one.
-    """
-    speech = turns.speech_of(F.col("transcript_text"), "customer", rules.negation_reach)
-    labelled = with_sentiment_label(calls, "whole_call_sentiment", rules)
-    return with_sentiment(labelled, rules, speech).select(
+    """Sentiment of the customer's words alone, beside the label of the whole call."""
+    whole = scoring.with_scored_text(calls, rules)
+    labelled = scoring.with_sentiment_label(whole, "whole_call_sentiment", rules)
+    return scoring.with_sentiment(scoring.with_customer_speech(labelled, rules), rules).select(
         "call_id",
         "sentiment_score",
         "sentiment_confidence",
@@ -62,12 +59,13 @@ def customer_sentiment(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
 def talk_share(calls: DataFrame) -> DataFrame:
     """Words spoken by each agent and by that agent's customers, and the agent's share of them."""
     spoken = [
-        F.sum(word_count(turns.speech_of(F.col("transcript_text"), who))).alias(f"{who}_words")
+        F.sum(word_count(turns.speech_of(F.col("scored_text"), who))).alias(f"{who}_words")
         for who in turns.SPEAKERS
     ]
     agent, customer = F.col("agent_words"), F.col("customer_words")
     return (
-        calls.groupBy("agent_name")
+        scoring.with_scored_text(calls)
+        .groupBy("agent_name")
         .agg(F.count("*").alias("total_calls"), *spoken)
         .withColumn("agent_share_pct", percent(agent, agent + customer))
     )

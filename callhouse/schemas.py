@@ -95,8 +95,9 @@ DAILY_MEASURES = struct(
 # added to them without reading the old ones again.
 
 BRONZE = struct(RAW_RECORDS, ingestion_timestamp=TEXT, ingested_at=TIME)
-SILVER = struct(CALL, created_at=TIME, updated_at=TIME, source_file=TEXT)
-FACT = struct(SCORED_CALL, created_at=TIME, updated_at=TIME)
+AUDIT_TIMES = struct(created_at=TIME, updated_at=TIME)
+SILVER = struct(CALL, AUDIT_TIMES, source_file=TEXT, call_month=DATE)
+FACT = struct(SCORED_CALL, AUDIT_TIMES, call_month=DATE)
 AGENT_MART = struct(AGENT_MEASURES, last_updated=TIME, positive_calls=LONG, negative_calls=LONG)
 DAILY_MART = struct(DAILY_MEASURES, created_at=TIME, confidence_sum=TOTAL, confidence_calls=LONG)
 

@@ -16,8 +16,8 @@ RULE_TERMS = "rule_terms"
 TABLES = {
     CALL_FILES: schemas.CALL_FILES,
     BRONZE: schemas.RAW_RECORDS,
-    SILVER: schemas.struct(schemas.CALL, created_at=schemas.TIME, updated_at=schemas.TIME),
-    FACT: schemas.FACT,
+    SILVER: schemas.struct(schemas.CALL, schemas.AUDIT_TIMES),
+    FACT: schemas.struct(schemas.SCORED_CALL, schemas.AUDIT_TIMES),
     REVIEWS: schemas.REVIEWS,
     RULE_TERMS: schemas.RULE_TERMS,
 }

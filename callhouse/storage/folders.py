@@ -16,13 +16,9 @@ class Folder:
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString().rstrip("/")
 
-    def exists(self) -> bool:
-        """Whether anything is stored at this path."""
-        return self._system.exists(self._path)
-
-    def fresh(self, label: str) -> "OwnFolder":
+    def fresh(self, prefix: str) -> "OwnFolder":
         """Make a subfolder under a name that nobody has used."""
-        return OwnFolder(self, label)
+        return OwnFolder(self, prefix)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that fits a glob pattern."""
@@ -64,11 +60,17 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run has just made, and so the only kind that it may remove."""
 
-    def __init__(self, parent: Folder, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, f"{parent.uri}/{self.name}")
         self._system.mkdirs(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give the finished folder the name under which readers look for it."""
+        target = self._hadoop_path(self._path.getParent(), name)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise FileExistsError(target.toString())
+
     def remove(self) -> None:
         """Remove the folder with what was written to it."""
         self._system.delete(self._path, True)

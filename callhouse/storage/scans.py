@@ -1,29 +1,31 @@
 """Parallelism for scans whose cost lies in the text they feed to regular expressions."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from callhouse.storage.folders import Folder
 
-# Above this size Spark cuts the input into enough pieces by itself.
-SMALL_INPUT_BYTES = 256 * 2**20
+# By default Spark cuts no file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Compressed transcripts that are worth a task of their own.
 TASK_BYTES = 128 * 2**10
+# An input that Spark gives this many tasks is never shuffled for parallelism.
+ENOUGH_TASKS = 64
 
 
 def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Deal rows out to the idle cores if they come from fewer small files than there are cores.
+    """Deal out the rows of a small input if its scan would leave most cores idle.
 
-    Transcripts compress so well that a file which Spark gives to one task can hold minutes of
-    work. Larger inputs are returned as they are and never shuffled.
+    Transcripts compress so well that a file too small to be split holds seconds of work.
+    Larger inputs are returned as they are.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes: list[int] = []
+    spark, sizes = rows.sparkSession, []
     for path in paths:
-        sizes += Folder(spark, path).file_sizes(limit=cores)
-        if len(sizes) >= cores or sum(sizes) > SMALL_INPUT_BYTES:
+        sizes += Folder(spark, path).file_sizes(limit=ENOUGH_TASKS)
+        if len(sizes) >= ENOUGH_TASKS:
             return rows
-    tasks = min(cores, sum(sizes) // TASK_BYTES)
-    return rows.repartition(tasks) if tasks > len(sizes) else rows
+    scan_tasks = sum(ceil(size / SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // TASK_BYTES)
+    return rows.repartition(tasks) if scan_tasks < min(ENOUGH_TASKS, tasks * 0.75) else rows

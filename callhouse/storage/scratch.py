@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    folder = Folder(spark, checkpoint_root(spark)).fresh(label)
+    folder = Folder(spark, checkpoint_root(spark)).fresh(f"{label}-")
     folder.remove_on_exit()
     return folder.uri
 
@@ -46,7 +46,7 @@ def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Wide rows that several steps need, written once and removed after the block."""
     spark = rows.sparkSession
-    folder = Folder(spark, checkpoint_root(spark)).fresh("stage")
+    folder = Folder(spark, checkpoint_root(spark)).fresh("stage-")
     try:
         yield written(rows, f"{folder.uri}/rows", partition_by)
     finally:

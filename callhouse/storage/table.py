@@ -7,8 +7,9 @@ changed or removed.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table after this one had opened it."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    # Folder -> its rows. Own folders are named relative to the table, adopted ones in full and
-    # without a count.
-    parts: dict[str, int | None] = field(default_factory=dict)
-    # Progress that is committed together with the rows, such as the last micro-batch applied.
-    marks: dict[str, int] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Increment:
     """Rows that a reader has not seen yet."""
@@ -43,22 +34,45 @@ class Increment:
     is_whole_table: bool
 
 
+@dataclass(frozen=True)
+class _Part:
+    folder: str
+    rows: int
+    added_in: int
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    # Files from elsewhere that the table began with.
+    adopted: str | None = None
+    parts: tuple[_Part, ...] = ()
+    # From this version on, rows have only been appended.
+    append_only_since: int = 1
+    # Progress that is committed together with the rows, such as the last micro-batch applied.
+    marks: dict[str, int] = field(default_factory=dict)
+
+
 class Table:
-    """A table as of the moment it was opened, plus what is written through this object."""
+    """A table as of the moment it was opened, plus what is written through this object.
+
+    `partitions` maps the columns by which files are laid out to the SQL that computes them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
+        partitions: Mapping[str, str] | None = None,
         file_format: str = "parquet",
         read_options: Mapping[str, str] | None = None,
     ):
         self.spark, self.schema = spark, schema
+        self._partitions = partitions or {}
         self._format, self._read_options = file_format, read_options or {}
         self._folder = Folder(spark, path)
-        latest = self._folder.last_name("version-*.json")
-        self._current = self._load(latest) if latest else _Version()
+        self._current = self._latest_version()
 
     @property
     def version(self) -> int:
@@ -67,8 +81,9 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """Where the present rows lie, for tools that read the files directly."""
-        return [self._locate(part) for part in self._current.parts]
+        """Where the present rows lie. Any other folder under the table is no longer read."""
+        adopted = [self._current.adopted] if self._current.adopted else []
+        return adopted + self._paths(self._current.parts)
 
     def mark(self, name: str, default: int = 0) -> int:
         """The progress last committed under this name."""
@@ -76,89 +91,115 @@ class Table:
 
     def read(self, spread: bool = False) -> DataFrame:
         """All rows; none if the table doesn't exist. `spread` prepares them for heavy text work."""
-        return self._scan(self._current.parts, spread)
+        return self._scan(self._current.parts, self._current.adopted, spread)
 
     def count(self) -> int:
         """Number of rows."""
-        known = _total(self._current.parts)
-        return self.read().count() if known is None else known
+        own = sum(part.rows for part in self._current.parts)
+        return own + (self._scan((), self._current.adopted).count() if self._current.adopted else 0)
 
     def since(self, version: int, spread: bool = False) -> Increment:
-        """The rows appended after `version`, or all rows if the table was replaced meanwhile."""
-        parts = self._current.parts
-        seen = self._load(_file_name(version)).parts if 0 < version <= self.version else {}
-        is_whole_table = not seen or not seen.keys() <= parts.keys()
-        if not is_whole_table:
-            parts = {part: rows for part, rows in parts.items() if part not in seen}
-        return Increment(self._scan(parts, spread), _total(parts), is_whole_table)
+        """The rows appended after `version`, or all rows if those can't be told apart."""
+        now = self._current
+        is_whole_table = not now.append_only_since <= version <= now.number
+        parts = [part for part in now.parts if is_whole_table or part.added_in > version]
+        adopted = now.adopted if is_whole_table else None
+        count = None if adopted else sum(part.rows for part in parts)
+        return Increment(self._scan(parts, adopted, spread), count, is_whole_table)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        self._commit(self._current.parts, {})
+        self._commit({})
 
     def adopt(self, path: str) -> None:
         """Start the table as a copy of existing files. They are read in place, never changed."""
-        if self._current.parts:
+        if self.folders:
             raise ValueError(f"{self._folder.uri} already holds rows")
-        self._commit({Folder(self.spark, path).uri: None}, {})
+        self._commit({}, adopted=Folder(self.spark, path).uri, append_only_since=self.version + 1)
 
     def append(self, rows: DataFrame, **marks: int) -> int:
         """Add the rows and return their number."""
-        part = self._write(rows)
-        self._commit({**self._current.parts, **part}, marks)
-        return sum(part.values())
+        new = self._write(rows, self.version + 1)
+        self._commit(marks, parts=self._current.parts + new)
+        return sum(part.rows for part in new)
 
     def replace(self, rows: DataFrame, **marks: int) -> int:
         """Let the rows, which may be computed from this table, take the place of all others."""
-        part = self._write(rows)
-        self._commit(part, marks)
-        return sum(part.values())
-
-    def _scan(self, parts: Mapping[str, int | None], spread: bool) -> DataFrame:
-        if not parts:
-            return self._conform(self.spark.range(0).limit(0), lambda name: F.lit(None))
-        paths = [self._locate(part) for part in parts]
-        rows = self.spark.read.load(paths, self._format, self.schema, **self._read_options)
-        return spread_if_small(rows, paths) if spread else rows
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+        new = self._write(rows, self.version + 1)
+        self._commit(marks, parts=new, adopted=None, append_only_since=self.version + 1)
+        return sum(part.rows for part in new)
+
+    def compact(self, smaller_than: int = 10_000_000, spare_newest: int = 60) -> int:
+        """Merge the folders of small appends into one, and return how many there were.
+
+        The newest appends stay apart, so that readers who lag behind can still pick them out.
+        """
+        parts = self._current.parts
+        older = parts[: max(len(parts) - spare_newest, 0)]
+        small = [part for part in older if part.rows < smaller_than]
+        if len(small) < 2:
+            return 0
+        through = max(part.added_in for part in small)
+        self._commit(
+            {},
+            parts=self._write(self._scan(small), through) + tuple(p for p in parts if p not in small),
+            append_only_since=max(self._current.append_only_since, through),
+        )
+        return len(small)
+
+    def _scan(
+        self, parts: Sequence[_Part], adopted: str | None = None, spread: bool = False
+    ) -> DataFrame:
+        def load(paths: list[str], **options: str) -> DataFrame:
+            rows = self.spark.read.load(
+                paths, self._format, self.schema, **self._read_options, **options
+            )
+            return spread_if_small(rows, paths) if spread else rows
+
+        scans = [self._conform(load([adopted]))] if adopted else []
+        if parts:
+            own = load(self._paths(parts), basePath=self._folder.uri)
+            scans.append(own.select(*self.schema.names))
+        if not scans:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
+        return reduce(DataFrame.union, scans)
+
+    def _write(self, rows: DataFrame, added_in: int) -> tuple[_Part, ...]:
         counted = Observation()
-        rows = self._conform(rows, F.col).observe(counted, F.count("*").alias("rows"))
-        folder = self._folder.fresh("part")
+        rows = self._conform(rows).observe(counted, F.count("*").alias("rows"))
+        folder = self._folder.fresh("part=")
         try:
-            rows.write.save(folder.uri, self._format, mode="append")
+            rows.write.save(folder.uri, self._format, "append", list(self._partitions))
         except Exception:
             folder.remove()
             raise
         if count := counted.get["rows"]:
-            return {folder.name: count}
+            return (_Part(folder.name, count, added_in),)
         folder.remove()
-        return {}
+        return ()
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        values = {name: f"`{name}`" for name in self.schema.names} | dict(self._partitions)
+        return rows.selectExpr(
+            *(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        )
 
-    def _conform(self, rows: DataFrame, value_of) -> DataFrame:
-        return rows.select([value_of(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+    def _paths(self, parts: Sequence[_Part]) -> list[str]:
+        return [f"{self._folder.uri}/{part.folder}" for part in parts]
 
-    def _commit(self, parts: dict[str, int | None], marks: Mapping[str, int]) -> None:
-        before = self._current
-        after = _Version(before.number + 1, parts, {**before.marks, **marks})
-        if before.number and (after.parts, after.marks) == (before.parts, before.marks):
+    def _commit(self, marks: Mapping[str, int], **changes: object) -> None:
+        state = {**vars(self._current), **changes, "marks": {**self._current.marks, **marks}}
+        if self.version and state == vars(self._current):
             return
-        text = json.dumps({**asdict(after), "schema": self.schema.simpleString()}, indent=1)
-        if not self._folder.publish_text(_file_name(after.number), text):
+        after = _Version(**{**state, "number": self.version + 1})
+        text = json.dumps({"schema": self.schema.simpleString(), "version": asdict(after)}, indent=1)
+        if not self._folder.publish_text(f"version-{after.number:010d}.json", text):
             raise ConcurrentWriteError(f"{self._folder.uri} changed while this job was writing")
         self._current = after
 
-    def _load(self, file_name: str) -> _Version:
-        stored = json.loads(self._folder.read_text(file_name))
-        return _Version(stored["number"], stored["parts"], stored["marks"])
-
-    def _locate(self, part: str) -> str:
-        return part if "/" in part else f"{self._folder.uri}/{part}"
-
-
-def _file_name(version: int) -> str:
-    return f"version-{version:010d}.json"
-
-
-def _total(parts: Mapping[str, int | None]) -> int | None:
-    return None if None in parts.values() else sum(parts.values())
+    def _latest_version(self) -> _Version:
+        if not (name := self._folder.last_name("version-*.json")):
+            return _Version()
+        stored = json.loads(self._folder.read_text(name))["version"]
+        return _Version(**{**stored, "parts": tuple(_Part(**part) for part in stored["parts"])})

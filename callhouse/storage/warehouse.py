@@ -30,6 +30,10 @@ TABLES = {
     RUN_LOG: schemas.RUN_LOG,
 }
 
+# Spark can't skip Parquet row groups by a time without zone, so calls are laid out by month.
+_BY_MONTH = {"call_month": "trunc(CAST(call_timestamp AS DATE), 'month')"}
+PARTITIONS = {SILVER: _BY_MONTH, FACT: _BY_MONTH}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -40,7 +44,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open one of the `TABLES` at its latest version."""
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        return Table(self.spark, f"{self.root}/{name}", TABLES[name], PARTITIONS.get(name))
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table; later writes don't change them."""

@@ -8,6 +8,7 @@ a second time does no harm.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from callhouse import schemas
 from callhouse.functions.arithmetic import percent
@@ -39,9 +40,9 @@ ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, *MISSING_REASONS, *VALUE_REASONS)
 
 
-def daily_mart(spark: SparkSession, folder: str) -> Table:
-    """The table that `keep_daily_mart` keeps in `folder`."""
-    return Table(spark, folder, schemas.DAILY_MART)
+def read_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """What `keep_daily_mart` keeps in `folder`."""
+    return Table(spark, folder, schemas.DAILY_MART).read()
 
 
 def keep_daily_mart(
@@ -51,14 +52,14 @@ def keep_daily_mart(
     tallied = marts.DAYS.tally(fact_rows(score_calls(calls, rules)))
 
     def upsert(changed: DataFrame, _: int) -> None:
-        upsert_days(daily_mart(calls.sparkSession, folder), changed)
+        upsert_days(Table(calls.sparkSession, folder, schemas.DAILY_MART), changed)
 
     return start(tallied, f"{folder}/checkpoint", upsert, every)
 
 
-def wallboard(spark: SparkSession, folder: str) -> Table:
-    """The table that `keep_wallboard` keeps in `folder`."""
-    return Table(spark, folder, WALLBOARD)
+def read_wallboard(spark: SparkSession, folder: str) -> DataFrame:
+    """What `keep_wallboard` keeps in `folder`."""
+    return Table(spark, folder, WALLBOARD).read()
 
 
 def keep_wallboard(fact: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -67,17 +68,12 @@ def keep_wallboard(fact: DataFrame, folder: str, every: str | None = None) -> St
         *marts.tallies(*marts.SALES_TALLIES, "negative_calls")
     )
     windows = marts.with_sales_measures(tallied).withColumn("window_start", F.col("window.start"))
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        table = wallboard(fact.sparkSession, folder)
-        table.replace(upserted(table.read(), changed, ["window_start"]))
-
-    return start(windows, f"{folder}/checkpoint", upsert, every)
+    return _keep_upserted(windows, folder, WALLBOARD, ["window_start"], every)
 
 
-def reject_monitor(spark: SparkSession, folder: str) -> Table:
-    """The table that `keep_reject_monitor` keeps in `folder`."""
-    return Table(spark, folder, REJECT_MONITOR)
+def read_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """What `keep_reject_monitor` keeps in `folder`."""
+    return Table(spark, folder, REJECT_MONITOR).read()
 
 
 def keep_reject_monitor(
@@ -99,9 +95,14 @@ def keep_reject_monitor(
         .where(F.col("records") > 0)
         .withColumn("share_pct", percent(F.col("records"), F.col("total")))
     )
+    return _keep_upserted(outcomes, folder, REJECT_MONITOR, ["hour_start", "outcome"], every)
 
+
+def _keep_upserted(
+    totals: DataFrame, folder: str, schema: StructType, keys: list[str], every: str | None
+) -> StreamingQuery:
     def upsert(changed: DataFrame, _: int) -> None:
-        table = reject_monitor(records.sparkSession, folder)
-        table.replace(upserted(table.read(), changed, ["hour_start", "outcome"]))
+        table = Table(totals.sparkSession, folder, schema)
+        table.replace(upserted(table.read(), changed, keys))
 
-    return start(outcomes, f"{folder}/checkpoint", upsert, every)
+    return start(totals, f"{folder}/checkpoint", upsert, every)

@@ -1,19 +1,17 @@
 """Three-word phrases that could become new rules."""
 
+from decimal import Decimal
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callhouse.functions.turns import turns_of
-from callhouse.functions.words import ngrams, tokens
+from callhouse.functions.words import phrase_of, tokens, trigrams
 from callhouse.operators.ordering import first_places
-from callhouse.operators.scoring import with_conversion
+from callhouse.operators.scoring import with_conversion, with_customer_speech
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.tuning.reviews import latest_labels
 
-PHRASE_TOKENS = 3
-
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of all phrases. This many
 # counters per reportable phrase keep that under 18% of the reporting threshold.
 COUNTERS_PER_PHRASE = 20
@@ -27,11 +25,12 @@ def missed_conversion_phrases(
     """Among reviewed calls that no rule flags, the phrases that best tell sales from the rest."""
     heard = latest_labels(reviews, sale=F.col("converted"))
     reviewed = calls.select("call_id", "transcript_text").join(heard, "call_id")
-    own_phrases = F.array_distinct(ngrams(tokens(F.col("transcript_text")), PHRASE_TOKENS))
+    own_phrases = F.array_distinct(F.transform(trigrams(F.col("words")), phrase_of))
     missed, other = F.col("missed_calls"), F.col("other_calls")
     counted = (
         with_conversion(reviewed, rules)
         .where(~F.col("is_conversion"))
+        .withColumn("words", tokens(F.col("scored_text")))
         .select("sale", F.explode(own_phrases).alias("phrase"))
         .groupBy("phrase")
         .agg(F.count_if("sale").alias("missed_calls"), F.count_if(~F.col("sale")).alias("other_calls"))
@@ -48,18 +47,22 @@ def frequent_customer_phrases(calls: DataFrame, min_share: float = 0.001) -> Dat
     reportable = ceil(1 / min_share)
     counters = F.lit(reportable * COUNTERS_PER_PHRASE)
     said = (
-        calls.select(F.explode(turns_of(F.col("transcript_text"), "customer")).alias("turn"))
-        .select(F.explode(ngrams(tokens(F.col("turn")), PHRASE_TOKENS)).alias("phrase"))
+        with_customer_speech(calls)
+        .select(F.explode("customer_turns").alias("turn"))
+        .select(tokens(F.col("turn")).alias("words"))
+        .select(F.explode(trigrams(F.col("words"))).alias("trigram"))
         .withColumn("neighbours", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
     )
-    sketch = F.call_function("approx_top_k_accumulate", F.col("phrase"), counters)
+    sketch = F.call_function("approx_top_k_accumulate", phrase_of(F.col("trigram")), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * reportable))
     return (
         said.groupBy("neighbours")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # An ungrouped merge fails in any task that has no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.inline(top))
-        .where(F.col("count") >= F.floor(F.col("total") * min_share + (1 - 1e-6)))
+        .where(F.col("count") >= F.col("total") * Decimal(str(min_share)))
         .select(F.col("item").alias("phrase"), F.col("count").alias("occurrences"))
     )

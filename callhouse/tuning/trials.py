@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callhouse.functions import phrases
 from callhouse.operators.frames import computed_once, side_by_side
-from callhouse.operators.scoring import score_calls, with_sentiment_label
+from callhouse.operators.scoring import score_calls, with_scored_text, with_sentiment_label
 from callhouse.rules import STANDARD_RULES, Rules
 
 
@@ -15,10 +15,9 @@ def changed_outcomes(calls: DataFrame, old: Rules, new: Rules) -> DataFrame:
     """The calls whose conversion flag or sentiment label differs between two sets of rules."""
     scored = calls.select("call_id", "transcript_text")
     for age, rules in (("old", old), ("new", new)):
-        text = phrases.as_scored(F.col("transcript_text"), rules)
-        converts = phrases.has_match(text, rules.conversion_patterns)
-        scored = computed_once(scored, **{f"{age}_conversion": converts})
-        scored = with_sentiment_label(scored, f"{age}_sentiment", rules)
+        converts = phrases.has_match(F.col("scored_text"), rules.conversion_patterns)
+        scored = computed_once(with_scored_text(scored, rules), **{f"{age}_conversion": converts})
+        scored = with_sentiment_label(scored, f"{age}_sentiment", rules).drop("scored_text")
     return scored.where("old_conversion != new_conversion OR old_sentiment != new_sentiment").select(
         "call_id", "old_conversion", "new_conversion", "old_sentiment", "new_sentiment"
     )
