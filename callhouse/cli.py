@@ -10,13 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from callhouse import queries
-from callhouse.plans import exports, gold
+from callhouse.plans import exports, gold, intake
 from callhouse.plans.load import run_incremental, run_load
 from callhouse.reports import overview, quality
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.session import build_session
 from callhouse.sources.call_files import PREFIX, read_call_files, stream_call_files
-from callhouse.storage.warehouse import FACT, SILVER, TABLES, Warehouse
+from callhouse.storage.warehouse import BRONZE, FACT, SILVER, TABLES, Warehouse
 from callhouse.streaming.loads import load_file_stream
 from callhouse.streaming.monitors import MONITORS, update_monitor
 
@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of <table>.parquet files"},
     "--prefix": {"default": PREFIX, "help": "folder of the source that holds call documents"},
-    "--rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of changed rules"},
+    "--rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of rules"},
     "--batch-size": {"type": int, "help": "take only so many files per run"},
     "--limit": {"type": int, "help": "score only so many calls, the newest first"},
     "--max-runs": {"type": int, "help": "stop after so many months"},
@@ -66,6 +66,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     load_file_stream(files, warehouse, args.every, args.rules, args.prefix).awaitTermination()
 
 
+def _ingest(spark: SparkSession, args: Arguments) -> dict:
+    """Read call files into the bronze table only."""
+    return asdict(intake.ingest_bronze(args.source, Warehouse(spark, args.warehouse), args.prefix))
+
+
+def _clean(spark: SparkSession, args: Arguments) -> dict:
+    """Add the new calls in the bronze table to silver."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return asdict(intake.load_records(warehouse.read(BRONZE), warehouse))
+
+
 def _incremental(spark: SparkSession, args: Arguments) -> dict:
     """Score the stored calls that have no fact row, and upsert the marts."""
     return asdict(run_incremental(Warehouse(spark, args.warehouse), args.limit, rules=args.rules))
@@ -131,6 +142,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "load": (_load, "source warehouse --batch-size --prefix --rules"),
     "stream": (_stream, "source warehouse --every --batch-size --prefix --rules"),
+    "ingest": (_ingest, "source warehouse --prefix"),
+    "clean": (_clean, "warehouse"),
     "incremental": (_incremental, "warehouse --limit --rules"),
     "catch-up": (_catch_up, "warehouse --max-runs --rules --rows --output"),
     "rescore": (_rescore, "warehouse --rules --rows --output"),
@@ -147,7 +160,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="callhouse", description="A call-centre warehouse on Spark")
+    parser = argparse.ArgumentParser(prog="callhouse", description="Call-centre warehouse jobs")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -1,4 +1,4 @@
-"""Rates and means in decimal arithmetic, so that ties round the way an accountant expects."""
+"""Rates and means in decimal arithmetic, so that ties are rounded exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

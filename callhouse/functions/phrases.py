@@ -15,7 +15,8 @@ PHRASE_LENGTH = 255
 
 
 def as_scored(transcript: Column, rules: Rules) -> Column:
-    """The transcript in the form that the rules are matched against."""
+    """The transcript in the form that the rules are matched against; null reads as silence."""
+    transcript = F.coalesce(transcript, F.lit(""))
     if rules.straighten_apostrophes:
         for curly in "‘’":
             transcript = F.replace(transcript, F.lit(curly), F.lit("'"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse.learning.clusters import k_means
-from callhouse.operators.marts import metric_date, tallies
+from callhouse.operators.marts import added_up, metric_date, tallies
 from callhouse.reports.agents import MIN_CALLS
 from callhouse.storage.scratch import checkpointed
 
@@ -28,20 +28,22 @@ def adjusted_conversion(fact: DataFrame, penalty: float = 5.0) -> DataFrame:
     number per date, are solved for, by conjugate gradients; each step is one pass over a row per
     agent, and neither agents nor pairs of days are ever gathered.
     """
-    day = F.unix_date("metric_date").alias("day")
+    day, counts = F.unix_date("metric_date").alias("day"), ("total_calls", "total_conversions")
     agents = checkpointed(
         fact.groupBy("agent_name", metric_date())
-        .agg(*tallies("total_calls", "total_conversions"))
+        .agg(*tallies(*counts))
         .groupBy("agent_name")
         .agg(
             F.sum("total_calls").alias("calls"),
             F.sum("total_conversions").alias("sales"),
-            F.collect_list(F.struct(day, "total_calls", "total_conversions")).alias("days"),
+            F.collect_list(F.struct(day, *counts)).alias("days"),
         )
     )
-    totals = sorted(agents.select(F.inline("days")).groupBy("day").sum().drop("sum(day)").collect())
+    by_day = agents.select(F.inline("days")).groupBy("day").agg(*added_up(*counts))
+    totals = sorted(by_day.collect())
     days = [row.day for row in totals]
-    day_calls, day_sales = (np.array([row[i] for row in totals], dtype=float) for i in (1, 2))
+    day_calls = np.array([row.total_calls for row in totals], dtype=float)
+    day_sales = np.array([row.total_conversions for row in totals], dtype=float)
     mean = day_sales.sum() / max(day_calls.sum(), 1)
 
     def shrunk(amount: Column) -> Column:
@@ -87,7 +89,7 @@ def segments(agent_mart: DataFrame, count: int = 4, min_calls: int = MIN_CALLS)
     )
     point = _standardised(agents, SEGMENT_MEASURES)
     points = agents.withColumn("features", array_to_vector(F.array(*point)))
-    clustered = k_means(points, count, iterations=60).assign(points)
+    clustered = k_means(points, count, iterations=60, starts=3).assign(points)
     means = clustered.groupBy("cluster").agg(F.array(*map(F.avg, point)).alias("mean")).collect()
 
     segment, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
@@ -102,10 +104,10 @@ def segments(agent_mart: DataFrame, count: int = 4, min_calls: int = MIN_CALLS)
 
 def _standardised(rows: DataFrame, measures: Sequence[str]) -> list[Column]:
     """Each measure with mean 0 and variance 1 over the rows; a constant one as 0."""
-    moments = rows.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures))
+    moments = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]
     return [
         (F.col(name) - mean) / spread if varies else F.lit(0.0)
-        for name, (mean, spread, varies) in zip(measures, moments.first(), strict=True)
+        for name, (mean, spread, varies) in zip(measures, rows.agg(*moments).first(), strict=True)
     ]
 
 

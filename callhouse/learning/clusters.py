@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callhouse.plans.steps import in_parallel
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -18,8 +21,8 @@ class Clusters:
     assign: Callable[[DataFrame], DataFrame]
 
 
-def k_means(points: DataFrame, count: int, iterations: int) -> Clusters:
-    """At most `count` clusters of the `features` vectors, the same ones on every run.
+def k_means(points: DataFrame, count: int, iterations: int, starts: int = 1) -> Clusters:
+    """At most `count` clusters of the `features` vectors: the tightest of so many seeded starts.
 
     MLlib fails on fewer than two different points; those simply are one cluster, or none.
     """
@@ -31,6 +34,10 @@ def k_means(points: DataFrame, count: int, iterations: int) -> Clusters:
         centres, sizes = ([any_point.toArray()], [size]) if size else ([], [])
         return Clusters(centres, sizes, lambda rows: rows.withColumn("cluster", F.lit(0)))
 
-    model = KMeans(k=count, seed=1, maxIter=iterations, predictionCol="cluster").fit(points)
+    fits = (
+        partial(KMeans(k=count, seed=seed, maxIter=iterations, predictionCol="cluster").fit, points)
+        for seed in range(1, starts + 1)
+    )
+    model = min(in_parallel(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     centres = model.clusterCenters()
     return Clusters(centres, model.summary.clusterSizes[: len(centres)], model.transform)

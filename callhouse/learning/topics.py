@@ -86,11 +86,12 @@ def subject_words(calls: DataFrame) -> list[str]:
         .select(*(speech_of(F.col("scored_text"), who).alias(who) for who in SPEAKERS))
         .select(*(F.array_distinct(tokens(F.col(who))).alias(who) for who in SPEAKERS))
     )
-    uses = spoken.select(
-        F.posexplode(F.array(agent, customer, F.array_intersect(agent, customer))).alias("by", "words")
-    ).select("by", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(
-        *(F.count_if(F.col("by") == by).alias(n) for by, n in enumerate(("agent", "customer", "both")))
+    users = {"agent": agent, "customer": customer, "both": F.array_intersect(agent, customer)}
+    counts = (
+        spoken.select(F.posexplode(F.array(*users.values())).alias("user", "words"))
+        .select("user", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*(F.count_if(F.col("user") == n).alias(user) for n, user in enumerate(users)))
     )
     both = F.col("both")
     echoed = counts.where(

@@ -11,12 +11,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callhouse.functions import sentiment, turns
 from callhouse.functions.cleaning import word_count
 from callhouse.functions.clock import day_of
 from callhouse.functions.phrases import as_scored
+from callhouse.functions.sentiment import LABELS
+from callhouse.functions.turns import tagged_turns
 from callhouse.functions.words import tokens
-from callhouse.operators.frames import stack
 from callhouse.operators.scoring import with_customer_speech, with_sentiment
 from callhouse.rules import Rules
 from callhouse.storage.scratch import checkpointed
@@ -24,6 +24,10 @@ from callhouse.tuning.reviews import latest_labels
 
 HASHED_FEATURES = 2**14
 
+# A blank transcript with each possible target joins the examples at this weight. That prior keeps
+# a model defined when a class, or every review, is missing.
+PRIOR_WEIGHT = 1e-3
+
 # Sums over tasks differ in their last digits from run to run; published scores don't.
 SCORE_DECIMALS = 6
 
@@ -36,19 +40,12 @@ class TranscriptModel(ABC):
     label_column = "label"
     score_column: str
     saved_as: type
-    # A blank transcript with each of these targets is added to the examples, with little weight.
-    # This prior keeps the model defined when a class, or every review, is missing.
     prior_targets: tuple[float, ...]
-    prior_weight = 1e-3
 
     @abstractmethod
     def heard(self) -> Column:
         """The label of a review, or null if it gives none that is usable."""
 
-    @abstractmethod
-    def target(self, label: Column) -> Column:
-        """The label as a number."""
-
     @abstractmethod
     def with_features(self, calls: DataFrame) -> DataFrame:
         """Add the vector `features`, computed from `transcript_text`."""
@@ -61,40 +58,28 @@ class TranscriptModel(ABC):
     def score_of_prediction(self) -> Column:
         """The published score, from the columns that the fitted model adds."""
 
-    def weight(self, label: Column) -> Column:
+    def target(self, label: Column) -> Column:
+        """The label as a number."""
+        return label.cast("double")
+
+    def weight(self, transcript: Column) -> Column:
         """How much an example counts."""
         return F.lit(1.0)
 
-    def with_split(self, calls: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
-        """Add each call's label and its `split`: `train`, from `test_from` on `test`, or `unlabelled`."""
-        labels = latest_labels(reviews, **{self.label_column: self.heard()})
-        split = (
-            F.when(F.col(self.label_column).isNull(), "unlabelled")
-            .when(day_of(F.col("call_timestamp")) < test_from, "train")
-            .otherwise("test")
-        )
-        return calls.join(labels, "call_id", "left").withColumn("split", split)
-
     def train(self, calls: DataFrame, reviews: DataFrame, test_from: date, folder: str) -> None:
         """Fit the model to the labelled calls before `test_from` and save it to a new folder."""
-        label = F.col(self.label_column)
-        labels = latest_labels(reviews, **{self.label_column: self.heard()})
+        text = F.col("transcript_text")
         examples = (
-            calls.where(day_of(F.col("call_timestamp")) < test_from)
-            .join(labels, "call_id")
-            .select(
-                "transcript_text",
-                self.target(label).cast("double").alias("label"),
-                self.weight(label).alias("weight"),
-            )
+            calls.where(_is_before(test_from))
+            .join(self._labels(reviews), "call_id")
+            .select(text, self.target(F.col(self.label_column)), self.weight(text))
         )
         prior = calls.sparkSession.range(1, numPartitions=1).select(
-            F.lit("").alias("transcript_text"),
-            F.explode(F.lit(list(self.prior_targets))).alias("label"),
-            F.lit(self.prior_weight).alias("weight"),
+            F.lit(""), F.explode(F.lit(list(self.prior_targets))), F.lit(PRIOR_WEIGHT)
         )
-        vectors = self.with_features(stack(examples, prior)).select("features", "label", "weight")
-        self.estimator().setWeightCol("weight").fit(checkpointed(vectors)).save(folder)
+        weighted = examples.union(prior).toDF("transcript_text", "label", "weight")
+        vectors = checkpointed(self.with_features(weighted).select("features", "label", "weight"))
+        self.estimator().setWeightCol("weight").fit(vectors).save(folder)
 
     def score(self, calls: DataFrame, folder: str) -> DataFrame:
         """Add the score of the model saved in `folder`, without training."""
@@ -104,61 +89,78 @@ class TranscriptModel(ABC):
     def train_and_score(
         self, calls: DataFrame, reviews: DataFrame, test_from: date, folder: str
     ) -> DataFrame:
-        """Train, then give every call's split, label and score, so that held-out calls can be judged."""
+        """Train, then give each call's score, label and `split`: train, test or unlabelled."""
         self.train(calls, reviews, test_from, folder)
-        judged = self.with_split(self.score(calls, folder), reviews, test_from)
-        return judged.select("call_id", "split", self.label_column, self.score_column)
+        split = (
+            F.when(F.col(self.label_column).isNull(), "unlabelled")
+            .when(_is_before(test_from), "train")
+            .otherwise("test")
+        )
+        return (
+            self.score(calls, folder)
+            .join(self._labels(reviews), "call_id", "left")
+            .select("call_id", split.alias("split"), self.label_column, self.score_column)
+        )
 
+    def _labels(self, reviews: DataFrame) -> DataFrame:
+        return latest_labels(reviews, **{self.label_column: self.heard()})
 
-class ConversionClassifier(TranscriptModel):
-    """The chance that a call made a sale: logistic regression on the customer's words."""
 
-    score_column = "probability"
-    saved_as = LogisticRegressionModel
-    prior_targets = (0.0, 1.0)
+class _WordClassifier(TranscriptModel):
+    """Logistic regression on the words of the customer, or on all if a transcript has no tags."""
 
-    def heard(self) -> Column:
-        return F.col("converted")
+    saved_as = LogisticRegressionModel
 
-    def target(self, label: Column) -> Column:
-        return label.cast("int")
+    def estimator(self) -> Estimator:
+        return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
 
     def with_features(self, calls: DataFrame) -> DataFrame:
-        return _with_hashed_words(_with_customer_words(calls))
+        whole = as_scored(F.col("transcript_text"), _FEATURE_RULES)
+        spoken = F.when(F.size("customer_turns") > 0, F.col("scored_text")).otherwise(whole)
+        texts = with_customer_speech(calls, _FEATURE_RULES).withColumn("scored_text", spoken)
+        hashing = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+        )
+        return hashing.transform(self.with_terms(texts))
 
-    def estimator(self) -> Estimator:
-        return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
+    def with_terms(self, texts: DataFrame) -> DataFrame:
+        """Add the `terms` whose presence makes up the features."""
+        return texts.withColumn("terms", tokens(F.col("scored_text")))
+
+
+class ConversionClassifier(_WordClassifier):
+    """The chance that a call made a sale."""
+
+    score_column = "probability"
+    prior_targets = (0.0, 1.0)
+
+    def heard(self) -> Column:
+        return F.col("converted")
 
     def score_of_prediction(self) -> Column:
         return F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
 
 
-class SentimentClassifier(TranscriptModel):
-    """The mood of a call: multinomial regression on the customer's words.
-
-    A bag of words can't see negation, so the keyword rules' verdict is a feature too.
-    """
+class SentimentClassifier(_WordClassifier):
+    """The mood of a call. Single words can't show negation, so the rules' label is a term too."""
 
     score_column = "predicted"
-    saved_as = LogisticRegressionModel
     prior_targets = (0.0, 1.0, 2.0)
 
     def heard(self) -> Column:
         label = F.col("sentiment_label")
-        return F.when(label.isin(*sentiment.LABELS), label)
+        return F.when(label.isin(*LABELS), label)
 
     def target(self, label: Column) -> Column:
-        return F.array_position(F.lit(list(sentiment.LABELS)), label) - 1
-
-    def with_features(self, calls: DataFrame) -> DataFrame:
-        ruled = with_sentiment(_with_customer_words(calls), _FEATURE_RULES)
-        return _with_hashed_words(ruled, F.concat(F.lit("keywords say "), "sentiment_score"))
+        return (F.array_position(F.lit(list(LABELS)), label) - 1).cast("double")
 
-    def estimator(self) -> Estimator:
-        return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
+    def with_terms(self, texts: DataFrame) -> DataFrame:
+        verdict = F.concat(F.lit("keywords say "), "sentiment_score")
+        ruled = super().with_terms(with_sentiment(texts, _FEATURE_RULES))
+        return ruled.withColumn("terms", F.array_append("terms", verdict))
 
     def score_of_prediction(self) -> Column:
-        return F.get(F.lit(list(sentiment.LABELS)), F.col("prediction").cast("int"))
+        return F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
 
 
 class TalkTimeModel(TranscriptModel):
@@ -168,22 +170,18 @@ class TalkTimeModel(TranscriptModel):
     score_column = "predicted_seconds"
     saved_as = LinearRegressionModel
     prior_targets = (0.0,)
-    prior_weight = 1e-9
 
     def heard(self) -> Column:
         return F.when(F.col("talk_seconds") > 0, F.col("talk_seconds"))
 
-    def target(self, label: Column) -> Column:
-        return label
-
-    def weight(self, label: Column) -> Column:
+    def weight(self, transcript: Column) -> Column:
         # Errors grow with a call's length; unweighted, a few marathon calls would set the fit.
-        return 1 / F.pow(F.length("transcript_text") / 1000 + 0.5, 2)
+        return F.pow(F.length(transcript) / 1000 + 0.5, -2)
 
     def with_features(self, calls: DataFrame) -> DataFrame:
         text = F.col("transcript_text")
         holds = F.regexp_count(text, F.lit(r"\[(?i:on +hold)\]"))
-        sizes = F.array(word_count(text), F.size(turns.tagged_turns(text)), holds)
+        sizes = F.array(word_count(text), F.size(tagged_turns(text)), holds)
         return calls.withColumn("features", array_to_vector(sizes.cast("array<double>")))
 
     def estimator(self) -> Estimator:
@@ -193,19 +191,5 @@ class TalkTimeModel(TranscriptModel):
         return F.round(F.greatest("prediction", F.lit(0.0)), SCORE_DECIMALS)
 
 
-def _with_hashed_words(calls: DataFrame, *further_terms: Column) -> DataFrame:
-    """Add `features`: which tokens `scored_text` holds, and any further terms."""
-    terms = F.concat(tokens(F.col("scored_text")), F.array(*further_terms))
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(calls.withColumn("terms", terms))
-
-
-def _with_customer_words(calls: DataFrame) -> DataFrame:
-    """Put the customer's words in `scored_text`; all words, if the transcript has no tags."""
-    untagged = F.size("customer_turns") == 0
-    whole = as_scored(F.col("transcript_text"), _FEATURE_RULES)
-    return with_customer_speech(calls, _FEATURE_RULES).withColumn(
-        "scored_text", F.when(untagged, whole).otherwise(F.col("scored_text"))
-    )
+def _is_before(day: date) -> Column:
+    return day_of(F.col("call_timestamp")) < day

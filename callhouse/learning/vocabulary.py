@@ -42,9 +42,8 @@ def suggest_sentiment_words(
     word, positive, negative = F.col("word"), F.col("positive_calls"), F.col("negative_calls")
     _, all_positive, all_negative = counts.where(word == _ANY_WORD).first() or (_ANY_WORD, 0, 0)
 
-    a, b, c, d = (
-        cell + 0.5 for cell in (positive, all_positive - positive, negative, all_negative - negative)
-    )
+    with_and_without = (positive, all_positive - positive, negative, all_negative - negative)
+    a, b, c, d = (count + 0.5 for count in with_and_without)
     log_odds, error = F.log(a * d / (b * c)), F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
     function_words = [*StopWordsRemover.loadDefaultStopWords("english"), *rules.negation_words]
     candidates = counts.where(word.rlike(r"\A\p{Ll}{3,}\z") & ~word.isin(function_words)).select(

@@ -1,6 +1,6 @@
 """Set stored calls and new scores against the stored fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
@@ -39,8 +39,9 @@ def merge_scores(fact: DataFrame, rescored: DataFrame) -> DataFrame:
         }
     )
 
-    def renewed(stamp: str, *actions: str):
-        return F.when(action.isin(*actions), F.localtimestamp()).otherwise(F.col(stamp)).alias(stamp)
+    def renewed(stamp: str, *actions: str) -> Column:
+        now = F.when(action.isin(*actions), F.localtimestamp())
+        return F.coalesce(now, stamp).alias(stamp)
 
     return decided.select(
         "call_id",

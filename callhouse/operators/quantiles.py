@@ -29,7 +29,7 @@ def value_at(value: str, position: Column) -> Column:
 
 
 def nearest_rank(value: str, percentile: int) -> Column:
-    """Aggregate over a `histogram`: the least value that `percentile` % of the rows don't exceed."""
+    """Aggregate over a `histogram`: the least value that covers `percentile` % of the rows."""
     return F.min(F.when(F.col("reached") * 100 >= F.col("population") * percentile, F.col(value)))
 
 

@@ -33,27 +33,50 @@ def reject_reason() -> Column:
     )
 
 
+def check_files(files: DataFrame) -> DataFrame:
+    """The raw record of each file, with the `reason` of any layer against storing it."""
+    return parse_files(files).withColumn("reason", F.coalesce("reason", reject_reason()))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The raw records that can't be stored, whole, with their `reason`."""
     return records.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
 
 
+def valid_records(records: DataFrame) -> DataFrame:
+    """The raw records that can."""
+    return records.where(reject_reason().isNull())
+
+
 def clean_calls(records: DataFrame) -> DataFrame:
     """The valid raw records as cleaned calls. Repeats stay, and so do any further columns."""
-    return cleaned(records.where(reject_reason().isNull()))
+    return with_clean_values(with_clean_id(valid_records(records)))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """The raw record of each file, with the `reason` of any layer against storing it."""
-    return parse_files(files).withColumn("reason", F.coalesce("reason", reject_reason()))
+def with_clean_id(records: DataFrame) -> DataFrame:
+    """The cheap half of cleaning, which is all that is needed to tell repeats."""
+    return records.withColumn("call_id", cleaning.clean_call_id(F.col("call_id")))
+
+
+def with_clean_values(records: DataFrame) -> DataFrame:
+    """The other half: stored name, parsed time, and the cleaned and measured transcript."""
+    raw = ("agent_name", "raw_timestamp", "transcript_text")
+    return measure_transcripts(records).select(
+        *(name for name in records.columns if name not in raw),
+        cleaning.clean_agent_name(F.col("agent_name")).alias("agent_name"),
+        parse_call_time(F.col("raw_timestamp")).alias("call_timestamp"),
+        F.col("clean_text").alias("transcript_text"),
+        "transcript_length",
+        F.col("seconds_by_words").alias("call_duration_seconds"),
+    )
 
 
 def measure_transcripts(records: DataFrame) -> DataFrame:
     """Add `clean_text`, its length and word count, and both estimates of the call's duration."""
     text = F.col("clean_text")
     length, words = F.length(text), cleaning.word_count(text)
-    texts = computed_once(records, clean_text=cleaning.clean_text(F.col("transcript_text")))
-    return texts.withColumns(
+    cleaned = computed_once(records, clean_text=cleaning.clean_text(F.col("transcript_text")))
+    return cleaned.withColumns(
         {
             "transcript_length": length,
             "word_count": words,
@@ -68,17 +91,3 @@ def agent_spellings(records: DataFrame) -> DataFrame:
     spellings = records.groupBy(F.col("agent_name").alias("raw_name")).count()
     stored = cleaning.clean_agent_name(F.col("raw_name"))
     return spellings.select("raw_name", stored.alias("agent_name"), F.col("count").alias("records"))
-
-
-def cleaned(records: DataFrame) -> DataFrame:
-    """Raw records in the form of stored calls, whether or not they are valid."""
-    raw = ("call_id", "agent_name", "raw_timestamp", "transcript_text")
-    return measure_transcripts(records).select(
-        cleaning.clean_call_id(F.col("call_id")).alias("call_id"),
-        cleaning.clean_agent_name(F.col("agent_name")).alias("agent_name"),
-        parse_call_time(F.col("raw_timestamp")).alias("call_timestamp"),
-        F.col("clean_text").alias("transcript_text"),
-        "transcript_length",
-        F.col("seconds_by_words").alias("call_duration_seconds"),
-        *(name for name in records.columns if name not in raw),
-    )

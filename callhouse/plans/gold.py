@@ -1,5 +1,8 @@
 """Fill the fact table from silver: the backlog, at once or month by month, or all history anew."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,22 +84,33 @@ def catch_up(
     commits before the next begins; after `max_runs` or a failure, a new call takes up the rest.
     """
     scorer, runs = _Scorer(warehouse, rules), []
-    calls = scorer.untried()
-    if calls is not None:
+    if (calls := scorer.untried()) is not None:
         with staged(calls, partition_by=["call_month"]) as waiting:
-            months = sorted(waiting.groupBy("call_month").count().collect(), reverse=True)
-            fact_rows, left = scorer.fact.count(), sum(taken for _, taken in months)
-            for number, (month, taken) in enumerate(months[:max_runs], start=1):
-                left -= taken
-                marks = {} if left else scorer.all_tried
-                added = scorer.append(waiting.where(F.col("call_month").cast("string") == str(month)), **marks)
-                fact_rows += added
-                figures = (number, month, taken, added, fact_rows, left)
-                runs.append(dict(zip(CATCH_UP_RUNS.names, figures, strict=True)))
+            runs = list(islice(_monthly_runs(scorer, waiting), max_runs))
     refresh_marts(warehouse)
     return report_rows(warehouse.spark, runs, CATCH_UP_RUNS)
 
 
+def _monthly_runs(scorer: _Scorer, waiting: DataFrame) -> Iterator[dict]:
+    """Carry out one run, and give its figures, each time the next one is asked for."""
+    month_text = F.col("call_month").cast("string")
+    months = sorted(waiting.groupBy("call_month").count().collect(), reverse=True)
+    fact_rows, left = scorer.fact.count(), sum(taken for _, taken in months)
+    for number, (month, taken) in enumerate(months, start=1):
+        left -= taken
+        marks = {} if left else scorer.all_tried
+        added = scorer.append(waiting.where(month_text == month.isoformat()), **marks)
+        fact_rows += added
+        yield {
+            "run_number": number,
+            "month_start": month,
+            "calls_taken": taken,
+            "rows_added": added,
+            "fact_rows_after": fact_rows,
+            "backlog_after": left,
+        }
+
+
 def rebuild_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> int:
     """Write the fact from scratch, out of silver alone, and return its number of rows."""
     scorer = _Scorer(warehouse, rules)

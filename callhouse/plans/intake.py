@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callhouse.operators import bronze, silver
-from callhouse.operators.keys import first_per_key
+from callhouse.operators.keys import first_per_key, without_keys_of
 from callhouse.plans.steps import append_new, in_parallel, stamped
+from callhouse.sources.call_files import PREFIX, Source, files_of, listed
 from callhouse.storage.scratch import cached, staged
 from callhouse.storage.warehouse import (
     BRONZE,
@@ -42,15 +44,15 @@ class RecordIntake:
     inserted: int
 
 
-def ingest_bronze(files: DataFrame, warehouse: Warehouse) -> FileIntake:
-    """Store the complete documents, uncleaned, so that their many small files are read only once."""
+def ingest_bronze(source: Source, warehouse: Warehouse, prefix: str = PREFIX) -> FileIntake:
+    """Store the complete documents, uncleaned, so that their small files are read only once."""
 
     def store(records: DataFrame, count: int) -> int:
         rows = records.withColumn("ingestion_timestamp", F.col("raw_timestamp"))
-        return append_new(
-            warehouse.table(BRONZE), stamped(rows, "ingested_at"), DELIVERY_KEY, count
-        )
+        table = warehouse.table(BRONZE)
+        return append_new(table, stamped(rows, "ingested_at"), DELIVERY_KEY, count)
 
+    files = listed(files_of(warehouse.spark, source, prefix), prefix=prefix)
     return _sort_files(bronze.parse_files(files), warehouse, store)
 
 
@@ -58,11 +60,8 @@ def load_files(
     files: DataFrame, warehouse: Warehouse, order: Sequence[str] = silver.LISTING_ORDER
 ) -> FileIntake:
     """Add the calls in the files to silver. Of several files with one call, `order` picks."""
-    return _sort_files(
-        silver.cleaned(silver.check_files(files)),
-        warehouse,
-        lambda calls, count: _store_calls(calls, count, warehouse, order),
-    )
+    store = partial(_store_calls, warehouse=warehouse, order=order)
+    return _sort_files(silver.check_files(files), warehouse, store)
 
 
 def load_records(
@@ -73,7 +72,7 @@ def load_records(
     rejected, inserted = in_parallel(
         warehouse.spark,
         lambda: quarantine_records(records, warehouse),
-        lambda: _store_calls(silver.clean_calls(records), count, warehouse, order),
+        lambda: _store_calls(silver.valid_records(records), count, warehouse, order),
     )
     return RecordIntake(count, rejected, inserted)
 
@@ -95,9 +94,14 @@ def quarantine_records(records: DataFrame, warehouse: Warehouse) -> dict[str, in
     return by_reason
 
 
-def _store_calls(calls: DataFrame, count: int, warehouse: Warehouse, order: Sequence[str]) -> int:
-    winners = stamped(first_per_key(calls, ["call_id"], order), "created_at", "updated_at")
-    return append_new(warehouse.table(SILVER), winners, ["call_id"], count)
+def _store_calls(records: DataFrame, count: int, warehouse: Warehouse, order: Sequence[str]) -> int:
+    """Insert the first of the `count` valid records of each new call; only those are cleaned."""
+    if count == 0:
+        return 0
+    table = warehouse.table(SILVER)
+    winners = first_per_key(silver.with_clean_id(records), ["call_id"], order)
+    new = without_keys_of(winners, table.read(), ["call_id"], count)
+    return table.append(stamped(silver.with_clean_values(new), "created_at", "updated_at"))
 
 
 def _sort_files(

@@ -6,14 +6,12 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
-
 from callhouse.operators.silver import LISTING_ORDER
 from callhouse.plans import gold, intake
 from callhouse.plans.marts import refresh_marts
 from callhouse.plans.steps import in_parallel, report_rows, stamped
 from callhouse.rules import STANDARD_RULES, Rules
-from callhouse.sources.call_files import PREFIX, listed, read_call_files
+from callhouse.sources.call_files import PREFIX, Source, files_of, listed
 from callhouse.storage.warehouse import RUN_LOG, Warehouse
 
 
@@ -40,7 +38,7 @@ class RunReport:
 
 
 def run_load(
-    source: str | DataFrame,
+    source: Source,
     warehouse: Warehouse,
     batch_size: int | None = None,
     *,
@@ -57,10 +55,8 @@ def run_load(
     """
     with _logged(warehouse, "load") as run:
         warehouse.create_missing()
-        if not isinstance(source, DataFrame):
-            source = read_call_files(warehouse.spark, source, prefix)
-
-        taken = intake.load_files(listed(source, batch_size, prefix), warehouse, order)
+        files = listed(files_of(warehouse.spark, source, prefix), batch_size, prefix)
+        taken = intake.load_files(files, warehouse, order)
         run.files_listed = taken.files
         run.files_unreadable = taken.unreadable
         run.errors = taken.incomplete

@@ -29,7 +29,7 @@ def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole load twice and return the counters from the run log; the second adds nothing."""
+    """Run the whole load twice and return the logged counters; the second run adds nothing."""
     data = Dataset(spark, data_dir)
     warehouse, files = data.working_copy(SILVER, FACT), data.read(CALL_FILES, spread=True)
     for _ in range(2):
@@ -95,7 +95,7 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_calls_daily_repair(
     spark: SparkSession, data_dir: str, cut_off: date = date(2025, 4, 7)
 ) -> DataFrame:
-    """Write the daily mart as it stood on `cut_off`, then repair and return the days touched since."""
+    """Write the daily mart as of `cut_off`, then repair and return the days touched since."""
     warehouse = Dataset(spark, data_dir).working_copy(FACT)
     fact = warehouse.read(FACT)
     known = (day_of(F.col("created_at")) < cut_off).eqNullSafe(True)

@@ -1,4 +1,4 @@
-"""The learned jobs. Calls from `HOLD_OUT_FROM` on are kept out of training, to judge them by."""
+"""The learned jobs. Calls from `HOLD_OUT_FROM` on are kept out of training, to test them on."""
 
 from datetime import date
 

@@ -31,8 +31,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the call files into a bronze table, quarantine the bad ones, and return the table."""
     data = Dataset(spark, data_dir)
     warehouse = data.working_copy()
-    files = call_files.listed(data.read(CALL_FILES, spread=True))
-    log.info("%s", intake.ingest_bronze(files, warehouse))
+    log.info("%s", intake.ingest_bronze(data.read(CALL_FILES, spread=True), warehouse))
     return warehouse.read(BRONZE).drop("received_at", "ingested_at")
 
 

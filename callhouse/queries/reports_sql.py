@@ -18,11 +18,12 @@ SILVER_STATS = f"""
            {_mean("transcript_length")}, {_mean("call_duration_seconds")}
     FROM silver_call_records"""
 
+_RATE = sql.half_even("100 * total_conversions", "total_calls", "DECIMAL(5,2)")
+
 KPI_CARDS = f"""
     SELECT *, total_conversions / nullif(total_calls, 0) AS conversion_share,
            '$' || format('{{:,.2f}}', total_upsell_revenue) AS revenue_text,
-           coalesce({sql.half_even("100 * total_conversions", "total_calls", "DECIMAL(5,2)")} || '%',
-                    'N/A') AS rate_text,
+           coalesce({_RATE} || '%', 'N/A') AS rate_text,
            format('{{:,}}', total_calls) AS calls_text
     FROM (SELECT count(*) AS total_calls, {sql.count_where("is_conversion")} AS total_conversions,
                  coalesce(sum(upsell_amount), 0)::DECIMAL(20,2) AS total_upsell_revenue

@@ -17,12 +17,9 @@ SPEAKER_TURNS = """
            lower(tag) AS speaker, trim(said, ' ') AS turn_text
     FROM (SELECT call_id, unnest(texts) AS said, unnest(tags) AS tag,
                  generate_subscripts(texts, 1) AS piece
-          FROM (SELECT call_id,
-                       regexp_split_to_array(' ' || transcript_text, '(?i) (agent|customer):')
-                           AS texts,
-                       ['unknown']
-                           || regexp_extract_all(' ' || transcript_text, '(?i) (agent|customer):', 1)
-                           AS tags
+          FROM (SELECT call_id, ' ' || transcript_text AS text,
+                       regexp_split_to_array(text, '(?i) (agent|customer):') AS texts,
+                       ['unknown'] || regexp_extract_all(text, '(?i) (agent|customer):', 1) AS tags
                 FROM silver_call_records))
     WHERE trim(said, ' ') <> ''"""
 
@@ -125,7 +122,8 @@ CUSTOM_RULE_SCORING = f"""
         FROM pairs LEFT JOIN sides USING (call_id, rule_set) GROUP BY 1, 2),
     sales AS (
         SELECT call_id, rule_set,
-               bool_or(term_kind = 'conversion' AND contains({_TEXT}, term)) IS TRUE AS is_conversion
+               bool_or(term_kind = 'conversion' AND contains({_TEXT}, term)) IS TRUE
+                   AS is_conversion
         FROM pairs JOIN terms USING (rule_set) GROUP BY 1, 2)
     SELECT call_id, rule_set, is_conversion, p::INT AS positive_keywords_count,
            n::INT AS negative_keywords_count, {sql.LABEL_OF_COUNTS} AS sentiment_score

@@ -177,7 +177,8 @@ def numbered_tokens(texts: str, keys: str, text: str, token: str = TOKEN) -> str
     """One row per token, with its position."""
     return f"""
         SELECT {keys}, unnest(words) AS word, generate_subscripts(words, 1) AS position
-        FROM (SELECT *, regexp_extract_all({lowered(text)}, {quoted(token)}) AS words FROM {texts})"""
+        FROM (SELECT *, regexp_extract_all({lowered(text)}, {quoted(token)}) AS words
+              FROM {texts})"""
 
 
 def keyword_hits(texts: str, keys: str, text: str, token: str = TOKEN) -> str:

@@ -32,7 +32,8 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the calls as they were stored, and return the daily mart that this keeps."""
-    calls, folder = Dataset(spark, data_dir).read(SILVER, spread=True), scratch_folder(spark, "days")
+    calls = Dataset(spark, data_dir).read(SILVER, spread=True)
+    folder = scratch_folder(spark, "days")
     replay(partial(boards.keep_daily_mart, folder=folder), calls, arrival="created_at")
     return boards.read_daily_mart(spark, folder).select(*DAYS.columns)
 

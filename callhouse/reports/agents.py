@@ -144,4 +144,8 @@ def active_agents(calls: DataFrame) -> DataFrame:
 
 
 def _best_first() -> list[Column]:
-    return [F.desc("conversion_rate"), F.desc_nulls_first("total_upsell_amount"), F.asc("agent_name")]
+    return [
+        F.desc("conversion_rate"),
+        F.desc_nulls_first("total_upsell_amount"),
+        F.asc("agent_name"),
+    ]

@@ -91,41 +91,40 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
     however many calls fall on it.
     """
     at = F.col("at")
-    instants = _line_changes(fact).groupBy(at).agg(*added_up("change"))
+    second = (F.hour(at) * 60 + F.minute(at)) * 60 + F.second(at)
+    first_at_highest = F.min_by(at, F.struct(-F.col("level"), at))
+
     in_second = Window.partitionBy("metric_date", "second").orderBy(at)
     seconds = (
-        instants.withColumns(
-            {"metric_date": day_of(at), "second": (F.hour(at) * 60 + F.minute(at)) * 60 + F.second(at)}
-        )
+        _line_changes(fact)
+        .groupBy(at)
+        .agg(*added_up("change"))
+        .withColumns({"metric_date": day_of(at), "second": second})
         .withColumn("level", F.sum("change").over(in_second))
         .groupBy("metric_date", "second")
-        .agg(*added_up("change"), *_highest("level", "at"))
+        .agg(*added_up("change"), F.max("level").alias("level"), first_at_highest.alias("at"))
     )
     in_day = Window.partitionBy("metric_date").orderBy("second")
     at_start_of_second = F.sum("change").over(in_day) - F.col("change")
     return (
         seconds.withColumn("level", F.col("level") + at_start_of_second)
         .groupBy("metric_date")
-        .agg(*_highest("peak_calls", "peak_at"))
+        .agg(F.max("level").alias("peak_calls"), first_at_highest.alias("peak_at"))
     )
 
 
 def _line_changes(fact: DataFrame) -> DataFrame:
-    """+1 when a call starts and -1 when it ends. A call starts anew at each midnight it outlasts."""
+    """+1 when a call starts and -1 when it ends. It starts anew at each midnight it outlasts."""
     start, end, day = F.col("call_timestamp"), F.col("end"), F.col("day")
     last_day = day_of(end - F.expr("INTERVAL 1 MICROSECOND"))
-    opens = F.struct(F.greatest(start, day.cast(schemas.TIME)).alias("at"), F.lit(1).alias("change"))
-    closes = F.struct(end.alias("at"), F.lit(-1).alias("change"))
+    changes = (
+        F.struct(time.alias("at"), F.lit(change).alias("change"))
+        for time, change in ((F.greatest(start, day.cast(schemas.TIME)), 1), (end, -1))
+    )
     return (
         fact.where(F.col("call_duration_seconds") > 0)
         .withColumn("end", start + F.make_dt_interval(secs=F.col("call_duration_seconds")))
         .withColumn("day", F.explode(F.sequence(day_of(start), last_day)))
-        .select(day, F.inline(F.array(opens, closes)))
+        .select(day, F.inline(F.array(*changes)))
         .where(day_of(F.col("at")) == day)
     )
-
-
-def _highest(level_name: str, time_name: str) -> list:
-    """Aggregates: the greatest `level`, and the first time `at` which it holds."""
-    first = F.min_by("at", F.struct(-F.col("level"), "at"))
-    return [F.max("level").alias(level_name), first.alias(time_name)]

@@ -101,7 +101,7 @@ def status(files: DataFrame, calls: DataFrame, fact: DataFrame, prefix: str = PR
     best = F.sort_array(F.collect_list(F.struct("place", "agent_name")))["agent_name"]
     return side_by_side(
         inventory(files, prefix),
-        silver_stats(calls).select("total_records", "unique_agents", "earliest_call", "latest_call"),
+        silver_stats(calls).drop("avg_transcript_length", "avg_call_duration_seconds"),
         conversion_metrics(fact).select("total_calls", "conversion_rate", "total_upsell_revenue"),
         sentiment_distribution(fact).agg(
             *(F.max(F.when(label == name, share)).alias(f"{name}_pct") for name in LABELS)

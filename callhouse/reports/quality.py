@@ -99,7 +99,8 @@ def constraint_audit(calls: DataFrame, fact: DataFrame) -> DataFrame:
         rows = F.col(table)
         findings.append(finding(table, "primary_key", F.when(has_id & (rows > 1), rows)))
         findings += [finding(table, c, F.col(f"{table}_{c}")) for c in constraints.violations()]
-    findings.append(finding(FACT, "foreign_key", F.when(has_id & (F.col(SILVER) == 0), F.col(FACT))))
+    orphans = F.when(has_id & (F.col(SILVER) == 0), F.col(FACT))
+    findings.append(finding(FACT, "foreign_key", orphans))
     return by_id.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
@@ -110,7 +111,9 @@ def reconcile(calls: DataFrame, fact: DataFrame) -> DataFrame:
     matched = calls.select("call_id", copied.alias("stored")).join(
         fact.select("call_id", copied.alias("scored")), "call_id", "full"
     )
-    finding = F.when(scored.isNull(), "unscored").when(stored.isNull(), "orphan").otherwise("differs")
+    finding = (
+        F.when(scored.isNull(), "unscored").when(stored.isNull(), "orphan").otherwise("differs")
+    )
     differing = F.concat_ws(
         ",", *(F.when(~stored[name].eqNullSafe(scored[name]), name) for name in COPIED_COLUMNS)
     )
@@ -122,7 +125,7 @@ def reconcile(calls: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def rejects_by_reason(files: DataFrame, records: DataFrame) -> DataFrame:
-    """For files and for raw records: how many each check rejects, and their share of the delivery."""
+    """How many files and how many raw records each check rejects, and their share of all."""
     reason, count = F.col("reason"), F.col("rejected")
     outcomes = stack(
         silver.check_files(files).select(F.lit("files").alias("delivery"), reason),
@@ -147,7 +150,8 @@ def ingest_funnel(records: DataFrame, calls: DataFrame) -> DataFrame:
     call_id, count = F.col("call_id"), F.col("records")
     valid_id = F.when(silver.reject_reason().isNull(), clean_call_id(call_id))
     deliveries = (
-        records.groupBy(valid_id.alias("call_id"), day_of(F.col("received_at")).alias("received_date"))
+        records.withColumn("received_date", day_of(F.col("received_at")))
+        .groupBy(valid_id.alias("call_id"), "received_date")
         .agg(F.count("*").alias("records"), F.min(F.struct(*silver.LISTING_ORDER)).alias("first"))
         .withColumn("wins", F.col("first") == F.min("first").over(Window.partitionBy(call_id)))
         .join(calls.select(call_id, F.lit(True).alias("stored")), "call_id", "left")
@@ -172,8 +176,9 @@ def repeated_calls(records: DataFrame) -> DataFrame:
 
     Versions are told apart by a SHA-256 of their cleaned content, so no transcript is shuffled.
     """
+    time = F.col("call_timestamp").cast("string")
     # Cleaning leaves no line feed in any of the three values.
-    content = F.concat_ws("\n", "agent_name", F.col("call_timestamp").cast("string"), "transcript_text")
+    content = F.concat_ws("\n", "agent_name", time, "transcript_text")
     return (
         silver.clean_calls(records)
         .groupBy("call_id", "source_file", F.unhex(F.sha2(content, 256)).alias("version"))

@@ -11,6 +11,9 @@ from callhouse.storage.folders import Folder
 PREFIX = "bronze/"
 SUFFIX = ".json"
 
+# The root of a folder of call files, or a table with one row per file.
+Source = str | DataFrame
+
 BYTES_PER_MB = 2**20
 
 # Spark's file stream skips files a week older than the newest it has seen, unless told otherwise.
@@ -44,6 +47,11 @@ def stream_call_files(
     return _with_keys(files, uri)
 
 
+def files_of(spark: SparkSession, source: Source, prefix: str = PREFIX) -> DataFrame:
+    """The files of either kind of `Source`."""
+    return source if isinstance(source, DataFrame) else read_call_files(spark, source, prefix)
+
+
 def listed(files: DataFrame, batch_size: int | None = None, prefix: str = PREFIX) -> DataFrame:
     """The call documents among the files; with `batch_size`, the first so many by key.
 

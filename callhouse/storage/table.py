@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from callhouse.storage.folders import Folder
 from callhouse.storage.scans import spread_if_small
@@ -140,9 +140,10 @@ class Table:
         if len(small) < 2:
             return 0
         through = max(part.added_in for part in small)
+        merged = self._write(self._scan(small), through)
         self._commit(
             {},
-            parts=self._write(self._scan(small), through) + tuple(p for p in parts if p not in small),
+            parts=merged + tuple(part for part in parts if part not in small),
             append_only_since=max(self._current.append_only_since, through),
         )
         return len(small)
@@ -161,7 +162,7 @@ class Table:
             own = load(self._paths(parts), basePath=self._folder.uri)
             scans.append(own.select(*self.schema.names))
         if not scans:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+            nulls = (_typed("NULL", column) for column in self.schema)
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         return reduce(DataFrame.union, scans)
 
@@ -181,9 +182,7 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         values = {name: f"`{name}`" for name in self.schema.names} | dict(self._partitions)
-        return rows.selectExpr(
-            *(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-        )
+        return rows.selectExpr(*(_typed(values[column.name], column) for column in self.schema))
 
     def _paths(self, parts: Sequence[_Part]) -> list[str]:
         return [f"{self._folder.uri}/{part.folder}" for part in parts]
@@ -193,7 +192,7 @@ class Table:
         if self.version and state == vars(self._current):
             return
         after = _Version(**{**state, "number": self.version + 1})
-        text = json.dumps({"schema": self.schema.simpleString(), "version": asdict(after)}, indent=1)
+        text = json.dumps({"schema": self.schema.simpleString(), "version": asdict(after)})
         if not self._folder.publish_text(f"version-{after.number:010d}.json", text):
             raise ConcurrentWriteError(f"{self._folder.uri} changed while this job was writing")
         self._current = after
@@ -203,3 +202,7 @@ class Table:
             return _Version()
         stored = json.loads(self._folder.read_text(name))["version"]
         return _Version(**{**stored, "parts": tuple(_Part(**part) for part in stored["parts"])})
+
+
+def _typed(value: str, column: StructField) -> str:
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"

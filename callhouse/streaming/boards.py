@@ -22,7 +22,7 @@ from callhouse.operators.silver import VALUE_REASONS, reject_reason
 from callhouse.plans.marts import upsert_days
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.storage.table import Table
-from callhouse.streaming.runs import start
+from callhouse.streaming.runs import BatchStep, start
 
 WALLBOARD = schemas.struct(
     window_start=schemas.TIME,
@@ -36,6 +36,10 @@ REJECT_MONITOR = schemas.struct(
     hour_start=schemas.TIME, outcome=schemas.TEXT, records=schemas.LONG, share_pct=schemas.PERCENT
 )
 
+# Tasks add up their rows before the shuffle, so the state is tiny at any volume. A store for each
+# of a large cluster's shuffle partitions would only add thousands of commits to every batch.
+STATE_PARTITIONS = 2
+
 ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, *MISSING_REASONS, *VALUE_REASONS)
 
@@ -54,7 +58,7 @@ def keep_daily_mart(
     def upsert(changed: DataFrame, _: int) -> None:
         upsert_days(Table(calls.sparkSession, folder, schemas.DAILY_MART), changed)
 
-    return start(tallied, f"{folder}/checkpoint", upsert, every)
+    return _start_board(tallied, folder, upsert, every)
 
 
 def read_wallboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,4 +109,17 @@ def _keep_upserted(
         table = Table(totals.sparkSession, folder, schema)
         table.replace(upserted(table.read(), changed, keys))
 
-    return start(totals, f"{folder}/checkpoint", upsert, every)
+    return _start_board(totals, folder, upsert, every)
+
+
+def _start_board(
+    totals: DataFrame, folder: str, upsert: BatchStep, every: str | None
+) -> StreamingQuery:
+    """Start the stream with `STATE_PARTITIONS`, which it copies from the session as it starts."""
+    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    settings.set(name, STATE_PARTITIONS)
+    try:
+        return start(totals, f"{folder}/checkpoint", upsert, every)
+    finally:
+        settings.set(name, usual)

@@ -25,11 +25,12 @@ OPEN_CALLS = schemas.struct(
 def keep_delay_alerts(
     calls: DataFrame, fact: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Watch both streams. An alert is withdrawn if a fact row shows that it was on time after all."""
+    """Watch both streams. An alert is withdrawn if its call proves to have been on time."""
     created = F.col("created_at")
+    is_timed = created.isNotNull()
     events = stack(
-        calls.where(created.isNotNull()).select("call_id", "agent_name", created.alias("stored_at")),
-        fact.where(created.isNotNull()).select("call_id", created.alias("scored_at")),
+        calls.where(is_timed).select("call_id", "agent_name", created.alias("stored_at")),
+        fact.where(is_timed).select("call_id", created.alias("scored_at")),
     )
     return keep_revised(events, folder, OPEN_CALLS, _revise, every)
 

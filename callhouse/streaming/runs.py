@@ -11,6 +11,8 @@ from callhouse import schemas
 from callhouse.sources.call_files import TAKE_LATE_FILES
 from callhouse.storage.scratch import scratch_folder
 
+BatchStep = Callable[[DataFrame, int], None]
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a fixed schema."""
@@ -18,10 +20,7 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def start(
-    stream: DataFrame,
-    checkpoint: str,
-    apply_batch: Callable[[DataFrame, int], object],
-    every: str | None = None,
+    stream: DataFrame, checkpoint: str, apply_batch: BatchStep, every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch of new or changed rows to `apply_batch`, with its number.
 

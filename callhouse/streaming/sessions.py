@@ -4,7 +4,7 @@ Spark's `session_window` needs a watermark to emit sessions, and would then drop
 new calls are merged with the stored sessions that they may touch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,17 +59,20 @@ def _spans(calls: DataFrame) -> DataFrame:
     """
     time = F.col("call_timestamp")
     return (
-        calls.groupBy("agent_name", floor_minutes(time, GAP_MINUTES))
-        .agg(F.min(time).alias("session_start"), F.max(time).alias("last_call_at"), *tallies(*_COUNTS))
-        .select(*SESSIONS.names)
+        calls.groupBy("agent_name", floor_minutes(time, GAP_MINUTES).alias("half_hour"))
+        .agg(F.min(time), F.max(time), *tallies(*_COUNTS))
+        .drop("half_hour")
+        .toDF(*SESSIONS.names)
     )
 
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Join each agent's spans that overlap or lie within the gap of each other."""
+    in_order = Window.partitionBy("agent_name").orderBy("session_start")
+    busy_until = F.max("last_call_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("opens", _opens_session())
-        .withColumn("session", F.count_if("opens").over(_in_time_order()))
+        spans.withColumn("after_pause", F.col("session_start") > busy_until + minutes(GAP_MINUTES))
+        .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("agent_name", "session")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -77,12 +80,3 @@ def _merged(spans: DataFrame) -> DataFrame:
             *added_up(*_COUNTS),
         )
     )
-
-
-def _in_time_order():
-    return Window.partitionBy("agent_name").orderBy("session_start")
-
-
-def _opens_session() -> Column:
-    earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
-    return F.col("session_start") > F.max("last_call_at").over(earlier) + minutes(GAP_MINUTES)

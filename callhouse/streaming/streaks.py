@@ -87,7 +87,9 @@ def _revise(
 def _stretches(calls: DataFrame, batch: DataFrame, batch_size: int) -> DataFrame:
     """Per agent of the batch, the nearest streak-breaking calls on both sides of it, if any."""
     place = _place(*_CALL_ORDER)
-    extent = batch.groupBy("agent_name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    extent = batch.groupBy("agent_name").agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
     return (
         calls.join(broadcast_if_small(extent, batch_size), "agent_name")
         .groupBy("agent_name")

@@ -1 +1 @@
-"""Tools for those who maintain the scoring rules: what they do, what they miss, what a change would do."""
+"""For those who maintain the rules: what they do, what they miss, and what a change would do."""

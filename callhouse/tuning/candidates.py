@@ -26,16 +26,17 @@ def missed_conversion_phrases(
     heard = latest_labels(reviews, sale=F.col("converted"))
     reviewed = calls.select("call_id", "transcript_text").join(heard, "call_id")
     own_phrases = F.array_distinct(F.transform(trigrams(F.col("words")), phrase_of))
-    missed, other = F.col("missed_calls"), F.col("other_calls")
+    sale, missed, other = F.col("sale"), F.col("missed_calls"), F.col("other_calls")
     counted = (
         with_conversion(reviewed, rules)
         .where(~F.col("is_conversion"))
         .withColumn("words", tokens(F.col("scored_text")))
-        .select("sale", F.explode(own_phrases).alias("phrase"))
+        .select(sale, F.explode(own_phrases).alias("phrase"))
         .groupBy("phrase")
-        .agg(F.count_if("sale").alias("missed_calls"), F.count_if(~F.col("sale")).alias("other_calls"))
+        .agg(F.count_if(sale).alias("missed_calls"), F.count_if(~sale).alias("other_calls"))
+        .where(missed > 0)
     )
-    return first_places(counted.where(missed > 0), [(missed - other).desc(), F.asc("phrase")], count)
+    return first_places(counted, [(missed - other).desc(), F.asc("phrase")], count)
 
 
 def frequent_customer_phrases(calls: DataFrame, min_share: float = 0.001) -> DataFrame:

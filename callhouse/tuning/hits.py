@@ -8,32 +8,35 @@ from pyspark.sql import functions as F
 from callhouse.functions import phrases
 from callhouse.functions.sentiment import Lexicon
 from callhouse.operators.frames import computed_once
+from callhouse.operators.scoring import with_scored_text
 from callhouse.rules import STANDARD_RULES, Rules
 
 
 def phrase_rule_hits(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """For each phrase rule, the calls that it matches and the calls where its match wins.
 
-    One scan serves all rules, and single rules are tried only where their family matched.
+    One scan serves all rules. No rule matches left of its family's winner, so single rules are
+    tried only on the rest of the text from there on.
     """
     families = {"conversion": rules.conversion_patterns, "upsell": rules.upsell_patterns}
-    text = F.col("text")
-    texts = calls.select(phrases.as_scored(F.col("transcript_text"), rules).alias("text"))
-    matched = computed_once(
-        texts, **{name: phrases.first_match(text, family) for name, family in families.items()}
-    )
-    decided = computed_once(
-        matched, **{f"{name}_rule": _rule_of(F.col(name), f) for name, f in families.items()}
-    )
+    text, decided = F.col("scored_text"), with_scored_text(calls, rules)
+    for family, patterns in families.items():
+        match = F.col(family)
+        decided = computed_once(
+            computed_once(decided, **{family: phrases.first_match(text, patterns)}),
+            **{
+                f"{family}_rule": F.when(match != "", _rule_of(match, patterns)),
+                f"{family}_rest": F.when(match != "", F.substr(text, F.position(match, text))),
+            },
+        )
 
     def counts(family: str, number: int, pattern: str) -> Column:
-        winner = F.col(f"{family}_rule")
-        matches = winner.isNotNull() & ((winner == number) | phrases.has_match(text, [pattern]))
+        matches = phrases.has_match(F.col(f"{family}_rest"), [pattern])
         return F.struct(
             F.lit(family).alias("family"),
             F.lit(number).alias("rule_number"),
             F.count_if(matches).alias("matching_calls"),
-            F.count_if(winner == number).alias("deciding_calls"),
+            F.count_if(F.col(f"{family}_rule") == number).alias("deciding_calls"),
         )
 
     per_rule = [
@@ -47,7 +50,8 @@ def phrase_rule_hits(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
 def upsell_mentions(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every upsell phrase of a call with the amount next to it; the fact keeps only the first."""
     transcript, pieces, match = F.col("transcript_text"), F.col("pieces"), F.col("match")
-    cut = phrases.pieces_ending_in_match(phrases.as_scored(transcript, rules), rules.upsell_patterns)
+    text = phrases.as_scored(transcript, rules)
+    cut = phrases.pieces_ending_in_match(text, rules.upsell_patterns)
     ends = F.aggregate(
         pieces,
         F.array(F.lit(0)),

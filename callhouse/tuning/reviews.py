@@ -19,7 +19,7 @@ def latest_labels(reviews: DataFrame, **labels: Column) -> DataFrame:
 
 
 def rule_accuracy(calls: DataFrame, reviews: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Confusion counts of the conversion and the sentiment rules. Only reviewed calls are scored."""
+    """Confusion counts of the conversion and sentiment rules; only reviewed calls are scored."""
     heard = latest_labels(reviews, sale=F.col("converted"), mood=F.col("sentiment_label"))
     reviewed = calls.select("call_id", "transcript_text").join(heard, "call_id")
     verdicts = with_sentiment(with_conversion(reviewed, rules), rules).selectExpr(

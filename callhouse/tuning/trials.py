@@ -18,7 +18,8 @@ def changed_outcomes(calls: DataFrame, old: Rules, new: Rules) -> DataFrame:
         converts = phrases.has_match(F.col("scored_text"), rules.conversion_patterns)
         scored = computed_once(with_scored_text(scored, rules), **{f"{age}_conversion": converts})
         scored = with_sentiment_label(scored, f"{age}_sentiment", rules).drop("scored_text")
-    return scored.where("old_conversion != new_conversion OR old_sentiment != new_sentiment").select(
+    changed = scored.where("old_conversion != new_conversion OR old_sentiment != new_sentiment")
+    return changed.select(
         "call_id", "old_conversion", "new_conversion", "old_sentiment", "new_sentiment"
     )
 
@@ -51,7 +52,7 @@ def sampled_preview(
     }
     shares = score_calls(calls.where(draw < chance), rules).agg(
         F.count("*").alias("sampled_calls"),
-        *(F.try_divide(F.count_if(met), F.count("*")).alias(name) for name, met in measures.items()),
+        *(F.avg(F.when(met, 1).otherwise(0)).alias(name) for name, met in measures.items()),
     )
     sizes = ["total_calls", "sampled_calls"]
     return (

@@ -4,7 +4,6 @@ A few short lists are compiled into expressions, and the calls are scored in one
 shuffle. Anything larger is joined to the calls instead. Both ways give the same rows.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, Window
@@ -14,11 +13,12 @@ from callhouse.functions import sentiment
 from callhouse.functions.words import tokens
 from callhouse.operators.frames import computed_once, stack
 from callhouse.operators.ordering import place_all
+from callhouse.operators.scoring import with_scored_text
 from callhouse.rules import STANDARD_RULES, Rules
 
 KINDS = ("conversion", "positive", "negative", "negation")
 
-# The most terms and lists that are compiled. Each compiled list reads the transcript once more.
+# The most terms and lists that are compiled.
 COMPILED_TERMS = 2_000
 COMPILED_SETS = 12
 
@@ -33,7 +33,7 @@ def score_with_word_lists(
     # An unusable term stays as a null, so that a list made only of such terms is still scored.
     usable = F.when(F.col("term_kind").isin(*KINDS) & (term != ""), term)
     terms = rule_terms.select("rule_set", "term_kind", usable.alias("term"))
-    texts = calls.select("call_id", F.lower("transcript_text").alias("text"))
+    texts = with_scored_text(calls).select("call_id", F.col("scored_text").alias("text"))
 
     first_terms = terms.take(compiled_terms + 1)
     few_sets = len({row.rule_set for row in first_terms}) <= COMPILED_SETS
@@ -54,26 +54,29 @@ def score_with_word_lists(
 
 
 def _by_expressions(texts: DataFrame, terms: Sequence[Row]) -> DataFrame:
-    sets = defaultdict(lambda: {kind: [] for kind in KINDS})
-    for rule_set, kind, term in terms:
-        own = sets[rule_set]
-        if term is not None:
-            own[kind].append(term)
-
     text, scores = F.col("text"), []
-    for number, (name, own) in enumerate(sorted(sets.items())):
-        lexicon = sentiment.Lexicon(
-            Rules(
-                positive_words=tuple(own["positive"]),
-                negative_words=tuple(own["negative"]),
-                negation_words=tuple(own["negation"]),
-            )
-        )
-        texts = computed_once(texts, **{f"passages_{number}": lexicon.passages(text)})
-        agreements = F.lit(own["conversion"]).cast("array<string>")
+    for name in sorted({row.rule_set for row in terms}):
+        own = [row for row in terms if row.rule_set == name]
+        agreements = F.lit(list(_of_kind(own, "conversion"))).cast("array<string>")
         converts = F.exists(agreements, lambda phrase: text.contains(phrase))
-        scores.append(F.struct(F.lit(name), converts, *lexicon.counts(F.col(f"passages_{number}"))))
-    return texts.select("call_id", F.inline(F.array(*scores).cast(_SCORES)))
+        scores.append(F.struct(F.lit(name), converts, *_lexicon(own).counts(F.col("passages"))))
+
+    # What bears on any list's sentiment is taken from the transcript in one go.
+    condensed = computed_once(texts, passages=_lexicon(terms).passages(text))
+    return condensed.select("call_id", F.inline(F.array(*scores).cast(_SCORES)))
+
+
+def _of_kind(terms: Sequence[Row], kind: str) -> tuple[str, ...]:
+    return tuple(sorted({row.term for row in terms if row.term_kind == kind and row.term}))
+
+
+def _lexicon(terms: Sequence[Row]) -> sentiment.Lexicon:
+    rules = Rules(
+        positive_words=_of_kind(terms, "positive"),
+        negative_words=_of_kind(terms, "negative"),
+        negation_words=_of_kind(terms, "negation"),
+    )
+    return sentiment.Lexicon(rules)
 
 
 def _by_joins(texts: DataFrame, terms: DataFrame) -> DataFrame:

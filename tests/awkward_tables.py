@@ -19,7 +19,7 @@ FILES = [
     call_file("digits.json", document("40417", extra={"call_id": None})),
     call_file("number.json", document(40417)),
     call_file("null.json", document("F4", agent_name=None, timestamp=5)),
-    call_file("blank.json", document(" ")),
+    call_file("blank.json", document("\xa0")),
     call_file("silent.json", document("F5", transcript_text="\x00 \n")),
     call_file("empty.json", b""),
     call_file("twice.json", document("F6") * 2),
@@ -39,7 +39,7 @@ RECORDS = [
     record(LONG_ID + "a"),
     record(LONG_ID + "b", agent_name="x" * 99 + " yz"),
     record("S01", agent_name=""),
-    record("R2", agent_name=" \x07 ", transcript_text=" a \x00 b ​c\x85"),
+    record("R2", agent_name=" \x07 ", transcript_text=" a \x00 b\u2003\u200bc\x85"),
     record("R3", agent_name="o'VELM ana-ke", transcript_text="word " * 475),
     record("R4", raw_timestamp="1970-1-1 0:0:0"),
     *[record(None, agent_name=None)] * 2,
@@ -79,7 +79,7 @@ CALLS = [
     call("T1", agent_name="Overflow Desk", call_timestamp=CLOCKS_SKIP, created_at=None),
     call("T0", agent_name="Overflow Desk", call_timestamp=CLOCKS_SKIP, transcript_length=None),
     call("EARLY", call_timestamp=at(microseconds=500), call_duration_seconds=None),
-    call(LONG_ID + "!", 'tab\t "quote" \\ \x01  ', agent_name="N" * 101),
+    call(LONG_ID + "!", 'tab\t "quote" \\ \x01 \u2028', agent_name="N" * 101),
     *(call(f"D{n}") for n in range(4)),
 ]
 

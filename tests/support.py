@@ -35,8 +35,12 @@ def document(call_id="C1", **changes) -> bytes:
 
 
 def call_file(name: str, payload: bytes, landed: datetime = NOON, prefix="bronze/") -> dict:
-    key = prefix + name
-    return {"object_key": key, "modified_at": landed, "size_bytes": len(payload), "payload": payload}
+    return {
+        "object_key": prefix + name,
+        "modified_at": landed,
+        "size_bytes": len(payload),
+        "payload": payload,
+    }
 
 
 def record(call_id, **changes) -> dict:
@@ -136,7 +140,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def failing_commits(folder_name: str):
-    """A context in which commits to tables in folders of this name fail, after the rows are written."""
+    """A context in which a table of this name gets its rows written, but not committed."""
     publish = Folder.publish_text
 
     def publish_or_fail(folder: Folder, name: str, text: str) -> bool:

@@ -10,7 +10,7 @@ from callhouse.functions import cleaning, clock
 from tests.support import evaluate, tuples
 
 SPACES = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-ALPHABET = [*SPACES, *" " * 20, *"abcXYZ-'" * 6, *"\x00\x01\x7f\x9b​᠎﻿Éßǆİ’🙂"]
+ALPHABET = [*SPACES, *" " * 20, *"abcXYZ-'" * 6, *"\x00\x01\x7f\x9b\u200b\u180e\ufeffÉßǆİ’🙂"]
 
 
 def random_texts(count: int) -> list[str]:
@@ -61,7 +61,7 @@ def test_accepted_call_times(spark):
         "0001-01-01 00:00:00": datetime(1, 1, 1),
     }
     assert evaluate(spark, clock.parse_call_time, cases) == list(cases.values())
-    written = evaluate(spark, lambda text: clock.format_call_time(clock.parse_call_time(text)), cases)
+    written = evaluate(spark, lambda t: clock.format_call_time(clock.parse_call_time(t)), cases)
     assert written == [time.isoformat() for time in cases.values()]
 
 

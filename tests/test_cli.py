@@ -22,13 +22,13 @@ def test_from_files_to_reports(run, tmp_path):
     source, warehouse = write_files(tmp_path / "source", files), tmp_path / "warehouse"
     rules = tmp_path / "rules.json"
     rules.write_text('{"conversion_patterns": ["no deal"]}')
-    sales = "SELECT 'sold ' || total_conversions FROM gold_agent_performance WHERE agent_name = :who"
+    sales = "SELECT 'sold ' || total_conversions FROM gold_agent_performance WHERE agent_name = :a"
 
     assert json.loads(run("load", source, warehouse, "--batch-size", 2))["files_listed"] == 2
     run("stream", source, warehouse)
     assert json.loads(run("incremental", warehouse))["gold_records_created"] == 0
     assert "backlog_after" in run("catch-up", warehouse)
-    assert "sold 5" in run("sql", warehouse, sales, "--parameter", "who=Ana Velm")
+    assert "sold 5" in run("sql", warehouse, sales, "--parameter", "a=Ana Velm")
     assert "Ana Velm" in run("status", source, warehouse)
     assert "foreign_key" in run("audit", warehouse)
     assert "2025-03-03 11:15:00" in run("monitor", warehouse, "wallboard")
@@ -37,7 +37,15 @@ def test_from_files_to_reports(run, tmp_path):
     assert json.loads(run("export", warehouse, tmp_path / "export"))["documents"] == 5
     assert "updated" in run("rescore", warehouse, "--rules", rules)
     run("compact", warehouse)
-    assert "sold 0" in run("sql", warehouse, sales, "--parameter", "who=Ana Velm")
+    assert "sold 0" in run("sql", warehouse, sales, "--parameter", "a=Ana Velm")
+
+
+def test_layer_by_layer(run, tmp_path):
+    files = [call_file("good.json", document()), call_file("cut.json", b"{")]
+    source, warehouse = write_files(tmp_path / "source", files), tmp_path / "warehouse"
+    assert json.loads(run("ingest", source, warehouse))["unreadable"] == 1
+    assert json.loads(run("clean", warehouse))["inserted"] == 1
+    assert json.loads(run("incremental", warehouse))["gold_records_created"] == 1
 
 
 def test_a_named_query_is_written_whole(run, spark, awkward_dir, tmp_path):

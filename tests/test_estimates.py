@@ -19,10 +19,11 @@ def data_dir(request, data_root, awkward_dir, like_a_cluster) -> str:
 
 
 def check_active_agents(spark, data_dir):
-    periods = {"day": "call_timestamp", "month": "date_trunc('month', call_timestamp)", "all": "NULL"}
+    periods = {grain: f"date_trunc('{grain}', call_timestamp)" for grain in ("day", "month")}
     statement = " UNION ALL ".join(
-        f"SELECT '{grain}', {start}::DATE, count(*), count(DISTINCT agent_name) FROM {SILVER} GROUP BY 2"
-        for grain, start in periods.items()
+        f"""SELECT '{grain}', {start}::DATE, count(*), count(DISTINCT agent_name)
+            FROM {SILVER} GROUP BY 2"""
+        for grain, start in {**periods, "all": "NULL"}.items()
     )
     exact = {row[:3]: row[3] for row in tuples(run_sql(data_dir, statement))}
     found = {row[:3]: row[3] for row in tuples(reports.approx_active_agents(spark, data_dir))}

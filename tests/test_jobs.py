@@ -89,7 +89,9 @@ def test_quarantine_keeps_bytes_and_reasons(unbroken):
 
 
 @pytest.mark.parametrize("table", LOADED)
-def test_a_load_that_breaks_at_any_commit_is_completed_by_the_next(files, warehouse, unbroken, table):
+def test_a_load_that_breaks_at_any_commit_is_completed_by_the_next(
+    files, warehouse, unbroken, table
+):
     warehouse.create_missing()
     with failing_commits(table), pytest.raises(OSError):
         run_load(files, warehouse)
@@ -124,10 +126,10 @@ def test_records_are_loaded_and_quarantined_once(spark, warehouse):
 
 
 def test_bronze_takes_each_version_of_a_file_once(spark, files, warehouse):
-    assert [intake.ingest_bronze(files, warehouse).inserted for _ in range(2)] == [12, 0]
+    assert [intake.ingest_bronze(files, warehouse).inserted for _ in range(2)] == [10, 0]
     overwritten = frame(spark, CALL_FILES, [call_file("b.json", document(), at(days=1))])
     assert intake.ingest_bronze(overwritten, warehouse).inserted == 1
-    assert intake.load_records(warehouse.read(BRONZE), warehouse).inserted == 9
+    assert intake.load_records(warehouse.read(BRONZE), warehouse).inserted == 7
 
 
 def test_capped_updates_take_the_newest_first_and_get_past_an_overflow(warehouse):
@@ -170,7 +172,9 @@ def test_rescoring_renews_only_changed_rows_and_drops_emptied_groups(warehouse):
         assert dict(tuples(actions)) == {"SAME": "unchanged", "MOVED": moved, "BIG": "kept"}
 
     renewed = warehouse.read(FACT).where("updated_at > created_at")
-    assert tuples(renewed.select("call_id", "is_conversion", "created_at")) == [("MOVED", True, at())]
+    assert tuples(renewed.select("call_id", "is_conversion", "created_at")) == [
+        ("MOVED", True, at())
+    ]
     assert column(warehouse, AGENT_MART, "agent_name") == ["Ana Velm"]
     assert column(warehouse, tables.CALL_QUARANTINE) == ["BIG"]
     assert_marts_describe_the_fact(warehouse)
@@ -211,7 +215,9 @@ def test_a_repair_leaves_other_days_alone_and_can_be_repeated(spark, warehouse):
     assert_marts_describe_the_fact(warehouse)
 
 
-def test_a_second_dashboard_export_replaces_the_first(spark, sample_dir, awkward_dir, tmp_path, capsys):
+def test_a_second_dashboard_export_replaces_the_first(
+    spark, sample_dir, awkward_dir, tmp_path, capsys
+):
     for folder in (sample_dir, awkward_dir):
         data = Dataset(spark, folder)
         written = exports.export_dashboard(data.read(SILVER), data.read(FACT), str(tmp_path))

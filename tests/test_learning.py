@@ -42,7 +42,11 @@ def test_the_talk_time_model_beats_the_median(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "model",
-    [transcripts.ConversionClassifier(), transcripts.SentimentClassifier(), transcripts.TalkTimeModel()],
+    [
+        transcripts.ConversionClassifier(),
+        transcripts.SentimentClassifier(),
+        transcripts.TalkTimeModel(),
+    ],
     ids=lambda model: type(model).__name__,
 )
 def test_a_saved_model_depends_on_training_transcripts_alone(spark, sample_dir, tmp_path, model):
@@ -70,7 +74,8 @@ def test_labels_come_from_the_latest_usable_review(spark, awkward_dir, query, la
     rows = tuples(query(spark, awkward_dir))
     assert len(rows) == Dataset(spark, awkward_dir).read(SILVER).count()
     for call_id, part, label, score in rows:
-        assert (part, label) == ("train" if call_id in labels else "unlabelled", labels.get(call_id))
+        assert part == ("train" if call_id in labels else "unlabelled")
+        assert label == labels.get(call_id)
         assert score in ("positive", "neutral", "negative") or 0 <= score < float("inf")
 
 
@@ -109,7 +114,9 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(spark, sample_dir):
 
 @pytest.mark.parametrize("count", [1, 3])
 def test_identical_agents_share_a_segment(spark, count):
-    rows = [fact_row(f"{n}", agent_name=f"{n % count}", upsell_amount=None) for n in range(5 * count)]
+    rows = [
+        fact_row(f"C{n}", agent_name=f"A{n % count}", upsell_amount=None) for n in range(5 * count)
+    ]
     found = agents.segments(AGENTS.of(frame(spark, FACT, rows))).select("segment", "distance")
     assert tuples(found) == [(1, 0.0)] * count
 
@@ -146,7 +153,10 @@ def test_planted_topics_are_found(spark):
     dice, rows = random.Random(6), [call("SILENT", "Agent: Hello.")]
     for n in range(600):
         first, second, third = dice.sample(subjects[n % 3], 3)
-        text = f"Agent: Hello. Customer: Hello, my {first} and {second}. Agent: The {first}, the {third}."
+        text = (
+            f"Agent: Hello. Customer: Hello, my {first} and {second}. "
+            f"Agent: The {first}, the {third}."
+        )
         rows.append(call(f"{n % 3}/{n}", text))
 
     found = topics.assign_topics(frame(spark, SILVER, rows))

@@ -48,7 +48,8 @@ def test_key_lookups_agree_on_either_side_of_the_size_check(spark, batch_rows):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100, 300), 200)
-    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 90)), (1, 1), (2, 3), (3, 2)]
+    hub = [(50, leaf) for leaf in range(10, 90)]
+    links = [*zip(chain, chain[1:]), *hub, (1, 1), (2, 3), (3, 2)]
     expected = {3: 2} | dict.fromkeys(range(11, 90), 10) | dict.fromkeys(range(101, 300), 100)
     found = connected_components(spark.createDataFrame(links, "a int, b int"))
     assert sorted(tuples(found)) == sorted(expected.items())

@@ -40,12 +40,13 @@ def test_reports_run_in_the_jvm_and_join_on_keys(plan_of_query, name):
 def test_scoring_reads_a_transcript_once_per_family_without_a_shuffle(data, capsys):
     plan = plan_of(scoring.fact_rows(scoring.score_calls(data.read(SILVER))), capsys)
     assert "Exchange" not in plan
-    for step in ("lower(transcript_text", "ahead", "warranty", "[^a-z]"):
+    for step in ("lower(", "ahead", "warranty", "[^a-z]"):
         assert plan.count(step) == 1
 
 
 def test_filtering_rejects_does_not_clean_or_parse_twice(data, capsys):
-    assert plan_of(silver.clean_calls(data.read(BRONZE)), capsys).count("[ -~]") == 1
+    cleaning = plan_of(silver.clean_calls(data.read(BRONZE)), capsys)
+    assert cleaning.count("regexp_replace(transcript_text") == 1
     checked = silver.check_files(data.read(CALL_FILES))
     parses = plan_of(checked, capsys).count("from_json")
     assert plan_of(checked.where("reason IS NULL"), capsys).count("from_json") == parses

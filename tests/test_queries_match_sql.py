@@ -4,6 +4,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from callhouse import queries
 from tests.support import assert_same_rows, run_sql
@@ -21,7 +22,7 @@ EXACT = [name for name in QUERIES if statement_of(name)]
 
 def check(spark, name: str, data_dir: str) -> None:
     actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, statement_of(name))
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     assert_same_rows(actual, expected)
 
 

@@ -28,7 +28,7 @@ def test_conversion_phrases(spark):
         "Yes, book the appointment now": "yes, book the appointment",
         "Yes\nbook": None,
         "Yes\rbook": "yes\rbook",
-        "SIGN  ME\tUP": "sign  me\tup",
+        "SIGN \u2003ME\tUP": "sign \u2003me\tup",
         "Lets move forward": "lets move forward",
         "I'd like to move forward": None,
         "I'd purchase two": "i'd purchase",
@@ -120,7 +120,7 @@ def test_rules_can_be_changed_from_json(spark):
 )
 def test_the_look_ahead_never_changes_a_match(spark, patterns):
     dice = random.Random(5)
-    texts = ["".join(dice.choices("aabbcc 　", k=dice.randrange(9))) for _ in range(3_000)]
+    texts = ["".join(dice.choices("aabbcc \u3000", k=dice.randrange(9))) for _ in range(3_000)]
     plain = re.compile("|".join(patterns).replace(" ", r"\s+"))
     expected = [found[0] if (found := plain.search(text)) else "" for text in texts]
     assert evaluate(spark, lambda text: phrases.first_match(text, patterns), texts) == expected

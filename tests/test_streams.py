@@ -102,7 +102,9 @@ def test_a_late_call_withdraws_the_alert_it_breaks(spark, tmp_path):
     folder = str(tmp_path / "alerts")
 
     def arrive(mood: str, *minutes: float) -> list[tuple]:
-        rows = [fact_row(f"C{m}", call_timestamp=at(minutes=m), sentiment_score=mood) for m in minutes]
+        rows = [
+            fact_row(f"C{m}", call_timestamp=at(minutes=m), sentiment_score=mood) for m in minutes
+        ]
         stream = deliver(frame(spark, FACT, rows), tmp_path / "landing")
         # The first attempt gets as far as the ledger, but not to the alerts.
         with failing_commits("alerts"), suppress(StreamingQueryException):
