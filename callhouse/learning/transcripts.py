@@ -78,8 +78,10 @@ class TranscriptModel(ABC):
             F.lit(""), F.explode(F.lit(list(self.prior_targets))), F.lit(PRIOR_WEIGHT)
         )
         weighted = examples.union(prior).toDF("transcript_text", "label", "weight")
-        vectors = checkpointed(self.with_features(weighted).select("features", "label", "weight"))
-        self.estimator().setWeightCol("weight").fit(vectors).save(folder)
+        vectors = self.with_features(weighted).select("features", "label", "weight")
+        # Vectors are far smaller than transcripts, and every iteration pays for each partition.
+        training = checkpointed(vectors.hint("rebalance"))
+        self.estimator().setWeightCol("weight").fit(training).save(folder)
 
     def score(self, calls: DataFrame, folder: str) -> DataFrame:
         """Add the score of the model saved in `folder`, without training."""

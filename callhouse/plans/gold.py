@@ -128,13 +128,18 @@ def rescore_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> DataFra
     with cached(scoring.score_calls(scorer.silver.read(spread=True), rules)) as scored:
         append_new(scorer.quarantine, _to_quarantine(scored), ["call_id"], at_most=None)
         merged = checkpointed(backlog.merge_scores(scorer.fact.read(), scoring.fact_rows(scored)))
-    scorer.fact.replace(merged, **scorer.all_tried)
+    scorer.fact.replace(_in_time_ranges(merged), **scorer.all_tried)
     refresh_marts(warehouse)
     return merged
 
 
 def _to_fact(scored: DataFrame) -> DataFrame:
-    return stamped(scoring.fact_rows(scored), "created_at", "updated_at")
+    return stamped(_in_time_ranges(scoring.fact_rows(scored)), "created_at", "updated_at")
+
+
+def _in_time_ranges(fact_rows: DataFrame) -> DataFrame:
+    """Without their transcripts, each task's rows would make a tiny file for every month."""
+    return fact_rows.repartitionByRange("call_timestamp", "call_id")
 
 
 def _to_quarantine(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +46,15 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
-    def file_sizes(self, limit: int) -> list[int]:
-        """Sizes of at most `limit` data files at any depth."""
-        sizes, files = [], self._system.listFiles(self._path, True)
-        while len(sizes) < limit and files.hasNext():
-            if size := files.next().getLen():
-                sizes.append(size)
-        return sizes
+    def file_sizes(self) -> Iterator[int]:
+        """Sizes of the non-empty files at any depth; a folder is listed when it is reached."""
+        pending = [self._path]
+        while pending:
+            for entry in self._system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                elif size := entry.getLen():
+                    yield size
 
     def _file(self, name: str):
         return self._hadoop_path(self._path, name)

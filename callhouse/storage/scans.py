@@ -1,6 +1,7 @@
 """Parallelism for scans whose cost lies in the text they feed to regular expressions."""
 
 from collections.abc import Sequence
+from itertools import islice
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,9 @@ def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     Transcripts compress so well that a file too small to be split holds seconds of work.
     Larger inputs are returned as they are.
     """
-    spark, sizes = rows.sparkSession, []
-    for path in paths:
-        sizes += Folder(spark, path).file_sizes(limit=ENOUGH_TASKS)
-        if len(sizes) >= ENOUGH_TASKS:
-            return rows
+    spark = rows.sparkSession
+    every_size = (size for path in paths for size in Folder(spark, path).file_sizes())
+    sizes = list(islice(every_size, ENOUGH_TASKS))
     scan_tasks = sum(ceil(size / SMALLEST_SPLIT_BYTES) for size in sizes)
     tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // TASK_BYTES)
     return rows.repartition(tasks) if scan_tasks < min(ENOUGH_TASKS, tasks * 0.75) else rows
