@@ -48,7 +48,7 @@ def upsert_days(daily_mart: Table, tallied: DataFrame) -> None:
     rather than count a call twice.
     """
     rows = stamped(DAYS.with_measures(tallied), DAYS.stamp)
-    daily_mart.replace(upserted(daily_mart.read(), rows, [DAYS.key]), fact_version=0)
+    daily_mart.replace(upserted(daily_mart.read(), rows, [DAYS.key]))
 
 
 def repair_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

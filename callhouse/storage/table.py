@@ -6,9 +6,10 @@ not at all, and a job that fails at any point leaves the table as it was. Stored
 changed or removed.
 """
 
+import dataclasses
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,11 @@ from pyspark.sql.types import StructField, StructType
 from callhouse.storage.folders import Folder
 from callhouse.storage.scans import spread_if_small
 
+# So many of the newest appends stay apart, for readers who lag behind to pick out. Older small
+# ones are merged once there are as many again.
+RECENT_PARTS = 60
+SMALL_PART_ROWS = 10_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table after this one had opened it."""
@@ -109,44 +115,38 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        self._commit({})
+        self._commit()
 
     def adopt(self, path: str) -> None:
         """Start the table as a copy of existing files. They are read in place, never changed."""
         if self.folders:
             raise ValueError(f"{self._folder.uri} already holds rows")
-        self._commit({}, adopted=Folder(self.spark, path).uri, append_only_since=self.version + 1)
+        self._commit(adopted=Folder(self.spark, path).uri, append_only_since=self.version + 1)
 
     def append(self, rows: DataFrame, **marks: int) -> int:
-        """Add the rows and return their number."""
+        """Add the rows, update the given marks, and return the number of rows."""
+        self._merge_small_parts()
         new = self._write(rows, self.version + 1)
-        self._commit(marks, parts=self._current.parts + new)
+        self._commit(parts=self._current.parts + new, marks={**self._current.marks, **marks})
         return sum(part.rows for part in new)
 
     def replace(self, rows: DataFrame, **marks: int) -> int:
-        """Let the rows, which may be computed from this table, take the place of all others."""
+        """Let these rows, which may derive from the table, and these marks be its only ones."""
         new = self._write(rows, self.version + 1)
-        self._commit(marks, parts=new, adopted=None, append_only_since=self.version + 1)
+        self._commit(parts=new, marks=marks, adopted=None, append_only_since=self.version + 1)
         return sum(part.rows for part in new)
 
-    def compact(self, smaller_than: int = 10_000_000, spare_newest: int = 60) -> int:
-        """Merge the folders of small appends into one, and return how many there were.
-
-        The newest appends stay apart, so that readers who lag behind can still pick them out.
-        """
+    def _merge_small_parts(self) -> None:
+        """Keep appends by the minute from piling up as ever more small folders."""
         parts = self._current.parts
-        older = parts[: max(len(parts) - spare_newest, 0)]
-        small = [part for part in older if part.rows < smaller_than]
-        if len(small) < 2:
-            return 0
-        through = max(part.added_in for part in small)
-        merged = self._write(self._scan(small), through)
-        self._commit(
-            {},
-            parts=merged + tuple(part for part in parts if part not in small),
-            append_only_since=max(self._current.append_only_since, through),
-        )
-        return len(small)
+        small = [part for part in parts[:-RECENT_PARTS] if part.rows < SMALL_PART_ROWS]
+        if len(small) > RECENT_PARTS:
+            through = max(part.added_in for part in small)
+            merged = self._write(self._scan(small), through)
+            self._commit(
+                parts=merged + tuple(part for part in parts if part not in small),
+                append_only_since=max(self._current.append_only_since, through),
+            )
 
     def _scan(
         self, parts: Sequence[_Part], adopted: str | None = None, spread: bool = False
@@ -187,13 +187,12 @@ class Table:
     def _paths(self, parts: Sequence[_Part]) -> list[str]:
         return [f"{self._folder.uri}/{part.folder}" for part in parts]
 
-    def _commit(self, marks: Mapping[str, int], **changes: object) -> None:
-        state = {**vars(self._current), **changes, "marks": {**self._current.marks, **marks}}
-        if self.version and state == vars(self._current):
+    def _commit(self, **changes: object) -> None:
+        if self.version and dataclasses.replace(self._current, **changes) == self._current:
             return
-        after = _Version(**{**state, "number": self.version + 1})
-        text = json.dumps({"schema": self.schema.simpleString(), "version": asdict(after)})
-        if not self._folder.publish_text(f"version-{after.number:010d}.json", text):
+        after = dataclasses.replace(self._current, number=self.version + 1, **changes)
+        stored = {"schema": self.schema.simpleString(), "version": dataclasses.asdict(after)}
+        if not self._folder.publish_text(f"version-{after.number:010d}.json", json.dumps(stored)):
             raise ConcurrentWriteError(f"{self._folder.uri} changed while this job was writing")
         self._current = after
 

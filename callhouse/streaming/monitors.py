@@ -30,12 +30,28 @@ MONITORS = {
 }
 
 
+class TableRewrittenError(RuntimeError):
+    """The rows that a feed has passed on can no longer be told from the table's other rows."""
+
+
 def update_monitor(warehouse: Warehouse, name: str) -> DataFrame:
-    """Let one of the `MONITORS` take in the rows stored since its last run; return its result."""
-    monitor, folder = MONITORS[name], f"{warehouse.root}/monitors/{name}"
-    streams = [follow(warehouse.table(table), f"{folder}/feed/{table}") for table in monitor.tables]
-    monitor.keep(*streams, folder).awaitTermination()
-    return monitor.read(warehouse.spark, folder)
+    """Let one of the `MONITORS` take in the rows stored since its last run; return its result.
+
+    After a watched table was rewritten, as by a rescore, the monitor starts over in a new folder.
+    """
+    monitor, home = MONITORS[name], Folder(warehouse.spark, f"{warehouse.root}/monitors/{name}")
+
+    def update(generation: int) -> DataFrame:
+        folder = f"{home.uri}/generation-{generation:010d}"
+        streams = [follow(warehouse.table(t), f"{folder}/feed/{t}") for t in monitor.tables]
+        monitor.keep(*streams, folder).awaitTermination()
+        return monitor.read(warehouse.spark, folder)
+
+    latest = _last_number(home, "generation-")
+    try:
+        return update(latest)
+    except TableRewrittenError:
+        return update(latest + 1)
 
 
 def follow(table: Table, feed_folder: str) -> DataFrame:
@@ -45,13 +61,18 @@ def follow(table: Table, feed_folder: str) -> DataFrame:
     call instead copies the new rows to the feed, under the version that they lead up to.
     """
     feed = Folder(table.spark, feed_folder)
-    last = feed.last_name("through-*")
-    new = table.since(int(last.removeprefix("through-")) if last else 0)
-    if last and new.is_whole_table:
-        raise RuntimeError(f"The table behind {feed.uri} was rewritten; start in a new folder")
+    fed_version = _last_number(feed, "through-")
+    new = table.since(fed_version)
+    if fed_version and new.is_whole_table:
+        raise TableRewrittenError(feed.uri)
     rows = new.rows.drop("transcript_text")
     if new.count != 0:
         draft = feed.fresh("_draft-")
         rows.write.parquet(draft.uri, mode="append")
         draft.rename(f"through-{table.version:010d}")
     return stream_folder(table.spark, f"{feed.uri}/through-*", rows.schema)
+
+
+def _last_number(folder: Folder, prefix: str) -> int:
+    name = folder.last_name(f"{prefix}*")
+    return int(name.removeprefix(prefix)) if name else 0

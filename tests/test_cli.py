@@ -36,7 +36,6 @@ def test_from_files_to_reports(run, tmp_path):
     assert "kpi_cards" in run("dashboard", warehouse, tmp_path / "dashboard")
     assert json.loads(run("export", warehouse, tmp_path / "export"))["documents"] == 5
     assert "updated" in run("rescore", warehouse, "--rules", rules)
-    run("compact", warehouse)
     assert "sold 0" in run("sql", warehouse, sales, "--parameter", "a=Ana Velm")
 
 

@@ -180,12 +180,17 @@ def test_rescoring_renews_only_changed_rows_and_drops_emptied_groups(warehouse):
     assert_marts_describe_the_fact(warehouse)
 
 
-def test_marts_built_batch_by_batch_equal_those_built_at_once(spark, sample_dir, warehouse):
-    fact = Dataset(spark, sample_dir).read(FACT)
-    for batch in fact.randomSplit([1.0, 0.01, 2.0], seed=1):
+def test_marts_built_batch_by_batch_equal_those_built_at_once(
+    spark, sample_dir, warehouse, monkeypatch
+):
+    # Merge early, so that one refresh comes too late to pick out the rows it missed.
+    monkeypatch.setattr("callhouse.storage.table.RECENT_PARTS", 1)
+    batches = Dataset(spark, sample_dir).read(FACT).randomSplit([1.0] * 7, seed=1)
+    for number, batch in enumerate(batches):
         warehouse.table(FACT).append(batch)
-        marts.refresh_marts(warehouse)
-        assert_marts_describe_the_fact(warehouse)
+        if number in (0, 1, 5, 6):
+            marts.refresh_marts(warehouse)
+            assert_marts_describe_the_fact(warehouse)
 
 
 def test_a_refresh_restamps_only_the_rows_it_changes(warehouse):

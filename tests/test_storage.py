@@ -79,16 +79,16 @@ def test_increments_end_where_the_table_is_replaced(spark, open_table):
     assert table.since(table.version).count == 0
 
 
-def test_compaction_keeps_the_rows_and_the_recent_increments(spark, open_table):
-    table = open_table()
-    for number in range(5):
-        table.append(spark.range(number, number + 1))
-    assert table.compact(spare_newest=2) == 3
+def test_small_appends_are_merged_but_recent_ones_stay_apart(spark, open_table, monkeypatch):
+    monkeypatch.setattr("callhouse.storage.table.RECENT_PARTS", 2)
+    for number in range(6):
+        open_table().append(spark.range(number, number + 1), batch=number)
 
     table = open_table()
-    assert (ids(table.read()), table.count(), len(table.folders)) == ([0, 1, 2, 3, 4], 5, 3)
-    assert ids(table.since(3).rows) == [3, 4]
+    assert (ids(table.read()), table.count(), len(table.folders)) == (list(range(6)), 6, 4)
+    assert ids(table.since(3).rows) == [3, 4, 5]
     assert table.since(2).is_whole_table
+    assert table.mark("batch") == 5
 
 
 def test_adopted_files_are_never_touched(spark, open_table, tmp_path):

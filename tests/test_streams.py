@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callhouse import run_load, schemas
+from callhouse import Rules, run_load, schemas
 from callhouse.operators.marts import DAYS
 from callhouse.plans.gold import rescore_fact
 from callhouse.queries import streams_sql
@@ -157,6 +157,6 @@ def test_a_monitor_sees_each_committed_row_once(spark, warehouse):
     load("BRIDGE", "12:30")
     assert session_sizes() == [(3,)]
 
-    rescore_fact(warehouse)
-    with pytest.raises(RuntimeError, match="rewritten"):
-        session_sizes()
+    rescore_fact(warehouse, Rules(conversion_patterns=()))
+    rescored = update_monitor(warehouse, "sessions")
+    assert tuples(rescored.select("total_calls", "total_conversions")) == [(3, 0)]
