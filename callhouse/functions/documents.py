@@ -19,6 +19,7 @@ JSON_OPTIONS = {
 
 _MEMBERS = schemas.CALL_DOCUMENT.names
 _TYPED_DOCUMENT = schemas.struct(**dict.fromkeys(_MEMBERS, T.VariantType()))
+# How arrays, objects, booleans and numbers, also those too large for a double, look as text.
 _COULD_BE_OTHER_JSON = r"""\A([\[{]|(true|false|"?-?Infinity"?|-?\d+(\.\d+)?([eE][-+]?\d+)?)\z)"""
 
 

@@ -20,6 +20,8 @@ DEFAULT_CONFIDENCE = 0.5
 
 # Stands in for an apostrophe inside a token; lower-cased text never holds a capital.
 _JOINER = "A"
+# Java looks behind in UTF-16 units, of which one token character may take two.
+_INNER_APOSTROPHE = f"'(?={TOKEN_CHAR})(?<={TOKEN_CHAR}{{1,2}}')"
 
 
 def label(positive: Column, negative: Column) -> Column:
@@ -59,7 +61,7 @@ class Lexicon:
     def passages(self, lowered: Column) -> Column:
         """The parts of a lower-cased text that bear on its sentiment, as one short text."""
         if self._keep_contractions:
-            lowered = F.regexp_replace(lowered, f"({TOKEN_CHAR})'(?={TOKEN_CHAR})", f"$1{_JOINER}")
+            lowered = F.regexp_replace(lowered, _INNER_APOSTROPHE, _JOINER)
         # The cheap test for the start of a token lets "égreat" through; later steps are exact.
         passage = f"[^a-z](?:{self._negation}{self._in_reach}|{any_word(self._keywords)})"
         found = F.regexp_extract_all(F.concat(F.lit(" "), lowered), F.lit(passage), 0)

@@ -10,13 +10,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callhouse.operators.keys import join_per_key
 from callhouse.storage.scratch import scratch_folder, written
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, node_count: int | None = None) -> DataFrame:
     """Map each `node` to the least node of its component, its `root`. Roots get no row.
 
-    `links` has two columns of one orderable type, in either direction.
+    `links` has two columns of one orderable type, in either direction. `node_count` is a counted
+    bound on the nodes, if there is one.
     """
     a, b = links.columns
     pointers = links.where(F.col(a) != F.col(b)).select(
@@ -28,27 +30,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         pointers = written(pointers.distinct(), f"{folder}/{step}")
         if _are_stars(pointers):
             return pointers
-        pointers = _small_star(_large_star(pointers))
+        pointers = _small_star(_large_star(pointers, node_count), node_count)
 
 
 def _least_roots(pointers: DataFrame) -> DataFrame:
     return pointers.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
+def _large_star(pointers: DataFrame, node_count: int | None) -> DataFrame:
     """Let whatever points at a node point at that node's least neighbour instead."""
     onward = _least_roots(pointers).withColumnRenamed("node", "root")
-    return pointers.join(onward, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    joined = join_per_key(pointers, onward, "root", node_count, how="left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
+def _small_star(pointers: DataFrame, node_count: int | None) -> DataFrame:
     """Let a node, and all that it points at, point at the least of them."""
     source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(_least_roots(pointers), "node").select(
-        source.alias("node"), F.col("least").alias("root")
-    )
+    joined = join_per_key(pointers, _least_roots(pointers), "node", node_count)
+    return joined.select(source.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(pointers: DataFrame) -> bool:

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callhouse.storage.scratch import checkpointed
+
 # Most keys that are ever broadcast. Call ids, names and file keys are short, so this many come to
 # some tens of megabytes.
 BROADCAST_KEYS = 250_000
 
+# Once so many of the commonest keys are set aside, no other has over one in this many rows.
+HOT_KEYS = 10_000
+
 
 def is_small(row_count: int | None) -> bool:
     """Whether a frame of keys with this counted size may be broadcast."""
@@ -20,6 +25,23 @@ def broadcast_if_small(keys: DataFrame, row_count: int | None) -> DataFrame:
     return F.broadcast(keys) if is_small(row_count) else keys
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str, key_count: int | None, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of skewed rows with a frame of one row for each of `key_count` keys.
+
+    If the keys are too many to broadcast, the commonest still are, and only the rest is shuffled.
+    Spark's own skew handling doesn't step in next to an aggregation by the same key.
+    """
+    if is_small(key_count):
+        return rows.join(F.broadcast(per_key), key, how)
+    commonest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = F.broadcast(checkpointed(commonest.select(key)))
+    of_hot_keys = F.broadcast(per_key.join(hot, key, "left_semi"))
+    in_place = rows.join(hot, key, "left_semi").join(of_hot_keys, key, how)
+    return in_place.union(rows.join(hot, key, "left_anti").join(per_key, key, how))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes first by the `order` columns.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callhouse.functions.cleaning import UNKNOWN_AGENT
 from callhouse.operators.components import connected_components
+from callhouse.operators.keys import join_per_key
 from callhouse.operators.marts import AGENTS, added_up
 from callhouse.storage.scratch import checkpointed
 
@@ -16,7 +17,8 @@ def alias_groups(calls: DataFrame) -> DataFrame:
         .groupBy("agent_name")
         .agg(F.count("*").alias("calls"))
     )
-    roots = connected_components(typo_links(names)).withColumnRenamed("node", "agent_name")
+    count = names.count()
+    roots = connected_components(typo_links(names), count).withColumnRenamed("node", "agent_name")
     grouped = names.join(roots, "agent_name", "left").withColumn(
         "root", F.coalesce("root", "agent_name")
     )
@@ -25,7 +27,7 @@ def alias_groups(calls: DataFrame) -> DataFrame:
         F.sum("calls").alias("group_calls"),
         F.count("*").alias("group_names"),
     )
-    return grouped.join(groups, "root").select(
+    return join_per_key(grouped, groups, "root", count).select(
         "agent_name", "canonical_name", "calls", "group_calls", "group_names"
     )
 

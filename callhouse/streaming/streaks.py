@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callhouse import schemas
-from callhouse.operators.keys import broadcast_if_small
+from callhouse.operators.keys import join_per_key
 from callhouse.operators.ordering import running_total
 from callhouse.storage.scratch import checkpointed
 from callhouse.storage.table import Table
@@ -70,28 +70,17 @@ def _revise(
     ledger_folder: str, batch: DataFrame, number: int, entries: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     ledger = Table(entries.sparkSession, ledger_folder, _LEDGER)
-    is_new = number > ledger.mark("batch", default=-1)
-    size = ledger.append(batch, batch=number) if is_new else batch.count()
-    calls = ledger.read()
-    stretches = broadcast_if_small(checkpointed(_stretches(calls, batch, size)), size)
+    if number > ledger.mark("batch", default=-1):
+        ledger.append(batch, batch=number)
+    calls, place = ledger.read(), _place(*_CALL_ORDER)
 
-    def inside(rows: DataFrame, time: str, call_id: str) -> DataFrame:
-        place, after, before = _place(time, call_id), F.col("after"), F.col("before")
-        within = (after.isNull() | (place > after)) & (before.isNull() | (place < before))
-        return rows.join(stretches, "agent_name").where(within).select(*rows.columns)
-
-    standing = holding(inside(entries, "started_at", "first_call_id"))
-    return standing, negative_streaks(inside(calls, *_CALL_ORDER))
-
-
-def _stretches(calls: DataFrame, batch: DataFrame, batch_size: int) -> DataFrame:
-    """Per agent of the batch, the nearest streak-breaking calls on both sides of it, if any."""
-    place = _place(*_CALL_ORDER)
-    extent = batch.groupBy("agent_name").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")
+    extents = checkpointed(
+        batch.groupBy("agent_name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     )
-    return (
-        calls.join(broadcast_if_small(extent, batch_size), "agent_name")
+    agents = extents.count()
+    # Per agent, the nearest streak-breaking calls on both sides of the new ones, if any.
+    stretches = checkpointed(
+        join_per_key(calls, extents, "agent_name", agents)
         .groupBy("agent_name")
         .agg(
             F.max(F.when(_breaks_streak() & (place < F.col("first")), place)).alias("after"),
@@ -99,6 +88,15 @@ def _stretches(calls: DataFrame, batch: DataFrame, batch_size: int) -> DataFrame
         )
     )
 
+    def inside(rows: DataFrame, own: Column) -> DataFrame:
+        after, before = F.col("after"), F.col("before")
+        within = (after.isNull() | (own > after)) & (before.isNull() | (own < before))
+        joined = join_per_key(rows, stretches, "agent_name", agents)
+        return joined.where(within).select(*rows.columns)
+
+    standing = holding(inside(entries, _place("started_at", "first_call_id")))
+    return standing, negative_streaks(inside(calls, place))
+
 
 def _place(time: str, call_id: str) -> Column:
     return F.struct(F.col(time).alias("time"), F.col(call_id).alias("id"))

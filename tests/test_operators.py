@@ -46,15 +46,32 @@ def test_key_lookups_agree_on_either_side_of_the_size_check(spark, batch_rows):
     assert_same_rows(keys.with_keys_of(stored, batch, ["id"], batch_rows), stored.where("id > 2"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key_count", [8, None])
+def test_a_join_with_its_hot_keys_set_aside_equals_a_plain_one(
+    spark, skewed, monkeypatch, how, key_count
+):
+    monkeypatch.setattr(keys, "HOT_KEYS", 4)
+    teams = spark.range(4, 12).selectExpr("id AS team", "id * 10 AS budget")
+    joined = keys.join_per_key(skewed, teams, "team", key_count, how)
+    assert_same_rows(joined, skewed.join(teams, "team", how))
+    assert joined.where("team = 5").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100, 300), 200)
     hub = [(50, leaf) for leaf in range(10, 90)]
     links = [*zip(chain, chain[1:]), *hub, (1, 1), (2, 3), (3, 2)]
     expected = {3: 2} | dict.fromkeys(range(11, 90), 10) | dict.fromkeys(range(101, 300), 100)
-    found = connected_components(spark.createDataFrame(links, "a int, b int"))
+    found = connected_components(spark.createDataFrame(links, "a int, b int"), node_count=300)
     assert sorted(tuples(found)) == sorted(expected.items())
 
 
+def test_components_without_a_bound_on_the_nodes(spark):
+    links = spark.createDataFrame([(4, 2), (4, 3), (3, 1), (7, 8)], "a int, b int")
+    assert sorted(tuples(connected_components(links))) == [(2, 1), (3, 1), (4, 1), (8, 7)]
+
+
 def test_alias_groups_equal_a_search_over_all_pairs(spark):
     def one_edit_apart(a: str, b: str) -> bool:
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callhouse import Rules, run_load, schemas
+from callhouse.operators import keys
 from callhouse.operators.marts import DAYS
 from callhouse.plans.gold import rescore_fact
-from callhouse.queries import streams_sql
+from callhouse.queries import streams, streams_sql
 from callhouse.sources.call_files import stream_call_files
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.warehouse import AGENT_MART, BRONZE, FACT, FILE_QUARANTINE, SILVER
@@ -88,6 +89,16 @@ def test_random_order_with_every_batch_run_twice(spark, sample_dir, tmp_path, li
     assert_same_rows(read(spark, folder), run_sql(sample_dir, getattr(streams_sql, name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_agent_sessions", "stream_negative_streaks", "stream_scoring_delays"]
+)
+def test_batches_too_large_to_broadcast(spark, awkward_dir, like_a_cluster, monkeypatch, name):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keys, "HOT_KEYS", 1)
+    expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
+    assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
+
+
 def test_records_in_arrival_order_with_every_batch_run_twice(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     warehouse = data.working_copy(SILVER)
