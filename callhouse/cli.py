@@ -14,11 +14,13 @@ from callhouse.plans import exports, gold, intake
 from callhouse.plans.load import run_incremental, run_load
 from callhouse.reports import overview, quality
 from callhouse.rules import STANDARD_RULES, Rules
+from callhouse.schemas import CALL_FILES
 from callhouse.session import build_session
 from callhouse.sources.call_files import PREFIX, read_call_files, stream_call_files
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER, Warehouse
 from callhouse.streaming.loads import load_file_stream
 from callhouse.streaming.monitors import MONITORS, update_monitor
+from callhouse.streaming.runs import stream_folder
 
 Arguments = argparse.Namespace
 
@@ -40,6 +42,7 @@ _ARGUMENTS = {
     "statement": {"help": "SQL that names warehouse tables and :parameters"},
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of <table>.parquet files"},
+    "--packed": {"action": "store_true", "help": "the source is Parquet with one row per file"},
     "--prefix": {"default": PREFIX, "help": "folder of the source that holds call documents"},
     "--rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of rules"},
     "--batch-size": {"type": int, "help": "take only so many files per run"},
@@ -52,23 +55,32 @@ _ARGUMENTS = {
 }
 
 
+def _files(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.packed:
+        return spark.read.schema(CALL_FILES).parquet(args.source)
+    return read_call_files(spark, args.source, args.prefix)
+
+
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Load call files through silver, fact and marts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    run = run_load(args.source, warehouse, args.batch_size, rules=args.rules, prefix=args.prefix)
-    return asdict(run)
+    files, warehouse = _files(spark, args), Warehouse(spark, args.warehouse)
+    return asdict(run_load(files, warehouse, args.batch_size, rules=args.rules, prefix=args.prefix))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load only the newly landed files, until none are left or at an interval."""
-    files = stream_call_files(spark, args.source, args.prefix, args.batch_size)
+    if args.packed:
+        files = stream_folder(spark, args.source, CALL_FILES, args.batch_size)
+    else:
+        files = stream_call_files(spark, args.source, args.prefix, args.batch_size)
     warehouse = Warehouse(spark, args.warehouse)
     load_file_stream(files, warehouse, args.every, args.rules, args.prefix).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Read call files into the bronze table only."""
-    return asdict(intake.ingest_bronze(args.source, Warehouse(spark, args.warehouse), args.prefix))
+    files, warehouse = _files(spark, args), Warehouse(spark, args.warehouse)
+    return asdict(intake.ingest_bronze(files, warehouse, args.prefix))
 
 
 def _clean(spark: SparkSession, args: Arguments) -> dict:
@@ -100,8 +112,7 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _status(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on files, stored calls and sales."""
-    warehouse = Warehouse(spark, args.warehouse)
-    files = read_call_files(spark, args.source, args.prefix)
+    files, warehouse = _files(spark, args), Warehouse(spark, args.warehouse)
     return overview.status(files, warehouse.read(SILVER), warehouse.read(FACT), args.prefix)
 
 
@@ -135,15 +146,15 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "load": (_load, "source warehouse --batch-size --prefix --rules"),
-    "stream": (_stream, "source warehouse --every --batch-size --prefix --rules"),
-    "ingest": (_ingest, "source warehouse --prefix"),
+    "load": (_load, "source warehouse --batch-size --packed --prefix --rules"),
+    "stream": (_stream, "source warehouse --every --batch-size --packed --prefix --rules"),
+    "ingest": (_ingest, "source warehouse --packed --prefix"),
     "clean": (_clean, "warehouse"),
     "incremental": (_incremental, "warehouse --limit --rules"),
     "catch-up": (_catch_up, "warehouse --max-runs --rules --rows --output"),
     "rescore": (_rescore, "warehouse --rules --rows --output"),
     "monitor": (_monitor, "warehouse monitor --rows --output"),
-    "status": (_status, "source warehouse --prefix --rows --output"),
+    "status": (_status, "source warehouse --packed --prefix --rows --output"),
     "audit": (_audit, "warehouse --rows --output"),
     "dashboard": (_dashboard, "warehouse folder"),
     "export": (_export, "warehouse folder"),

@@ -4,8 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
-from callhouse.operators.keys import broadcast_if_small, without_keys_of
+from callhouse.operators.keys import broadcast_if_small, with_keys_of, without_keys_of
 from callhouse.operators.ordering import first_places
+from callhouse.storage.scratch import checkpointed
+
+
+def waiting_among_many(calls: DataFrame, scored: DataFrame) -> DataFrame:
+    """The calls whose id `scored` lacks, where most calls are likely to be scored already.
+
+    Their ids are found and counted first. Unless these are many, no transcript is shuffled.
+    """
+    ids = checkpointed(without_keys_of(calls.select("call_id"), scored, ["call_id"]))
+    return with_keys_of(calls, ids, ["call_id"], ids.count())
 
 
 def newest_waiting(calls: DataFrame, scored: DataFrame, limit: int = 100) -> DataFrame:

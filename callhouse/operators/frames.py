@@ -1,19 +1,11 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> None:
-    """Fail with the names of all needed columns that `rows` lacks."""
-    present = set(rows.columns)
-    if missing := [name for name in needed if name not in present]:
-        raise ValueError(f"{what} lacks the columns: {', '.join(missing)}")
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns whose expressions are too costly to evaluate twice.
 

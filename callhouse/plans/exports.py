@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from callhouse import schemas
 from callhouse.functions.clock import format_call_time
 from callhouse.functions.documents import JSON_OPTIONS
-from callhouse.operators.frames import require_columns
 from callhouse.operators.marts import AGENTS, DAYS
 from callhouse.plans.steps import in_parallel
 from callhouse.reports import agents, days, durations, overview, transcripts
@@ -37,8 +36,8 @@ def export_dashboard(
     All datasets come from the same rows of the fact, through marts that are built once. The first
     `preview_rows` rows of the agent mart are printed.
     """
-    require_columns(calls, transcripts.TRANSCRIPT_COLUMNS, "The table of calls")
-    require_columns(fact, DASHBOARD_FACT_COLUMNS, "The fact table")
+    schemas.require_columns(calls, transcripts.TRANSCRIPT_COLUMNS, "The table of calls")
+    schemas.require_columns(fact, DASHBOARD_FACT_COLUMNS, "The fact table")
     spark = fact.sparkSession
     by_agent, by_day = in_parallel(
         spark, lambda: checkpointed(AGENTS.of(fact)), lambda: checkpointed(DAYS.of(fact))

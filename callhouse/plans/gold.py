@@ -47,6 +47,8 @@ class _Scorer:
         tried = self.fact.read().select("call_id").union(self.quarantine.read().select("call_id"))
         if limit:
             return backlog.newest_waiting(new.rows, tried, limit)
+        if new.is_whole_table and self.fact.folders:
+            return backlog.waiting_among_many(new.rows, tried)
         return without_keys_of(new.rows, tried, ["call_id"], new.count)
 
     def append(self, calls: DataFrame, **marks: int) -> int:

@@ -7,10 +7,10 @@ from callhouse.functions import turns
 from callhouse.functions.arithmetic import percent
 from callhouse.functions.cleaning import word_count
 from callhouse.operators import scoring
-from callhouse.operators.frames import require_columns
 from callhouse.operators.ordering import place_all
 from callhouse.reports.agents import lower_performers
 from callhouse.rules import STANDARD_RULES, Rules
+from callhouse.schemas import require_columns
 
 TRANSCRIPT_COLUMNS = ("call_id", "agent_name", "call_timestamp", "transcript_text")
 

@@ -16,9 +16,6 @@ Source = str | DataFrame
 
 BYTES_PER_MB = 2**20
 
-# Spark's file stream skips files a week older than the newest it has seen, unless told otherwise.
-TAKE_LATE_FILES = {"maxFileAge": "36500d"}
-
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -35,18 +32,22 @@ def read_call_files(spark: SparkSession, root: str, prefix: str = PREFIX) -> Dat
 def stream_call_files(
     spark: SparkSession, root: str, prefix: str = PREFIX, files_per_run: int | None = None
 ) -> DataFrame:
-    """`read_call_files` as a stream of newly landed files, oldest first.
-
-    `files_per_run` only paces the stream: the files beyond it go into the next micro-batch.
-    """
+    """`read_call_files` as a stream of newly landed files, oldest first."""
     uri = Folder(spark, root).uri
-    options = {"recursiveFileLookup": True, **TAKE_LATE_FILES}
-    if files_per_run:
-        options["maxFilesPerTrigger"] = files_per_run
+    options = {"recursiveFileLookup": True, **stream_options(files_per_run)}
     files = spark.readStream.load(f"{uri}/{prefix}", "binaryFile", _BINARY_FILE, **options)
     return _with_keys(files, uri)
 
 
+def stream_options(files_per_run: int | None = None) -> dict[str, str | int]:
+    """Options of a file stream. Files beyond `files_per_run` go into the next micro-batch.
+
+    Unless told otherwise, Spark would skip files a week older than the newest it has seen.
+    """
+    pace = {"maxFilesPerTrigger": files_per_run} if files_per_run else {}
+    return {"maxFileAge": "36500d", **pace}
+
+
 def files_of(spark: SparkSession, source: Source, prefix: str = PREFIX) -> DataFrame:
     """The files of either kind of `Source`."""
     return source if isinstance(source, DataFrame) else read_call_files(spark, source, prefix)

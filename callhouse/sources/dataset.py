@@ -47,5 +47,5 @@ class Dataset:
         """A scratch warehouse that starts with these tables. Writes never reach the originals."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         for name in names:
-            warehouse.table(name).adopt(self.path(name))
+            warehouse.adopt(name, self.path(name))
         return warehouse

@@ -14,12 +14,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if shared and not in_use.startswith(Folder(spark, shared).uri):
+        context.setCheckpointDir(shared)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="callhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="callhouse-"))
     return context.getCheckpointDir()
 
 

@@ -119,7 +119,7 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start the table as a copy of existing files. They are read in place, never changed."""
-        if self.folders:
+        if self._current.adopted or self.count():
             raise ValueError(f"{self._folder.uri} already holds rows")
         self._commit(adopted=Folder(self.spark, path).uri, append_only_since=self.version + 1)
 
@@ -132,7 +132,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: int) -> int:
         """Let these rows, which may derive from the table, and these marks be its only ones."""
-        new = self._write(rows, self.version + 1)
+        new = self._write(rows, self.version + 1, keep_empty=not self._partitions)
         self._commit(parts=new, marks=marks, adopted=None, append_only_since=self.version + 1)
         return sum(part.rows for part in new)
 
@@ -166,7 +166,7 @@ class Table:
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         return reduce(DataFrame.union, scans)
 
-    def _write(self, rows: DataFrame, added_in: int) -> tuple[_Part, ...]:
+    def _write(self, rows: DataFrame, added_in: int, keep_empty: bool = False) -> tuple[_Part, ...]:
         counted = Observation()
         rows = self._conform(rows).observe(counted, F.count("*").alias("rows"))
         folder = self._folder.fresh("part=")
@@ -175,7 +175,7 @@ class Table:
         except Exception:
             folder.remove()
             raise
-        if count := counted.get["rows"]:
+        if (count := counted.get["rows"]) or keep_empty:
             return (_Part(folder.name, count, added_in),)
         folder.remove()
         return ()

@@ -34,6 +34,9 @@ TABLES = {
 _BY_MONTH = {"call_month": "trunc(CAST(call_timestamp AS DATE), 'month')"}
 PARTITIONS = {SILVER: _BY_MONTH, FACT: _BY_MONTH}
 
+# Files from elsewhere needn't have these: the month is computed, and the origin left null.
+_NOT_ADOPTED = ("call_month", "source_file")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -50,6 +53,13 @@ class Warehouse:
         """The present rows of a table; later writes don't change them."""
         return self.table(name).read()
 
+    def adopt(self, name: str, path: str) -> None:
+        """Start a table from existing Parquet files, without copying or ever changing them."""
+        table = self.table(name)
+        needed = [column for column in table.schema.names if column not in _NOT_ADOPTED]
+        schemas.require_columns(self.spark.read.parquet(path), needed, path)
+        table.adopt(path)
+
     def create_missing(self) -> None:
         """Create the tables that don't exist yet and leave the others alone."""
         for name in TABLES:

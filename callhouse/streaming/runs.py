@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from callhouse import schemas
-from callhouse.sources.call_files import TAKE_LATE_FILES
+from callhouse.sources.call_files import stream_options
 from callhouse.storage.scratch import scratch_folder
 
 BatchStep = Callable[[DataFrame, int], None]
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, files_per_run: int | None = None
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a fixed schema."""
-    return spark.readStream.load(folder, "parquet", schema, **TAKE_LATE_FILES)
+    return spark.readStream.load(folder, "parquet", schema, **stream_options(files_per_run))
 
 
 def start(

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from callhouse.cli import main
-from tests.support import call_file, document, write_files
+from tests.support import call_file, document, frame, write_files
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_layer_by_layer(run, tmp_path):
     assert json.loads(run("incremental", warehouse))["gold_records_created"] == 1
 
 
+def test_files_packed_into_parquet(run, spark, tmp_path):
+    source, warehouse = tmp_path / "packed", tmp_path / "warehouse"
+    frame(spark, "call_files", [call_file("a.json", document())]).write.parquet(str(source))
+    run("stream", source, warehouse, "--packed")
+    again = json.loads(run("load", source, warehouse, "--packed"))
+    assert (again["files_listed"], again["silver_records_processed"]) == (1, 0)
+
+
 def test_a_named_query_is_written_whole(run, spark, awkward_dir, tmp_path):
     run("query", "weekday_hour_profile", awkward_dir, "--output", tmp_path / "hours")
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 168

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callhouse import queries
-from callhouse.operators import keys, scoring, silver
+from callhouse.operators import backlog, keys, scoring, silver
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER
 from tests.support import plan_of
@@ -69,6 +69,11 @@ def test_listings_push_the_prefix_down_and_read_no_content(plan_of_query, name):
     assert "payload" not in plan and "transcript_text" not in plan
 
 
+def test_a_small_backlog_is_fetched_without_shuffling_the_stored_calls(data, capsys):
+    waiting = backlog.waiting_among_many(data.read(SILVER), data.read(FACT))
+    assert not shuffled_columns(plan_of(waiting, capsys))
+
+
 def test_a_large_stratum_is_cut_down_before_the_shuffle(plan_of_query):
     assert re.search(r"row_number\(\), 3, Partial", plan_of_query("review_sample"))
 

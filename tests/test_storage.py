@@ -2,12 +2,14 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from callhouse import schemas
 from callhouse.storage import scratch
+from callhouse.storage.folders import Folder
 from callhouse.storage.table import ConcurrentWriteError, Table
 from callhouse.storage.warehouse import FACT, TABLES
 from tests.support import fact_row, frame
@@ -106,6 +108,16 @@ def test_adopted_files_are_never_touched(spark, open_table, tmp_path):
     assert {path: path.read_bytes() for path in original.iterdir()} == stored
 
 
+def test_adopting_the_wrong_files_names_the_missing_columns(warehouse, awkward_dir):
+    with pytest.raises(ValueError, match="is_conversion"):
+        warehouse.adopt(FACT, f"{awkward_dir}/silver_call_records.parquet")
+
+
+def test_an_emptied_table_still_shows_other_readers_its_schema(spark, open_table):
+    open_table().replace(spark.range(0))
+    assert spark.read.parquet(*open_table().folders).columns == ["id"]
+
+
 def test_a_copied_table_is_whole(spark, open_table, tmp_path):
     open_table().append(spark.range(2))
     copy = Table(spark, str(shutil.copytree(tmp_path / "numbers", tmp_path / "backup")), NUMBERS)
@@ -135,3 +147,20 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
         assert ids(rows) == [0, 1, 2]
         assert len(list(root.glob("stage-*"))) == 1
     assert not list(root.glob("stage-*"))
+
+
+def session_on(master: str, shared_folder: str | None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = shared_folder
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "Folder", lambda _, path: Folder(spark, path))
+    session = session_on("yarn", str(tmp_path))
+    scratch.checkpoint_root(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(tmp_path))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(session_on("yarn", None))
