@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Long-running streams checkpoint in every micro-batch; let Spark tidy up after them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default cache holds, and repeats every minute.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Row counts of writes arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every Column operation slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callhouse.functions import sentiment
 from callhouse.functions.words import tokens
 from callhouse.operators.frames import computed_once, stack
+from callhouse.operators.keys import broadcast_if_small
 from callhouse.operators.ordering import place_all
 from callhouse.operators.scoring import with_scored_text
 from callhouse.rules import STANDARD_RULES, Rules
@@ -81,8 +82,9 @@ def _lexicon(terms: Sequence[Row]) -> sentiment.Lexicon:
 
 def _by_joins(texts: DataFrame, terms: DataFrame) -> DataFrame:
     numbered = place_all(terms.select("rule_set").distinct(), [F.asc("rule_set")])
-    places = F.explode(F.sequence(F.lit(1), F.lit(numbered.count()))).alias("place")
-    unscored = texts.select("call_id", places).join(numbered, "place").drop("place")
+    count = numbered.count()
+    places = F.explode(F.sequence(F.lit(1), F.lit(count))).alias("place")
+    unscored = texts.select("call_id", places).join(broadcast_if_small(numbered, count), "place")
 
     usable = terms.dropna(subset="term")
     is_phrase = F.col("term_kind") == "conversion"

@@ -1,4 +1,7 @@
-"""Streams end with the batch result however their input is ordered, cut, stopped or repeated."""
+"""Streams end with the batch result however their input is ordered, cut, stopped or repeated.
+
+The hand-built calls and the broken file are made up for the tests.
+"""
 
 import os
 from contextlib import suppress
