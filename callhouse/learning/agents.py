@@ -1,5 +1,6 @@
 """Models of agents: fair conversion rates, and segments of similar performance."""
 
+import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse.learning.clusters import k_means
-from callhouse.operators.marts import added_up, metric_date, tallies
+from callhouse.operators.marts import metric_date, tallies
+from callhouse.operators.ordering import place_few
 from callhouse.reports.agents import MIN_CALLS
 from callhouse.storage.scratch import checkpointed
 
@@ -28,35 +30,41 @@ def adjusted_conversion(fact: DataFrame, penalty: float = 5.0) -> DataFrame:
     number per date, are solved for, by conjugate gradients; each step is one pass over a row per
     agent, and neither agents nor pairs of days are ever gathered.
     """
-    day, counts = F.unix_date("metric_date").alias("day"), ("total_calls", "total_conversions")
+    counts, fact = ("total_calls", "total_conversions"), fact.select("*", metric_date())
+    # One row per date: the calendar bounds what is fetched and broadcast.
+    days = checkpointed(
+        place_few(fact.groupBy("metric_date").agg(*tallies(*counts)), [F.asc("metric_date")])
+    )
+    totals = sorted(days.collect(), key=lambda day: day.place)
+    day_calls = np.array([day.total_calls for day in totals], dtype=float)
+    day_sales = np.array([day.total_conversions for day in totals], dtype=float)
+    mean = day_sales.sum() / max(day_calls.sum(), 1)
+
     agents = checkpointed(
-        fact.groupBy("agent_name", metric_date())
+        fact.join(F.broadcast(days.select("metric_date", "place")), "metric_date")
+        .groupBy("agent_name", "place")
         .agg(*tallies(*counts))
         .groupBy("agent_name")
         .agg(
             F.sum("total_calls").alias("calls"),
             F.sum("total_conversions").alias("sales"),
-            F.collect_list(F.struct(day, *counts)).alias("days"),
+            F.collect_list(F.struct("place", "total_calls")).alias("days"),
         )
     )
-    by_day = agents.select(F.inline("days")).groupBy("day").agg(*added_up(*counts))
-    totals = sorted(by_day.collect())
-    days = [row.day for row in totals]
-    day_calls = np.array([row.total_calls for row in totals], dtype=float)
-    day_sales = np.array([row.total_conversions for row in totals], dtype=float)
-    mean = day_sales.sum() / max(day_calls.sum(), 1)
 
     def shrunk(amount: Column) -> Column:
         return amount / (F.col("calls") + penalty)
 
     def over_own_calls(day_effects: np.ndarray) -> Column:
-        effect_of = _lookup(days, day_effects)
-        return F.aggregate("days", F.lit(0.0), lambda s, d: s + d.total_calls * effect_of(d.day))
+        effects = F.from_json(F.lit(json.dumps(day_effects.tolist())), "array<double>")
+        return F.aggregate(
+            "days", F.lit(0.0), lambda total, day: total + day.total_calls * effects[day.place - 1]
+        )
 
     def over_calls_of_each_day(agent_effect: Column) -> np.ndarray:
         cells = agents.withColumn("effect", agent_effect).select("effect", F.inline("days"))
-        sums = dict(cells.groupBy("day").agg(F.expr("sum(total_calls * effect)")).collect())
-        return np.array([sums[day] for day in days])
+        sums = cells.groupBy("place").agg(F.expr("sum(total_calls * effect)")).collect()
+        return np.array([total for _, total in sorted(sums)])
 
     surplus = F.col("sales") - float(mean) * F.col("calls")
     diagonal = day_calls + penalty
@@ -115,15 +123,6 @@ def _distance(point: list[Column], centre: list[float]) -> Column:
     return F.sqrt(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)))
 
 
-def _lookup(days: list[int], values: np.ndarray) -> Callable[[Column], Column]:
-    """A constant table from day number to value, sent as one literal that is indexed by date."""
-    first = days[0] if days else 0
-    by_day = dict(zip(days, values.tolist(), strict=True))
-    text = ",".join(repr(by_day.get(day, 0)) for day in range(first, max(days, default=0) + 1))
-    table = F.split(F.lit(text), ",").cast("array<double>")
-    return lambda day: F.get(table, day - first)
-
-
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,

@@ -74,6 +74,6 @@ ARRIVAL_LAG_DAILY = f"""
            lags[(95 * calls + 99) // 100] AS p95_lag_seconds, lags[calls] AS max_lag_seconds
     FROM (SELECT call_timestamp::DATE AS call_date, count(*) AS calls,
                  {sql.count_where("created_at::DATE > call_timestamp::DATE")} AS late_calls,
-                 list_sort(list(floor((epoch_us(created_at) - epoch_us(call_timestamp))
-                                      / 1000000)::BIGINT)) AS lags
-          FROM {_SILVER} WHERE created_at IS NOT NULL GROUP BY 1)"""
+                 list_sort(list(micros // 1000000 - (micros % 1000000 < 0)::INT)) AS lags
+          FROM (SELECT *, epoch_us(created_at) - epoch_us(call_timestamp) AS micros FROM {_SILVER})
+          WHERE created_at IS NOT NULL GROUP BY 1)"""

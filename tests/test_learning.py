@@ -95,6 +95,16 @@ def test_adjusted_rates_equal_a_direct_ridge_solution(spark, request, folder):
     assert found.raw_rate.to_dict() == pytest.approx(sold.groupby(fact.agent_name).mean().to_dict())
 
 
+def test_adjusted_rates_cope_with_dates_millennia_apart(spark):
+    rows = [
+        fact_row("A", agent_name="A", call_timestamp=datetime(1, 1, 2), is_conversion=True),
+        fact_row("B", agent_name="B", call_timestamp=datetime(9999, 1, 1), is_conversion=None),
+    ]
+    rates = agents.adjusted_conversion(frame(spark, FACT, rows))
+    found = dict(tuples(rates.select("agent_name", "adjusted_rate")))
+    assert found == pytest.approx({"A": 0.5 + 0.5 / 7, "B": 0.5 - 0.5 / 7})
+
+
 def test_segments_are_tight_and_do_not_depend_on_row_order(spark, sample_dir):
     mart = AGENTS.of(Dataset(spark, sample_dir).read(FACT))
     segments = agents.segments(mart)
