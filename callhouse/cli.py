@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "monitor": {"choices": MONITORS},
     "statement": {"help": "SQL that names warehouse tables and :parameters"},
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "one of: %(choices)s"},
-    "data_dir": {"help": "folder of <table>.parquet files"},
+    "data_dir": {"help": "a warehouse, or a folder of <table>.parquet files"},
     "--packed": {"action": "store_true", "help": "the source is Parquet with one row per file"},
     "--prefix": {"default": PREFIX, "help": "folder of the source that holds call documents"},
     "--rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of rules"},
@@ -141,7 +141,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run one of the named jobs and reports over a folder of Parquet tables."""
+    """Run one of the named jobs and reports on a warehouse or data folder, changing nothing."""
     return queries.by_name()[args.name](spark, args.data_dir)
 
 

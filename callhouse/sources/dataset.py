@@ -1,4 +1,7 @@
-"""A data folder: deliveries, stored calls, fact and reviews, each as `<table>.parquet`."""
+"""A data folder: deliveries, stored calls, fact and reviews, each as `<table>.parquet`.
+
+The root of a warehouse is a data folder too: its own tables are read at their latest version.
+"""
 
 from dataclasses import dataclass
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callhouse import schemas
 from callhouse.storage.scans import spread_if_small
 from callhouse.storage.scratch import scratch_folder
+from callhouse.storage.table import Table
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER, Warehouse
 
 CALL_FILES = "call_files"
@@ -30,22 +34,33 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """The file or folder that holds a table."""
-        return f"{self.folder}/{name}.parquet"
-
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table with its fixed schema. `spread` prepares it for heavy text work."""
-        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-        return spread_if_small(rows, [self.path(name)]) if spread else rows
+        if table := self._kept_by_loads(name):
+            return table.read(spread).select(*TABLES[name].names)
+        rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        return spread_if_small(rows, [self._path(name)]) if spread else rows
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns it really has, for jobs that check them."""
-        return self.spark.read.parquet(self.path(name))
+        table = self._kept_by_loads(name)
+        return table.read() if table else self.spark.read.parquet(self._path(name))
 
     def working_copy(self, *names: str) -> Warehouse:
         """A scratch warehouse that starts with these tables. Writes never reach the originals."""
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         for name in names:
-            warehouse.adopt(name, self.path(name))
-        return warehouse
+            if table := self._kept_by_loads(name):
+                copy.table(name).adopt(*table.folders)
+            else:
+                copy.adopt(name, self._path(name))
+        return copy
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _kept_by_loads(self, name: str) -> Table | None:
+        if name not in (BRONZE, SILVER, FACT):
+            return None
+        table = Warehouse(self.spark, self.folder).table(name)
+        return table if table.version else None

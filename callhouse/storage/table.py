@@ -51,7 +51,7 @@ class _Part:
 class _Version:
     number: int = 0
     # Files from elsewhere that the table began with.
-    adopted: str | None = None
+    adopted: tuple[str, ...] = ()
     parts: tuple[_Part, ...] = ()
     # From this version on, rows have only been appended.
     append_only_since: int = 1
@@ -88,8 +88,7 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """Where the present rows lie. Any other folder under the table is no longer read."""
-        adopted = [self._current.adopted] if self._current.adopted else []
-        return adopted + self._paths(self._current.parts)
+        return [*self._current.adopted, *self._paths(self._current.parts)]
 
     def mark(self, name: str, default: int = 0) -> int:
         """The progress last committed under this name."""
@@ -109,7 +108,7 @@ class Table:
         now = self._current
         is_whole_table = not now.append_only_since <= version <= now.number
         parts = [part for part in now.parts if is_whole_table or part.added_in > version]
-        adopted = now.adopted if is_whole_table else None
+        adopted = now.adopted if is_whole_table else ()
         count = None if adopted else sum(part.rows for part in parts)
         return Increment(self._scan(parts, adopted, spread), count, is_whole_table)
 
@@ -117,11 +116,12 @@ class Table:
         """Create the table, empty, unless it exists."""
         self._commit()
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, *paths: str) -> None:
         """Start the table as a copy of existing files. They are read in place, never changed."""
         if self._current.adopted or self.count():
             raise ValueError(f"{self._folder.uri} already holds rows")
-        self._commit(adopted=Folder(self.spark, path).uri, append_only_since=self.version + 1)
+        adopted = tuple(Folder(self.spark, path).uri for path in paths)
+        self._commit(adopted=adopted, append_only_since=self.version + 1)
 
     def append(self, rows: DataFrame, **marks: int) -> int:
         """Add the rows, update the given marks, and return the number of rows."""
@@ -133,7 +133,7 @@ class Table:
     def replace(self, rows: DataFrame, **marks: int) -> int:
         """Let these rows, which may derive from the table, and these marks be its only ones."""
         new = self._write(rows, self.version + 1, keep_empty=not self._partitions)
-        self._commit(parts=new, marks=marks, adopted=None, append_only_since=self.version + 1)
+        self._commit(parts=new, marks=marks, adopted=(), append_only_since=self.version + 1)
         return sum(part.rows for part in new)
 
     def _merge_small_parts(self) -> None:
@@ -149,15 +149,19 @@ class Table:
             )
 
     def _scan(
-        self, parts: Sequence[_Part], adopted: str | None = None, spread: bool = False
+        self, parts: Sequence[_Part], adopted: Sequence[str] = (), spread: bool = False
     ) -> DataFrame:
-        def load(paths: list[str], **options: str) -> DataFrame:
+        def load(paths: list[str], **options: str | bool) -> DataFrame:
             rows = self.spark.read.load(
                 paths, self._format, self.schema, **self._read_options, **options
             )
             return spread_if_small(rows, paths) if spread else rows
 
-        scans = [self._conform(load([adopted]))] if adopted else []
+        scans = []
+        if adopted:
+            # Spark looks for partition folders under one root only.
+            theirs = load(list(adopted), recursiveFileLookup=len(adopted) > 1)
+            scans.append(self._conform(theirs))
         if parts:
             own = load(self._paths(parts), basePath=self._folder.uri)
             scans.append(own.select(*self.schema.names))
@@ -200,7 +204,8 @@ class Table:
         if not (name := self._folder.last_name("version-*.json")):
             return _Version()
         stored = json.loads(self._folder.read_text(name))["version"]
-        return _Version(**{**stored, "parts": tuple(_Part(**part) for part in stored["parts"])})
+        parts = tuple(_Part(**part) for part in stored.pop("parts"))
+        return _Version(parts=parts, adopted=tuple(stored.pop("adopted")), **stored)
 
 
 def _typed(value: str, column: StructField) -> str:

@@ -14,7 +14,8 @@ def spark():
     session = build_session(
         "callhouse tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4, 2]",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, so that any step that shifts a call time is caught.
             "spark.sql.session.timeZone": "America/New_York",

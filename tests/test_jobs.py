@@ -5,12 +5,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from callhouse import Rules, Warehouse, run_incremental, run_load
 from callhouse.operators import keys
 from callhouse.operators.marts import DAYS
 from callhouse.plans import exports, gold, intake, marts
-from callhouse.queries import reports
+from callhouse.queries import loads, reports
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage import warehouse as tables
 from callhouse.storage.warehouse import AGENT_MART, BRONZE, DAILY_MART, FACT, RUN_LOG, SILVER
@@ -109,6 +110,30 @@ def test_a_load_too_large_to_broadcast_gives_the_same_tables(
     assert contents(warehouse) == unbroken
 
 
+def test_tasks_that_fail_and_are_retried_change_neither_rows_nor_counters(
+    files, warehouse, unbroken
+):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    run = run_load(files.mapInArrow(lose_first_attempt, files.schema), warehouse)
+    assert (run.files_listed, run.files_unreadable) == (17, 5)
+    assert contents(warehouse) == unbroken
+
+
+def test_the_catalogue_runs_on_a_live_warehouse_and_leaves_it_alone(spark, files, warehouse):
+    run_load(files, warehouse, batch_size=6)
+    run_load(files, warehouse, stop_after="silver")
+    before = contents(warehouse)
+
+    assert reports.silver_stats(spark, warehouse.root).first().total_records == 6
+    added = loads.gold_incremental_update(spark, warehouse.root)
+    assert sorted(row.call_id for row in added.collect()) == ["40417", "F3", "ORPHAN"]
+    assert contents(warehouse) == before
+
+
 def test_a_capped_load_from_a_folder_takes_the_first_files_by_key(warehouse, tmp_path):
     source = write_files(tmp_path, [call_file(f"{name}.json", document(name)) for name in "bCa"])
     assert run_load(source, warehouse, batch_size=2).files_listed == 2
