@@ -68,42 +68,35 @@ CONSTRAINTS = {
 def constraint_audit(calls: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows that break each declared constraint. Parquet enforces none, so they are counted.
 
-    Both tables are scanned once and meet in one shuffle by `call_id`, which settles both primary
-    keys and the foreign key. A null id counts against `not_null` only.
+    Each table is scanned and shuffled by `call_id` once, which settles both primary keys and the
+    foreign key. A null id counts against `not_null` only.
     """
-    in_fact, has_id = F.col("in_fact"), F.col("call_id").isNotNull()
-    flagged, counts = [], {}
-    for table, rows in ((SILVER, calls), (FACT, fact)):
-        failed = CONSTRAINTS[table].violations()
-        flags = (fails.alias(check) for check, fails in failed.items())
-        flagged.append(rows.select("call_id", F.lit(table == FACT).alias("in_fact"), *flags))
-        own = in_fact == (table == FACT)
-        counts[table] = F.count_if(own)
-        counts |= {f"{table}_{check}": F.count_if(own & F.col(check)) for check in failed}
-    by_id = (
-        reduce(DataFrame.union, flagged)
-        .groupBy("call_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    by_id = _counts_by_id(calls, SILVER).join(_counts_by_id(fact, FACT), "call_id", "full")
+    has_id, offenders = F.col("call_id").isNotNull(), {}
+    for table, constraints in CONSTRAINTS.items():
+        counts = F.col(table)
+        offenders[table, "primary_key"] = F.when(has_id & (counts["rows"] > 1), counts["rows"])
+        offenders |= {(table, check): counts[check] for check in constraints.violations()}
+    offenders[FACT, "foreign_key"] = F.when(has_id & F.isnull(SILVER), F.col(FACT)["rows"])
 
-    def finding(table: str, check: str, offending_rows: Column) -> Column:
-        return F.struct(
+    findings = (
+        F.struct(
             F.lit(table).alias("table_name"),
             F.lit(check).alias("check_name"),
-            F.coalesce(F.sum(offending_rows), F.lit(0)).alias("violations"),
-            F.coalesce(F.sum(table), F.lit(0)).alias("rows_checked"),
+            F.zeroifnull(F.sum(rows)).alias("violations"),
+            F.zeroifnull(F.sum(F.col(table)["rows"])).alias("rows_checked"),
         )
-
-    findings = []
-    for table, constraints in CONSTRAINTS.items():
-        rows = F.col(table)
-        findings.append(finding(table, "primary_key", F.when(has_id & (rows > 1), rows)))
-        findings += [finding(table, c, F.col(f"{table}_{c}")) for c in constraints.violations()]
-    orphans = F.when(has_id & (F.col(SILVER) == 0), F.col(FACT))
-    findings.append(finding(FACT, "foreign_key", orphans))
+        for (table, check), rows in offenders.items()
+    )
     return by_id.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def _counts_by_id(rows: DataFrame, table: str) -> DataFrame:
+    """Per `call_id`, a struct named like the table: its rows, and those that fail each check."""
+    failures = (F.count_if(fails).alias(c) for c, fails in CONSTRAINTS[table].violations().items())
+    return rows.groupBy("call_id").agg(F.struct(F.count("*").alias("rows"), *failures).alias(table))
+
+
 def reconcile(calls: DataFrame, fact: DataFrame) -> DataFrame:
     """The calls that only silver has, that only the fact has, or whose copied columns differ."""
     stored, scored = F.col("stored"), F.col("scored")

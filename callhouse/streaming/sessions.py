@@ -60,9 +60,12 @@ def _spans(calls: DataFrame) -> DataFrame:
     time = F.col("call_timestamp")
     return (
         calls.groupBy("agent_name", floor_minutes(time, GAP_MINUTES).alias("half_hour"))
-        .agg(F.min(time), F.max(time), *tallies(*_COUNTS))
+        .agg(
+            F.min(time).alias("session_start"),
+            F.max(time).alias("last_call_at"),
+            *tallies(*_COUNTS),
+        )
         .drop("half_hour")
-        .toDF(*SESSIONS.names)
     )
 
 

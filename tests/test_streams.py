@@ -4,8 +4,10 @@ The hand-built calls and the broken file are made up for the tests.
 """
 
 import os
+import random
 from contextlib import suppress
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 from unittest.mock import patch
 
@@ -36,6 +38,7 @@ from tests.support import (
     frame,
     run_sql,
     tuples,
+    write_dataset,
     write_files,
 )
 
@@ -64,11 +67,11 @@ def crashing_once(start_job):
 
         return register(writer, apply_then_crash)
 
-    def start(*streams):
+    def start(*inputs):
         with patch.object(DataStreamWriter, "foreachBatch", register_with_crash):
             with pytest.raises(StreamingQueryException, match="power cut"):
-                start_job(*streams).awaitTermination()
-        return start_job(*streams)
+                start_job(*inputs).awaitTermination()
+        return start_job(*inputs)
 
     return start
 
@@ -84,14 +87,34 @@ def test_random_order_with_every_batch_run_twice(spark, sample_dir, tmp_path, li
     data, folder = Dataset(spark, sample_dir), str(tmp_path / "result")
     job = crashing_once(partial(keep, folder=folder))
     for delivery in range(3):
-        streams = []
+        inputs = []
         for table in table_names:
             lot = F.pmod(F.hash("call_id", F.lit(table)), 3)
-            streams.append(deliver(data.read(table).where(lot == delivery), tmp_path / table))
-        job(*streams).awaitTermination()
+            inputs.append(deliver(data.read(table).where(lot == delivery), tmp_path / table))
+        job(*inputs).awaitTermination()
     assert_same_rows(read(spark, folder), run_sql(sample_dir, getattr(streams_sql, name)))
 
 
+@pytest.mark.parametrize("name", ["STREAM_AGENT_SESSIONS", "STREAM_NEGATIVE_STREAKS"])
+def test_batches_that_land_between_stored_calls(spark, tmp_path, name):
+    dice, rows = random.Random(9), []
+    for agent in range(40):
+        starts = accumulate(dice.choice([0, 0, 10, 30, 31]) for _ in range(24))
+        for number, minute in enumerate(starts):
+            mood = dice.choice(["negative"] * 4 + [None])
+            changes = {"call_timestamp": at(minutes=minute), "sentiment_score": mood}
+            rows.append(fact_row(f"{number:02}/{agent}", agent_name=f"A{agent}", **changes))
+
+    _, keep, read = ANY_ORDER[name]
+    folder, arrived = str(tmp_path / "result"), []
+    for block in (4, 0, 2, 5, 3, 1):
+        batch = [row for row in rows if int(row["call_id"][:2]) // 4 == block]
+        keep(deliver(frame(spark, FACT, batch), tmp_path / "landing"), folder).awaitTermination()
+        arrived += batch
+        expected = run_sql(write_dataset(tmp_path, {FACT: arrived}), getattr(streams_sql, name))
+        assert_same_rows(read(spark, folder), expected)
+
+
 @pytest.mark.parametrize(
     "name", ["stream_agent_sessions", "stream_negative_streaks", "stream_scoring_delays"]
 )
