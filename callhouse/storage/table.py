@@ -87,7 +87,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """Where the present rows lie. Any other folder under the table is no longer read."""
+        """Where the present rows lie. The table's other `part=` folders aren't read."""
         return [*self._current.adopted, *self._paths(self._current.parts)]
 
     def mark(self, name: str, default: int = 0) -> int:

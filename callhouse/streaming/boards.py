@@ -115,7 +115,10 @@ def _keep_upserted(
 def _start_board(
     totals: DataFrame, folder: str, upsert: BatchStep, every: str | None
 ) -> StreamingQuery:
-    """Start the stream with `STATE_PARTITIONS`, which it copies from the session as it starts."""
+    """Start the stream with `STATE_PARTITIONS`, which it copies from the session as it starts.
+
+    The session's setting is changed for that moment, so no other thread should be planning then.
+    """
     settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
     usual = settings.get(name)
     settings.set(name, STATE_PARTITIONS)
