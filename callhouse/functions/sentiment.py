@@ -93,6 +93,7 @@ class Lexicon:
         return F.array_join(F.regexp_extract_all(passages, in_reach, 1), "")
 
     def _whole_tokens(self, words: Iterable[str]) -> set[str]:
+        words = map(str.lower, words)
         if self._keep_contractions:
             words = (word.replace("'", _JOINER) for word in words)
         return {word for word in words if re.fullmatch(r"\w+", word)}

@@ -55,7 +55,7 @@ class Rules:
     look-arounds. A space stands for any run of white space and `.` for anything but a line feed.
     The leftmost match wins, and at one position the pattern listed first.
 
-    Words are lower case and must equal a whole token. An apostrophe ends a token, so the listed
+    Words must equal a whole token, in any letter case. An apostrophe ends a token, so the listed
     contractions only negate once `keep_contractions` is set.
     """
 
