@@ -22,15 +22,27 @@ NEVER = "(?!)"
 _INNERMOST_GROUP = re.compile(r"\([^()]*\)")
 _LEADING_CHOICE = re.compile(r"([a-z]*)\(([a-z'?|]+)\)(?![?*+{])(.*)")
 _FIXED_OPENING = re.compile(r"[a-z][a-z' ]{2}(?![?*{])")
+_WORD = r"[a-z'](?:[a-z']\??)*"
+_WORD_CHOICE = rf"(?:{_WORD}|\({_WORD}(?:\|{_WORD})*\))"
+_WORDS_BEFORE_GAP = re.compile(rf"({_WORD_CHOICE}(?: {_WORD_CHOICE})*)\.\*")
 
+# Characters over which a failed attempt at an open-ended pattern is remembered.
+_RETRY_DISTANCE = 20_000
 
-def any_phrase(patterns: Sequence[str]) -> str:
-    """Matches the leftmost of `patterns`, which follow the conventions of `Rules`."""
+
+def any_phrase(patterns: Sequence[str], every_match: bool = False) -> str:
+    """Matches the leftmost of `patterns`, which follow the conventions of `Rules`.
+
+    It is good for finding the first match in a text only, unless `every_match` is set.
+    """
     if not patterns:
         return NEVER
     openings = [_openings(pattern) for pattern in patterns]
     guard = _guard(opening for group in openings for opening in group) if all(openings) else ""
-    choice = "|".join(pattern.replace(" ", f"{WHITE_SPACE}+") for pattern in patterns)
+    choice = "|".join(
+        ("" if every_match else _no_retry(pattern)) + pattern.replace(" ", f"{WHITE_SPACE}+")
+        for pattern in patterns
+    )
     return f"(?d){guard}(?:{choice})"
 
 
@@ -54,6 +66,17 @@ def _guard(openings: Iterable[str]) -> str:
     return "(?=" + "".join(f"[{members}]" for members in classes) + ")"
 
 
+def _no_retry(pattern: str) -> str:
+    """For a pattern like `yes.*book`: turns away a `yes` that follows another on its line.
+
+    The search only gets there if the earlier one found no `book`, and then neither will this one.
+    A transcript that is stuck on one word would otherwise be read once per repetition.
+    """
+    if not (found := _WORDS_BEFORE_GAP.match(pattern)):
+        return ""
+    return f"(?!(?={found[1]})(?<={found[1]}.{{0,{_RETRY_DISTANCE}}}?))"
+
+
 def _openings(pattern: str) -> list[str]:
     """The first three characters of every match of `pattern`; none unless they are plain to see."""
     outside_groups, groups = pattern, 1

@@ -49,7 +49,8 @@ def first_match_offset(text: Column, match: Column) -> Column:
 
 def pieces_ending_in_match(text: Column, patterns: Sequence[str]) -> Column:
     """The text cut after every match, from left to right, without the rest after the last."""
-    return F.regexp_extract_all(text, F.lit(r"\G(?s:.*?)" + any_phrase(patterns)), 0)
+    piece = r"\G(?s:.*?)" + any_phrase(patterns, every_match=True)
+    return F.regexp_extract_all(text, F.lit(piece), 0)
 
 
 def number_near(transcript: Column, offset: Column, match: Column, window: int) -> Column:

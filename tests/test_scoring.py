@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from decimal import Decimal
 
 import pytest
@@ -45,6 +46,18 @@ def test_conversion_phrases(spark):
     assert score(spark, cases, "conversion_phrase") == cases
 
 
+def test_a_transcript_stuck_on_an_opening_is_scored_promptly(spark):
+    cases = {
+        "book " + "yes " * 100_000 + "go ahead": "go ahead",
+        "sounds good " * 50_000: None,
+        "sounds good sounds\ngood, proceed": "sounds\ngood, proceed",
+        "yes yes\nyes book": "yes book",
+    }
+    started = time.monotonic()
+    assert score(spark, cases, "conversion_phrase") == cases
+    assert time.monotonic() - started < 60
+
+
 def test_confidence_counts_code_points(spark):
     calls = frame(spark, SILVER, [call("C", "🙂🙂go ahead")])
     assert scoring.with_conversion(calls).first().confidence == pytest.approx(0.7 + 0.3 * 2 / 10)
@@ -116,11 +129,16 @@ def test_rules_can_be_changed_from_json(spark):
         ["(abc?|cba)a"],
         ["abca*", "(a(b|c)|cc)b"],
         ["[ab]c", "bcb{0,2}"],
+        ["a.*c", "bb"],
+        ["(ab?|c) (a|ab).*(b c|cc)"],
+        ["a a.*b"],
+        ["(a|a b).*c"],
     ],
 )
-def test_the_look_ahead_never_changes_a_match(spark, patterns):
+def test_the_look_arounds_never_change_a_match(spark, patterns):
     dice = random.Random(5)
-    texts = ["".join(dice.choices("aabbcc \u3000", k=dice.randrange(9))) for _ in range(3_000)]
+    alphabet = "aaaabbcc   \n\u3000"
+    texts = ["".join(dice.choices(alphabet, k=dice.randrange(24))) for _ in range(20_000)]
     plain = re.compile("|".join(patterns).replace(" ", r"\s+"))
     expected = [found[0] if (found := plain.search(text)) else "" for text in texts]
     assert evaluate(spark, lambda text: phrases.first_match(text, patterns), texts) == expected
