@@ -53,11 +53,26 @@ def pieces_ending_in_match(text: Column, patterns: Sequence[str]) -> Column:
     return F.regexp_extract_all(text, F.lit(piece), 0)
 
 
-def number_near(transcript: Column, offset: Column, match: Column, window: int) -> Column:
-    """The first number within `window` characters of a match, without commas; empty if none."""
+def piece_ends(pieces: Column) -> Column:
+    """The offset at which each of a text's non-empty pieces ends.
+
+    The last character of each is flagged; a running sum would copy its array for every piece.
+    """
+    flags = F.transform(
+        pieces, lambda text: F.array_append(F.array_repeat(F.lit(False), F.length(text) - 1), True)
+    )
+    return F.array_compact(F.transform(F.flatten(flags), lambda last, at: F.when(last, at + 1)))
+
+
+def surroundings(offset: Column, match: Column, window: int) -> tuple[Column, Column]:
+    """One-based start and length of a match together with `window` characters on either side."""
     start = F.greatest(offset - window, F.lit(0))
-    surroundings = F.substring(transcript, start + 1, offset + F.length(match) + window - start)
-    return F.replace(F.regexp_extract(surroundings, AMOUNT_PATTERN, 0), F.lit(","))
+    return start + 1, offset + F.length(match) + window - start
+
+
+def first_number(text: Column) -> Column:
+    """The first number in a text, without commas; empty if there is none."""
+    return F.replace(F.regexp_extract(text, AMOUNT_PATTERN, 0), F.lit(","))
 
 
 def to_amount(number: Column) -> Column:

@@ -56,8 +56,8 @@ def with_upsell(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     matched = computed_once(
         with_scored_text(calls, rules), _offer=phrases.first_match(text, rules.upsell_patterns)
     )
-    offset = phrases.first_match_offset(text, match)
-    nearby = phrases.number_near(F.col("transcript_text"), offset, match, rules.amount_window)
+    span = phrases.surroundings(phrases.first_match_offset(text, match), match, rules.amount_window)
+    nearby = phrases.first_number(F.substring("transcript_text", *span))
     quoted = computed_once(matched, _number=F.when(match != "", nearby).otherwise(""))
     priced, amount = number != "", phrases.to_amount(number)
     return quoted.withColumns(

@@ -52,27 +52,22 @@ def upsell_mentions(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     transcript, pieces, match = F.col("transcript_text"), F.col("pieces"), F.col("match")
     text = phrases.as_scored(transcript, rules)
     cut = phrases.pieces_ending_in_match(text, rules.upsell_patterns)
-    ends = F.aggregate(
-        pieces,
-        F.array(F.lit(0)),
-        lambda so_far, piece: F.array_append(so_far, F.element_at(so_far, -1) + F.length(piece)),
-        lambda so_far: F.slice(so_far, 2, F.size(pieces)),
-    )
+    # Finding a position in a string takes a walk from its start; in an array it doesn't.
+    characters = F.split(transcript, "")
+    mentioning = computed_once(calls, pieces=cut).where(F.size(pieces) > 0)
     mentions = (
-        computed_once(calls.select("call_id", transcript), pieces=cut)
-        .where(F.size(pieces) > 0)
-        .withColumn("ends", ends)
-        .select("call_id", transcript, F.posexplode(F.arrays_zip(pieces, "ends")))
+        computed_once(mentioning, ends=phrases.piece_ends(pieces), characters=characters)
+        .select("call_id", "characters", F.posexplode(F.arrays_zip(pieces, "ends")))
         .withColumn("match", phrases.first_match(F.col("col.pieces"), rules.upsell_patterns))
     )
     offset = F.col("col.ends") - F.length(match)
-    number = phrases.number_near(transcript, offset, match, rules.amount_window)
-    return mentions.select(
+    nearby = F.slice("characters", *phrases.surroundings(offset, match, rules.amount_window))
+    return computed_once(mentions, number=phrases.first_number(F.array_join(nearby, ""))).select(
         "call_id",
         (F.col("pos") + 1).alias("mention_number"),
         offset.alias("start_offset"),
         phrases.product_name(match).alias("upsell_product"),
-        phrases.to_amount(number).alias("amount"),
+        phrases.to_amount(F.col("number")).alias("amount"),
     )
 
 
