@@ -7,12 +7,43 @@ quality) and `pages.parquet` (page_id, url, html). Every query covers its whole
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callhouse.llm.backoff import score_corpus
+from callhouse.llm.extraction import extract_main_text
+from callhouse.llm.languages import identify_language, train_language_model
 from callhouse.llm.mixing import mixing_schedule, temperature_weights
 from callhouse.llm.near_duplicates import near_duplicate_classes
 from callhouse.llm.packing import packing_index
 from callhouse.llm.pseudonyms import pseudonymize, session_key
 from callhouse.llm.quality import judge_quality, learn_quality_rules
 from callhouse.llm.tables import read_table
+from callhouse.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
+
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score under the trigram counts of all the others."""
+    return score_corpus(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter marked as `held_out`."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    docs = docs.withColumn("held_out", fold.eqNullSafe(2))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +61,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_index(read_table(spark, data_dir, "documents", spread=True))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by `URL_RULES`, or else by the models that those rules teach."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a stream that weighs sources by their size to the power 0.7."""
     docs = read_table(spark, data_dir, "documents")
