@@ -24,7 +24,10 @@ SKETCH_BINS = 64
 EMPTY_BIN = 0xFFFF
 # Four tosses bring 64-bit names down to at most 128, 14, 8 and 6 colours.
 TOSSES = 4
-CHUNK_BYTES = 2**18
+# Between two maxima of six colours lie at most ten symbols, so phrases are shorter than this.
+PLACE_WEIGHTS = mixed(np.arange(16, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+BYTE_NAMES = mixed(np.arange(256, dtype=np.uint64) + GOLDEN)
+CHUNK_BYTES = 2**17
 
 
 class Level(NamedTuple):
@@ -86,7 +89,7 @@ def phrases(text: Column | str, lowest_level: int = LOWEST_TELLING_LEVEL) -> Col
 
 def parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[Level]:
     """The levels from 1 until every text is one phrase. A finished text keeps its name."""
-    names, starts = mixed(np.arange(256, dtype=np.uint64) + GOLDEN)[data], np.arange(len(data))
+    names, starts = BYTE_NAMES.take(data), np.arange(len(data))
     opens_text = np.zeros(len(data), bool)
     opens_text[bounds[bounds < len(data)]] = True
     while len(names):
@@ -134,12 +137,16 @@ def _toss(colours: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _phrase_names(names: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Fold in the second symbol of all phrases, then the third, and so on; a dozen at most."""
-    lengths, result = np.diff(cuts, append=len(names)), names[cuts]
-    longer = np.arange(len(cuts))
-    for place in range(1, lengths.max()):
-        longer = longer[lengths[longer] > place]
-        result[longer] = mixed(result[longer] * GOLDEN + names[cuts[longer] + place])
+    """A hash of each phrase's symbols in their order, from prefix sums. A lone symbol stays."""
+    lengths = np.diff(cuts, append=len(names))
+    steps = np.ones(len(names), np.int8)
+    steps[cuts[1:]] = 1 - lengths[:-1]
+    terms = PLACE_WEIGHTS.take(np.cumsum(steps, dtype=np.intp))
+    terms *= names
+    sums = np.cumsum(terms, out=terms).take(cuts + lengths - 1)
+    sums[1:] -= sums[:-1]
+    result, lone = mixed(sums), np.flatnonzero(lengths == 1)
+    result[lone] = names[cuts[lone]]
     return result
 
 

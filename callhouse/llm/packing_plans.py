@@ -123,9 +123,11 @@ class _Layout:
         """Open sequences with one piece per slot, as many as asked for or as pieces last."""
         lasting = (self.left_of(lengths) // times for lengths, times in Counter(slots).items())
         groups = [self._open(min(repeats, *lasting))]
-        for lengths in slots:
+        for lengths in slots[:-1]:
             groups = [filled for group in groups for filled in self._fill_slot(group, lengths)]
-        self._shelve(*groups)
+        # The last slot also has the few tokens that the other pieces left of theirs.
+        for group in groups:
+            self._shelve(*self._fill_slot(group, range(group.room, slots[-1].stop, -1)))
 
     def add_residuals(self) -> None:
         """Best fit, longest first: each piece goes where it leaves the least room."""
