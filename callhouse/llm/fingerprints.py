@@ -27,7 +27,7 @@ TOSSES = 4
 # Between two maxima of six colours lie at most ten symbols, so phrases are shorter than this.
 PLACE_WEIGHTS = mixed(np.arange(16, dtype=np.uint64) * GOLDEN) | np.uint64(1)
 BYTE_NAMES = mixed(np.arange(256, dtype=np.uint64) + GOLDEN)
-CHUNK_BYTES = 2**17
+CHUNK_BYTES = 2**18
 
 
 class Level(NamedTuple):
@@ -153,7 +153,8 @@ def _phrase_names(names: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def _fingerprints(texts: pa.Array) -> pa.Array:
     data, bounds = flat_bytes(texts)
     nothing = np.iinfo(np.uint64).max
-    least, roots = np.full(len(texts) * SKETCH_BINS, nothing), np.zeros(len(texts), np.uint64)
+    least = np.full(len(texts) * SKETCH_BINS, nothing, np.uint64)
+    roots = np.zeros(len(texts), np.uint64)
 
     def enter(names: np.ndarray, per_text: np.ndarray | int) -> None:
         first_bins = np.repeat(np.arange(len(texts)) * SKETCH_BINS, per_text)
