@@ -118,7 +118,7 @@ class WordwiseEncoder:
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        is_cut[spaces[self._is_visible[data[spaces + 1]]]] = True
+        is_cut[spaces[self._is_visible[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         is_cut[stops[_byte_set(ascii_letters.encode())[data[stops - 1]]]] = True
         return np.flatnonzero(is_cut)
 
