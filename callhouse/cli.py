@@ -5,20 +5,21 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callhouse import queries
-from callhouse.plans import exports, gold, intake
+from callhouse.plans import exports, gold, intake, predictions, recovery, retention
 from callhouse.plans.load import run_incremental, run_load
 from callhouse.reports import overview, quality
 from callhouse.rules import STANDARD_RULES, Rules
-from callhouse.schemas import CALL_FILES
+from callhouse.schemas import CALL_FILES, REVIEWS
 from callhouse.session import build_session
-from callhouse.sources.call_files import PREFIX, read_call_files, stream_call_files
-from callhouse.storage.warehouse import BRONZE, FACT, SILVER, Warehouse
-from callhouse.streaming.loads import load_file_stream
+from callhouse.sources.call_files import PREFIX, read_call_files
+from callhouse.storage.warehouse import BRONZE, FACT, PREDICTIONS, SILVER, TABLES, Warehouse
+from callhouse.streaming.loads import load_file_stream, load_folder_stream
 from callhouse.streaming.monitors import MONITORS, update_monitor
 from callhouse.streaming.runs import stream_folder
 
@@ -38,14 +39,20 @@ _ARGUMENTS = {
     "source": {"help": "root of the call files"},
     "warehouse": {"help": "root of the warehouse tables"},
     "folder": {"help": "where to write"},
+    "export": {"help": "folder of an export, or of other JSON Lines files"},
+    "archive": {"help": "root of the archive's tables"},
+    "cut_off": {"type": datetime.fromisoformat, "help": "calls before this date or time expire"},
+    "reviews": {"help": "Parquet table of call reviews"},
+    "models": {"help": "folder of the saved models"},
     "monitor": {"choices": MONITORS},
     "statement": {"help": "SQL that names warehouse tables and :parameters"},
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a warehouse, or a folder of <table>.parquet files"},
     "--packed": {"action": "store_true", "help": "the source is Parquet with one row per file"},
-    "--prefix": {"default": PREFIX, "help": "folder of the source that holds call documents"},
+    "--prefix": {"default": PREFIX, "help": "how the keys of call documents begin"},
     "--rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of rules"},
     "--batch-size": {"type": int, "help": "take only so many files per run"},
+    "--before": {"type": date.fromisoformat, "default": date.max, "help": "hold out later calls"},
     "--limit": {"type": int, "help": "score only so many calls, the newest first"},
     "--max-runs": {"type": int, "help": "stop after so many months"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -69,12 +76,49 @@ def _load(spark: SparkSession, args: Arguments) -> dict:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load only the newly landed files, until none are left or at an interval."""
+    settings = Warehouse(spark, args.warehouse), args.every, args.rules, args.prefix, args.batch_size
     if args.packed:
-        files = stream_folder(spark, args.source, CALL_FILES, args.batch_size)
+        load_file_stream(stream_folder(spark, args.source, CALL_FILES), *settings).awaitTermination()
     else:
-        files = stream_call_files(spark, args.source, args.prefix, args.batch_size)
+        load_folder_stream(args.source, *settings).awaitTermination()
+
+
+def _restore(spark: SparkSession, args: Arguments) -> dict:
+    """Add the calls of a JSON export to silver."""
+    return exports.load_export(args.export, Warehouse(spark, args.warehouse))
+
+
+def _reprocess(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the quarantined files that only have a byte-order mark or a zoned time."""
+    outcomes = recovery.reprocess_quarantine(Warehouse(spark, args.warehouse), args.rules)
+    return outcomes.groupBy("outcome").count()
+
+
+def _archive(spark: SparkSession, args: Arguments) -> dict:
+    """Move expired calls to an archive, and rebuild the marts."""
+    warehouse, archive = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
+    return retention.archive_expired(warehouse, archive, args.cut_off)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge each table's small appends. Marts and monitors then read their tables once more."""
+    for name in TABLES:
+        Warehouse(spark, args.warehouse).table(name).compact()
+
+
+def _train(spark: SparkSession, args: Arguments) -> dict:
+    """Train the sale, sentiment and talk-time models on reviewed calls, and save them."""
+    calls = Warehouse(spark, args.warehouse).read(SILVER)
+    reviews = spark.read.schema(REVIEWS).parquet(args.reviews)
+    predictions.train_models(calls, reviews, args.before, args.models)
+    return {name: f"{args.models}/{name}" for name in predictions.MODELS}
+
+
+def _score(spark: SparkSession, args: Arguments) -> dict:
+    """Store the saved models' predictions for the calls that have none."""
     warehouse = Warehouse(spark, args.warehouse)
-    load_file_stream(files, warehouse, args.every, args.rules, args.prefix).awaitTermination()
+    calls, table = warehouse.read(SILVER), warehouse.table(PREDICTIONS)
+    return {"calls_scored": predictions.store_predictions(calls, args.models, table)}
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
@@ -125,14 +169,13 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _dashboard(spark: SparkSession, args: Arguments) -> dict:
     """Write the datasets of the agent dashboard."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = exports.export_dashboard(warehouse.read(SILVER), warehouse.read(FACT), args.folder)
-    return {name: table.folders for name, table in tables.items()}
+    return exports.export_dashboard(warehouse.read(SILVER), warehouse.read(FACT), args.folder)
 
 
 def _export(spark: SparkSession, args: Arguments) -> dict:
     """Write the stored calls as raw JSON documents."""
     count = exports.export_documents(Warehouse(spark, args.warehouse).read(SILVER), args.folder)
-    return {"documents": count, "folders": exports.document_export(spark, args.folder).folders}
+    return {"documents": count, "folder": f"{args.folder}/{exports.DOCUMENTS_FOLDER}"}
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,6 +201,12 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "audit": (_audit, "warehouse --rows --output"),
     "dashboard": (_dashboard, "warehouse folder"),
     "export": (_export, "warehouse folder"),
+    "restore": (_restore, "export warehouse"),
+    "reprocess": (_reprocess, "warehouse --rules --rows --output"),
+    "archive": (_archive, "warehouse archive cut_off"),
+    "compact": (_compact, "warehouse"),
+    "train": (_train, "warehouse reviews models --before"),
+    "score": (_score, "warehouse models"),
     "sql": (_sql, "warehouse statement --parameter --rows --output"),
     "query": (_query, "name data_dir --rows --output"),
 }

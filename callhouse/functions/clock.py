@@ -18,6 +18,11 @@ def parse_call_time(text: Column) -> Column:
     return F.when(text.rlike(CALL_TIME_PATTERN), text.try_cast(schemas.TIME))
 
 
+def without_zone(text: Column) -> Column:
+    """The text without a final `Z` or offset such as `+02:00`. The time isn't shifted."""
+    return F.regexp_replace(text, r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z", "")
+
+
 def format_call_time(time: Column) -> Column:
     """ISO text without zone, with six fraction digits unless the fraction is zero."""
     pieces = F.split(F.replace(time.cast("string"), F.lit(" "), F.lit("T")), r"\.")

@@ -5,6 +5,8 @@ The file's text is therefore parsed as the middle of a three-element array, betw
 from its own hash. Only a single well-formed value leaves both seals in place.
 """
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,29 @@ def has_other_types(payload: Column, members: Column) -> Column:
     return F.array_contains(in_doubt, True) & (kinds != all_strings)
 
 
+def without_byte_order_mark(payload: Column) -> Column:
+    """UTF-8 bytes for a file that opens with a byte-order mark and is valid in that encoding.
+
+    Other files stay as they are. UTF-16 is validated by its hexadecimal form, as `decode` raises.
+    """
+
+    def after(mark: bytes) -> Column:
+        rest = F.substring(payload, len(mark) + 1, F.length(payload))
+        return F.when(F.substring(payload, 1, len(mark)) == F.lit(mark), rest)
+
+    def recoded(mark: bytes, encoding: str, unit: str) -> Column:
+        high, low, surrogate = (unit.format(byte) for byte in ("D[89AB]", "D[C-F]", "D[89A-F]"))
+        valid = F.hex(after(mark)).rlike(rf"\A(?:(?!{surrogate})....|{high}{low})*+\z")
+        return F.when(valid, F.decode(after(mark), encoding).cast(schemas.BYTES))
+
+    return F.coalesce(
+        after(codecs.BOM_UTF8),
+        recoded(codecs.BOM_UTF16_LE, "UTF-16LE", "..{}"),
+        recoded(codecs.BOM_UTF16_BE, "UTF-16BE", "{}.."),
+        payload,
+    )
+
+
 def _fingerprint(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 

@@ -9,6 +9,8 @@ import re
 from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 
+import regex
+
 # Unicode white space and the four ASCII separator controls. Java tests single Latin-1 members of a
 # class with one table lookup, but each range and property with a call of its own.
 _LATIN_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x20\x85\xa0"
@@ -19,31 +21,36 @@ TOKEN_CHAR = r"[\p{L}\p{N}_]"
 SEPARATOR = r"[^\p{L}\p{N}_]"
 NEVER = "(?!)"
 
-_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
-_LEADING_CHOICE = re.compile(r"([a-z]*)\(([a-z'?|]+)\)(?![?*+{])(.*)")
-_FIXED_OPENING = re.compile(r"[a-z][a-z' ]{2}(?![?*{])")
-_WORD = r"[a-z'](?:[a-z']\??)*"
-_WORD_CHOICE = rf"(?:{_WORD}|\({_WORD}(?:\|{_WORD})*\))"
-_WORDS_BEFORE_GAP = re.compile(rf"({_WORD_CHOICE}(?: {_WORD_CHOICE})*)\.\*")
+# Plain words and choices between them, then `.*`, then anything but a choice outside a group.
+_OPEN_ENDED = re.compile(r"((?:[\w' ?]|\([\w' ?|]*\))+)\.\*(?:[^()|\\\[]|\([^()\\\[]*\))*")
+_ANY_OTHER = "\0"
+
+
+def any_phrase(patterns: Sequence[str]) -> str:
+    """Matches the leftmost of `patterns`, which follow the conventions of `Rules`."""
+    if not patterns:
+        return NEVER
+    choice = "|".join(patterns)
+    return f"(?d){_guard(_openings(choice))}(?:{choice.replace(' ', f'{WHITE_SPACE}+')})"
+
 
-# Characters over which a failed attempt at an open-ended pattern is remembered.
-_RETRY_DISTANCE = 20_000
+def opening_of(pattern: str) -> str | None:
+    """The `yes` of an open-ended pattern like `yes.*book`; None for any other."""
+    found = _OPEN_ENDED.fullmatch(pattern)
+    return found[1] if found else None
 
 
-def any_phrase(patterns: Sequence[str], every_match: bool = False) -> str:
-    """Matches the leftmost of `patterns`, which follow the conventions of `Rules`.
+def once_per_line(pattern: str) -> str:
+    """Has the leftmost match of an open-ended pattern as group 1, in time linear in the text.
 
-    It is good for finding the first match in a text only, unless `every_match` is set.
+    If the first `yes` of a line finds no `book`, a later one can't either. So only those are tried
+    that may overlap the first, or that are near enough to the line's end to reach into the next.
     """
-    if not patterns:
-        return NEVER
-    openings = [_openings(pattern) for pattern in patterns]
-    guard = _guard(opening for group in openings for opening in group) if all(openings) else ""
-    choice = "|".join(
-        ("" if every_match else _no_retry(pattern)) + pattern.replace(" ", f"{WHITE_SPACE}+")
-        for pattern in patterns
-    )
-    return f"(?d){guard}(?:{choice})"
+    opening, blanks = opening_of(pattern), rf"[{WHITE_SPACE}&&[^\n]]*+"
+    opens = re.sub(r"\((?!\?)", "(?:", f"(?={any_phrase([opening])})")
+    within_reach = f"(?:.{blanks}){{0,{len(opening)}}}"
+    places = rf"^(?>.*?{opens}){within_reach}?|{opens}(?={within_reach}+\n)"
+    return f"(?dm)(?:{places})({any_phrase([pattern])})"
 
 
 def any_word(words: Collection[str]) -> str:
@@ -66,30 +73,16 @@ def _guard(openings: Iterable[str]) -> str:
     return "(?=" + "".join(f"[{members}]" for members in classes) + ")"
 
 
-def _no_retry(pattern: str) -> str:
-    """For a pattern like `yes.*book`: turns away a `yes` that follows another on its line.
-
-    The search only gets there if the earlier one found no `book`, and then neither will this one.
-    A transcript that is stuck on one word would otherwise be read once per repetition.
-    """
-    if not (found := _WORDS_BEFORE_GAP.match(pattern)):
-        return ""
-    return f"(?!(?={found[1]})(?<={found[1]}.{{0,{_RETRY_DISTANCE}}}?))"
-
-
-def _openings(pattern: str) -> list[str]:
-    """The first three characters of every match of `pattern`; none unless they are plain to see."""
-    outside_groups, groups = pattern, 1
-    while groups:
-        outside_groups, groups = _INNERMOST_GROUP.subn("", outside_groups)
-    if "|" in outside_groups or "\\" in pattern or "[" in pattern:
-        return []
-
-    variants = [pattern]
-    if choice := _LEADING_CHOICE.fullmatch(pattern):
-        stem, endings, rest = choice.groups()
-        variants = [stem + ending + rest for ending in endings.split("|")]
-    if not all(_FIXED_OPENING.match(variant) for variant in variants):
-        return []
-    long_gaps = [variant[0] + "  " for variant in variants if variant[1] == " "]
-    return [variant[:3] for variant in variants] + long_gaps
+def _openings(choice: str) -> list[str]:
+    """The ways in which a match can begin, as far as three characters that the pattern spells."""
+    openings = [""]
+    if "\\" in choice or "[" in choice or "(?" in choice:
+        return openings
+    pattern = regex.compile(choice.replace(" ", " +"))
+    for _ in range(3):
+        tried = (opening + more for opening in openings for more in {*choice, _ANY_OTHER})
+        longer = [opening for opening in tried if pattern.match(opening, partial=True)]
+        if any(_ANY_OTHER in opening for opening in longer):
+            break
+        openings = longer
+    return openings

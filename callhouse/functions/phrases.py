@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callhouse import schemas
 from callhouse.functions.cleaning import capitalise_words
-from callhouse.functions.patterns import any_phrase
+from callhouse.functions.patterns import any_phrase, once_per_line, opening_of
 from callhouse.rules import AMOUNT_PATTERN, Rules
 
 # Longest stored conversion phrase and product name, in code points.
@@ -25,7 +25,7 @@ def as_scored(transcript: Column, rules: Rules) -> Column:
 
 def has_match(text: Column, patterns: Sequence[str]) -> Column:
     """Whether any of the patterns matches anywhere."""
-    return text.rlike(any_phrase(patterns))
+    return first_match(text, patterns) != ""
 
 
 def starts_with_match(text: Column, patterns: Sequence[str]) -> Column:
@@ -34,8 +34,30 @@ def starts_with_match(text: Column, patterns: Sequence[str]) -> Column:
 
 
 def first_match(text: Column, patterns: Sequence[str]) -> Column:
-    """The text of the winning match; empty without one."""
-    return F.regexp_extract(text, any_phrase(patterns), 0)
+    """The text of the winning match; empty without one.
+
+    One scan stops at the first match or at the first opening of an open-ended pattern that isn't
+    closed. Scanning on could read the rest of the line once per opening, so in that case each such
+    pattern is looked for on its own, once per line.
+    """
+    open_ended = [pattern for pattern in patterns if opening_of(pattern)]
+    first_stop = F.regexp_extract(text, any_phrase([*patterns, *map(opening_of, open_ended)]), 0)
+    if not open_ended:
+        return first_stop
+
+    others = any_phrase([pattern for pattern in patterns if pattern not in open_ended])
+    matches = F.array(
+        F.regexp_extract(text, others, 0),
+        *(F.regexp_extract(text, once_per_line(pattern), 1) for pattern in open_ended),
+    )
+    starts = F.transform(F.array_remove(matches, ""), lambda match: F.position(match, text))
+    leftmost = F.regexp_extract(F.substr(text, F.array_min(starts)), any_phrase(patterns), 0)
+
+    def settled(stop: Column) -> Column:
+        is_final = (stop == "") | starts_with_match(stop, patterns)
+        return F.coalesce(F.when(is_final, stop), leftmost, F.lit(""))
+
+    return F.transform(F.array(first_stop), settled)[0]
 
 
 def first_match_offset(text: Column, match: Column) -> Column:
@@ -49,7 +71,7 @@ def first_match_offset(text: Column, match: Column) -> Column:
 
 def pieces_ending_in_match(text: Column, patterns: Sequence[str]) -> Column:
     """The text cut after every match, from left to right, without the rest after the last."""
-    piece = r"\G(?s:.*?)" + any_phrase(patterns, every_match=True)
+    piece = r"\G(?s:.*?)" + any_phrase(patterns)
     return F.regexp_extract_all(text, F.lit(piece), 0)
 
 

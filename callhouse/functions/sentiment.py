@@ -71,6 +71,10 @@ class Lexicon:
         """Whether a lower-cased text holds any keyword."""
         return self.passages(lowered).rlike(SEPARATOR + any_word(self._keywords))
 
+    def is_positive(self, keyword: Column) -> Column:
+        """Whether one of the `keywords` is on the positive list."""
+        return keyword.isin(sorted(self._positive))
+
     def keywords(self, passages: Column, negated: bool) -> Column:
         """Every occurrence of a keyword that is negated, or every one that is not."""
         part = self._negated_part(passages) if negated else self._plain_part(passages)

@@ -33,6 +33,14 @@ def turns_of(lowered: Column, who: str) -> Column:
     return F.transform(after_own_tags, lambda piece: F.substring_index(piece, f" {other}:", 1))
 
 
+def untagged_opening(lowered: Column) -> Column:
+    """What stands before the first tag of a lower-cased transcript; all of it if it has none."""
+    opening = F.concat(F.lit(" "), lowered)
+    for who in SPEAKERS:
+        opening = F.substring_index(opening, f" {who}:", 1)
+    return opening
+
+
 def joined(turn_texts: Column, gap_tokens: int = 0) -> Column:
     """Several turns as one text, held apart by `gap_tokens` filler tokens."""
     return F.array_join(turn_texts, " " + "_ " * gap_tokens)

@@ -1,14 +1,15 @@
 """Discover why customers call."""
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callhouse.functions.arithmetic import percent
 from callhouse.functions.turns import SPEAKERS, speech_of
 from callhouse.functions.words import tokens
 from callhouse.learning.clusters import Clusters, k_means
+from callhouse.operators.keys import join_per_key
 from callhouse.operators.marts import tallies
 from callhouse.operators.ordering import place_few
 from callhouse.operators.scoring import with_scored_text
@@ -20,7 +21,8 @@ NO_TOPIC = "(no subject words)"
 # and in at least this many calls.
 MIN_ECHO_LIFT = 2.0
 MIN_ECHOES = 3
-VOCABULARY_SIZE = 2_000
+# However many subject words there are, they are hashed into so many features.
+HASHED_FEATURES = 2**15
 
 # Clusters whose centres have at least this cosine are one topic.
 SAME_TOPIC = 0.3
@@ -57,26 +59,27 @@ def assign_topics(calls: DataFrame, max_topics: int = 24) -> DataFrame:
     k-means splits the calls by their subject words into more clusters than there are topics, and
     similar clusters are merged. So the number of topics needn't be known.
     """
-    vocabulary = subject_words(calls)
-    if not vocabulary:
+    vocabulary = checkpointed(subject_words(calls))
+    if not (size := vocabulary.count()):
         return calls.select("call_id", F.lit(NO_TOPIC).alias("topic"))
 
-    on_subject = F.filter(tokens(F.col("scored_text")), lambda word: word.isin(vocabulary))
-    words = with_scored_text(calls).select("call_id", on_subject.alias("words"))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(words)
-    vectors = checkpointed(
-        Normalizer(inputCol="counts", outputCol="features")
-        .transform(counted)
-        .select("call_id", "features", (F.size("words") > 0).alias("has_subject"))
-    )
-    clusters = k_means(vectors.where("has_subject"), max_topics, iterations=8)
-    names = F.lit(_topic_names(clusters, vocabulary))
-    topic = F.when(F.col("has_subject"), F.get(names, "cluster")).otherwise(NO_TOPIC)
-    return clusters.assign(vectors).select("call_id", topic.alias("topic"))
+    spoken = F.explode(tokens(F.col("scored_text"))).alias("word")
+    on_subject = join_per_key(with_scored_text(calls).select("call_id", spoken), vocabulary, "word", size)
+    words = on_subject.groupBy("call_id").agg(F.collect_list("word").alias("words"))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashing.transform(words))
+    vectors = checkpointed(vectors.drop("counts").sortWithinPartitions("call_id"))
+
+    clusters = k_means(vectors, max_topics, iterations=8)
+    group = F.get(F.lit(_merged_clusters(clusters)), "cluster").alias("group")
+    grouped = clusters.assign(vectors).select("call_id", "words", group)
+    # There are at most `max_topics` names.
+    named = grouped.join(F.broadcast(_topic_names(grouped)), "group").select("call_id", "topic")
+    return calls.select("call_id").join(named, "call_id", "left").fillna({"topic": NO_TOPIC})
 
 
-def subject_words(calls: DataFrame) -> list[str]:
-    """The commonest words that one speaker takes up from the other.
+def subject_words(calls: DataFrame) -> DataFrame:
+    """Every `word` that one speaker takes up from the other.
 
     Greetings and scripts belong to one speaker and small talk to any call, so both drop out.
     """
@@ -97,13 +100,27 @@ def subject_words(calls: DataFrame) -> list[str]:
     echoed = counts.where(
         (both >= MIN_ECHOES) & (both * float(calls.count()) >= MIN_ECHO_LIFT * agent * customer)
     )
-    function_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = echoed.orderBy(both.desc(), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in commonest if row.word not in function_words]
+    function_words = StopWordsRemover.loadDefaultStopWords("english")
+    return echoed.where(~F.col("word").isin(function_words)).select("word")
+
+
+def _topic_names(grouped: DataFrame) -> DataFrame:
+    """The `topic` of each `group` of calls: the subject words that most of them use."""
+    uses = grouped.select("group", F.explode(F.array_distinct("words")).alias("word"))
+    commonest = Window.partitionBy("group").orderBy(F.desc("count"), "word")
+    leading = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        uses.groupBy("group", "word")
+        .count()
+        .withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= NAMING_WORDS)
+        .groupBy("group")
+        .agg(F.array_join(leading, ", ").alias("topic"))
+    )
 
 
-def _topic_names(clusters: Clusters, vocabulary: list[str]) -> list[str]:
-    """Merge similar clusters, the closest first, and give each cluster the name of its topic."""
+def _merged_clusters(clusters: Clusters) -> list[int]:
+    """Merge similar clusters, the closest first, and give each cluster the number of its group."""
     weights = np.array(clusters.centres) * np.array(clusters.sizes)[:, None]
     groups = [[cluster] for cluster in range(len(weights))]
     while True:
@@ -115,8 +132,5 @@ def _topic_names(clusters: Clusters, vocabulary: list[str]) -> list[str]:
             break
         groups[first] += groups.pop(second)
 
-    names = {}
-    for group, total in zip(groups, sums, strict=True):
-        leading = [i for i in np.argsort(-total, kind="stable")[:NAMING_WORDS] if total[i] > 0]
-        names |= dict.fromkeys(group, ", ".join(vocabulary[i] for i in leading))
-    return [names[cluster] for cluster in range(len(weights))]
+    numbers = {cluster: number for number, group in enumerate(groups) for cluster in group}
+    return [numbers[cluster] for cluster in range(len(weights))]

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from callhouse.functions.cleaning import word_count
 from callhouse.functions.clock import day_of
-from callhouse.functions.phrases import as_scored
 from callhouse.functions.sentiment import LABELS
-from callhouse.functions.turns import tagged_turns
+from callhouse.functions.turns import SPEAKERS, speech_of, tagged_turns, untagged_opening
 from callhouse.functions.words import tokens
-from callhouse.operators.scoring import with_customer_speech, with_sentiment
+from callhouse.operators.frames import computed_once
+from callhouse.operators.scoring import with_scored_text, with_sentiment
 from callhouse.rules import Rules
 from callhouse.storage.scratch import checkpointed
 from callhouse.tuning.reviews import latest_labels
@@ -109,7 +109,7 @@ class TranscriptModel(ABC):
 
 
 class _WordClassifier(TranscriptModel):
-    """Logistic regression on the words of the customer, or on all if a transcript has no tags."""
+    """Logistic regression on all words of a transcript, each marked with who said it."""
 
     saved_as = LogisticRegressionModel
 
@@ -117,9 +117,12 @@ class _WordClassifier(TranscriptModel):
         return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
 
     def with_features(self, calls: DataFrame) -> DataFrame:
-        whole = as_scored(F.col("transcript_text"), _FEATURE_RULES)
-        spoken = F.when(F.size("customer_turns") > 0, F.col("scored_text")).otherwise(whole)
-        texts = with_customer_speech(calls, _FEATURE_RULES).withColumn("scored_text", spoken)
+        text, gap = F.col("scored_text"), _FEATURE_RULES.negation_reach
+        texts = computed_once(
+            with_scored_text(calls, _FEATURE_RULES),
+            unknown=untagged_opening(text),
+            **{who: speech_of(text, who, gap) for who in SPEAKERS},
+        )
         hashing = HashingTF(
             inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
         )
@@ -127,7 +130,11 @@ class _WordClassifier(TranscriptModel):
 
     def with_terms(self, texts: DataFrame) -> DataFrame:
         """Add the `terms` whose presence makes up the features."""
-        return texts.withColumn("terms", tokens(F.col("scored_text")))
+
+        def words_of(who: str) -> Column:
+            return F.transform(tokens(F.col(who)), lambda word: F.concat(F.lit(f"{who}:"), word))
+
+        return texts.withColumn("terms", F.concat(*map(words_of, ("unknown", *SPEAKERS))))
 
 
 class ConversionClassifier(_WordClassifier):
@@ -158,7 +165,8 @@ class SentimentClassifier(_WordClassifier):
 
     def with_terms(self, texts: DataFrame) -> DataFrame:
         verdict = F.concat(F.lit("keywords say "), "sentiment_score")
-        ruled = super().with_terms(with_sentiment(texts, _FEATURE_RULES))
+        not_the_agent = texts.withColumn("scored_text", F.concat_ws(" ", "unknown", "customer"))
+        ruled = super().with_terms(with_sentiment(not_the_agent, _FEATURE_RULES))
         return ruled.withColumn("terms", F.array_append("terms", verdict))
 
     def score_of_prediction(self) -> Column:

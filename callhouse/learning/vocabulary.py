@@ -5,6 +5,7 @@ seeds and the call as context. It needs no labels.
 """
 
 from dataclasses import replace
+from math import log
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from callhouse.functions import turns
 from callhouse.functions.sentiment import Lexicon
 from callhouse.functions.words import tokens
-from callhouse.operators.frames import stack
+from callhouse.operators.frames import computed_once, stack
 from callhouse.operators.marts import tallies
 from callhouse.operators.ordering import first_places
-from callhouse.operators.scoring import with_customer_speech, with_sentiment
+from callhouse.operators.scoring import with_scored_text, with_sentiment
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.storage.scratch import checkpointed
 
@@ -28,14 +29,17 @@ _ANY_WORD = ""
 
 
 def suggest_sentiment_words(
-    calls: DataFrame, rules: Rules = STANDARD_RULES, per_side: int = 15
+    calls: DataFrame, rules: Rules = STANDARD_RULES, per_side: int = 15, min_odds_ratio: float = 5
 ) -> DataFrame:
     """The unlisted words that most surely belong on the positive and on the negative list.
 
-    Calls are labelled by the keywords that the customer uses. Candidates come from the same
-    customer's turns without any keyword: there a word has to carry the mood by itself, whereas next
-    to a keyword it may just be part of a set phrase. `strength` is a cautious estimate of the log
-    odds ratio of the word's own side.
+    Calls are labelled by their keywords, except those in the agent's polite script. Candidates come
+    from all turns without a keyword: there a word has to carry the mood by itself, whereas next to
+    a keyword it may just be part of a set phrase.
+
+    Much is said somewhat more often in a good mood, such as agreeing to buy, and enough calls make
+    any such leaning significant. So a word must multiply the odds of its side by `min_odds_ratio`,
+    and by half of that even on the cautious estimate, whose logarithm is its `strength`.
     """
     rules = replace(rules, straighten_apostrophes=True, keep_contractions=True)
     counts = checkpointed(_calls_per_word(calls, rules))
@@ -46,17 +50,20 @@ def suggest_sentiment_words(
     a, b, c, d = (count + 0.5 for count in with_and_without)
     log_odds, error = F.log(a * d / (b * c)), F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
     function_words = [*StopWordsRemover.loadDefaultStopWords("english"), *rules.negation_words]
-    candidates = counts.where(word.rlike(r"\A\p{Ll}{3,}\z") & ~word.isin(function_words)).select(
+    strength = F.abs(log_odds) - CAUTION * error
+    is_strong = (F.abs(log_odds) >= log(min_odds_ratio)) & (strength >= log(min_odds_ratio / 2))
+    candidates = counts.where(is_strong & word.rlike(r"\A\p{L}+\z") & ~word.isin(function_words))
+    candidates = candidates.select(
         word,
         F.when(log_odds > 0, "positive").otherwise("negative").alias("suggested_list"),
         positive,
         negative,
-        (F.abs(log_odds) - CAUTION * error).alias("strength"),
+        strength.alias("strength"),
     )
     return stack(
         *(
             first_places(
-                candidates.where((F.col("suggested_list") == side) & (F.col("strength") > 0)),
+                candidates.where(F.col("suggested_list") == side),
                 [F.desc("strength"), F.asc("word")],
                 per_side,
             )
@@ -66,9 +73,12 @@ def suggest_sentiment_words(
 
 
 def _calls_per_word(calls: DataFrame, rules: Rules) -> DataFrame:
-    lexicon, mood = Lexicon(rules), F.col("sentiment_score")
-    moody = with_sentiment(with_customer_speech(calls, rules), rules).where(mood != "neutral")
-    without_keywords = F.filter("customer_turns", lambda turn: ~lexicon.has_keyword(turn))
+    lexicon, mood, text = Lexicon(rules), F.col("sentiment_score"), F.col("scored_text")
+    unscripted = F.array_prepend(turns.turns_of(text, "customer"), turns.untagged_opening(text))
+    split = computed_once(with_scored_text(calls, rules), all_turns=turns.tagged_turns(text))
+    heard = split.withColumn("scored_text", turns.joined(unscripted, rules.negation_reach))
+    moody = with_sentiment(heard, rules).where(mood != "neutral")
+    without_keywords = F.filter("all_turns", lambda turn: ~lexicon.has_keyword(turn))
     words = F.array_append(F.array_distinct(tokens(F.col("rest"))), _ANY_WORD)
     return (
         moody.withColumn("rest", turns.joined(without_keywords))

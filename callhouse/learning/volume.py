@@ -10,28 +10,26 @@ from callhouse.operators.marts import metric_date, tallies
 
 
 def forecast_volume(
-    fact: DataFrame, first_day: date, days: int = 28, history_weeks: int = 12
+    fact: DataFrame, first_day: date, days: int = 28, half_life_weeks: float = 52
 ) -> DataFrame:
     """Forecast `days` days from `first_day` on, beside the calls that really came.
 
-    A day's forecast is the median of its weekday over the last `history_weeks` before `first_day`.
-    That keeps the weekly rhythm, and a campaign or an outage doesn't move it. Days without calls
-    count as 0 once the first call has been made.
+    A day's forecast is the weighted median of its weekday over the whole history, from the first
+    call on; days without calls count as 0. That keeps the weekly rhythm, and a campaign or an
+    outage doesn't move it. A day's weight halves every `half_life_weeks`, but never reaches zero.
     """
-    day, calls = F.col("metric_date"), F.col("actual_calls")
-    start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days - 1)
-    calendar = fact.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("metric_date")
-    )
+    day, calls, end = F.col("metric_date"), F.col("actual_calls"), first_day + timedelta(days - 1)
     counted = fact.groupBy(metric_date()).agg(*tallies("total_calls")).where(day <= end)
+    calendar = counted.agg(F.least(F.min(day), F.lit(first_day)).alias("start")).select(
+        F.explode(F.sequence("start", F.lit(end))).alias("metric_date")
+    )
     volumes = (
         stack(counted, calendar)
         .groupBy(day)
         .agg(F.coalesce(F.sum("total_calls"), F.lit(0)).alias("actual_calls"))
-        .withColumn("in_business", F.sum(calls).over(Window.orderBy(day)) > 0)
-        .where(day >= start)
     )
-    history = F.when(F.col("in_business") & (day < first_day), calls)
-    usual = F.median(history).over(Window.partitionBy(F.weekday(day)))
-    forecast = volumes.select(day, calls, F.coalesce(usual, F.lit(0.0)).alias("forecast_calls"))
-    return forecast.where(day >= first_day)
+    age = F.greatest(F.datediff(F.lit(first_day), day), F.lit(0)) / (7 * half_life_weeks)
+    weight = F.greatest(F.round(1000 * F.pow(0.5, age)), F.lit(1)).cast("long")
+    usual = F.percentile(F.when(day < first_day, calls), 0.5, weight)
+    forecast = F.coalesce(usual.over(Window.partitionBy(F.weekday(day))), F.lit(0.0))
+    return volumes.select(day, calls, forecast.alias("forecast_calls")).where(day >= first_day)

@@ -75,6 +75,24 @@ def without_keys_of(
     return batch.join(known, list(keys), "left_anti")
 
 
+def first_of_new_keys(
+    batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str], batch_rows: int | None
+) -> DataFrame | None:
+    """For each key that isn't stored, the batch's first row by `order`; None if there is none.
+
+    Winners are picked on the key and order columns alone, so a batch without news moves no wide
+    row. Otherwise they are fetched by a join, and only those of repeated keys are reduced again.
+    """
+    place = F.struct(*order)
+    firsts = batch.groupBy(key).agg(F.min(place).alias("_place"), F.count("*").alias("_rows"))
+    new = checkpointed(without_keys_of(firsts, stored, [key], batch_rows))
+    if not (count := new.count()):
+        return None
+    winners = batch.withColumn("_place", place).join(broadcast_if_small(new, count), [key, "_place"])
+    repeated = first_per_key(winners.where("_rows > 1"), [key], order)
+    return winners.where("_rows = 1").unionByName(repeated).select(*batch.columns)
+
+
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with `changes` inserted or put in the place of rows with their key."""
     both = changes.select(*stored.columns, F.lit(0).alias("age")).unionByName(

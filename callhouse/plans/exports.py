@@ -1,19 +1,28 @@
-"""Hand data to others: the dashboard's datasets, and stored calls as raw JSON documents."""
+"""Hand data to others: the dashboard's datasets, and stored calls as raw JSON documents.
+
+Exports are plain folders that any reader can open. Each is written whole as a draft before it takes
+the place of the one before.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callhouse import schemas
 from callhouse.functions.clock import format_call_time
 from callhouse.functions.documents import JSON_OPTIONS
 from callhouse.operators.marts import AGENTS, DAYS
+from callhouse.plans.intake import load_documents
 from callhouse.plans.steps import in_parallel
 from callhouse.reports import agents, days, durations, overview, transcripts
+from callhouse.storage.folders import Folder
 from callhouse.storage.scratch import checkpointed
-from callhouse.storage.table import Table
+from callhouse.storage.warehouse import SILVER, Warehouse
+
+# Named like a partition, so that Spark also finds the documents from the folder above.
+DOCUMENTS_FOLDER = "export=latest"
 
 DASHBOARD_FACT_COLUMNS = (
     "call_id",
@@ -30,8 +39,8 @@ DASHBOARD_FACT_COLUMNS = (
 
 def export_dashboard(
     calls: DataFrame, fact: DataFrame, folder: str, preview_rows: int = 5
-) -> dict[str, Table]:
-    """Write each dataset of the agent dashboard as a table under `folder`, replacing older ones.
+) -> dict[str, str]:
+    """Write each dataset of the agent dashboard as Parquet under `folder`, and return their paths.
 
     All datasets come from the same rows of the fact, through marts that are built once. The first
     `preview_rows` rows of the agent mart are printed.
@@ -59,25 +68,54 @@ def export_dashboard(
         "duration_vs_upsell": lambda: durations.duration_vs_upsell(fact),
     }
 
-    def write(name: str, build: Callable[[], DataFrame]) -> tuple[str, Table]:
-        rows = build()
-        table = Table(spark, f"{folder}/{name}", rows.schema)
-        table.replace(rows)
-        return name, table
-
-    return dict(in_parallel(spark, *(partial(write, *entry) for entry in datasets.items())))
+    def write(path: str, build: Callable[[], DataFrame]) -> None:
+        build().write.parquet(path)
 
-
-def document_export(spark: SparkSession, folder: str) -> Table:
-    """The export in `folder`: JSON Lines with one call document per line."""
-    options = {**JSON_OPTIONS, "mode": "FAILFAST"}
-    return Table(spark, folder, schemas.CALL_DOCUMENT, file_format="json", read_options=options)
+    target = Folder(spark, folder)
+    with target.replacing(datasets) as draft:
+        in_parallel(spark, *(partial(write, f"{draft}/{n}", build) for n, build in datasets.items()))
+    return {name: f"{target.uri}/{name}" for name in datasets}
 
 
 def export_documents(calls: DataFrame, folder: str) -> int:
-    """Write the calls as raw documents in the place of an earlier export; return their number.
+    """Write the calls as JSON Lines in the place of an earlier export; return their number.
 
     Many documents share a file, as a file per call would cost an object store a request each.
     """
     documents = calls.withColumn("timestamp", format_call_time(F.col("call_timestamp")))
-    return document_export(calls.sparkSession, folder).replace(documents)
+    counted = Observation()
+    documents = documents.select(*schemas.CALL_DOCUMENT.names).observe(counted, F.count("*"))
+    with Folder(calls.sparkSession, folder).replacing([DOCUMENTS_FOLDER]) as draft:
+        documents.write.json(f"{draft}/{DOCUMENTS_FOLDER}")
+    (count,) = counted.get.values()
+    return count
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of an export. A damaged one is an error."""
+    path = f"{folder}/{DOCUMENTS_FOLDER}"
+    return spark.read.load(path, "json", schemas.CALL_DOCUMENT, mode="FAILFAST", **JSON_OPTIONS)
+
+
+def load_export(folder: str, warehouse: Warehouse) -> dict[str, int]:
+    """Add the calls in a folder of JSON Lines to silver, and count what became of the documents.
+
+    Each line that isn't blank is checked and cleaned like a file of its own, so a bad one goes to
+    quarantine alone. It is known by its digest, so exporting or loading again changes nothing.
+    """
+    lines = warehouse.spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    documents = lines.where(F.col("value").rlike(r"\S")).select(
+        F.concat(F.lit("export/"), F.sha2("value", 256)).alias("object_key"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").cast(schemas.BYTES).alias("payload"),
+    )
+    warehouse = warehouse.opened()
+    warehouse.table(SILVER).create()
+    taken = load_documents(documents, warehouse)
+    rejected = taken.unreadable + taken.incomplete + taken.invalid
+    return {
+        "exported": taken.files,
+        "inserted": taken.inserted,
+        "rejected": rejected,
+        "repeated": taken.files - rejected - taken.inserted,
+    }

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from callhouse import schemas
 from callhouse.operators import backlog, scoring
-from callhouse.operators.keys import without_keys_of
+from callhouse.operators.keys import with_keys_of, without_keys_of
 from callhouse.plans.marts import refresh_marts
 from callhouse.plans.steps import append_new, report_rows, stamped
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.storage.scratch import cached, checkpointed, staged
+from callhouse.storage.table import Table
 from callhouse.storage.warehouse import CALL_QUARANTINE, FACT, SILVER, Warehouse
 
 CATCH_UP_RUNS = schemas.struct(
@@ -70,11 +71,15 @@ def score_backlog(
 
 
 def count_quarantined_calls(warehouse: Warehouse) -> int:
-    """Number of calls that were tried and still have no fact row."""
-    quarantine = warehouse.table(CALL_QUARANTINE)
-    if not (count := quarantine.count()):
-        return 0
-    return without_keys_of(quarantine.read(), warehouse.read(FACT), ["call_id"], count).count()
+    """Number of stored calls that were tried and still have no fact row. No row is read."""
+    return warehouse.table(CALL_QUARANTINE).count() - warehouse.table(FACT).mark("settled_calls")
+
+
+def settled_calls(quarantine: Table, calls: DataFrame, fact: DataFrame) -> dict[str, int]:
+    """For a rewritten fact, the mark that says how many quarantined calls no longer lack a row."""
+    count, ids = quarantine.count(), quarantine.read().select("call_id")
+    stored = with_keys_of(calls.select("call_id"), ids, ["call_id"], count)
+    return {"settled_calls": count - without_keys_of(stored, fact, ["call_id"], count).count()}
 
 
 def catch_up(
@@ -130,7 +135,8 @@ def rescore_fact(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> DataFra
     with cached(scoring.score_calls(scorer.silver.read(spread=True), rules)) as scored:
         append_new(scorer.quarantine, _to_quarantine(scored), ["call_id"], at_most=None)
         merged = checkpointed(backlog.merge_scores(scorer.fact.read(), scoring.fact_rows(scored)))
-    scorer.fact.replace(_in_time_ranges(merged), **scorer.all_tried)
+    settled = settled_calls(scorer.quarantine, scorer.silver.read(), merged)
+    scorer.fact.replace(_in_time_ranges(merged), **scorer.all_tried, **settled)
     refresh_marts(warehouse)
     return merged
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callhouse.operators import bronze, silver
-from callhouse.operators.keys import first_per_key, without_keys_of
+from callhouse.operators.keys import first_of_new_keys
 from callhouse.plans.steps import append_new, in_parallel, stamped
 from callhouse.sources.call_files import PREFIX, Source, files_of, listed
 from callhouse.storage.scratch import cached, staged
@@ -64,6 +64,16 @@ def load_files(
     return _sort_files(silver.check_files(files), warehouse, store)
 
 
+def load_documents(documents: DataFrame, warehouse: Warehouse) -> FileIntake:
+    """`load_files` for documents that are keyed by their content, as those of an export are.
+
+    Of several documents with one call, that with the least raw id is stored.
+    """
+    checked = silver.check_files(documents).withColumn("raw_id", F.col("call_id"))
+    store = partial(_store_calls, warehouse=warehouse, order=("raw_id", "source_file"))
+    return _sort_files(checked, warehouse, store, identity=("source_file",))
+
+
 def load_records(
     records: DataFrame, warehouse: Warehouse, order: Sequence[str] = silver.LISTING_ORDER
 ) -> RecordIntake:
@@ -77,12 +87,19 @@ def load_records(
     return RecordIntake(count, rejected, inserted)
 
 
-def quarantine_files(checked: DataFrame, warehouse: Warehouse, at_most: int | None = None) -> int:
+def quarantine_files(
+    checked: DataFrame,
+    warehouse: Warehouse,
+    at_most: int | None = None,
+    identity: Sequence[str] = DELIVERY_KEY,
+) -> int:
     """Keep the checked files that have a reason, each once and with its original bytes."""
     reason = F.col("reason")
-    bad = checked.where(reason.isNotNull()).withColumn("stage", bronze.stage_of(reason))
+    bad = checked.where(reason.isNotNull()).withColumns(
+        {"stage": bronze.stage_of(reason), "resolved_as": F.lit(None)}
+    )
     table = warehouse.table(FILE_QUARANTINE)
-    return append_new(table, stamped(bad, "quarantined_at"), DELIVERY_KEY, at_most)
+    return append_new(table, stamped(bad, "quarantined_at"), identity, at_most)
 
 
 def quarantine_records(records: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -99,13 +116,17 @@ def _store_calls(records: DataFrame, count: int, warehouse: Warehouse, order: Se
     if count == 0:
         return 0
     table = warehouse.table(SILVER)
-    winners = first_per_key(silver.with_clean_id(records), ["call_id"], order)
-    new = without_keys_of(winners, table.read(), ["call_id"], count)
+    new = first_of_new_keys(silver.with_clean_id(records), table.read(), "call_id", order, count)
+    if new is None:
+        return 0
     return table.append(stamped(silver.with_clean_values(new), "created_at", "updated_at"))
 
 
 def _sort_files(
-    checked: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame, int], int]
+    checked: DataFrame,
+    warehouse: Warehouse,
+    store: Callable[[DataFrame, int], int],
+    identity: Sequence[str] = DELIVERY_KEY,
 ) -> FileIntake:
     """Read the files once; quarantine those with a reason and hand the others to `store`."""
     rejected, stage = F.col("reason").isNotNull(), bronze.stage_of(F.col("reason"))
@@ -122,7 +143,7 @@ def _sort_files(
         bad = counts["unreadable"] + counts["incomplete"] + counts["invalid"]
         _, inserted = in_parallel(
             warehouse.spark,
-            lambda: quarantine_files(rows, warehouse, bad),
+            lambda: quarantine_files(rows, warehouse, bad, identity),
             lambda: store(rows.where(~rejected).drop("payload", "reason"), counts["files"] - bad),
         )
     return FileIntake(**counts, inserted=inserted)

@@ -9,7 +9,7 @@ from typing import Literal
 from callhouse.operators.silver import LISTING_ORDER
 from callhouse.plans import gold, intake
 from callhouse.plans.marts import refresh_marts
-from callhouse.plans.steps import in_parallel, report_rows, stamped
+from callhouse.plans.steps import report_rows, stamped
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.sources.call_files import PREFIX, Source, files_of, listed
 from callhouse.storage.warehouse import RUN_LOG, Warehouse
@@ -53,6 +53,7 @@ def run_load(
     first so many files by key. Each step finds its work in what is stored, so a run that failed
     or was ended by `stop_after` is completed by the next one, and a repeated run adds nothing.
     """
+    warehouse = warehouse.opened()
     with _logged(warehouse, "load") as run:
         warehouse.create_missing()
         files = listed(files_of(warehouse.spark, source, prefix), batch_size, prefix)
@@ -67,11 +68,8 @@ def run_load(
         if stop_after != "silver":
             run.gold_records_created = gold.score_backlog(warehouse, rules)
         if stop_after is None:
-            run.calls_unscored, _ = in_parallel(
-                warehouse.spark,
-                lambda: gold.count_quarantined_calls(warehouse),
-                lambda: refresh_marts(warehouse),
-            )
+            run.calls_unscored = gold.count_quarantined_calls(warehouse)
+            refresh_marts(warehouse)
         run.status = "stopped" if stop_after else "succeeded"
     return run
 
@@ -80,6 +78,7 @@ def run_incremental(
     warehouse: Warehouse, limit: int | None = None, *, rules: Rules = STANDARD_RULES
 ) -> RunReport:
     """Score the stored calls that wait, or the newest `limit` of them, and upsert the marts."""
+    warehouse = warehouse.opened()
     with _logged(warehouse, "incremental") as run:
         run.gold_records_created = gold.score_backlog(warehouse, rules, limit)
         refresh_marts(warehouse)

@@ -1,7 +1,7 @@
 """The jobs that fill and repair the fact and the marts, each on a copy of the stored tables."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,32 @@ from pyspark.sql import functions as F
 from callhouse import schemas
 from callhouse.functions.clock import day_of
 from callhouse.operators.backlog import newest_waiting
-from callhouse.operators.frames import stack
-from callhouse.operators.marts import AGENTS, DAYS
-from callhouse.plans import exports, gold, marts
+from callhouse.operators.frames import side_by_side, stack
+from callhouse.operators.marts import AGENTS, DAYS, tallies
+from callhouse.operators.scoring import fact_rows, score_calls
+from callhouse.plans import exports, gold, marts, recovery, retention
 from callhouse.plans.load import run_incremental, run_load
+from callhouse.plans.steps import report_rows
+from callhouse.sources.call_files import under_prefix
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.scratch import scratch_folder
 from callhouse.storage.warehouse import AGENT_MART, DAILY_MART, FACT, RUN_LOG, SILVER
 
 log = logging.getLogger(__name__)
 
+_PREFIX_RUNS = schemas.struct(
+    run_number=schemas.INT,
+    source_prefix=schemas.TEXT,
+    total_files=schemas.LONG,
+    total_bytes=schemas.LONG,
+    files_listed=schemas.LONG,
+    files_rejected=schemas.LONG,
+    silver_rows=schemas.LONG,
+    fact_rows=schemas.LONG,
+    total_conversions=schemas.LONG,
+    total_upsell_amount=schemas.TOTAL,
+)
+
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all call files through silver, fact and marts, and return the fact afterwards."""
@@ -46,6 +62,55 @@ def etl_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY_MART).select(*DAYS.columns)
 
 
+def new_warehouse_prefix_load(
+    spark: SparkSession, data_dir: str, prefixes: tuple[str, ...] = ("incoming/", "bronze", "")
+) -> DataFrame:
+    """Fill a new warehouse from one key prefix after the other, and account for each run."""
+    data, runs = Dataset(spark, data_dir), []
+    warehouse = data.working_copy()
+    for number, prefix in enumerate(prefixes, start=1):
+        run = run_load(data.read(CALL_FILES, spread=True), warehouse, prefix=prefix)
+        files = under_prefix(data.read(CALL_FILES), prefix).agg(
+            F.count("*").alias("total_files"), F.sum("size_bytes").alias("total_bytes")
+        )
+        sales = warehouse.read(FACT).agg(*tallies("total_conversions", "total_upsell_amount"))
+        counters = {
+            "run_number": number,
+            "source_prefix": prefix,
+            "files_listed": run.files_listed,
+            "files_rejected": run.files_unreadable + run.errors + run.silver_errors,
+            "silver_rows": warehouse.table(SILVER).count(),
+            "fact_rows": warehouse.table(FACT).count(),
+        }
+        runs.append(counters | side_by_side(files, sales).fillna(0).first().asDict())
+    return report_rows(spark, runs, _PREFIX_RUNS)
+
+
+def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a whole load, try its quarantined files under relaxed checks; return their fates."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy(SILVER, FACT)
+    run_load(data.read(CALL_FILES, spread=True), warehouse)
+    files, is_loaded = recovery.reprocess_quarantine(warehouse), F.col("outcome") == "loaded"
+    shown = ("is_conversion", "upsell_amount", "sentiment_score")
+    scores = fact_rows(score_calls(files.where(is_loaded))).select("call_id", *shown)
+    return stack(files.where(is_loaded).join(scores, "call_id", "left"), files.where(~is_loaded)).select(
+        *("source_file", "old_reason", "new_reason", "outcome"),
+        *("call_id", "agent_name", "call_timestamp", "transcript_text", *shown),
+    )
+
+
+def call_retention_archive(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 2, 4)
+) -> DataFrame:
+    """Move the calls before `cut_off` to a new archive, and return where each call's rows lie."""
+    data = Dataset(spark, data_dir)
+    warehouse, archive = data.working_copy(SILVER, FACT), data.working_copy()
+    marts.refresh_marts(warehouse)
+    log.info("Expired rows: %s", retention.archive_expired(warehouse, archive, cut_off))
+    return retention.whereabouts(warehouse, archive)
+
+
 def gold_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored call into an empty fact table, and return it."""
     warehouse = Dataset(spark, data_dir).working_copy(SILVER)
@@ -106,12 +171,12 @@ def late_calls_daily_repair(
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven datasets of the dashboard, and return the rows read back from each."""
     data = Dataset(spark, data_dir)
-    tables = exports.export_dashboard(
+    paths = exports.export_dashboard(
         data.read_as_stored(SILVER), data.read_as_stored(FACT), scratch_folder(spark, "dashboard")
     )
     return stack(
         *(
-            table.read().agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-            for name, table in tables.items()
+            rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+            for name, rows in zip(paths, map(spark.read.parquet, paths.values()))
         )
     )

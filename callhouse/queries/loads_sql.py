@@ -30,6 +30,43 @@ ETL_RUN_COUNTERS = f"""
 
 ETL_RESTART_RECOVERY = sql.daily_mart(f"({ETL_FULL_RUN})")
 
+
+def _prefix_run(prefixes: tuple[str, ...]) -> str:
+    """The account of the last run. A call comes from the first run that has a valid file of it."""
+
+    def first_run(key: str) -> str:
+        tests = ", ".join(f"starts_with({key}, {sql.quoted(prefix)})" for prefix in prefixes)
+        return f"list_position([{tests}], true)"
+
+    listed = f"FROM call_files WHERE {first_run('object_key')} > 0 AND object_key LIKE '%.json'"
+    prefix, order = sql.quoted(prefixes[-1]), f"{first_run('source_file')}, source_file"
+    return f"""(
+        WITH files AS MATERIALIZED ({sql.checked(f"({sql.parsed(listed)})", "file_reason")}),
+        kept AS MATERIALIZED ({sql.first_deliveries("FROM files", order)})
+        SELECT {len(prefixes)} AS run_number, {prefix} AS source_prefix, *
+        FROM (SELECT count(*) AS total_files, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
+              FROM call_files WHERE starts_with(object_key, {prefix})),
+             (SELECT count(*) AS files_listed, count(reason) AS files_rejected
+              FROM files WHERE starts_with(source_file, {prefix})),
+             (SELECT count(*) AS silver_rows FROM kept),
+             (SELECT count(*) AS fact_rows, {sql.count_where("is_conversion")} AS total_conversions,
+                     coalesce(sum(upsell_amount), 0)::DECIMAL(20,2) AS total_upsell_amount
+              FROM ({sql.fact_of(f"SELECT {sql.CALL_COLUMNS} FROM kept")})))"""
+
+
+NEW_WAREHOUSE_PREFIX_LOAD = " UNION ALL ".join(
+    _prefix_run(("incoming/", "bronze", "")[:runs]) for runs in (1, 2, 3)
+)
+
+CALL_RETENTION_ARCHIVE = """
+    SELECT call_id, time AS call_timestamp,
+           if(in_silver, place, NULL) AS silver_place, if(in_fact, place, NULL) AS fact_place
+    FROM (SELECT call_id, coalesce(stored.call_timestamp, scored.call_timestamp) AS time,
+                 if(time < '2025-02-04', 'archive', 'live') AS place,
+                 stored.call_id IS NOT NULL AS in_silver, scored.call_id IS NOT NULL AS in_fact
+          FROM silver_call_records AS stored FULL JOIN gold_call_analytics AS scored
+              USING (call_id))"""
+
 GOLD_FACT_BUILD = sql.fact_of("SELECT * FROM silver_call_records")
 
 GOLD_INCREMENTAL_UPDATE = sql.fact_of(_BACKLOG)

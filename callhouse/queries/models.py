@@ -1,4 +1,7 @@
-"""The learned jobs. Calls from `HOLD_OUT_FROM` on are kept out of training, to test them on."""
+"""The learned jobs. Calls from `HOLD_OUT_FROM` on are kept out of training, to test them on.
+
+A model is saved under `model_dir`, or else in a scratch folder that ends with the application.
+"""
 
 from datetime import date
 
@@ -6,26 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callhouse.learning import agents, topics, transcripts, vocabulary, volume
 from callhouse.operators.marts import AGENTS
+from callhouse.plans import intake, predictions
 from callhouse.sources.dataset import REVIEWS, Dataset
 from callhouse.storage.scratch import scratch_folder
-from callhouse.storage.warehouse import FACT, SILVER
+from callhouse.storage.warehouse import BRONZE, FACT, PREDICTIONS, SILVER
 
 HOLD_OUT_FROM = date(2025, 4, 7)
 
 
-def conversion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn from reviewed calls to recognise a sale, and give its chance for every call."""
-    return _train_and_score(transcripts.ConversionClassifier(), Dataset(spark, data_dir))
+    return _trained(transcripts.ConversionClassifier(), Dataset(spark, data_dir), model_dir)
 
 
-def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn sentiment from reviewed calls, and label every call."""
-    return _train_and_score(transcripts.SentimentClassifier(), Dataset(spark, data_dir))
+    return _trained(transcripts.SentimentClassifier(), Dataset(spark, data_dir), model_dir)
 
 
-def talk_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def talk_time_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn real durations from timed calls, and estimate every call's."""
-    return _train_and_score(transcripts.TalkTimeModel(), Dataset(spark, data_dir))
+    return _trained(transcripts.TalkTimeModel(), Dataset(spark, data_dir), model_dir)
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Save the three models, then score the newly delivered calls with them and with the rules."""
+    data, folder = Dataset(spark, data_dir), model_dir or scratch_folder(spark, "models")
+    calls, warehouse = data.read(SILVER, spread=True), data.working_copy(SILVER)
+    predictions.train_models(calls, data.read(REVIEWS), HOLD_OUT_FROM, folder)
+
+    before = warehouse.table(SILVER).version
+    intake.load_records(data.read(BRONZE, spread=True), warehouse)
+    new_calls = warehouse.table(SILVER).since(before, spread=True).rows
+    predictions.store_predictions(new_calls, folder, warehouse.table(PREDICTIONS))
+    return warehouse.read(PREDICTIONS)
 
 
 def agent_adjusted_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +79,7 @@ def sentiment_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.suggest_sentiment_words(Dataset(spark, data_dir).read(SILVER, spread=True))
 
 
-def _train_and_score(model: transcripts.TranscriptModel, data: Dataset) -> DataFrame:
-    folder = f"{scratch_folder(data.spark, 'models')}/{type(model).__name__}"
+def _trained(model: transcripts.TranscriptModel, data: Dataset, model_dir: str | None) -> DataFrame:
+    folder = model_dir or f"{scratch_folder(data.spark, 'models')}/model"
     calls = data.read(SILVER, spread=True)
     return model.train_and_score(calls, data.read(REVIEWS), HOLD_OUT_FROM, folder)

@@ -93,5 +93,13 @@ def call_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored calls as raw JSON documents, and return them as they are read back."""
     folder = scratch_folder(spark, "documents")
     exports.export_documents(Dataset(spark, data_dir).read(SILVER), folder)
-    documents = exports.document_export(spark, folder).read()
-    return documents.withColumnRenamed("timestamp", "raw_timestamp")
+    return exports.read_documents(spark, folder).withColumnRenamed("timestamp", "raw_timestamp")
+
+
+def export_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored calls, load that export into an empty silver table, and return it."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "documents")
+    exports.export_documents(data.read(SILVER, spread=True), folder)
+    warehouse = data.working_copy()
+    log.info("%s", exports.load_export(folder, warehouse))
+    return warehouse.read(SILVER).select(*schemas.CALL.names)

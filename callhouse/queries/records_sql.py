@@ -56,3 +56,9 @@ CALL_JSON_EXPORT = """
                AS raw_timestamp,
            transcript_text
     FROM silver_call_records"""
+
+_EXPORTED_RECORDS = f"(SELECT *, NULL AS source_file, NULL AS received_at FROM ({CALL_JSON_EXPORT}))"
+
+EXPORT_REPLAY_LOAD = f"""
+    SELECT {sql.CALL_COLUMNS}
+    FROM ({sql.first_deliveries(sql.checked(_EXPORTED_RECORDS), "raw_id")})"""

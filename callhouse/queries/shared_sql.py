@@ -127,28 +127,36 @@ LISTED_FILES = """
     SELECT * FROM call_files
     WHERE starts_with(object_key, 'bronze/') AND ends_with(object_key, '.json')"""
 
-# DuckDB forgives trailing commas and NaN, so these are looked for outside the strings.
-PARSED_FILES = rf"""
-    WITH texts AS (SELECT *, try(decode(payload)) AS text FROM ({LISTED_FILES})),
-    documents AS (
-        SELECT *, CASE WHEN json_valid(text) AND NOT regexp_matches(
-            regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}}]|nan|inf')
-            THEN text END::JSON AS doc
-        FROM texts)
-    SELECT object_key AS source_file, modified_at AS received_at,
-           doc ->> 'call_id' AS call_id, doc ->> 'agent_name' AS agent_name,
-           doc ->> 'timestamp' AS raw_timestamp, doc ->> 'transcript_text' AS transcript_text,
-           CASE WHEN text IS NULL THEN 'bad_encoding'
-                WHEN doc IS NULL THEN 'bad_json'
-                WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-                WHEN call_id IS NULL THEN 'missing_call_id'
-                WHEN agent_name IS NULL THEN 'missing_agent_name'
-                WHEN raw_timestamp IS NULL THEN 'missing_timestamp'
-                WHEN transcript_text IS NULL THEN 'missing_transcript_text'
-                WHEN list_distinct(json_type(doc, ['$.call_id', '$.agent_name', '$.timestamp',
-                                                   '$.transcript_text'])) <> ['VARCHAR']
-                    THEN 'wrong_type' END AS file_reason
-    FROM documents"""
+
+def parsed(files: str) -> str:
+    """The raw record of each file, and the first check of the file that fails.
+
+    DuckDB forgives trailing commas and NaN, so these are looked for outside the strings.
+    """
+    return rf"""
+        WITH texts AS (SELECT *, try(decode(payload)) AS text FROM ({files})),
+        documents AS (
+            SELECT *, CASE WHEN json_valid(text) AND NOT regexp_matches(
+                regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}}]|nan|inf')
+                THEN text END::JSON AS doc
+            FROM texts)
+        SELECT object_key AS source_file, modified_at AS received_at,
+               doc ->> 'call_id' AS call_id, doc ->> 'agent_name' AS agent_name,
+               doc ->> 'timestamp' AS raw_timestamp, doc ->> 'transcript_text' AS transcript_text,
+               CASE WHEN text IS NULL THEN 'bad_encoding'
+                    WHEN doc IS NULL THEN 'bad_json'
+                    WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+                    WHEN call_id IS NULL THEN 'missing_call_id'
+                    WHEN agent_name IS NULL THEN 'missing_agent_name'
+                    WHEN raw_timestamp IS NULL THEN 'missing_timestamp'
+                    WHEN transcript_text IS NULL THEN 'missing_transcript_text'
+                    WHEN list_distinct(json_type(doc, ['$.call_id', '$.agent_name', '$.timestamp',
+                                                       '$.transcript_text'])) <> ['VARCHAR']
+                        THEN 'wrong_type' END AS file_reason
+        FROM documents"""
+
+
+PARSED_FILES = parsed(LISTED_FILES)
 
 STAGE_OF_REASON = """CASE WHEN reason IN ('bad_encoding', 'bad_json', 'not_object') THEN 'parse'
     WHEN starts_with(reason, 'missing') THEN 'bronze' ELSE 'silver' END"""

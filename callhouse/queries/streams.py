@@ -1,8 +1,14 @@
-"""The continuous jobs, with a stored table replayed through each across a stop and a restart."""
+"""The continuous jobs, each run over a stored table across a stop and a restart.
 
+The two loads depend on the order of arrival, so their table is landed in that order. The other jobs
+take any order and stream their tables' files where they lie.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from callhouse import schemas
 from callhouse.operators.marts import AGENTS, DAYS
@@ -10,7 +16,7 @@ from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.scratch import scratch_folder
 from callhouse.storage.warehouse import AGENT_MART, BRONZE, FACT, SILVER
 from callhouse.streaming import boards, delays, loads, sessions, streaks
-from callhouse.streaming.runs import replay
+from callhouse.streaming.runs import replay, stream_session
 
 
 def etl_scheduled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,44 +37,49 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the calls as they were stored, and return the daily mart that this keeps."""
-    calls = Dataset(spark, data_dir).read(SILVER, spread=True)
-    folder = scratch_folder(spark, "days")
-    replay(partial(boards.keep_daily_mart, folder=folder), calls, arrival="created_at")
+    """Score the stream of stored calls, and return the daily mart that this keeps."""
+    folder = _drained(boards.keep_daily_mart, _for_boards(spark, data_dir).stream(SILVER, spread=True))
     return boards.read_daily_mart(spark, folder).select(*DAYS.columns)
 
 
 def stream_wallboard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallboard: the last hour's calls, sales and negative calls at every quarter hour."""
-    fact, folder = Dataset(spark, data_dir).read(FACT), scratch_folder(spark, "wallboard")
-    replay(partial(boards.keep_wallboard, folder=folder), fact, arrival="created_at")
+    folder = _drained(boards.keep_wallboard, _for_boards(spark, data_dir).stream(FACT))
     return boards.read_wallboard(spark, folder)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected raw records, hour by hour and by reason."""
-    records, folder = Dataset(spark, data_dir).read(BRONZE), scratch_folder(spark, "rejects")
-    replay(partial(boards.keep_reject_monitor, folder=folder), records, arrival="received_at")
+    folder = _drained(boards.keep_reject_monitor, _for_boards(spark, data_dir).stream(BRONZE))
     return boards.read_reject_monitor(spark, folder)
 
 
 def stream_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's stretches of continuous work."""
-    fact, folder = Dataset(spark, data_dir).read(FACT), scratch_folder(spark, "sessions")
-    replay(partial(sessions.keep_sessions, folder=folder), fact, arrival="created_at")
+    folder = _drained(sessions.keep_sessions, Dataset(spark, data_dir).stream(FACT))
     return sessions.read_sessions(spark, folder)
 
 
 def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for three or more negative calls of one agent in a row."""
-    fact, folder = Dataset(spark, data_dir).read(FACT), scratch_folder(spark, "streaks")
-    replay(partial(streaks.keep_streak_alerts, folder=folder), fact, arrival="created_at")
+    folder = _drained(streaks.keep_streak_alerts, Dataset(spark, data_dir).stream(FACT))
     return streaks.read_streak_alerts(spark, folder)
 
 
 def stream_scoring_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the calls that weren't scored within a minute of being stored."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "delays")
-    watch = partial(delays.keep_delay_alerts, folder=folder)
-    replay(watch, data.read(SILVER).drop("transcript_text"), data.read(FACT), arrival="created_at")
+    data = Dataset(spark, data_dir)
+    folder = _drained(delays.keep_delay_alerts, data.stream(SILVER), data.stream(FACT))
     return delays.read_delay_alerts(spark, folder)
+
+
+def _for_boards(spark: SparkSession, data_dir: str) -> Dataset:
+    return Dataset(stream_session(spark, boards.STATE_PARTITIONS), data_dir)
+
+
+def _drained(keep: Callable[..., StreamingQuery], *streams: DataFrame) -> str:
+    """Run a job until it stops, and again from its checkpoint. Returns the folder that it keeps."""
+    folder = scratch_folder(streams[0].sparkSession, "stream")
+    for _ in range(2):
+        keep(*streams, folder).awaitTermination()
+    return folder

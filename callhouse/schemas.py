@@ -112,7 +112,13 @@ AGENT_MART = struct(AGENT_MEASURES, last_updated=TIME, positive_calls=LONG, nega
 DAILY_MART = struct(DAILY_MEASURES, created_at=TIME, confidence_sum=TOTAL, confidence_calls=LONG)
 
 FILE_QUARANTINE = struct(
-    source_file=TEXT, received_at=TIME, stage=TEXT, reason=TEXT, payload=BYTES, quarantined_at=TIME
+    source_file=TEXT,
+    received_at=TIME,
+    stage=TEXT,
+    reason=TEXT,
+    resolved_as=TEXT,
+    payload=BYTES,
+    quarantined_at=TIME,
 )
 RECORD_QUARANTINE = struct(RAW_RECORDS, reason=TEXT, quarantined_at=TIME)
 CALL_QUARANTINE = struct(
@@ -124,6 +130,16 @@ CALL_QUARANTINE = struct(
     quarantined_at=TIME,
 )
 
+TAKEN_FILES = struct(object_key=TEXT, modified_at=TIME)
+PREDICTIONS = struct(
+    call_id=TEXT,
+    probability=DOUBLE,
+    predicted_sentiment=TEXT,
+    predicted_seconds=DOUBLE,
+    rule_conversion=FLAG,
+    rule_sentiment=TEXT,
+)
+
 RUN_COUNTERS = struct(
     files_listed=LONG,
     files_unreadable=LONG,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callhouse.functions.arithmetic import quotient
 from callhouse.operators.ordering import first_places
-from callhouse.storage.folders import Folder
+from callhouse.sources.listing import folder_keys, with_payloads
 
 # Call documents are the files whose keys start and end like this.
 PREFIX = "bronze/"
@@ -16,36 +16,10 @@ Source = str | DataFrame
 
 BYTES_PER_MB = 2**20
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def read_call_files(spark: SparkSession, root: str, prefix: str = PREFIX) -> DataFrame:
-    """The files at any depth of the folder `prefix` under `root`, keyed by their path in `root`.
-
-    Spark's file source passes over files of zero bytes and names that start with `_` or `.`.
-    """
-    uri = Folder(spark, root).uri
-    files = spark.read.load(f"{uri}/{prefix}", "binaryFile", recursiveFileLookup=True)
-    return _with_keys(files, uri)
-
-
-def stream_call_files(
-    spark: SparkSession, root: str, prefix: str = PREFIX, files_per_run: int | None = None
-) -> DataFrame:
-    """`read_call_files` as a stream of newly landed files, oldest first."""
-    uri = Folder(spark, root).uri
-    options = {"recursiveFileLookup": True, **stream_options(files_per_run)}
-    files = spark.readStream.load(f"{uri}/{prefix}", "binaryFile", _BINARY_FILE, **options)
-    return _with_keys(files, uri)
-
-
-def stream_options(files_per_run: int | None = None) -> dict[str, str | int]:
-    """Options of a file stream. Files beyond `files_per_run` go into the next micro-batch.
-
-    Unless told otherwise, Spark would skip files a week older than the newest it has seen.
-    """
-    pace = {"maxFilesPerTrigger": files_per_run} if files_per_run else {}
-    return {"maxFileAge": "36500d", **pace}
+    """All files whose path in `root`, their key, starts with `prefix`, which may be any string."""
+    return with_payloads(folder_keys(spark, root, prefix), root)
 
 
 def files_of(spark: SparkSession, source: Source, prefix: str = PREFIX) -> DataFrame:
@@ -53,13 +27,18 @@ def files_of(spark: SparkSession, source: Source, prefix: str = PREFIX) -> DataF
     return source if isinstance(source, DataFrame) else read_call_files(spark, source, prefix)
 
 
+def under_prefix(files: DataFrame, prefix: str) -> DataFrame:
+    """The files whose key starts with the prefix, call documents or not."""
+    return files.where(F.col("object_key").startswith(prefix))
+
+
 def listed(files: DataFrame, batch_size: int | None = None, prefix: str = PREFIX) -> DataFrame:
     """The call documents among the files; with `batch_size`, the first so many by key.
 
     The cap is turned into the last key to take, so only keys are ranked, never file contents.
     """
     key = F.col("object_key")
-    documents = files.where(key.startswith(prefix) & key.endswith(SUFFIX))
+    documents = under_prefix(files, prefix).where(key.endswith(SUFFIX))
     if not batch_size:
         return documents
     last_key = documents.select(key).orderBy(key).limit(batch_size).agg(F.max(key)).first()[0]
@@ -76,16 +55,7 @@ def next_batch(files: DataFrame, batch_size: int = 50, prefix: str = PREFIX) ->
 def inventory(files: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """Number and size of all files under the prefix, call documents or not. Reads no content."""
     megabytes = quotient(F.coalesce(F.sum("size_bytes"), F.lit(0)), F.lit(BYTES_PER_MB))
-    return files.where(F.col("object_key").startswith(prefix)).agg(
+    return under_prefix(files, prefix).agg(
         F.count("*").alias("total_files"),
         F.bround(megabytes, 2).cast("decimal(18,2)").alias("total_size_mb"),
     )
-
-
-def _with_keys(files: DataFrame, root_uri: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(root_uri) + 2)).alias("object_key"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("payload"),
-    )

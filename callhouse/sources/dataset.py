@@ -3,15 +3,18 @@
 The root of a warehouse is a data folder too: its own tables are read at their latest version.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callhouse import schemas
+from callhouse.operators.frames import stack
 from callhouse.storage.scans import spread_if_small
 from callhouse.storage.scratch import scratch_folder
 from callhouse.storage.table import Table
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER, Warehouse
+from callhouse.streaming.runs import stream_folder
 
 CALL_FILES = "call_files"
 REVIEWS = "call_reviews"
@@ -41,6 +44,19 @@ class Dataset:
         rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
         return spread_if_small(rows, [self._path(name)]) if spread else rows
 
+    def stream(self, name: str, spread: bool = False) -> DataFrame:
+        """A table's files as a stream, read where they lie."""
+        table = self._kept_by_loads(name)
+        paths = table.folders if table else [self._path(name)]
+        # A stream takes one pattern, which can name several files or folders of one parent.
+        siblings: dict[str, list[str]] = {}
+        for path in paths or [scratch_folder(self.spark, "nothing")]:
+            parent, _, own = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path).rpartition("/")
+            siblings.setdefault(parent, []).append(own)
+        patterns = (f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items())
+        rows = stack(*(stream_folder(self.spark, pattern, TABLES[name]) for pattern in patterns))
+        return spread_if_small(rows, paths) if spread else rows
+
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns it really has, for jobs that check them."""
         table = self._kept_by_loads(name)

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,29 @@ class Folder:
         """Make a subfolder under a name that nobody has used."""
         return OwnFolder(self, prefix)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that fits a glob pattern."""
-        matches = self._system.globStatus(self._file(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def child(self, name: str) -> "Folder":
+        """A subfolder, which needn't exist."""
+        return Folder(self.spark, f"{self.uri}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder of this name exists."""
+        return self._system.exists(self._file(name))
+
+    @contextmanager
+    def replacing(self, names: Iterable[str]) -> Iterator[str]:
+        """A draft folder, whose subfolders of these names take the place of this folder's.
+
+        That happens when the block has ended well, and takes only renames. Nothing is deleted: the
+        earlier subfolders are set aside under `_replaced`, which Spark's readers pass over.
+        """
+        draft = self.fresh("_draft-")
+        try:
+            yield draft.uri
+            if earlier := [name for name in names if self.has(name)]:
+                self._move(earlier, self.child("_replaced").fresh(""))
+            draft._move(names, self)
+        finally:
+            draft.remove()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -56,6 +76,11 @@ class Folder:
                 elif size := entry.getLen():
                     yield size
 
+    def _move(self, names: Iterable[str], target: "Folder") -> None:
+        for name in names:
+            if target.has(name) or not self._system.rename(self._file(name), target._file(name)):
+                raise OSError(f"Could not move {name} from {self.uri} to {target.uri}")
+
     def _file(self, name: str):
         return self._hadoop_path(self._path, name)
 
@@ -68,12 +93,6 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.uri}/{self.name}")
         self._system.mkdirs(self._path)
 
-    def rename(self, name: str) -> None:
-        """Give the finished folder the name under which readers look for it."""
-        target = self._hadoop_path(self._path.getParent(), name)
-        if self._system.exists(target) or not self._system.rename(self._path, target):
-            raise FileExistsError(target.toString())
-
     def remove(self) -> None:
         """Remove the folder with what was written to it."""
         self._system.delete(self._path, True)

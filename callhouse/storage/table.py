@@ -7,28 +7,21 @@ changed or removed.
 """
 
 import dataclasses
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callhouse.storage.folders import Folder
 from callhouse.storage.scans import spread_if_small
+from callhouse.storage.versions import latest_version, publish_version
 
-# So many of the newest appends stay apart, for readers who lag behind to pick out. Older small
-# ones are merged once there are as many again.
-RECENT_PARTS = 60
 SMALL_PART_ROWS = 10_000_000
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to the table after this one had opened it."""
-
-
 @dataclass(frozen=True)
 class Increment:
     """Rows that a reader has not seen yet."""
@@ -71,14 +64,11 @@ class Table:
         path: str,
         schema: StructType,
         partitions: Mapping[str, str] | None = None,
-        file_format: str = "parquet",
-        read_options: Mapping[str, str] | None = None,
     ):
         self.spark, self.schema = spark, schema
         self._partitions = partitions or {}
-        self._format, self._read_options = file_format, read_options or {}
         self._folder = Folder(spark, path)
-        self._current = self._latest_version()
+        self.uri, self._current = self._folder.uri, self._latest_version()
 
     @property
     def version(self) -> int:
@@ -125,62 +115,66 @@ class Table:
 
     def append(self, rows: DataFrame, **marks: int) -> int:
         """Add the rows, update the given marks, and return the number of rows."""
-        self._merge_small_parts()
-        new = self._write(rows, self.version + 1)
+        new = self._write(rows)
         self._commit(parts=self._current.parts + new, marks={**self._current.marks, **marks})
         return sum(part.rows for part in new)
 
     def replace(self, rows: DataFrame, **marks: int) -> int:
         """Let these rows, which may derive from the table, and these marks be its only ones."""
-        new = self._write(rows, self.version + 1, keep_empty=not self._partitions)
+        new = self._write(rows, keep_empty=not self._partitions)
         self._commit(parts=new, marks=marks, adopted=(), append_only_since=self.version + 1)
         return sum(part.rows for part in new)
 
-    def _merge_small_parts(self) -> None:
-        """Keep appends by the minute from piling up as ever more small folders."""
-        parts = self._current.parts
-        small = [part for part in parts[:-RECENT_PARTS] if part.rows < SMALL_PART_ROWS]
-        if len(small) > RECENT_PARTS:
-            through = max(part.added_in for part in small)
-            merged = self._write(self._scan(small), through)
-            self._commit(
-                parts=merged + tuple(part for part in parts if part not in small),
-                append_only_since=max(self._current.append_only_since, through),
-            )
+    def take_out(self, condition: Column) -> None:
+        """Drop the rows for which the condition is true. Folders without any stay as they are."""
+        parts, adopted = self._current.parts, self._current.adopted
+        if parts:
+            holders = self._load(parts).where(condition).select("part").distinct().collect()
+            folders = {f"part={row.part}" for row in holders}
+            parts = [part for part in parts if part.folder in folders]
+        others = self._scan(parts, adopted).where(~condition.eqNullSafe(True))
+        self._rewrite(parts, others, adopted=())
+
+    def compact(self) -> None:
+        """Rewrite the small appends as one. Readers of `since` then start from the whole table."""
+        small = [part for part in self._current.parts if part.rows < SMALL_PART_ROWS]
+        if len(small) > 1:
+            self._rewrite(small, self._scan(small).hint("rebalance", *self._partitions))
+
+    def _rewrite(self, parts: Sequence[_Part], rows: DataFrame, **changes: object) -> None:
+        gone = set(parts)
+        after = tuple(part for part in self._current.parts if part not in gone) + self._write(rows)
+        self._commit(parts=after, append_only_since=self.version + 1, **changes)
 
     def _scan(
         self, parts: Sequence[_Part], adopted: Sequence[str] = (), spread: bool = False
     ) -> DataFrame:
-        def load(paths: list[str], **options: str | bool) -> DataFrame:
-            rows = self.spark.read.load(
-                paths, self._format, self.schema, **self._read_options, **options
-            )
-            return spread_if_small(rows, paths) if spread else rows
-
         scans = []
         if adopted:
             # Spark looks for partition folders under one root only.
-            theirs = load(list(adopted), recursiveFileLookup=len(adopted) > 1)
-            scans.append(self._conform(theirs))
+            reader = self.spark.read.schema(self.schema)
+            theirs = reader.parquet(*adopted, recursiveFileLookup=len(adopted) > 1)
+            scans.append(self._conform(spread_if_small(theirs, adopted) if spread else theirs))
         if parts:
-            own = load(self._paths(parts), basePath=self._folder.uri)
-            scans.append(own.select(*self.schema.names))
-        if not scans:
-            nulls = (_typed("NULL", column) for column in self.schema)
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
-        return reduce(DataFrame.union, scans)
-
-    def _write(self, rows: DataFrame, added_in: int, keep_empty: bool = False) -> tuple[_Part, ...]:
+            own = self._load(parts).select(*self.schema.names)
+            scans.append(spread_if_small(own, self._paths(parts)) if spread else own)
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
+
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("part", StringType())])
+        return self.spark.read.load(self._paths(parts), "parquet", schema, basePath=self.uri)
+
+    def _write(self, rows: DataFrame, keep_empty: bool = False) -> tuple[_Part, ...]:
         counted = Observation()
         rows = self._conform(rows).observe(counted, F.count("*").alias("rows"))
         folder = self._folder.fresh("part=")
         try:
-            rows.write.save(folder.uri, self._format, "append", list(self._partitions))
+            rows.write.parquet(folder.uri, "append", list(self._partitions))
         except Exception:
             folder.remove()
             raise
         if (count := counted.get["rows"]) or keep_empty:
-            return (_Part(folder.name, count, added_in),)
+            return (_Part(folder.name, count, self.version + 1),)
         folder.remove()
         return ()
 
@@ -196,17 +190,20 @@ class Table:
             return
         after = dataclasses.replace(self._current, number=self.version + 1, **changes)
         stored = {"schema": self.schema.simpleString(), "version": dataclasses.asdict(after)}
-        if not self._folder.publish_text(f"version-{after.number:010d}.json", json.dumps(stored)):
-            raise ConcurrentWriteError(f"{self._folder.uri} changed while this job was writing")
+        publish_version(self._folder, after.number, stored)
         self._current = after
 
     def _latest_version(self) -> _Version:
-        if not (name := self._folder.last_name("version-*.json")):
+        if not (stored := latest_version(self._folder)[1].get("version")):
             return _Version()
-        stored = json.loads(self._folder.read_text(name))["version"]
         parts = tuple(_Part(**part) for part in stored.pop("parts"))
         return _Version(parts=parts, adopted=tuple(stored.pop("adopted")), **stored)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    return spark.range(0).limit(0).selectExpr(*(_typed("NULL", column) for column in schema))
+
+
 def _typed(value: str, column: StructField) -> str:
     return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"

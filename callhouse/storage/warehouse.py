@@ -1,7 +1,7 @@
 """The tables of one call warehouse, side by side under a root folder."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ FILE_QUARANTINE = "quarantined_files"
 RECORD_QUARANTINE = "quarantined_records"
 CALL_QUARANTINE = "quarantined_calls"
 RUN_LOG = "load_runs"
+TAKEN_FILES = "taken_files"
+PREDICTIONS = "call_predictions"
 
 TABLES = {
     BRONZE: schemas.BRONZE,
@@ -28,6 +30,8 @@ TABLES = {
     RECORD_QUARANTINE: schemas.RECORD_QUARANTINE,
     CALL_QUARANTINE: schemas.CALL_QUARANTINE,
     RUN_LOG: schemas.RUN_LOG,
+    TAKEN_FILES: schemas.TAKEN_FILES,
+    PREDICTIONS: schemas.PREDICTIONS,
 }
 
 # Spark can't skip Parquet row groups by a time without zone, so calls are laid out by month.
@@ -44,10 +48,18 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _open_tables: dict[str, Table] | None = field(default=None, repr=False, compare=False)
+
+    def opened(self) -> "Warehouse":
+        """The warehouse for one run of a job, whose steps share each table once it is opened."""
+        return self if self._open_tables is not None else replace(self, _open_tables={})
 
     def table(self, name: str) -> Table:
-        """Open one of the `TABLES` at its latest version."""
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name], PARTITIONS.get(name))
+        """Open one of the `TABLES` at its latest version, unless this run has it open."""
+        tables = {} if self._open_tables is None else self._open_tables
+        return tables.get(name) or tables.setdefault(
+            name, Table(self.spark, f"{self.root}/{name}", TABLES[name], PARTITIONS.get(name))
+        )
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table; later writes don't change them."""

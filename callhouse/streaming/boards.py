@@ -22,7 +22,7 @@ from callhouse.operators.silver import VALUE_REASONS, reject_reason
 from callhouse.plans.marts import upsert_days
 from callhouse.rules import STANDARD_RULES, Rules
 from callhouse.storage.table import Table
-from callhouse.streaming.runs import BatchStep, start
+from callhouse.streaming.runs import start
 
 WALLBOARD = schemas.struct(
     window_start=schemas.TIME,
@@ -37,9 +37,12 @@ REJECT_MONITOR = schemas.struct(
 )
 
 # Tasks add up their rows before the shuffle, so the state is tiny at any volume. A store for each
-# of a large cluster's shuffle partitions would only add thousands of commits to every batch.
+# of a large cluster's shuffle partitions would only add thousands of commits to every batch, so a
+# board's input is best read in a `stream_session` with this many.
 STATE_PARTITIONS = 2
 
+WINDOW_TALLIES = (*marts.SALES_TALLIES, "negative_calls")
+
 ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, *MISSING_REASONS, *VALUE_REASONS)
 
@@ -58,7 +61,7 @@ def keep_daily_mart(
     def upsert(changed: DataFrame, _: int) -> None:
         upsert_days(Table(calls.sparkSession, folder, schemas.DAILY_MART), changed)
 
-    return _start_board(tallied, folder, upsert, every)
+    return start(tallied, f"{folder}/checkpoint", upsert, every)
 
 
 def read_wallboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +70,17 @@ def read_wallboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_wallboard(fact: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep the `wallboard_windows` in `folder` current."""
+    return _keep_upserted(wallboard_windows(fact), folder, WALLBOARD, ["window_start"], every)
+
+
+def wallboard_windows(fact: DataFrame) -> DataFrame:
     """Sales and negative calls in windows of an hour, one starting every quarter hour."""
     tallied = fact.groupBy(F.window("call_timestamp", "60 minutes", "15 minutes")).agg(
-        *marts.tallies(*marts.SALES_TALLIES, "negative_calls")
+        *marts.tallies(*WINDOW_TALLIES)
     )
     windows = marts.with_sales_measures(tallied).withColumn("window_start", F.col("window.start"))
-    return _keep_upserted(windows, folder, WALLBOARD, ["window_start"], every)
+    return windows.select(*WALLBOARD.names)
 
 
 def read_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,20 +117,4 @@ def _keep_upserted(
         table = Table(totals.sparkSession, folder, schema)
         table.replace(upserted(table.read(), changed, keys))
 
-    return _start_board(totals, folder, upsert, every)
-
-
-def _start_board(
-    totals: DataFrame, folder: str, upsert: BatchStep, every: str | None
-) -> StreamingQuery:
-    """Start the stream with `STATE_PARTITIONS`, which it copies from the session as it starts.
-
-    The session's setting is changed for that moment, so no other thread should be planning then.
-    """
-    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, STATE_PARTITIONS)
-    try:
-        return start(totals, f"{folder}/checkpoint", upsert, every)
-    finally:
-        settings.set(name, usual)
+    return start(totals, f"{folder}/checkpoint", upsert, every)

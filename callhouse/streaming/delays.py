@@ -1,8 +1,8 @@
 """Alerts for stored calls that weren't scored within the one-minute schedule.
 
 An outer join of two streams needs watermarks, and would misjudge a call whose fact row is read
-long before or after it. Here both sides go into one table of open calls. A call leaves it for good
-once it is seen to be on time, so the table holds only alerts and fact rows that came early.
+long before or after it. Here both sides go into one table of open calls, under the day on which a
+timely call must have been stored. A call is taken out once it is seen to be on time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callhouse import schemas
 from callhouse.functions.clock import minutes
 from callhouse.operators.frames import stack
-from callhouse.operators.keys import with_keys_of
-from callhouse.streaming.changelog import change_log, holding, keep_revised
+from callhouse.streaming.by_day import DailyResult, day_number
 
 SCHEDULE_MINUTES = 1
 
@@ -26,28 +25,35 @@ def keep_delay_alerts(
     calls: DataFrame, fact: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Watch both streams. An alert is withdrawn if its call proves to have been on time."""
-    created = F.col("created_at")
-    is_timed = created.isNotNull()
-    events = stack(
-        calls.where(is_timed).select("call_id", "agent_name", created.alias("stored_at")),
-        fact.where(is_timed).select("call_id", created.alias("scored_at")),
-    )
-    return keep_revised(events, folder, OPEN_CALLS, _revise, every)
+    return DELAY_RESULT.keep(calls, fact, folder=folder, every=every)
 
 
 def read_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored calls for which no timely fact row has been seen."""
-    entries = change_log(spark, folder, OPEN_CALLS).read()
-    return holding(entries.where(F.col("stored_at").isNotNull())).drop("scored_at")
+    open_calls = DELAY_RESULT.open(spark, folder).read("open_calls")
+    return open_calls.where(F.col("stored_at").isNotNull()).drop("scored_at", "day")
+
+
+def _events(calls: DataFrame, fact: DataFrame) -> DataFrame:
+    """A fact row from the first minute of a day is also filed under the day before."""
+    created = F.col("created_at")
+    days = F.sequence(day_number(created - minutes(SCHEDULE_MINUTES)), day_number(created))
+    stored = calls.select("call_id", "agent_name", created.alias("stored_at"))
+    return stack(
+        stored.withColumn("day", day_number(F.col("stored_at"))).dropna(subset="day"),
+        fact.select("call_id", created.alias("scored_at"), F.explode(days).alias("day")),
+    )
 
 
-def _revise(events: DataFrame, _: int, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    known = holding(with_keys_of(entries, events, ["call_id"], events.count()))
+def _revise(events: DataFrame, open_calls: DataFrame) -> dict[str, DataFrame]:
     both_sides = (
-        known.unionByName(events)
-        .groupBy("call_id")
+        open_calls.unionByName(events)
+        .groupBy("day", "call_id")
         .agg(*(F.max(name).alias(name) for name in ("agent_name", "stored_at", "scored_at")))
     )
     stored = F.col("stored_at")
     on_time = F.col("scored_at").between(stored, stored + minutes(SCHEDULE_MINUTES))
-    return known, both_sides.where(~on_time.eqNullSafe(True))
+    return {"open_calls": both_sides.where(~on_time.eqNullSafe(True))}
+
+
+DELAY_RESULT = DailyResult({"open_calls": OPEN_CALLS}, _events, _revise)

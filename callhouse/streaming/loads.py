@@ -4,17 +4,25 @@ Silver itself remembers which calls are known, so a repeat is recognised however
 a micro-batch that is run twice stores nothing twice.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callhouse import schemas
 from callhouse.operators.silver import ARRIVAL_ORDER
 from callhouse.plans.intake import load_records
 from callhouse.plans.load import run_load
 from callhouse.rules import STANDARD_RULES, Rules
-from callhouse.sources.call_files import PREFIX
-from callhouse.storage.warehouse import Warehouse
+from callhouse.sources.call_files import PREFIX, listed
+from callhouse.sources.listing import folder_keys, with_payloads
+from callhouse.storage.scratch import checkpointed, scratch_folder
+from callhouse.storage.warehouse import TAKEN_FILES, Warehouse
 from callhouse.streaming.runs import start
 
+_ARRIVAL = ("modified_at", "object_key")
+
 
 def load_file_stream(
     files: DataFrame,
@@ -22,15 +30,58 @@ def load_file_stream(
     every: str | None = None,
     rules: Rules = STANDARD_RULES,
     prefix: str = PREFIX,
+    files_per_run: int | None = None,
 ) -> StreamingQuery:
-    """Run the whole load on the newly landed files. The first file to bring a call wins."""
+    """Run the whole load on a stream of files as rows. The first file to bring a call wins."""
 
     def load(batch: DataFrame, _: int) -> None:
-        run_load(batch, warehouse, rules=rules, prefix=prefix, order=ARRIVAL_ORDER)
+        for run in _runs(listed(batch, prefix=prefix), files_per_run):
+            run_load(run, warehouse, rules=rules, prefix=prefix, order=ARRIVAL_ORDER)
 
     return start(files, f"{warehouse.root}/checkpoints/files", load, every)
 
 
+def load_folder_stream(
+    root: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    prefix: str = PREFIX,
+    files_per_run: int | None = None,
+) -> StreamingQuery:
+    """`load_file_stream` for a folder with one file per call, which needn't exist yet.
+
+    Spark's file source would miss some names and keep all others in memory. So each trigger lists
+    the folder on the executors, and a table records the files that were taken, after their load.
+    """
+    spark = warehouse.spark
+
+    def load(_: DataFrame, __: int) -> None:
+        taken, keys = warehouse.table(TAKEN_FILES), folder_keys(spark, root, prefix)
+        new = checkpointed(listed(keys, prefix=prefix).join(taken.read(), [*_ARRIVAL], "left_anti"))
+        for run in () if new.isEmpty() else _runs(new, files_per_run):
+            files = with_payloads(run, root)
+            run_load(files, warehouse, rules=rules, prefix=prefix, order=ARRIVAL_ORDER)
+            taken.append(run)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(ticks, scratch_folder(spark, "ticks"), load, every)
+
+
+def _runs(files: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The files in runs of `size`, cut in order of arrival and key, so no cut changes a winner."""
+    if not size:
+        yield files
+        return
+    arrival = F.struct(*_ARRIVAL)
+    as_text = arrival.cast("struct<time: string, key: string>")
+    rest = files
+    while last := rest.orderBy(*_ARRIVAL).limit(size).agg(F.max_by(as_text, arrival)).first()[0]:
+        end = F.struct(F.lit(last.time).cast(schemas.TIME), F.lit(last.key))
+        yield rest.where(arrival <= end)
+        rest = files.where(arrival > end)
+
+
 def load_record_stream(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -1,78 +1,63 @@
-"""Run the wallboard and the alert streams on what the loads add to a warehouse."""
+"""Keep the wallboard and the alert tables current with what the loads add to a warehouse."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from callhouse.storage.folders import Folder
-from callhouse.storage.table import Table
+from callhouse.operators import marts
 from callhouse.storage.warehouse import FACT, SILVER, Warehouse
 from callhouse.streaming import boards, delays, sessions, streaks
-from callhouse.streaming.runs import stream_folder
+from callhouse.streaming.by_day import DailyResult, day_number
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming job, the tables that it watches, and how its result is read."""
+    """A result, the tables that it watches, and how it is read."""
 
     tables: Sequence[str]
-    keep: Callable[..., StreamingQuery]
+    result: DailyResult
     read: Callable[[SparkSession, str], DataFrame]
 
 
-MONITORS = {
-    "wallboard": Monitor([FACT], boards.keep_wallboard, boards.read_wallboard),
-    "sessions": Monitor([FACT], sessions.keep_sessions, sessions.read_sessions),
-    "streaks": Monitor([FACT], streaks.keep_streak_alerts, streaks.read_streak_alerts),
-    "delays": Monitor([SILVER, FACT], delays.keep_delay_alerts, delays.read_delay_alerts),
-}
+def _new_windows(fact: DataFrame) -> DataFrame:
+    return boards.wallboard_windows(fact).withColumn("day", day_number(F.col("window_start")))
 
 
-class TableRewrittenError(RuntimeError):
-    """The rows that a feed has passed on can no longer be told from the table's other rows."""
+def _added_windows(new: DataFrame, windows: DataFrame) -> dict[str, DataFrame]:
+    both = windows.unionByName(new).groupBy("day", "window_start")
+    return {"windows": marts.with_sales_measures(both.agg(*marts.added_up(*boards.WINDOW_TALLIES)))}
 
 
-def update_monitor(warehouse: Warehouse, name: str) -> DataFrame:
-    """Let one of the `MONITORS` take in the rows stored since its last run; return its result.
+def _read_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return _WINDOW_RESULT.open(spark, folder).read("windows").drop("day")
 
-    After a watched table was rewritten, as by a rescore, the monitor starts over in a new folder.
-    """
-    monitor, home = MONITORS[name], Folder(warehouse.spark, f"{warehouse.root}/monitors/{name}")
 
-    def update(generation: int) -> DataFrame:
-        folder = f"{home.uri}/generation-{generation:010d}"
-        streams = [follow(warehouse.table(t), f"{folder}/feed/{t}") for t in monitor.tables]
-        monitor.keep(*streams, folder).awaitTermination()
-        return monitor.read(warehouse.spark, folder)
+_WINDOW_RESULT = DailyResult({"windows": boards.WALLBOARD}, _new_windows, _added_windows)
 
-    latest = _last_number(home, "generation-")
-    try:
-        return update(latest)
-    except TableRewrittenError:
-        return update(latest + 1)
+MONITORS = {
+    "wallboard": Monitor([FACT], _WINDOW_RESULT, _read_windows),
+    "sessions": Monitor([FACT], sessions.SESSION_RESULT, sessions.read_sessions),
+    "streaks": Monitor([FACT], streaks.STREAK_RESULT, streaks.read_streak_alerts),
+    "delays": Monitor([SILVER, FACT], delays.DELAY_RESULT, delays.read_delay_alerts),
+}
 
 
-def follow(table: Table, feed_folder: str) -> DataFrame:
-    """A stream of the rows committed to a table so far, without their transcripts.
+def update_monitor(warehouse: Warehouse, name: str) -> DataFrame:
+    """Let one of the `MONITORS` take in the rows stored since its last run; return its result.
 
-    A file stream on the table's own folder would also see writes that were never committed. Each
-    call instead copies the new rows to the feed, under the version that they lead up to.
+    Like a mart, it is committed with the versions of the tables that it covers, and starts over
+    after one of them was rewritten, as by a rescore.
     """
-    feed = Folder(table.spark, feed_folder)
-    fed_version = _last_number(feed, "through-")
-    new = table.since(fed_version)
-    if fed_version and new.is_whole_table:
-        raise TableRewrittenError(feed.uri)
-    rows = new.rows.drop("transcript_text")
-    if new.count != 0:
-        draft = feed.fresh("_draft-")
-        rows.write.parquet(draft.uri, mode="append")
-        draft.rename(f"through-{table.version:010d}")
-    return stream_folder(table.spark, f"{feed.uri}/through-*", rows.schema)
-
-
-def _last_number(folder: Folder, prefix: str) -> int:
-    name = folder.last_name(f"{prefix}*")
-    return int(name.removeprefix(prefix)) if name else 0
+    monitor, folder = MONITORS[name], f"{warehouse.root}/monitors/{name}"
+    state = monitor.result.open(warehouse.spark, folder)
+    watched = {table: warehouse.table(table) for table in monitor.tables}
+    new = [table.since(state.marks.get(key, 0)) for key, table in watched.items()]
+    if any(increment.is_whole_table for increment in new):
+        state.forget()
+        new = [table.since(0) for table in watched.values()]
+    if (versions := {key: table.version for key, table in watched.items()}) != state.marks:
+        events = monitor.result.events(*(increment.rows for increment in new))
+        monitor.result.apply(events, state, **versions)
+    return monitor.read(warehouse.spark, folder)

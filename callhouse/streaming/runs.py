@@ -8,17 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from callhouse import schemas
-from callhouse.sources.call_files import stream_options
 from callhouse.storage.scratch import scratch_folder
 
 BatchStep = Callable[[DataFrame, int], None]
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_run: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a fixed schema."""
-    return spark.readStream.load(folder, "parquet", schema, **stream_options(files_per_run))
+def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with a fixed schema.
+
+    Unless told otherwise, Spark would skip files a week older than the newest it has seen.
+    """
+    options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.load(folder, "parquet", schema, **options)
+
+
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like this one, whose streaming aggregations keep so many state stores."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return own
 
 
 def start(
@@ -34,21 +45,18 @@ def start(
 
 
 def replay(
-    start_job: Callable[..., StreamingQuery], *tables: DataFrame, arrival: str, deliveries: int = 2
+    start_job: Callable[..., StreamingQuery], rows: DataFrame, arrival: str, deliveries: int = 2
 ) -> None:
-    """Feed stored tables to a streaming job, one stream each, in order of their `arrival` column.
+    """Feed stored rows to a streaming job that depends on the order of their `arrival` column.
 
     The rows land in so many deliveries of about equal size; those without a time come last. The
     job drains each delivery, stops, and resumes from its checkpoint for the next.
     """
-    spark = tables[0].sparkSession
-    landings = [(rows, scratch_folder(spark, "landing")) for rows in tables]
-    delivery_of_row = _delivery_number(tables[0], arrival, deliveries)
+    landing = scratch_folder(rows.sparkSession, "landing")
+    delivery_of_row = _delivery_number(rows, arrival, deliveries)
     for delivery in range(deliveries):
-        for rows, folder in landings:
-            rows.where(delivery_of_row == delivery).write.parquet(folder, mode="append")
-        streams = [stream_folder(spark, folder, rows.schema) for rows, folder in landings]
-        start_job(*streams).awaitTermination()
+        rows.where(delivery_of_row == delivery).write.parquet(landing, mode="append")
+        start_job(stream_folder(rows.sparkSession, landing, rows.schema)).awaitTermination()
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:

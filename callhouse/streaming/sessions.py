@@ -1,7 +1,8 @@
 """Stretches of continuous work: an agent's calls that start at most half an hour apart.
 
 Spark's `session_window` needs a watermark to emit sessions, and would then drop late calls. Here
-new calls are merged with the stored sessions that they may touch.
+new calls are merged with the stored sessions of their days. A session that runs past midnight is
+stored as one row per day, so that an agent who never pauses doesn't tie all days together.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callhouse import schemas
 from callhouse.functions.clock import floor_minutes, minutes
-from callhouse.operators.keys import broadcast_if_small
+from callhouse.operators.frames import stack
 from callhouse.operators.marts import added_up, tallies
-from callhouse.storage.scratch import checkpointed
-from callhouse.streaming.changelog import change_log, holding, keep_revised
+from callhouse.streaming.by_day import DailyResult, day_number
 
 GAP_MINUTES = 30
 
@@ -29,27 +29,24 @@ _COUNTS = ("total_calls", "total_conversions")
 
 def keep_sessions(fact: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the sessions in `folder` current. A late call can extend a session or join two."""
-    return keep_revised(fact, folder, SESSIONS, _revise, every)
+    return SESSION_RESULT.keep(fact, folder=folder, every=every)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """All sessions so far, those still open included."""
-    return holding(change_log(spark, folder, SESSIONS).read())
+    stored, gap = SESSION_RESULT.open(spark, folder).read("sessions"), minutes(GAP_MINUTES)
+    at_midnight = day_number(F.col("session_start") - gap) < day_number(F.col("last_call_at") + gap)
+    joined = _merged(stored.where(at_midnight), "agent_name")
+    return stack(stored.where(~at_midnight), joined).select(*SESSIONS.names)
 
 
-def _revise(calls: DataFrame, _: int, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    spans = checkpointed(_spans(calls))
-    gap = minutes(GAP_MINUTES)
-    reach = spans.groupBy("agent_name").agg(
-        (F.min("session_start") - gap).alias("earliest"),
-        (F.max("last_call_at") + gap).alias("latest"),
-    )
-    touched = holding(
-        entries.join(broadcast_if_small(reach, spans.count()), "agent_name")
-        .where("last_call_at >= earliest AND session_start <= latest")
-        .select(*entries.columns)
-    )
-    return touched, _merged(touched.unionByName(spans))
+def _events(fact: DataFrame) -> DataFrame:
+    day = day_number(F.col("call_timestamp")).alias("day")
+    return fact.select("agent_name", "call_timestamp", "is_conversion", day)
+
+
+def _revise(calls: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
+    return {"sessions": _merged(sessions.unionByName(_spans(calls)), "agent_name", "day")}
 
 
 def _spans(calls: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def _spans(calls: DataFrame) -> DataFrame:
     """
     time = F.col("call_timestamp")
     return (
-        calls.groupBy("agent_name", floor_minutes(time, GAP_MINUTES).alias("half_hour"))
+        calls.groupBy("agent_name", "day", floor_minutes(time, GAP_MINUTES).alias("half_hour"))
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("last_call_at"),
@@ -69,17 +66,20 @@ def _spans(calls: DataFrame) -> DataFrame:
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join each agent's spans that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy("agent_name").orderBy("session_start")
+def _merged(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the spans with equal keys that overlap or lie within the gap of each other."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
     busy_until = F.max("last_call_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_pause", F.col("session_start") > busy_until + minutes(GAP_MINUTES))
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("agent_name", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("last_call_at").alias("last_call_at"),
             *added_up(*_COUNTS),
         )
     )
+
+
+SESSION_RESULT = DailyResult({"sessions": SESSIONS}, _events, _revise)

@@ -1,22 +1,18 @@
 """Alerts for agents with several negative calls in a row.
 
 A late call can break a streak anywhere, so the place and mood of every call are kept in a narrow
-ledger. A streak never crosses a call that isn't negative: each micro-batch recomputes only the
-stretch of an agent's calls between the two such calls that enclose the new ones.
+ledger. Beside it, each day has its own streaks and the two runs of negative calls, however short,
+with which an agent's day begins and ends. Those are joined across days when alerts are read.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callhouse import schemas
-from callhouse.operators.keys import join_per_key
+from callhouse.operators.frames import stack
 from callhouse.operators.ordering import running_total
-from callhouse.storage.scratch import checkpointed
-from callhouse.storage.table import Table
-from callhouse.streaming.changelog import change_log, holding, keep_revised
+from callhouse.streaming.by_day import DailyResult, day_number
 
 MIN_STREAK = 3
 
@@ -27,80 +23,76 @@ STREAKS = schemas.struct(
     ended_at=schemas.TIME,
     calls=schemas.LONG,
 )
+# `run` is the number of the agent's other calls earlier on that day.
+_RUNS = schemas.struct(STREAKS, run=schemas.LONG, at_edge=schemas.FLAG)
 _LEDGER = schemas.struct(
     agent_name=schemas.TEXT,
     call_timestamp=schemas.TIME,
     call_id=schemas.TEXT,
-    sentiment_score=schemas.TEXT,
+    is_negative=schemas.FLAG,
 )
 _CALL_ORDER = ("call_timestamp", "call_id")
+_AGENT_DAY = ("agent_name", "day")
 
 
 def keep_streak_alerts(fact: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the alerts in `folder` current, and withdraw those that a late call proves wrong."""
-    return keep_revised(fact, folder, STREAKS, partial(_revise, f"{folder}/ledger"), every)
+    return STREAK_RESULT.keep(fact, folder=folder, every=every)
 
 
 def read_streak_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts that stand, unfinished streaks included."""
-    return holding(change_log(spark, folder, STREAKS).read())
-
-
-def negative_streaks(fact: DataFrame) -> DataFrame:
-    """Every run of at least `MIN_STREAK` negative calls of one agent.
-
-    The calls of a run have the same number of other calls before them.
-    """
-    numbered = running_total(fact, _breaks_streak().cast("int"), "run", _CALL_ORDER, ["agent_name"])
-    return (
-        numbered.where(~_breaks_streak())
-        .groupBy("agent_name", "run")
+    """The alerts that stand, unfinished streaks included. An agent has two edges a day at most."""
+    runs = STREAK_RESULT.open(spark, folder).read("runs")
+    in_order = Window.partitionBy("agent_name").orderBy("day", "run")
+    joined = (
+        runs.where("at_edge")
+        .withColumn("streak", F.count_if(F.col("run") > 0).over(in_order))
+        .groupBy("agent_name", "streak")
         .agg(
-            F.min_by("call_id", F.struct(*_CALL_ORDER)).alias("first_call_id"),
-            F.min("call_timestamp").alias("started_at"),
-            F.max("call_timestamp").alias("ended_at"),
-            F.count("*").alias("calls"),
+            F.min_by("first_call_id", "started_at").alias("first_call_id"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("calls").alias("calls"),
         )
-        .where(F.col("calls") >= MIN_STREAK)
-        .select(*STREAKS.names)
     )
+    streaks = stack(runs.where("NOT at_edge"), joined.where(F.col("calls") >= MIN_STREAK))
+    return streaks.select(*STREAKS.names)
 
 
-def _revise(
-    ledger_folder: str, batch: DataFrame, number: int, entries: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    ledger = Table(entries.sparkSession, ledger_folder, _LEDGER)
-    if number > ledger.mark("batch", default=-1):
-        ledger.append(batch, batch=number)
-    calls, place = ledger.read(), _place(*_CALL_ORDER)
-
-    extents = checkpointed(
-        batch.groupBy("agent_name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    )
-    agents = extents.count()
-    # Per agent, the nearest streak-breaking calls on both sides of the new ones, if any.
-    stretches = checkpointed(
-        join_per_key(calls, extents, "agent_name", agents)
-        .groupBy("agent_name")
-        .agg(
-            F.max(F.when(_breaks_streak() & (place < F.col("first")), place)).alias("after"),
-            F.min(F.when(_breaks_streak() & (place > F.col("last")), place)).alias("before"),
-        )
+def _events(fact: DataFrame) -> DataFrame:
+    return fact.select(
+        "agent_name",
+        *_CALL_ORDER,
+        F.col("sentiment_score").eqNullSafe("negative").alias("is_negative"),
+        day_number(F.col("call_timestamp")).alias("day"),
     )
 
-    def inside(rows: DataFrame, own: Column) -> DataFrame:
-        after, before = F.col("after"), F.col("before")
-        within = (after.isNull() | (own > after)) & (before.isNull() | (own < before))
-        joined = join_per_key(rows, stretches, "agent_name", agents)
-        return joined.where(within).select(*rows.columns)
 
-    standing = holding(inside(entries, _place("started_at", "first_call_id")))
-    return standing, negative_streaks(inside(calls, place))
+def _revise(events: DataFrame, ledger: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
+    calls = ledger.unionByName(events)
+    return {"ledger": calls, "runs": _runs(calls)}
 
 
-def _place(time: str, call_id: str) -> Column:
-    return F.struct(F.col(time).alias("time"), F.col(call_id).alias("id"))
+def _runs(calls: DataFrame) -> DataFrame:
+    """The runs of negative calls that are streaks or lie at an edge of an agent's day."""
+    negative = F.col("is_negative")
+    time, place = (F.when(negative, own) for own in (F.col("call_timestamp"), F.struct(*_CALL_ORDER)))
+    runs = (
+        running_total(calls, (~negative).cast("int"), "run", _CALL_ORDER, _AGENT_DAY)
+        .groupBy(*_AGENT_DAY, "run")
+        .agg(
+            F.min_by("call_id", place).alias("first_call_id"),
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            F.count(time).alias("calls"),
+        )
+    )
+    last_runs = calls.groupBy(*_AGENT_DAY).agg(F.count_if(~negative).alias("run"))
+    return (
+        runs.join(last_runs.withColumn("is_last", F.lit(True)), [*_AGENT_DAY, "run"], "left")
+        .withColumn("at_edge", (F.col("run") == 0) | F.col("is_last").isNotNull())
+        .where(F.col("at_edge") | (F.col("calls") >= MIN_STREAK))
+    )
 
 
-def _breaks_streak() -> Column:
-    return ~F.col("sentiment_score").eqNullSafe("negative")
+STREAK_RESULT = DailyResult({"ledger": _LEDGER, "runs": _RUNS}, _events, _revise)

@@ -84,7 +84,7 @@ def keyword_effects(calls: DataFrame, fact: DataFrame, rules: Rules = STANDARD_R
         for negated in (False, True)
     ]
     uses, keyword = F.col("uses"), F.col("keyword")
-    positive = keyword.isin(*rules.positive_words) != F.col("negated")
+    positive = lexicon.is_positive(keyword) != F.col("negated")
     return (
         computed_once(calls, passages=lexicon.passages(text))
         .where(passages != "")

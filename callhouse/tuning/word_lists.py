@@ -1,50 +1,41 @@
 """Score all calls under each of the word lists that analysts keep in a table of terms.
 
-A few short lists are compiled into expressions, and the calls are scored in one scan without a
-shuffle. Anything larger is joined to the calls instead. Both ways give the same rows.
+The lists are configuration. They are compiled into expressions, and the calls are scored under all
+of them in one scan, without a shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from callhouse.functions import sentiment
-from callhouse.functions.words import tokens
-from callhouse.operators.frames import computed_once, stack
-from callhouse.operators.keys import broadcast_if_small
-from callhouse.operators.ordering import place_all
+from callhouse.operators.frames import computed_once
 from callhouse.operators.scoring import with_scored_text
-from callhouse.rules import STANDARD_RULES, Rules
+from callhouse.rules import Rules
 
 KINDS = ("conversion", "positive", "negative", "negation")
 
-# The most terms and lists that are compiled.
-COMPILED_TERMS = 2_000
-COMPILED_SETS = 12
+# A table of terms beyond these sizes is refused.
+MAX_TERMS = 50_000
+MAX_LISTS = 500
 
 _SCORES = "array<struct<rule_set: string, is_conversion: boolean, positives: int, negatives: int>>"
 
 
-def score_with_word_lists(
-    calls: DataFrame, rule_terms: DataFrame, compiled_terms: int = COMPILED_TERMS
-) -> DataFrame:
+def score_with_word_lists(calls: DataFrame, rule_terms: DataFrame) -> DataFrame:
     """One row per call and list. Conversion terms are literal text; the others are whole tokens."""
     term = F.lower(F.trim("term"))
     # An unusable term stays as a null, so that a list made only of such terms is still scored.
     usable = F.when(F.col("term_kind").isin(*KINDS) & (term != ""), term)
-    terms = rule_terms.select("rule_set", "term_kind", usable.alias("term"))
-    texts = with_scored_text(calls).select("call_id", F.col("scored_text").alias("text"))
-
-    first_terms = terms.take(compiled_terms + 1)
-    few_sets = len({row.rule_set for row in first_terms}) <= COMPILED_SETS
-    if len(first_terms) <= compiled_terms and few_sets:
-        scores = _by_expressions(texts, first_terms)
-    else:
-        scores = _by_joins(texts, terms)
+    distinct = rule_terms.select("rule_set", "term_kind", usable.alias("term")).distinct()
+    terms = distinct.take(MAX_TERMS + 1)
+    if len(terms) > MAX_TERMS or len({row.rule_set for row in terms}) > MAX_LISTS:
+        raise ValueError(f"Try at most {MAX_LISTS} lists with {MAX_TERMS} terms at a time")
 
+    texts = with_scored_text(calls).select("call_id", F.col("scored_text").alias("text"))
     positives, negatives = F.col("positives").cast("int"), F.col("negatives").cast("int")
-    return scores.select(
+    return _scores(texts, terms).select(
         "call_id",
         "rule_set",
         "is_conversion",
@@ -54,7 +45,7 @@ def score_with_word_lists(
     )
 
 
-def _by_expressions(texts: DataFrame, terms: Sequence[Row]) -> DataFrame:
+def _scores(texts: DataFrame, terms: Sequence[Row]) -> DataFrame:
     text, scores = F.col("text"), []
     for name in sorted({row.rule_set for row in terms}):
         own = [row for row in terms if row.rule_set == name]
@@ -78,64 +69,3 @@ def _lexicon(terms: Sequence[Row]) -> sentiment.Lexicon:
         negation_words=_of_kind(terms, "negation"),
     )
     return sentiment.Lexicon(rules)
-
-
-def _by_joins(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    numbered = place_all(terms.select("rule_set").distinct(), [F.asc("rule_set")])
-    count = numbered.count()
-    places = F.explode(F.sequence(F.lit(1), F.lit(count))).alias("place")
-    unscored = texts.select("call_id", places).join(broadcast_if_small(numbered, count), "place")
-
-    usable = terms.dropna(subset="term")
-    is_phrase = F.col("term_kind") == "conversion"
-    evidence = stack(
-        unscored,
-        _keyword_sides(texts, usable.where(~is_phrase)),
-        _contained_phrases(texts, usable.where(is_phrase)),
-    )
-    return evidence.groupBy("call_id", "rule_set").agg(
-        (F.count("phrase") > 0).alias("is_conversion"),
-        F.count_if("counts_as_positive").alias("positives"),
-        F.count_if(~F.col("counts_as_positive")).alias("negatives"),
-    )
-
-
-def _keyword_sides(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per keyword occurrence and list, with the side that it counts for."""
-    roles = words.groupBy("rule_set", "term").agg(
-        *(F.bool_or(F.col("term_kind") == kind).alias(kind) for kind in KINDS[1:])
-    )
-    in_reach = (
-        Window.partitionBy("call_id", "rule_set")
-        .orderBy("position")
-        .rangeBetween(-STANDARD_RULES.negation_reach, -1)
-    )
-    return (
-        texts.select("call_id", F.posexplode(tokens(F.col("text"))).alias("position", "term"))
-        .join(roles, "term")
-        .withColumn("negated", F.count_if("negation").over(in_reach) > 0)
-        .where("positive OR negative")
-        .selectExpr("call_id", "rule_set", "positive != negated AS counts_as_positive")
-    )
-
-
-def _contained_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One row per occurrence of a literal phrase, found by an equi-join on its first characters.
-
-    The length of that anchor is the phrase's, rounded down to a power of two, so that each
-    position of a text has only a few anchors to offer.
-    """
-    width = F.pow(2, F.length(F.bin(F.length("term"))) - 1).cast("int")
-    widths, longest = phrases.agg(F.collect_set(width), F.max(F.length("term"))).first()
-    anchored = phrases.select(
-        "rule_set", F.col("term").alias("phrase"), F.left("term", width).alias("anchor")
-    )
-    from_each_position = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest or 1}}}))."), 1)
-    return (
-        texts.select("call_id", F.explode(from_each_position).alias("ahead"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .withColumn("anchor", F.left("ahead", "width"))
-        .join(anchored, "anchor")
-        .where(F.col("ahead").startswith(F.col("phrase")))
-        .select("call_id", "rule_set", "phrase")
-    )

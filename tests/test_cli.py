@@ -5,6 +5,7 @@ import json
 import pytest
 
 from callhouse.cli import main
+from callhouse.storage.warehouse import SILVER, Warehouse
 from tests.support import call_file, document, frame, write_files
 
 
@@ -37,6 +38,10 @@ def test_from_files_to_reports(run, tmp_path):
     assert json.loads(run("export", warehouse, tmp_path / "export"))["documents"] == 5
     assert "updated" in run("rescore", warehouse, "--rules", rules)
     assert "sold 0" in run("sql", warehouse, sales, "--parameter", "a=Ana Velm")
+    assert "outcome" in run("reprocess", warehouse)
+    run("compact", warehouse)
+    assert json.loads(run("archive", warehouse, tmp_path / "archive", "2026-01-01"))[SILVER] == 5
+    assert json.loads(run("restore", tmp_path / "export", warehouse))["inserted"] == 5
 
 
 def test_layer_by_layer(run, tmp_path):
@@ -60,6 +65,22 @@ def test_a_named_query_is_written_whole(run, spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 168
 
 
+def test_an_absent_source_is_no_error(run, tmp_path):
+    source, warehouse = tmp_path / "nowhere", tmp_path / "warehouse"
+    assert json.loads(run("load", source, warehouse, "--prefix", "any"))["files_listed"] == 0
+    assert "total_files" in run("status", source, warehouse)
+
+
+def test_saved_models_score_in_a_later_command(run, spark, awkward_dir, tmp_path):
+    warehouse, models = tmp_path / "warehouse", tmp_path / "models"
+    Warehouse(spark, str(warehouse)).adopt(SILVER, f"{awkward_dir}/{SILVER}.parquet")
+    with pytest.raises(FileNotFoundError, match="train them first"):
+        run("score", warehouse, models)
+    run("train", warehouse, f"{awkward_dir}/call_reviews.parquet", models)
+    counts = [json.loads(run("score", warehouse, models))["calls_scored"] for _ in range(2)]
+    assert counts == [Warehouse(spark, str(warehouse)).table(SILVER).count(), 0]
+
+
 def test_a_failed_step_fails_the_command(run, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        run("load", tmp_path / "nowhere", tmp_path / "warehouse")
+        run("restore", tmp_path / "nowhere", tmp_path / "warehouse")

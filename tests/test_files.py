@@ -4,6 +4,8 @@ import json
 import random
 from decimal import Decimal
 
+import pytest
+
 from callhouse import schemas
 from callhouse.operators.bronze import parse_files
 from callhouse.sources import call_files
@@ -89,7 +91,7 @@ def test_random_damage_is_judged_like_a_strict_parser_would(spark):
 
 
 def test_a_folder_is_read_like_the_table(spark, tmp_path):
-    names = ["a.json", "B.json", "b.txt", "c.JSON", "x=1/50% off/d.json"]
+    names = ["a.json", "B.json", "b.txt", "c.JSON", "x=1/50% off/d.json", "e.gz"]
     files = [call_file(name, document(name)) for name in names]
     root = write_files(tmp_path, [*files, call_file("e.json", b"{}", prefix="bronze_old/")])
 
@@ -97,7 +99,7 @@ def test_a_folder_is_read_like_the_table(spark, tmp_path):
     assert sorted(tuples(found.select("object_key", "payload"))) == sorted(
         (file["object_key"], file["payload"]) for file in files
     )
-    assert call_files.inventory(found).first().total_files == 5
+    assert call_files.inventory(found).first().total_files == 6
     assert [row.object_key for row in call_files.next_batch(found, 2).collect()] == [
         "bronze/B.json",
         "bronze/a.json",
@@ -105,6 +107,23 @@ def test_a_folder_is_read_like_the_table(spark, tmp_path):
     assert call_files.listed(found).count() == 3
 
 
+@pytest.mark.parametrize("prefix", ["", "bronze", "bronze/_", "bronze/_dir/z", "Bronze", "../"])
+def test_a_prefix_is_any_start_of_a_key(spark, tmp_path, prefix):
+    keys = ["top.json", "bronze_old/a", "bronze/_x.json", "bronze/.y", "bronze/_dir/z.json"]
+    root = write_files(tmp_path / "a root #1", [call_file(key, b"", prefix="") for key in keys])
+    found = call_files.read_call_files(spark, root, prefix).drop("modified_at")
+    assert sorted(tuples(found)) == sorted((key, 0, b"") for key in keys if key.startswith(prefix))
+
+
+def test_only_the_chosen_files_are_opened(spark, tmp_path):
+    files = [call_file(name, document()) for name in ("a.json", "a.wav", "b.json")]
+    found = call_files.read_call_files(spark, write_files(tmp_path, files))
+    for name in ("a.wav", "b.json"):
+        (tmp_path / "bronze" / name).unlink()
+    assert call_files.inventory(found).first().total_files == 3
+    assert tuples(call_files.listed(found, batch_size=1).select("payload")) == [(document(),)]
+
+
 def test_inventory_rounds_half_to_even(spark):
     eighth_of_a_megabyte = call_file("a", b"") | {"size_bytes": 2**17}
     sizes = call_files.inventory(frame(spark, "call_files", [eighth_of_a_megabyte]))

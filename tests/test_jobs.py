@@ -1,5 +1,6 @@
 """The writing jobs: repeated, capped, stopped and broken. All calls are made up for the tests."""
 
+import codecs
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,11 +11,12 @@ from pyspark import TaskContext
 from callhouse import Rules, Warehouse, run_incremental, run_load
 from callhouse.operators import keys
 from callhouse.operators.marts import DAYS
-from callhouse.plans import exports, gold, intake, marts
+from callhouse.plans import exports, gold, intake, marts, recovery, retention
 from callhouse.queries import loads, reports
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage import warehouse as tables
 from callhouse.storage.warehouse import AGENT_MART, BRONZE, DAILY_MART, FACT, RUN_LOG, SILVER
+from callhouse.streaming.loads import load_folder_stream
 from tests.awkward_tables import FILES, RECORDS
 from tests.support import (
     assert_same_rows,
@@ -140,6 +142,24 @@ def test_a_capped_load_from_a_folder_takes_the_first_files_by_key(warehouse, tmp
     assert column(warehouse, FACT) == ["C", "a"]
 
 
+def test_a_folder_gives_the_same_tables_as_its_files_in_a_table(spark, data_root, tmp_path):
+    hidden = [call_file(name, document(name)) for name in ("_x.json", ".y.json", "_dir/z.json")]
+    files = Dataset(spark, str(data_root / "sf0.001")).read(CALL_FILES).toArrow().to_pylist()
+    files += [*hidden, call_file("no bytes.json", b"")]
+    table, folder = frame(spark, CALL_FILES, files), write_files(tmp_path / "source", files)
+    homes = [Warehouse(spark, str(tmp_path / name)) for name in ("table", "folder", "stream")]
+
+    assert intake.ingest_bronze(table, homes[0]) == intake.ingest_bronze(folder, homes[1])
+    assert_same_rows(*(home.read(BRONZE).drop("received_at", "ingested_at") for home in homes[:2]))
+    run_load(table, homes[0])
+    run_load(folder, homes[1])
+    load_folder_stream(folder, homes[2]).awaitTermination()
+    bad = [bag(home.read(tables.FILE_QUARANTINE).drop("received_at", *STAMPS)) for home in homes]
+    assert bad[0] == bad[1] == bad[2]
+    assert column(homes[0], SILVER) == column(homes[1], SILVER) == column(homes[2], SILVER)
+    assert {"_x.json", ".y.json", "_dir/z.json"} < set(column(homes[2], FACT))
+
+
 def test_records_are_loaded_and_quarantined_once(spark, warehouse):
     records = frame(spark, BRONZE, RECORDS)
     first, second = (intake.load_records(records, warehouse) for _ in range(2))
@@ -201,18 +221,18 @@ def test_rescoring_renews_only_changed_rows_and_drops_emptied_groups(warehouse):
         ("MOVED", True, at())
     ]
     assert column(warehouse, AGENT_MART, "agent_name") == ["Ana Velm"]
+    assert gold.count_quarantined_calls(warehouse) == 0
     assert column(warehouse, tables.CALL_QUARANTINE) == ["BIG"]
     assert_marts_describe_the_fact(warehouse)
 
 
-def test_marts_built_batch_by_batch_equal_those_built_at_once(
-    spark, sample_dir, warehouse, monkeypatch
-):
-    # Merge early, so that one refresh comes too late to pick out the rows it missed.
-    monkeypatch.setattr("callhouse.storage.table.RECENT_PARTS", 1)
+def test_marts_built_batch_by_batch_equal_those_built_at_once(spark, sample_dir, warehouse):
     batches = Dataset(spark, sample_dir).read(FACT).randomSplit([1.0] * 7, seed=1)
     for number, batch in enumerate(batches):
         warehouse.table(FACT).append(batch)
+        # After this, the next refresh can't pick out the rows that it missed.
+        if number == 4:
+            warehouse.table(FACT).compact()
         if number in (0, 1, 5, 6):
             marts.refresh_marts(warehouse)
             assert_marts_describe_the_fact(warehouse)
@@ -245,15 +265,22 @@ def test_a_repair_leaves_other_days_alone_and_can_be_repeated(spark, warehouse):
     assert_marts_describe_the_fact(warehouse)
 
 
-def test_a_second_dashboard_export_replaces_the_first(
-    spark, sample_dir, awkward_dir, tmp_path, capsys
+def test_a_dashboard_export_replaces_the_one_before_unless_it_fails(
+    spark, sample_dir, awkward_dir, tmp_path, capsys, monkeypatch
 ):
-    for folder in (sample_dir, awkward_dir):
-        data = Dataset(spark, folder)
-        written = exports.export_dashboard(data.read(SILVER), data.read(FACT), str(tmp_path))
+    def export(data_dir: str) -> dict:
+        data = Dataset(spark, data_dir)
+        return exports.export_dashboard(data.read(SILVER), data.read(FACT), str(tmp_path))
+
+    assert export(sample_dir) == (written := export(awkward_dir))
+    monkeypatch.setattr(exports.durations, "boxplot", lambda fact: fact.select("no such column"))
+    with pytest.raises(Exception, match="no such column"):
+        export(sample_dir)
+
     assert len(written) == 11
-    for name, table in written.items():
-        assert_same_rows(table.read(), getattr(reports, name)(spark, awkward_dir))
+    for name in written:
+        found = spark.read.parquet(str(tmp_path / name))
+        assert_same_rows(found, getattr(reports, name)(spark, awkward_dir))
     assert "only showing top 5 rows" in capsys.readouterr().out
 
 
@@ -268,6 +295,87 @@ def test_a_dashboard_export_names_missing_columns_before_it_writes(spark, awkwar
 def test_a_second_document_export_replaces_the_first(spark, tmp_path):
     for call_id in ("OLD", "NEW"):
         exports.export_documents(frame(spark, SILVER, [call(call_id, "")]), str(tmp_path))
-    assert tuples(exports.document_export(spark, str(tmp_path)).read()) == [
-        ("NEW", "Ana Velm", "2025-03-03T12:00:00", "")
-    ]
+    expected = [("NEW", "Ana Velm", "2025-03-03T12:00:00", "")]
+    assert tuples(exports.read_documents(spark, str(tmp_path))) == expected
+    for recursive in (False, True):
+        found = spark.read.json(str(tmp_path), recursiveFileLookup=recursive)
+        assert tuples(found.select("call_id")) == [("NEW",)]
+
+
+def test_every_exported_call_is_inserted_rejected_or_repeated(spark, warehouse, tmp_path):
+    calls = [call("A", "second"), call(" A", "first\r\n\u2028🙂"), call("B", " "), call("C", agent_name="")]
+    folder, reports_of_loads = tmp_path / "export", []
+    for _ in range(2):
+        exports.export_documents(frame(spark, SILVER, calls), str(folder))
+        # A line of deliberately broken bytes, a blank one and a good one.
+        (folder / "more.json").write_bytes(b"\xff{\n\n" + document("D").replace(b"\n", b"\r"))
+        reports_of_loads.append(tuple(exports.load_export(str(folder), warehouse).values()))
+    assert reports_of_loads == [(6, 3, 2, 1), (6, 0, 2, 4)]
+    assert column(warehouse, SILVER) == ["A", "C", "D"]
+    assert "first 🙂" in column(warehouse, SILVER, "transcript_text")
+    assert column(warehouse, tables.FILE_QUARANTINE, "reason") == ["bad_encoding", "empty_transcript"]
+
+
+@pytest.mark.parametrize("breaks_at", [FACT, tables.FILE_QUARANTINE])
+def test_quarantined_files_get_a_second_chance_once_despite_a_stop(spark, warehouse, breaks_at):
+    def zoned(call_id: str, zone: str, **changes) -> bytes:
+        return document(call_id, timestamp=f"2025-03-03T12:00:00{zone}", **changes)
+
+    def wide(call_id: str, encoding: str) -> bytes:
+        text = "\ufeff" + document(call_id).decode().replace("Hello", "🙂" * 50_000)
+        return text.encode(encoding)
+
+    cases = {
+        "a": (codecs.BOM_UTF8 + document("A"), "bad_json", None, "loaded"),
+        "b": (wide("A", "utf-16-le"), "bad_encoding", None, "repeated"),
+        "c": (wide("C", "utf-16-be"), "bad_encoding", None, "loaded"),
+        "d": (zoned("KNOWN", "Z"), "bad_timestamp", None, "already_stored"),
+        "e": (zoned("BIG", "-23:59", transcript_text=OVERFLOW), "bad_timestamp", None, "loaded"),
+        "f": (zoned("F", "+24:00"), "bad_timestamp", "bad_timestamp", "rejected"),
+        "g": (codecs.BOM_UTF8 * 2 + document("G"), "bad_json", "bad_json", "rejected"),
+        "h": (wide("H", "utf-16-le") + b"\x00\xd8", "bad_encoding", "bad_encoding", "rejected"),
+        "i": (wide("I", "utf-16-be")[:-1], "bad_encoding", "bad_encoding", "rejected"),
+        "j": (codecs.BOM_UTF8 + b"{}", "bad_json", "missing_call_id", "rejected"),
+    }
+    delivery = [call_file(f"{name}.json", payload) for name, (payload, *_) in cases.items()]
+    files = frame(spark, CALL_FILES, [*delivery, call_file("known.json", document("KNOWN"))])
+    run_load(files, warehouse)
+    with failing_commits(breaks_at), pytest.raises(OSError):
+        recovery.reprocess_quarantine(warehouse)
+
+    found = recovery.reprocess_quarantine(warehouse).orderBy("source_file")
+    fates = tuples(found.select("old_reason", "new_reason", "outcome"))
+    assert fates == [case[1:] for case in cases.values()]
+    assert column(warehouse, FACT) == ["A", "C", "KNOWN"]
+    assert column(warehouse, tables.CALL_QUARANTINE) == ["BIG"]
+    assert set(column(warehouse, SILVER, "call_timestamp")) == {at()}
+    assert_marts_describe_the_fact(warehouse)
+    still_bad = warehouse.read(tables.FILE_QUARANTINE).where("resolved_as IS NULL")
+    assert dict(tuples(still_bad.select("payload", "reason"))) == {
+        payload: reason for payload, _, reason, _ in cases.values() if reason
+    }
+
+    before = contents(warehouse)
+    run_load(files, warehouse)
+    assert {row.outcome for row in recovery.reprocess_quarantine(warehouse).collect()} == {"rejected"}
+    assert contents(warehouse) == before
+
+
+@pytest.mark.parametrize("breaks_at", [f"archive/{FACT}", f"ware house/{SILVER}", DAILY_MART])
+def test_expired_calls_move_whole_and_once_despite_a_stop(spark, warehouse, tmp_path, breaks_at):
+    old = {"call_timestamp": at(microseconds=-1), "agent_name": "Gone", "created_at": None}
+    store(warehouse, SILVER, [call("OLD", **old), call("UNSCORED", **old), call("NEW")])
+    store(warehouse, FACT, [fact_row("OLD"), fact_row("NEW", **old), fact_row("ORPHAN", **old)])
+    marts.refresh_marts(warehouse)
+    before, archive = contents(warehouse), Warehouse(spark, str(tmp_path / "archive"))
+
+    with failing_commits(breaks_at), pytest.raises(OSError):
+        retention.archive_expired(warehouse, archive, at())
+    assert set(column(warehouse, FACT)) <= {*column(warehouse, SILVER), "ORPHAN"}
+    retention.archive_expired(warehouse, archive, at())
+    assert retention.archive_expired(warehouse, archive, at()) == {SILVER: 0, FACT: 0}
+
+    for table in (SILVER, FACT):
+        assert column(warehouse, table) == ["NEW"]
+        assert bag(warehouse.read(table)) + bag(archive.read(table)) == before[table]
+    assert_marts_describe_the_fact(warehouse)

@@ -8,13 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from callhouse import schemas
 from callhouse.learning import agents, topics, transcripts, vocabulary, volume
 from callhouse.operators.marts import AGENTS
-from callhouse.queries import models
+from callhouse.queries import models, records_sql
 from callhouse.queries.models import HOLD_OUT_FROM
 from callhouse.sources.dataset import REVIEWS, Dataset
 from callhouse.storage.warehouse import FACT, SILVER
-from tests.support import assert_same_rows, call, fact_row, frame, tuples
+from tests.support import assert_same_rows, at, call, fact_row, frame, run_sql, tuples
 
 
 def split(result):
@@ -62,6 +63,38 @@ def test_a_saved_model_depends_on_training_transcripts_alone(spark, sample_dir,
     assert_same_rows(rescored.select(*columns), scored.select(*columns))
 
 
+@pytest.mark.parametrize(
+    "model", [transcripts.ConversionClassifier(), transcripts.SentimentClassifier()]
+)
+def test_classifiers_learn_from_the_agent_and_from_an_untagged_opening(spark, tmp_path, model):
+    # Made-up calls in which the customer always says the same.
+    openings = ["Agent: it is paid", "Agent: it is void", "signed", "refused"]
+    calls = [call(f"{n:02}", f"{openings[n % 4]} Customer: bye") for n in range(40)]
+    heard = [(True, "positive"), (False, "negative")]
+    reviews = [
+        dict(zip(schemas.REVIEWS.names, (n, f"{n:02}", at(), *heard[n % 2]))) for n in range(40)
+    ]
+    scored = model.train_and_score(
+        frame(spark, SILVER, calls), frame(spark, REVIEWS, reviews), HOLD_OUT_FROM, f"{tmp_path}/m"
+    )
+    for *_, label, score in tuples(scored):
+        assert label == (score if isinstance(score, str) else score > 0.5)
+
+
+def test_saved_models_agree_with_the_rules_on_new_calls(spark, sample_dir):
+    found = models.saved_model_scoring(spark, sample_dir).toPandas().set_index("call_id")
+    statement = f"FROM ({records_sql.SILVER_LOAD}) ANTI JOIN silver_call_records USING (call_id)"
+    new = run_sql(sample_dir, statement).to_pandas().set_index("call_id")
+    assert sorted(found.index) == sorted(new.index) and found.notna().all(axis=None)
+
+    sold, words = found.rule_conversion, new.transcript_text.str.split().str.len()
+    margins = np.subtract.outer(found.probability[sold].values, found.probability[~sold].values)
+    assert np.heaviside(margins, 0.5).mean() >= 0.7
+    agrees = found.predicted_sentiment == found.rule_sentiment
+    assert agrees.groupby(found.rule_sentiment).mean().mean() >= 0.45
+    assert found.predicted_seconds.rank().corr(words.rank()) >= 0.7
+
+
 @pytest.mark.parametrize(
     ("query", "labels"),
     [
@@ -153,6 +186,22 @@ def test_the_forecast_ignores_a_campaign_the_future_and_the_time_before_opening(
     assert [row[1:] for row in found] == [(30, 2.0), *[(0, 0.0)] * 6, (0, 2.0)]
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    monday = datetime.combine(HOLD_OUT_FROM, time(9))
+    rows = [fact_row(f"{w}", call_timestamp=monday - timedelta(weeks=w)) for w in range(13, 66)]
+    found = volume.forecast_volume(frame(spark, FACT, rows), HOLD_OUT_FROM, days=1)
+    assert tuples(found) == [(HOLD_OUT_FROM, 0, 1.0)]
+
+
+def test_a_topic_is_found_however_many_commoner_subject_words_there_are(spark):
+    # Made-up calls: a few that echo 2,500 words, fewer that echo two, and many that echo none.
+    many = " ".join(f"item{n}" for n in range(2_500))
+    subjects = [many] * 6 + ["kettle toaster"] * 4 + [""] * 20
+    rows = [call(f"{n:02}", f"Customer: {s} Agent: {s}") for n, s in enumerate(subjects)]
+    found = [topic for _, topic in sorted(tuples(topics.assign_topics(frame(spark, SILVER, rows))))]
+    assert found[6:] == ["kettle, toaster"] * 4 + [topics.NO_TOPIC] * 20
+
+
 def test_planted_topics_are_found(spark):
     # Made-up calls about three subjects, wrapped in the same small talk.
     subjects = [
@@ -187,8 +236,18 @@ def test_planted_mood_words_are_suggested_but_not_the_keywords_neighbours(spark)
     # Made-up calls in which "affair" only ever stands next to a keyword.
     texts = [
         "Agent: Great day. Customer: Awful affair. Customer: I am livid about the kettle.",
-        "Agent: Great day. Customer: Not bad work. Customer: I am chuffed about the kettle.",
+        "Agent: Great day. Customer: Not bad work. Customer: I am chuffed about the kettle. 满意",
     ]
     calls = frame(spark, SILVER, [call(f"C{n}", texts[n % 2]) for n in range(60)])
     found = vocabulary.suggest_sentiment_words(calls).select("word", "suggested_list")
-    assert dict(tuples(found)) == {"livid": "negative", "chuffed": "positive"}
+    assert dict(tuples(found)) == {"livid": "negative", "chuffed": "positive", "满意": "positive"}
+
+
+def test_most_words_suggested_for_the_sample_are_mood_words(spark, data_root):
+    moods = {
+        "positive": "chuffed relieved smoothly splendidly thrilled",
+        "negative": "exasperated fiasco fuming livid shambles",
+    }
+    found = models.sentiment_word_suggestions(spark, str(data_root / "sf0.1")).collect()
+    right = [row.word in moods[row.suggested_list].split() for row in found]
+    assert sum(right) >= 8 and np.mean(right) >= 0.8

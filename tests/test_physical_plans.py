@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from callhouse import queries
 from callhouse.operators import backlog, keys, scoring, silver
+from callhouse.plans import intake
 from callhouse.sources.dataset import CALL_FILES, Dataset
+from callhouse.storage.scratch import checkpointed
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER
 from tests.support import plan_of
 
@@ -40,7 +42,7 @@ def test_reports_run_in_the_jvm_and_join_on_keys(plan_of_query, name):
 def test_scoring_reads_a_transcript_once_per_family_without_a_shuffle(data, capsys):
     plan = plan_of(scoring.fact_rows(scoring.score_calls(data.read(SILVER))), capsys)
     assert "Exchange" not in plan
-    for step in ("lower(", "ahead", "warranty", "[^a-z]"):
+    for step in ("lower(", "ahead|yes", "warranty", "[^a-z]"):
         assert plan.count(step) == 1
 
 
@@ -74,6 +76,21 @@ def test_a_small_backlog_is_fetched_without_shuffling_the_stored_calls(data, cap
     assert not shuffled_columns(plan_of(waiting, capsys))
 
 
+def test_a_large_load_picks_winners_without_moving_transcripts(data, warehouse, capsys, monkeypatch):
+    def noted(rows):
+        plans.append(plan_of(rows, capsys))
+        return checkpointed(rows)
+
+    plans = []
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keys, "checkpointed", noted)
+    assert intake.load_records(data.read(BRONZE), warehouse).inserted
+    records = silver.with_clean_id(silver.valid_records(data.read(BRONZE)))
+    again = keys.first_of_new_keys(records, warehouse.read(SILVER), "call_id", ["source_file"], None)
+    assert again is None and len(plans) == 2
+    assert all("call_id" in moved and "_text" not in moved for moved in map(shuffled_columns, plans))
+
+
 def test_a_large_stratum_is_cut_down_before_the_shuffle(plan_of_query):
     assert re.search(r"row_number\(\), 3, Partial", plan_of_query("review_sample"))
 

@@ -11,11 +11,20 @@ from callhouse.functions import phrases
 from callhouse.operators import scoring
 from callhouse.queries import scores, scores_sql
 from callhouse.rules import STANDARD_RULES, Rules
-from callhouse.sources.dataset import RULE_TERMS, Dataset
-from callhouse.storage.warehouse import SILVER
-from callhouse.tuning.word_lists import score_with_word_lists
+from callhouse.sources.dataset import RULE_TERMS
+from callhouse.storage.warehouse import FACT, SILVER
+from callhouse.tuning import hits, word_lists
 from tests.awkward_tables import TERMS
-from tests.support import assert_same_rows, call, evaluate, frame, run_sql, tuples, write_dataset
+from tests.support import (
+    assert_same_rows,
+    call,
+    evaluate,
+    frame,
+    plan_of,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 
 
 def score(spark, texts, *columns, rules=STANDARD_RULES) -> dict:
@@ -50,12 +59,15 @@ def test_a_transcript_stuck_on_an_opening_is_scored_promptly(spark):
     cases = {
         "book " + "yes " * 100_000 + "go ahead": "go ahead",
         "sounds good " * 50_000: None,
+        "sounds  good " * 50_000: None,
+        "proceed " + "that's\t\u2003great" * 50_000 + "sounds \n good, do it": "sounds \n good, do it",
+        "yes" * 100_000 + " " * 100_000 + "\nyesbook": "yesbook",
         "sounds good sounds\ngood, proceed": "sounds\ngood, proceed",
         "yes yes\nyes book": "yes book",
     }
     started = time.monotonic()
     assert score(spark, cases, "conversion_phrase") == cases
-    assert time.monotonic() - started < 60
+    assert time.monotonic() - started < 20
 
 
 def test_confidence_counts_code_points(spark):
@@ -133,6 +145,8 @@ def test_rules_can_be_changed_from_json(spark):
         ["(ab?|c) (a|ab).*(b c|cc)"],
         ["a a.*b"],
         ["(a|a b).*c"],
+        ["(abc|b).*c", "a.*b.*a", "ca"],
+        ["a.*b|c"],
     ],
 )
 def test_the_look_arounds_never_change_a_match(spark, patterns):
@@ -170,7 +184,30 @@ def test_word_salad_is_scored_like_the_sql(spark, word_salad_dir, name):
     assert_same_rows(getattr(scores, name)(spark, word_salad_dir), expected)
 
 
-def test_long_word_lists_are_joined_with_the_same_result(spark, word_salad_dir, like_a_cluster):
-    data = Dataset(spark, word_salad_dir)
-    joined = score_with_word_lists(data.read(SILVER), data.read(RULE_TERMS), compiled_terms=3)
-    assert_same_rows(joined, run_sql(word_salad_dir, scores_sql.CUSTOM_RULE_SCORING))
+@pytest.mark.parametrize("count", [3, 13, 50])
+def test_any_number_of_word_lists_takes_one_scan(spark, capsys, monkeypatch, count):
+    kinds = {"conversion": "deal {}!", "positive": "up{}", "negative": "down{}", "negation": "no{}"}
+    terms = [
+        {"term_id": 0, "rule_set": f"{number:02}", "term_kind": kind, "term": term.format(number)}
+        for number in range(count)
+        for kind, term in kinds.items()
+    ]
+    calls = frame(spark, SILVER, [call("C", "UP0 up0 down0, no1 so up1 no2 x y up2. Ideal 1!")])
+    scored = word_lists.score_with_word_lists(calls, frame(spark, RULE_TERMS, terms))
+    assert [row[2:] for row in sorted(tuples(scored))] == [
+        (False, 2, 1, "positive"),
+        (True, 0, 1, "negative"),
+        (False, 1, 0, "positive"),
+        *[(False, 0, 0, "neutral")] * (count - 3),
+    ]
+    assert not re.search("Exchange|Join|explode", plan_of(scored, capsys))
+
+    monkeypatch.setattr(word_lists, "MAX_LISTS", count - 1)
+    with pytest.raises(ValueError, match="at most"):
+        word_lists.score_with_word_lists(calls, frame(spark, RULE_TERMS, terms))
+
+
+def test_a_keyword_listed_with_capitals_counts_for_its_own_side(spark):
+    calls, rules = frame(spark, SILVER, [call("C", "great")]), Rules(positive_words=("Great",))
+    effects = hits.keyword_effects(calls, frame(spark, FACT, []), rules)
+    assert tuples(effects.select("keyword", "counts_as")) == [("great", "positive")]

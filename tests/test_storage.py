@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from callhouse import schemas
 from callhouse.storage import scratch
 from callhouse.storage.folders import Folder
-from callhouse.storage.table import ConcurrentWriteError, Table
+from callhouse.storage.table import Table
+from callhouse.storage.versions import ConcurrentWriteError, latest_version, publish_version
 from callhouse.storage.warehouse import FACT, TABLES
 from tests.support import fact_row, frame
 
@@ -81,16 +82,35 @@ def test_increments_end_where_the_table_is_replaced(spark, open_table):
     assert table.since(table.version).count == 0
 
 
-def test_small_appends_are_merged_but_recent_ones_stay_apart(spark, open_table, monkeypatch):
-    monkeypatch.setattr("callhouse.storage.table.RECENT_PARTS", 2)
-    for number in range(6):
-        open_table().append(spark.range(number, number + 1), batch=number)
+def test_compacting_merges_only_the_small_appends(spark, open_table, monkeypatch):
+    monkeypatch.setattr("callhouse.storage.table.SMALL_PART_ROWS", 3)
+    for number, rows in enumerate([(0, 3), (3, 4), (4, 5), (5, 6)]):
+        open_table().append(spark.range(*rows), batch=number)
+    large, *_ = open_table().folders
+    open_table().compact()
 
     table = open_table()
-    assert (ids(table.read()), table.count(), len(table.folders)) == (list(range(6)), 6, 4)
-    assert ids(table.since(3).rows) == [3, 4, 5]
-    assert table.since(2).is_whole_table
-    assert table.mark("batch") == 5
+    assert (ids(table.read()), table.count(), len(table.folders)) == (list(range(6)), 6, 2)
+    assert large in table.folders and table.since(4).is_whole_table
+    assert table.mark("batch") == 3
+
+
+def test_taking_rows_out_rewrites_only_the_folders_that_hold_some(spark, open_table):
+    for rows in (spark.range(3), spark.range(3, 6)):
+        open_table().append(rows)
+    touched, untouched = open_table().folders
+    open_table().take_out(F.col("id") < 2)
+    assert ids(open_table().read()) == [2, 3, 4, 5]
+    assert untouched in open_table().folders and touched not in open_table().folders
+
+
+def test_the_latest_version_is_found_by_a_few_probes_without_a_listing(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(1, 131):
+        publish_version(folder, number, {"n": number})
+        probed = Mock(spec=["has", "read_text"], wraps=folder)
+        assert latest_version(probed) == (number, {"n": number})
+        assert probed.has.call_count <= 2 * number.bit_length() + 1
 
 
 def test_adopted_files_are_never_touched(spark, open_table, tmp_path):

@@ -6,6 +6,7 @@ The hand-built calls and the broken file are made up for the tests.
 import os
 import random
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -21,16 +22,16 @@ from callhouse.operators import keys
 from callhouse.operators.marts import DAYS
 from callhouse.plans.gold import rescore_fact
 from callhouse.queries import streams, streams_sql
-from callhouse.sources.call_files import stream_call_files
 from callhouse.sources.dataset import CALL_FILES, Dataset
-from callhouse.storage.warehouse import AGENT_MART, BRONZE, FACT, FILE_QUARANTINE, SILVER
+from callhouse.storage.days import DayTables
+from callhouse.storage.warehouse import AGENT_MART, BRONZE, FACT, FILE_QUARANTINE, RUN_LOG, SILVER
 from callhouse.streaming import boards, delays, loads, sessions, streaks
-from callhouse.streaming.changelog import change_log
 from callhouse.streaming.monitors import update_monitor
 from callhouse.streaming.runs import replay, stream_folder
 from tests.support import (
     assert_same_rows,
     at,
+    call,
     call_file,
     document,
     fact_row,
@@ -143,7 +144,7 @@ def test_a_late_call_withdraws_the_alert_it_breaks(spark, tmp_path):
             fact_row(f"C{m}", call_timestamp=at(minutes=m), sentiment_score=mood) for m in minutes
         ]
         stream = deliver(frame(spark, FACT, rows), tmp_path / "landing")
-        # The first attempt gets as far as the ledger, but not to the alerts.
+        # The first attempt writes its rows, but doesn't get to commit them.
         with failing_commits("alerts"), suppress(StreamingQueryException):
             streaks.keep_streak_alerts(stream, folder).awaitTermination()
         streaks.keep_streak_alerts(stream, folder).awaitTermination()
@@ -152,8 +153,56 @@ def test_a_late_call_withdraws_the_alert_it_breaks(spark, tmp_path):
     assert arrive("negative", 1, 2, 3, 4) == [("C1", 4)]
     assert arrive("positive", 2.5) == []
     assert arrive("negative", 0) == [("C0", 3)]
-    entries = change_log(spark, folder, streaks.STREAKS).read().select("first_call_id", "weight")
-    assert sorted(tuples(entries)) == [("C0", 1), ("C1", -1), ("C1", 1)]
+
+
+@pytest.mark.parametrize("name", list(ANY_ORDER)[3:])
+def test_results_reach_across_days_but_a_batch_reads_only_its_own(spark, tmp_path, name):
+    dice, tables = random.Random(4), {SILVER: [], FACT: []}
+    for number in range(400):
+        time = at(days=dice.randrange(30), hours=12, seconds=dice.choice([-1_800, -30, 0, 30, 9_000]))
+        changes = {"agent_name": f"A{number % 9}", "call_timestamp": time, "created_at": time}
+        tables[SILVER].append(call(f"C{number}", **changes))
+        changes["sentiment_score"] = dice.choice(["negative"] * 3 + ["neutral"])
+        changes["created_at"] += timedelta(seconds=dice.choice([-1, 0, 60, 61]))
+        tables[FACT].append(fact_row(f"C{number}", **changes))
+
+    table_names, keep, read = ANY_ORDER[name]
+    folder, plain_read, rows_read = str(tmp_path / "result"), DayTables.read, []
+
+    def counting_read(state, *arguments):
+        rows_read.append(plain_read(state, *arguments).count())
+        return plain_read(state, *arguments)
+
+    for some in (slice(1, None), slice(1)):
+        inputs = [deliver(frame(spark, t, tables[t][some]), tmp_path / t) for t in table_names]
+        with patch.object(DayTables, "read", counting_read):
+            keep(*inputs, folder).awaitTermination()
+    assert 0 < sum(rows_read) < 50
+    expected = run_sql(write_dataset(tmp_path, tables), getattr(streams_sql, name))
+    assert_same_rows(read(spark, folder), expected)
+
+
+@pytest.mark.parametrize(("packed", "size"), [(False, 1), (False, 2), (False, None), (True, 1)])
+def test_files_of_equal_time_have_one_winner_however_they_are_cut(warehouse, tmp_path, packed, size):
+    files = [call_file(f"{name}.json", document(agent_name=name)) for name in "dab"]
+    if packed:
+        rows = deliver(frame(warehouse.spark, CALL_FILES, files).repartition(3), tmp_path / "in")
+        loads.load_file_stream(rows, warehouse, files_per_run=size).awaitTermination()
+    else:
+        for path in Path(write_files(tmp_path / "in", files)).rglob("*.json"):
+            os.utime(path, (1, 1))
+        loads.load_folder_stream(f"{tmp_path}/in", warehouse, files_per_run=size).awaitTermination()
+    assert tuples(warehouse.read(SILVER).select("agent_name")) == [("A",)]
+    assert warehouse.table(RUN_LOG).count() == -(-3 // (size or 3))
+
+
+def test_streams_read_a_warehouse_in_place_and_leave_the_session_alone(spark, warehouse):
+    settings = spark.conf.getAll
+    for call_id in "AB":
+        warehouse.table(FACT).append(frame(spark, FACT, [fact_row(call_id)]))
+    windows = streams.stream_wallboard_windows(spark, warehouse.root)
+    assert tuples(windows.select("total_calls")) == [(2,)] * 4
+    assert spark.conf.getAll == settings
 
 
 def test_a_folder_stream_takes_old_files_and_ignores_late_repeats(spark, warehouse, tmp_path):
@@ -161,20 +210,22 @@ def test_a_folder_stream_takes_old_files_and_ignores_late_repeats(spark, warehou
         write_files(tmp_path, [call_file(name, payload)])
         os.utime(tmp_path / "bronze" / name, (at(days=day).timestamp(),) * 2)
 
+    loads.load_folder_stream(str(tmp_path), warehouse).awaitTermination()
     land("z.json", document("C1", agent_name="first"), day=100)
     land("a.json", document("C1", agent_name="second"), day=101)
     land("cut.json", b"{", day=102)
-    files = stream_call_files(spark, str(tmp_path), files_per_run=2)
-    loads.load_file_stream(files, warehouse).awaitTermination()
+    loads.load_folder_stream(str(tmp_path), warehouse, files_per_run=2).awaitTermination()
 
     land("from the archive.json", document("C2", agent_name="first"), day=0)
     land("again.json", document("C1", agent_name="third"), day=500)
-    running = loads.load_file_stream(files, warehouse, every="1 second")
-    running.processAllAvailable()
+    running = loads.load_folder_stream(str(tmp_path), warehouse, every="1 second")
+    while len(running.recentProgress) < 2:
+        running.awaitTermination(1)
     running.stop()
 
     assert tuples(warehouse.read(AGENT_MART).select("agent_name", "total_calls")) == [("First", 2)]
     assert tuples(warehouse.read(FILE_QUARANTINE).select("reason")) == [("bad_json",)]
+    assert tuples(warehouse.read(RUN_LOG).agg(F.sum("files_listed"))) == [(5,)]
 
 
 def test_a_monitor_sees_each_committed_row_once(spark, warehouse):
