@@ -76,11 +76,10 @@ def _load(spark: SparkSession, args: Arguments) -> dict:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load only the newly landed files, until none are left or at an interval."""
-    settings = Warehouse(spark, args.warehouse), args.every, args.rules, args.prefix, args.batch_size
-    if args.packed:
-        load_file_stream(stream_folder(spark, args.source, CALL_FILES), *settings).awaitTermination()
-    else:
-        load_folder_stream(args.source, *settings).awaitTermination()
+    source = stream_folder(spark, args.source, CALL_FILES) if args.packed else args.source
+    load = load_file_stream if args.packed else load_folder_stream
+    warehouse = Warehouse(spark, args.warehouse)
+    load(source, warehouse, args.every, args.rules, args.prefix, args.batch_size).awaitTermination()
 
 
 def _restore(spark: SparkSession, args: Arguments) -> dict:

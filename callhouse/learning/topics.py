@@ -63,11 +63,12 @@ def assign_topics(calls: DataFrame, max_topics: int = 24) -> DataFrame:
     if not (size := vocabulary.count()):
         return calls.select("call_id", F.lit(NO_TOPIC).alias("topic"))
 
-    spoken = F.explode(tokens(F.col("scored_text"))).alias("word")
-    on_subject = join_per_key(with_scored_text(calls).select("call_id", spoken), vocabulary, "word", size)
-    words = on_subject.groupBy("call_id").agg(F.collect_list("word").alias("words"))
+    word = F.explode(tokens(F.col("scored_text"))).alias("word")
+    spoken = with_scored_text(calls).select("call_id", word)
+    on_subject = join_per_key(spoken, vocabulary, "word", size).groupBy("call_id")
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashing.transform(words))
+    counted = hashing.transform(on_subject.agg(F.collect_list("word").alias("words")))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     vectors = checkpointed(vectors.drop("counts").sortWithinPartitions("call_id"))
 
     clusters = k_means(vectors, max_topics, iterations=8)

@@ -88,7 +88,8 @@ def first_of_new_keys(
     new = checkpointed(without_keys_of(firsts, stored, [key], batch_rows))
     if not (count := new.count()):
         return None
-    winners = batch.withColumn("_place", place).join(broadcast_if_small(new, count), [key, "_place"])
+    placed = batch.withColumn("_place", place)
+    winners = placed.join(broadcast_if_small(new, count), [key, "_place"])
     repeated = first_per_key(winners.where("_rows > 1"), [key], order)
     return winners.where("_rows = 1").unionByName(repeated).select(*batch.columns)
 

@@ -4,7 +4,6 @@ Exports are plain folders that any reader can open. Each is written whole as a d
 the place of the one before.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,12 +67,12 @@ def export_dashboard(
         "duration_vs_upsell": lambda: durations.duration_vs_upsell(fact),
     }
 
-    def write(path: str, build: Callable[[], DataFrame]) -> None:
-        build().write.parquet(path)
+    def write(draft: str, name: str) -> None:
+        datasets[name]().write.parquet(f"{draft}/{name}")
 
     target = Folder(spark, folder)
     with target.replacing(datasets) as draft:
-        in_parallel(spark, *(partial(write, f"{draft}/{n}", build) for n, build in datasets.items()))
+        in_parallel(spark, *(partial(write, draft, name) for name in datasets))
     return {name: f"{target.uri}/{name}" for name in datasets}
 
 
@@ -104,9 +103,10 @@ def load_export(folder: str, warehouse: Warehouse) -> dict[str, int]:
     quarantine alone. It is known by its digest, so exporting or loading again changes nothing.
     """
     lines = warehouse.spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    landed = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     documents = lines.where(F.col("value").rlike(r"\S")).select(
         F.concat(F.lit("export/"), F.sha2("value", 256)).alias("object_key"),
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("modified_at"),
+        landed.alias("modified_at"),
         F.col("value").cast(schemas.BYTES).alias("payload"),
     )
     warehouse = warehouse.opened()

@@ -22,7 +22,7 @@ MODELS = {
 
 
 def train_models(calls: DataFrame, reviews: DataFrame, before: date, folder: str) -> None:
-    """Fit the models to the reviewed calls `before` a date. They replace earlier ones in `folder`."""
+    """Fit the models to the reviewed calls `before` a date. They replace those in `folder`."""
     spark = calls.sparkSession
     with Folder(spark, folder).replacing(MODELS) as draft:
         fits = (

@@ -52,7 +52,8 @@ def reprocess_quarantine(warehouse: Warehouse, rules: Rules = STANDARD_RULES) ->
 
 def _rechecked(quarantined: DataFrame) -> DataFrame:
     """The raw record of each file under the relaxed checks, with its `new_reason`."""
-    files = computed_once(quarantined, relaxed=without_byte_order_mark(F.col("payload"))).selectExpr(
+    recoded = computed_once(quarantined, relaxed=without_byte_order_mark(F.col("payload")))
+    files = recoded.selectExpr(
         "source_file AS object_key", "received_at AS modified_at", "relaxed AS payload"
     )
     return (

@@ -1,6 +1,7 @@
 """Move calls that are past their retention date from the warehouse to an archive."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ def archive_expired(warehouse: Warehouse, archive: Warehouse, cut_off: datetime)
             append_new(archive.table(name), expired[name], ["call_id"], count)
             return count
 
-        old_calls, old_scores = in_parallel(warehouse.spark, lambda: copy(SILVER), lambda: copy(FACT))
+        old_calls, old_scores = in_parallel(calls.spark, *(partial(copy, name) for name in expired))
         if old_calls or old_scores:
-            settled = settled_calls(warehouse.table(CALL_QUARANTINE), calls.read().where(~is_old), scores)
+            live_calls = calls.read().where(~is_old)
+            settled = settled_calls(warehouse.table(CALL_QUARANTINE), live_calls, scores)
             fact.replace(scores.where("NOT expired"), **settled)
     if old_calls:
         calls.take_out(is_old)

@@ -94,7 +94,8 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     files, is_loaded = recovery.reprocess_quarantine(warehouse), F.col("outcome") == "loaded"
     shown = ("is_conversion", "upsell_amount", "sentiment_score")
     scores = fact_rows(score_calls(files.where(is_loaded))).select("call_id", *shown)
-    return stack(files.where(is_loaded).join(scores, "call_id", "left"), files.where(~is_loaded)).select(
+    scored = files.where(is_loaded).join(scores, "call_id", "left")
+    return stack(scored, files.where(~is_loaded)).select(
         *("source_file", "old_reason", "new_reason", "outcome"),
         *("call_id", "agent_name", "call_timestamp", "transcript_text", *shown),
     )

@@ -57,8 +57,8 @@ CALL_JSON_EXPORT = """
            transcript_text
     FROM silver_call_records"""
 
-_EXPORTED_RECORDS = f"(SELECT *, NULL AS source_file, NULL AS received_at FROM ({CALL_JSON_EXPORT}))"
+_EXPORTED = f"(SELECT *, NULL AS source_file, NULL AS received_at FROM ({CALL_JSON_EXPORT}))"
 
 EXPORT_REPLAY_LOAD = f"""
     SELECT {sql.CALL_COLUMNS}
-    FROM ({sql.first_deliveries(sql.checked(_EXPORTED_RECORDS), "raw_id")})"""
+    FROM ({sql.first_deliveries(sql.checked(_EXPORTED), "raw_id")})"""

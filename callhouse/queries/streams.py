@@ -38,7 +38,8 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream of stored calls, and return the daily mart that this keeps."""
-    folder = _drained(boards.keep_daily_mart, _for_boards(spark, data_dir).stream(SILVER, spread=True))
+    calls = _for_boards(spark, data_dir).stream(SILVER, spread=True)
+    folder = _drained(boards.keep_daily_mart, calls)
     return boards.read_daily_mart(spark, folder).select(*DAYS.columns)
 
 

@@ -7,10 +7,20 @@ from callhouse import schemas
 from callhouse.functions.arithmetic import percent, quotient
 from callhouse.functions.sentiment import LABELS
 from callhouse.operators.frames import side_by_side
-from callhouse.operators.marts import AGENTS, SALES_MEASURES, sales_by
+from callhouse.operators.marts import (
+    AGENTS,
+    SALES_MEASURES,
+    SALES_TALLIES,
+    added_up,
+    sales_by,
+    share_of_calls,
+    tallies,
+    with_sales_measures,
+)
 from callhouse.operators.ordering import place_all, place_few
 from callhouse.reports.agents import top_performers
 from callhouse.sources.call_files import PREFIX, inventory
+from callhouse.storage.scratch import checkpointed
 
 NO_UPSELL = "No Upsell"
 
@@ -97,16 +107,25 @@ def silver_stats(calls: DataFrame) -> DataFrame:
 
 def status(files: DataFrame, calls: DataFrame, fact: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """One row over all three layers: files, stored calls, sales, sentiment and five best agents."""
-    label, share = F.col("sentiment_score"), F.col("percentage")
+    moods = [f"{label}_calls" for label in LABELS]
+    # The fact is read once: the totals and the ranking both follow from the agents' tallies.
+    by_agent = checkpointed(fact.groupBy("agent_name").agg(*tallies(*SALES_TALLIES, *moods)))
+    totals = with_sales_measures(by_agent.agg(*added_up(*SALES_TALLIES, *moods))).select(
+        F.coalesce("total_calls", F.lit(0)).alias("total_calls"),
+        "conversion_rate",
+        F.col("total_upsell_amount").alias("total_upsell_revenue"),
+        *(
+            F.when(F.col(mood) > 0, share_of_calls(mood)).alias(f"{label}_pct")
+            for label, mood in zip(LABELS, moods)
+        ),
+    )
     best = F.sort_array(F.collect_list(F.struct("place", "agent_name")))["agent_name"]
+    top_five = top_performers(AGENTS.with_measures(by_agent), count=5)
     return side_by_side(
         inventory(files, prefix),
         silver_stats(calls).drop("avg_transcript_length", "avg_call_duration_seconds"),
-        conversion_metrics(fact).select("total_calls", "conversion_rate", "total_upsell_revenue"),
-        sentiment_distribution(fact).agg(
-            *(F.max(F.when(label == name, share)).alias(f"{name}_pct") for name in LABELS)
-        ),
-        top_performers(AGENTS.of(fact), count=5).agg(F.array_join(best, " | ").alias("top_agents")),
+        totals,
+        top_five.agg(F.array_join(best, " | ").alias("top_agents")),
     )
 
 

@@ -57,11 +57,12 @@ def load_folder_stream(
     spark = warehouse.spark
 
     def load(_: DataFrame, __: int) -> None:
-        taken, keys = warehouse.table(TAKEN_FILES), folder_keys(spark, root, prefix)
+        tables, keys = warehouse.opened(), folder_keys(spark, root, prefix)
+        taken = tables.table(TAKEN_FILES)
         new = checkpointed(listed(keys, prefix=prefix).join(taken.read(), [*_ARRIVAL], "left_anti"))
         for run in () if new.isEmpty() else _runs(new, files_per_run):
             files = with_payloads(run, root)
-            run_load(files, warehouse, rules=rules, prefix=prefix, order=ARRIVAL_ORDER)
+            run_load(files, tables, rules=rules, prefix=prefix, order=ARRIVAL_ORDER)
             taken.append(run)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

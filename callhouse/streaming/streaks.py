@@ -76,7 +76,8 @@ def _revise(events: DataFrame, ledger: DataFrame, runs: DataFrame) -> dict[str,
 def _runs(calls: DataFrame) -> DataFrame:
     """The runs of negative calls that are streaks or lie at an edge of an agent's day."""
     negative = F.col("is_negative")
-    time, place = (F.when(negative, own) for own in (F.col("call_timestamp"), F.struct(*_CALL_ORDER)))
+    time = F.when(negative, F.col("call_timestamp"))
+    place = F.when(negative, F.struct(*_CALL_ORDER))
     runs = (
         running_total(calls, (~negative).cast("int"), "run", _CALL_ORDER, _AGENT_DAY)
         .groupBy(*_AGENT_DAY, "run")

@@ -276,6 +276,7 @@ def test_a_dashboard_export_replaces_the_one_before_unless_it_fails(
     monkeypatch.setattr(exports.durations, "boxplot", lambda fact: fact.select("no such column"))
     with pytest.raises(Exception, match="no such column"):
         export(sample_dir)
+    monkeypatch.undo()
 
     assert len(written) == 11
     for name in written:
@@ -303,7 +304,8 @@ def test_a_second_document_export_replaces_the_first(spark, tmp_path):
 
 
 def test_every_exported_call_is_inserted_rejected_or_repeated(spark, warehouse, tmp_path):
-    calls = [call("A", "second"), call(" A", "first\r\n\u2028🙂"), call("B", " "), call("C", agent_name="")]
+    calls = [call("A", "second"), call(" A", "first\r\n\u2028🙂"), call("B", " ")]
+    calls.append(call("C", agent_name=""))
     folder, reports_of_loads = tmp_path / "export", []
     for _ in range(2):
         exports.export_documents(frame(spark, SILVER, calls), str(folder))
@@ -313,7 +315,8 @@ def test_every_exported_call_is_inserted_rejected_or_repeated(spark, warehouse,
     assert reports_of_loads == [(6, 3, 2, 1), (6, 0, 2, 4)]
     assert column(warehouse, SILVER) == ["A", "C", "D"]
     assert "first 🙂" in column(warehouse, SILVER, "transcript_text")
-    assert column(warehouse, tables.FILE_QUARANTINE, "reason") == ["bad_encoding", "empty_transcript"]
+    reasons = column(warehouse, tables.FILE_QUARANTINE, "reason")
+    assert reasons == ["bad_encoding", "empty_transcript"]
 
 
 @pytest.mark.parametrize("breaks_at", [FACT, tables.FILE_QUARANTINE])
@@ -357,7 +360,8 @@ def test_quarantined_files_get_a_second_chance_once_despite_a_stop(spark, wareho
 
     before = contents(warehouse)
     run_load(files, warehouse)
-    assert {row.outcome for row in recovery.reprocess_quarantine(warehouse).collect()} == {"rejected"}
+    again = recovery.reprocess_quarantine(warehouse).collect()
+    assert {row.outcome for row in again} == {"rejected"}
     assert contents(warehouse) == before
 
 
@@ -367,7 +371,8 @@ def test_expired_calls_move_whole_and_once_despite_a_stop(spark, warehouse, tmp_
     store(warehouse, SILVER, [call("OLD", **old), call("UNSCORED", **old), call("NEW")])
     store(warehouse, FACT, [fact_row("OLD"), fact_row("NEW", **old), fact_row("ORPHAN", **old)])
     marts.refresh_marts(warehouse)
-    before, archive = contents(warehouse), Warehouse(spark, str(tmp_path / "archive"))
+    before = {table: bag(warehouse.read(table)) for table in (SILVER, FACT)}
+    archive = Warehouse(spark, str(tmp_path / "archive"))
 
     with failing_commits(breaks_at), pytest.raises(OSError):
         retention.archive_expired(warehouse, archive, at())

@@ -76,7 +76,7 @@ def test_a_small_backlog_is_fetched_without_shuffling_the_stored_calls(data, cap
     assert not shuffled_columns(plan_of(waiting, capsys))
 
 
-def test_a_large_load_picks_winners_without_moving_transcripts(data, warehouse, capsys, monkeypatch):
+def test_a_large_load_picks_winners_on_keys_alone(data, warehouse, capsys, monkeypatch):
     def noted(rows):
         plans.append(plan_of(rows, capsys))
         return checkpointed(rows)
@@ -86,9 +86,11 @@ def test_a_large_load_picks_winners_without_moving_transcripts(data, warehouse,
     monkeypatch.setattr(keys, "checkpointed", noted)
     assert intake.load_records(data.read(BRONZE), warehouse).inserted
     records = silver.with_clean_id(silver.valid_records(data.read(BRONZE)))
-    again = keys.first_of_new_keys(records, warehouse.read(SILVER), "call_id", ["source_file"], None)
+    stored = warehouse.read(SILVER)
+    again = keys.first_of_new_keys(records, stored, "call_id", silver.LISTING_ORDER, None)
     assert again is None and len(plans) == 2
-    assert all("call_id" in moved and "_text" not in moved for moved in map(shuffled_columns, plans))
+    for moved in map(shuffled_columns, plans):
+        assert "call_id" in moved and "_text" not in moved
 
 
 def test_a_large_stratum_is_cut_down_before_the_shuffle(plan_of_query):

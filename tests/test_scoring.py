@@ -60,13 +60,14 @@ def test_a_transcript_stuck_on_an_opening_is_scored_promptly(spark):
         "book " + "yes " * 100_000 + "go ahead": "go ahead",
         "sounds good " * 50_000: None,
         "sounds  good " * 50_000: None,
-        "proceed " + "that's\t\u2003great" * 50_000 + "sounds \n good, do it": "sounds \n good, do it",
+        "do it " + "that's\t\u2003great" * 50_000 + "sound \n good do it": "sound \n good do it",
         "yes" * 100_000 + " " * 100_000 + "\nyesbook": "yesbook",
         "sounds good sounds\ngood, proceed": "sounds\ngood, proceed",
         "yes yes\nyes book": "yes book",
     }
     started = time.monotonic()
-    assert score(spark, cases, "conversion_phrase") == cases
+    found = score(spark, cases, "conversion_phrase")
+    assert [found[text] for text in cases] == list(cases.values())
     assert time.monotonic() - started < 20
 
 

@@ -159,7 +159,8 @@ def test_a_late_call_withdraws_the_alert_it_breaks(spark, tmp_path):
 def test_results_reach_across_days_but_a_batch_reads_only_its_own(spark, tmp_path, name):
     dice, tables = random.Random(4), {SILVER: [], FACT: []}
     for number in range(400):
-        time = at(days=dice.randrange(30), hours=12, seconds=dice.choice([-1_800, -30, 0, 30, 9_000]))
+        from_midnight = dice.choice([-1_800, -30, 0, 30, 9_000])
+        time = at(days=dice.randrange(30), hours=12, seconds=from_midnight)
         changes = {"agent_name": f"A{number % 9}", "call_timestamp": time, "created_at": time}
         tables[SILVER].append(call(f"C{number}", **changes))
         changes["sentiment_score"] = dice.choice(["negative"] * 3 + ["neutral"])
@@ -183,7 +184,7 @@ def test_results_reach_across_days_but_a_batch_reads_only_its_own(spark, tmp_pat
 
 
 @pytest.mark.parametrize(("packed", "size"), [(False, 1), (False, 2), (False, None), (True, 1)])
-def test_files_of_equal_time_have_one_winner_however_they_are_cut(warehouse, tmp_path, packed, size):
+def test_files_of_equal_time_have_one_winner_in_any_cut(warehouse, tmp_path, packed, size):
     files = [call_file(f"{name}.json", document(agent_name=name)) for name in "dab"]
     if packed:
         rows = deliver(frame(warehouse.spark, CALL_FILES, files).repartition(3), tmp_path / "in")
