@@ -29,9 +29,10 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Ordered rules that reject documents like those whose `quality` in `labels` is 0.
 
-    At most `sample_size` labelled documents, chosen by a hash of `doc_id`, are measured and
-    learned from; only their ids are broadcast. Null ids and labels are ignored, repeated rows count
-    once, and a document with both labels counts as good. Without examples of both there is no rule.
+    At most `sample_size` labelled documents, chosen by a hash of `doc_id`, are measured; only their
+    ids are broadcast. Those that pass the base rules are learned from, since only such documents
+    are left to the list. Null ids and labels are ignored, repeated rows count once, and a document
+    with both labels counts as good. Without examples of both labels there is no rule.
     """
     labelled = (
         labels.where(F.col("quality").isNotNull())
@@ -43,7 +44,8 @@ def learn_quality_rules(
     chosen = F.broadcast(labelled.orderBy(*as_if_random).limit(sample_size))
     measured = _with_counts(docs.select("doc_id", "text").join(chosen, "doc_id"))
     sample = (
-        measured.select("doc_id", "bad", *(ratio.alias(name) for name, ratio in _ratios().items()))
+        measured.where(~_fails_base_rules())
+        .select("doc_id", "bad", *(ratio.alias(name) for name, ratio in _ratios().items()))
         .distinct()
         .orderBy(*as_if_random, *RATIOS)
         .limit(sample_size)
@@ -60,18 +62,22 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     of its words lie in repeated windows. `rejected_by` is the first of `rules` that holds, or null.
     A document is kept if neither objects. Each row is judged alone, so repeated rows fare alike.
     """
-    words = F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    objections = {"base_failed": _fails_base_rules(), "rejected_by": first_match(rules, _ratios())}
     return (
         _with_counts(docs)
-        .withColumns({"base_failed": base_failed, "rejected_by": first_match(rules, _ratios())})
+        .withColumns(objections)
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
     )
 
 
 def _with_counts(docs: DataFrame) -> DataFrame:
-    counts = text_statistics("text")
-    return docs.withColumns({name: counts[name] for name in COUNTS})
+    """The counts come from a generator, so that no later filter has a text measured again."""
+    return docs.drop(*COUNTS).select("*", F.inline(F.array(text_statistics("text"))))
+
+
+def _fails_base_rules() -> Column:
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
 def _ratios() -> dict[str, Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callhouse.llm import queries, queries_sql
 from callhouse.llm.decision_lists import first_match, learn_rules
 from callhouse.llm.quality import judge_quality, learn_quality_rules
+from callhouse.llm.tables import read_table
 from callhouse.llm.text_statistics import COUNTS
 from tests.llm.support import (
     LABELS,
@@ -31,9 +32,10 @@ def plain_counts(text: str) -> dict:
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
+    covered = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
     return {
         "n_words": len(words),
-        "n_repeat_words": len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(8)}),
+        "n_repeat_words": len(covered),
         "n_echo_words": sum(a == b for a, b in zip(words, words[1:])),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
@@ -47,7 +49,7 @@ def plain_counts(text: str) -> dict:
 
 def test_counts_equal_plain_counting(spark, capsys):
     dice = random.Random(2)
-    parts = [*["a ", "b "] * 20, "\n", "\n", "\r\n", "\x0b", "\x1c", "\xa0", "É", "#", "7", "🙂", "\0"]
+    parts = [*["a ", "b "] * 20, "\r\n", *"\n\n\x0b\x1c\xa0É#7🙂\0"]
     texts = ODD_TEXTS + ["".join(dice.choices(parts, k=dice.randrange(80))) for _ in range(2_000)]
     judged = judge_quality(with_clashes(documents(spark, texts), "n_words kept letter_share"), [])
     found = [{name: row[name] for name in COUNTS} for row in records(judged)]
@@ -102,16 +104,17 @@ def test_rules_are_learned_through_null_and_repeated_rows(spark):
 
 
 def test_held_out_labels_agree_with_the_verdicts(spark, data_root):
-    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
     rows = records(judged.where("NOT base_failed").select("quality", "kept"))
-    for quality in (0, 1):
-        assert np.mean([row["kept"] == quality for row in rows if row["quality"] == quality]) >= 0.99
+    assert all(row["kept"] for row in rows if row["quality"] == 1)
+    assert np.mean([row["kept"] for row in rows if row["quality"] == 0]) <= 0.01
 
 
 def test_the_sample_has_the_statistics_of_the_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
         expected = connection.sql(queries_sql.BASE_STATISTICS).to_arrow_table()
-    assert_same_rows(queries.quality_verdicts(spark, sample_dir).select(expected.column_names), expected)
+    found = queries.quality_verdicts(spark, sample_dir)
+    assert_same_rows(found.select(expected.column_names), expected)
