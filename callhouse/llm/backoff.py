@@ -46,11 +46,12 @@ BACKOFF = 0.4
 BLOCK_BYTES = 6 * 2**20
 # With ten trillion distinct n-grams, one in 7,000 shares its key with another.
 KEY_BITS = 56
+FOUND_COLUMNS = "block long, shard long, counts binary"
 SCORE_COLUMNS = "n_words long, n_backoffs long, n_unknown long, log10_score double"
 
 
 class CountTable(NamedTuple):
-    """The counts of all n-grams up to `order` words, as one row for each of `shards` hash ranges."""
+    """The counts of all n-grams up to `order` words, in one row per shard, a range of hashes."""
 
     rows: DataFrame
     order: int
@@ -64,12 +65,14 @@ def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES
     return CountTable(rows.applyInArrow(_shard_counts, f"shard long, {RUN_COLUMNS}"), order, shards)
 
 
-def score_documents(docs: DataFrame, counts: CountTable, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, counts: CountTable, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Score documents by another corpus's counts. The result is as for `score_corpus`."""
     blocks, _ = _blocks(docs, block_bytes)
     ngrams = _exploded(blocks, counts.order, counts.shards).groupBy("shard")
     joined = ngrams.cogroup(counts.rows.groupBy("shard"))
-    found = joined.applyInArrow(_join_counts, "block long, shard long, counts binary")
+    found = joined.applyInArrow(_join_counts, FOUND_COLUMNS)
     return _summed(blocks, found, counts.order, leave_out=False)
 
 
@@ -88,7 +91,7 @@ def score_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES
     found = (
         _exploded(blocks, order, shards)
         .groupBy("shard")
-        .applyInArrow(lambda runs: _join_counts(runs, runs), "block long, shard long, counts binary")
+        .applyInArrow(lambda runs: _join_counts(runs, runs), FOUND_COLUMNS)
     )
     return _summed(blocks, found, order, leave_out=True)
 
@@ -148,7 +151,8 @@ def _totals(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _shard_counts(runs: pa.Table) -> pa.Table:
     keys, totals = _totals(runs)
-    return pa.table({"shard": runs["shard"][:1]} | pack_runs(keys, totals, np.array([0, len(keys)])))
+    one_run = pack_runs(keys, totals, np.array([0, len(keys)]))
+    return pa.table({"shard": runs["shard"][:1]} | one_run)
 
 
 def _looked_up(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from callhouse.llm.texts import (
-    GOLDEN,
     map_texts,
     mixed,
     owned,
@@ -84,7 +83,8 @@ def shingle_bag(text: Column | str, width: int) -> Column:
         bags = shingle_bags(texts, width)
         fields = {"shingle": bags.name.view(np.int64), "weight": bags.weight}
         elements = pa.StructArray.from_arrays(fields.values(), list(fields))
-        return pa.ListArray.from_arrays(np.searchsorted(bags.owner, range(bags.count + 1)), elements)
+        bounds = np.searchsorted(bags.owner, np.arange(bags.count + 1))
+        return pa.ListArray.from_arrays(bounds, elements)
 
     return map_texts(text, per_chunk, "array<struct<shingle long, weight long>>")
 

@@ -49,10 +49,10 @@ class BlockRules:
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add the `text` of each page's `html`, and its code points as `n_chars`. No shuffle.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers' comments
-    are left out. Character references are decoded, white space becomes single spaces, and blocks
-    are joined by a space. The text is empty if the html is null or has no good block. Each row is
-    read alone and whole, so repeated rows fare alike.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers'
+    comments are left out. Character references are decoded, white space becomes single spaces, and
+    blocks are joined by a space. The text is empty if the html is null or has no good block. Each
+    row is read alone and whole, so repeated rows fare alike.
     """
 
     def per_chunk(htmls: pa.Array) -> pa.Array:

@@ -107,7 +107,9 @@ def _logistic_in_place(values: np.ndarray) -> None:
     values *= 0.5
 
 
-def _probabilities(network: Network, windows: np.ndarray, runs: list[Iterable[_Step]]) -> np.ndarray:
+def _probabilities(
+    network: Network, windows: np.ndarray, runs: list[Iterable[_Step]]
+) -> np.ndarray:
     scores = np.tile(network.bias, (len(windows), 1, windows.shape[1]))
     for outputs, order, run in zip(network.outputs, DIRECTIONS, runs):
         for at_step, step in zip(scores[order], run):

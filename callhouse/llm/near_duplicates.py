@@ -86,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     count = affected.count()
     whole = docs.select("doc_id", F.struct("*").alias("row"))
     kept = whole.join(broadcast_if_small(affected, count), "doc_id", "left_anti")
-    if not affected.where(stays).isEmpty():
-        repeats = whole.join(broadcast_if_small(affected.where(stays), count), "doc_id", "left_semi")
+    if not (repeated := affected.where(stays)).isEmpty():
+        repeats = whole.join(broadcast_if_small(repeated, count), "doc_id", "left_semi")
         kept = kept.union(first_per_key(repeats, ["doc_id"], ["row.text"]))
     return kept.select("row.*")
 
@@ -109,8 +109,12 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _parts(similarity: Similarity, among: Column | None = None) -> Column:
-    """Aggregate: into how many tiles some nodes must be dealt to keep both limits on average."""
-    load = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_nodes))
+    """Aggregate: into how many tiles some nodes must be dealt to keep both limits on average.
+
+    Two texts always fit into a tile, however long they are.
+    """
+    load = F.least(F.col("size") / similarity.tile_shingles, F.lit(0.5))
+    load = F.greatest(load, F.lit(1 / similarity.tile_nodes))
     return F.ceil(F.sum(load if among is None else F.when(among, load).otherwise(0)))
 
 
@@ -159,9 +163,8 @@ def _unsettled(labelled: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def _tiles_between_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which any two nodes of a crowd meet, unless both are of its largest class."""
     classes = members.groupBy("leader", "root").count()
-    cores = stored(
-        classes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("core")), "cores"
-    )
+    largest = F.max(F.struct("count", "root"))["root"]
+    cores = stored(classes.groupBy("leader").agg(largest.alias("core")), "cores")
     crowds = cores.count()
     members = join_per_key(members, cores, "leader", crowds)
     outside = F.col("root") != F.col("core")
@@ -187,8 +190,8 @@ def _verified_links(tiled: DataFrame, texts: DataFrame, similarity: Similarity)
         bags = shingle_bags(tile["text"].combine_chunks(), width)
         overlap, sizes = _overlaps(bags), bags.sizes()
         least = _least_connected(overlap / (sizes + sizes[:, None] - overlap) >= threshold)
-        linked = np.flatnonzero(least != np.arange(len(tile)))
-        return pa.table({"node": tile["node"].take(linked), "root": tile["node"].take(least[linked])})
+        nodes, linked = tile["node"], np.flatnonzero(least != np.arange(len(tile)))
+        return pa.table({"node": nodes.take(linked), "root": nodes.take(least[linked])})
 
     id_type = texts.schema["node"].dataType.simpleString()
     rows = tiled.select("leader", "tile", "node").join(texts.hint("merge"), "node")

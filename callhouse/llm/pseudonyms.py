@@ -137,7 +137,7 @@ def _date(value: Column, secret: Column) -> Column:
 
 
 def _phone(value: Column, secret: Column) -> Column:
-    """Numbers have 8 to 15 digits. A country code stays if it is set apart, else its first digit."""
+    """Valid with 8 to 15 digits. A country code stays if it is set apart, else its first digit."""
     number = _bare(value)
     country = F.regexp_extract(value, r"^\+(1|[0-9]{1,3}(?=[ .(-])|[0-9])", 1)
     new = F.concat(country, scrambled(F.substr(number, F.length(country) + 1), secret))
@@ -166,7 +166,8 @@ def _whole_number(pattern: str, joiners: str = ".-") -> str:
 # Every repetition is bounded or can't fail, so that a scan is linear in the text.
 KINDS = {
     "email": Kind(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}" + WORD_END,
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+        + WORD_END,
         _email,
     ),
     "credential": Kind(

@@ -1,7 +1,7 @@
 """Each operator with its standard settings, as a function of `(spark, data_dir)`.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id,
-quality) and `pages.parquet` (page_id, url, html). Every query covers its whole table.
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet`
+(doc_id, quality) and `pages.parquet` (page_id, url, html). Every query covers its whole table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms in place of personal data, and a list of them."""
     docs = read_table(spark, data_dir, "documents", spread=True)
-    return pseudonymize(docs, session_key(spark)).select("doc_id", "text", "n_replaced", "pseudonyms")
+    hidden = pseudonymize(docs, session_key(spark))
+    return hidden.select("doc_id", "text", "n_replaced", "pseudonyms")
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ to a probability. All of this is DataFrame operations.
 
 from collections.abc import Sequence
 from math import log
+from statistics import fmean
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -35,8 +36,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add each `url`'s `host` and `path`, and the longest fitting `rule` with its `verdict`.
 
     The host runs from the first `://` to `/`, `?`, `#` or the end, with A-Z in lower case; the path
-    from there to `?`, `#` or the end. Both are empty for a null URL or one without `://`. Of equally
-    long rules the first wins. Without a fitting rule, `rule` and `verdict` are null.
+    from there to `?`, `#` or the end. Both are empty for a null URL or one without `://`. Of
+    equally long rules the first wins. Without a fitting rule, `rule` and `verdict` are null.
     """
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     raw_host, raw_path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
@@ -45,8 +46,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         chosen = F.lit(None).cast("string")
         ranked = sorted(zip(rules, values), key=lambda pair: -len(pair[0].host + pair[0].path))
         for rule, value in reversed(ranked):
-            fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-            chosen = F.when(fits, value).otherwise(chosen)
+            on_host = (host == rule.host) | host.endswith(f".{rule.host}")
+            chosen = F.when(on_host & path.startswith(rule.path), value).otherwise(chosen)
         return chosen
 
     return pages.withColumns(
@@ -78,7 +79,8 @@ def filter_urls(
     urls = ruled.select(
         key.alias("key"), _spelling("url").alias("url"), "verdict", held_out.alias("held_out")
     )
-    ratios = stored(_log_ratios(stored(urls.distinct(), "urls"), max_order, min_context_count), "urls")
+    urls = stored(urls.distinct(), "urls")
+    ratios = stored(_log_ratios(urls, max_order, min_context_count), "ratios")
     scores = ratios.select("key", "log_ratio", _calibrated(ratios).alias("probability"))
 
     whole = ruled.drop("log_ratio", "block_probability")
@@ -119,7 +121,8 @@ def _gram_ratios(grams: DataFrame, max_order: int, min_context_count: int) -> Da
     The order varies: a model only uses contexts that it has seen `min_context_count` times.
     """
     lengths = F.sequence(F.lit(1), F.lit(max_order + 1))
-    endings = grams.withColumn("ending", F.explode(F.transform(lengths, lambda n: F.right("gram", n))))
+    each_ending = F.transform(lengths, lambda length: F.right("gram", length))
+    endings = grams.withColumn("ending", F.explode(each_ending))
     events = endings.groupBy("ending").agg(*(F.sum(v).alias(v) for v in VERDICTS))
     # A context has at most one row for each character of the alphabet.
     context = Window.partitionBy(F.left("ending", F.length("ending") - 1))
@@ -166,7 +169,7 @@ def _calibrated(ratios: DataFrame) -> Column:
         return F.lit(None).cast("double")
     good, bad, log_odds = by_verdict[ALLOW], by_verdict[BLOCK], F.col("log_ratio")
     if min(good.tried, bad.tried) > 1 and bad.mean > good.mean:
-        variance = (good.tried * good.variance + bad.tried * bad.variance) / (good.tried + bad.tried)
+        variance = fmean([good.variance, bad.variance], weights=[good.tried, bad.tried])
         slope = (bad.mean - good.mean) / max(variance, 1e-6)
         log_odds = slope * (log_odds - (good.mean + bad.mean) / 2) + log(bad.tried / good.tried)
     return F.round(1 / (1 + F.exp(-log_odds)), 6)

@@ -28,7 +28,9 @@ ODD_TEXTS = [None, "", " \t\n", "x", "🙂 日本語\xa0é\x00", "z" * 70_000, p
 
 
 def table(spark, schema: pa.Schema, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    """Rows given as tuples of their first columns; the other columns are null."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def documents(spark, texts):

@@ -68,7 +68,7 @@ def test_blocks_are_kept_or_dropped(name):
 
 def test_odd_pages(spark):
     long, deep = f"<p>{FIRST}</p><p>🙂</p>" * 5_000, "<div><b>" * 20_000 + FIRST
-    rows = [(0, None, None), (1, "u", ""), (2, "u", long), (3, "u", deep), (3, "u", deep), (None, "u", "<")]
+    rows = [(0, None, None), (1, "u", ""), (2, "u", long), *[(3, "u", deep)] * 2, (None, "u", "<")]
     pages = with_clashes(table(spark, PAGES, rows), "text n_chars other")
     texts = ["", "", " ".join([FIRST, "🙂"] * 5_000), FIRST, FIRST, "<"]
     found = records(extract_main_text(pages))

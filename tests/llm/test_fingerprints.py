@@ -45,7 +45,7 @@ def test_a_passage_keeps_its_inner_phrases_at_any_offset(spark):
     found = values(documents(spark, texts).withColumn("found", phrases("text")), "found")
 
     def inner(spans: list[dict], shift: int) -> set:
-        moved = {(span["level"], span["start"] - shift, span["length"], span["name"]) for span in spans}
+        moved = {(s["level"], s["start"] - shift, s["length"], s["name"]) for s in spans}
         return {span for span in moved if span[0] <= 3 and 400 < span[1] < len(passage) - 400}
 
     assert len(inner(found[0], 0)) > 200
@@ -73,7 +73,7 @@ def test_a_fingerprint_depends_on_all_of_its_text_and_nothing_else(spark):
 
 def test_likeness_estimates_the_overlap_of_phrase_names(spark):
     text = prose(2_000, 4)
-    others = [text[: len(text) * tenths // 10] + prose(2_000 - 200 * tenths, 5) for tenths in range(11)]
+    others = [text[: len(text) * n // 10] + prose(2_000 - 200 * n, 5) for n in range(11)]
     docs = documents(spark, [*others, ""]).withColumn("names", phrases("text")["name"])
     docs = docs.withColumn("near", likeness(fingerprint("text"), fingerprint(F.lit(text))))
     names, near = [set(found) for found in values(docs, "names")], values(docs, "near")

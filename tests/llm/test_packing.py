@@ -46,7 +46,8 @@ def places_of(rows: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("name", [STANDARD_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     dice = random.Random(5)
-    parts = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u3000..,'7é日🙂", "'s", "ll", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u3000..,'7é日🙂"]
+    parts += ["'s", "ll", "the", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(16))) for _ in range(10_000)]
     encoder = WordwiseEncoder(description(name))
     for batch in (texts, texts[:50], [""]):

@@ -31,7 +31,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     junk = [(200 + n, prose(60, 200 + n).replace(" ", "$$$ "), "en", "hot") for n in range(20)]
     copies = [(300, *clean[0][1:]), (301, clean[1][1] + " more", "en", "hot"), clean[2]]
     labels = [(n, 1) for n in range(40)] + [(200 + n, 0) for n in range(10)]
-    folder = corpus_folder(spark, tmp_path, [*clean, *junk, *copies, (400, None), (401, "")], labels)
+    junk += [(400, None), (401, "")]
+    folder = corpus_folder(spark, tmp_path, clean + junk + copies, labels)
 
     docs, after = spark.read.parquet(f"{folder}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES:
@@ -45,7 +46,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert unique == hidden == Counter(row[0] for row in clean)
     assert not any(CARD in row["text"] for row in after[2] + after[3])
     shares = Counter(row["source"] for row in after[3])
-    assert shares == pytest.approx({None: 32, "hot": 32 * (90 / 32) ** 0.7}, abs=2)
+    hot_weight = 90**0.7 / (90**0.7 + 32**0.7)
+    assert shares[None] == 32 and abs(shares["hot"] - hot_weight * shares.total()) < 1
     assert packed.keys() == mixed.keys() and packed[120] > 1
 
 

@@ -32,8 +32,8 @@ PERSONAL = {
     "+44 20 7946 0958": "phone",
 }
 LOOK_ALIKES = """4111111111111112 DE89370400440532013001 666-45-6789 123-00-6789 256.1.1.1 1.02.3.4
-    1.2.3.4.5 2023-02-29 13/13/2020 1850-01-01 Maybe 3, 2001 x4111111111111111 user@host version 4.0.
-    +1 2 password: required"""
+    1.2.3.4.5 2023-02-29 13/13/2020 1850-01-01 Maybe 3, 2001 x4111111111111111 user@host
+    version 4.0. +1 2 password: required"""
 
 
 def shape(text: str) -> str:
@@ -89,8 +89,9 @@ def test_equal_values_stay_linked_across_layouts_and_documents(spark, pseudonyms
     lead = ODD_TEXTS[6] + " 🙂 "
     docs = documents(spark, [lead + " ".join([*PERSONAL, "and", LOOK_ALIKES])] * 2)
     expected = lead + " ".join([*pseudonyms.values(), "and", LOOK_ALIKES])
-    found = records(pseudonymize(docs, "k"))
-    assert [(row["text"] == expected, row["n_replaced"]) for row in found] == [(True, len(PERSONAL))] * 2
+    rows = records(pseudonymize(docs, "k"))
+    found = [(row["text"] == expected, row["n_replaced"]) for row in rows]
+    assert found == [(True, len(PERSONAL))] * 2
     (other,) = values(pseudonymize(documents(spark, [", ".join(PERSONAL)]), "other key"), "text")
     assert not any(new in other for new in pseudonyms.values())
 

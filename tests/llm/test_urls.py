@@ -71,8 +71,8 @@ def test_unruled_urls_follow_the_ruled_ones_they_resemble(spark, monkeypatch, br
     ruled = addresses("good.test", "allow", 90, 0) + addresses("bad.test", "block", 90, 100)
     unruled = addresses("new.test", "allow", 9, 200) + addresses("new.test", "block", 9, 300)
     rows = pages(spark, [*unruled, "🙂", *ruled, *ruled[:5] * 20])
-    rows = rows.withColumn("fold", F.pmod(F.xxhash64(F.unhex(F.md5("url"))), F.lit(CALIBRATION_FOLDS)))
-    found = records(filter_urls(rows, RULES))
+    fold = F.pmod(F.xxhash64(F.unhex(F.md5("url"))), F.lit(CALIBRATION_FOLDS))
+    found = records(filter_urls(rows.withColumn("fold", fold), RULES))
     assert [row["verdict"] for row in found[:18]] == ["allow"] * 9 + ["block"] * 9
 
     good, bad = (
@@ -100,4 +100,5 @@ def test_the_sample_gets_the_rules_of_the_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW pages AS FROM '{sample_dir}/pages.parquet'")
         expected = connection.sql(queries_sql.FITTING_URL_RULES).to_arrow_table()
-    assert_same_rows(queries.url_verdicts(spark, sample_dir).select(expected.column_names), expected)
+    found = queries.url_verdicts(spark, sample_dir)
+    assert_same_rows(found.select(expected.column_names), expected)
