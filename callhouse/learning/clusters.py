@@ -24,18 +24,20 @@ class Clusters:
 def k_means(points: DataFrame, count: int, iterations: int, starts: int = 1) -> Clusters:
     """At most `count` clusters of the `features` vectors: the tightest of so many seeded starts.
 
-    MLlib fails on fewer than two different points; those simply are one cluster, or none.
+    MLlib fails if its seeding finds fewer different points than clusters. So where there are few,
+    it is asked for no more and seeds until it has them; fewer than two are one cluster, or none.
     """
-    digest = F.xxhash64("features")
-    size, all_equal, any_point = points.agg(
-        F.count("*"), F.min(digest).eqNullSafe(F.max(digest)), F.first("features")
-    ).first()
-    if all_equal:
-        centres, sizes = ([any_point.toArray()], [size]) if size else ([], [])
+    plenty = 10 * count
+    different = points.select(F.xxhash64("features")).distinct().limit(plenty).count()
+    if different < 2:
+        centres = [row.features.toArray() for row in points.take(1)]
+        sizes = [points.count()] * different
         return Clusters(centres, sizes, lambda rows: rows.withColumn("cluster", F.lit(0)))
 
+    k = min(count, different)
+    settings = {"k": k, "initSteps": 2 if different == plenty else k, "maxIter": iterations}
     fits = (
-        partial(KMeans(k=count, seed=seed, maxIter=iterations, predictionCol="cluster").fit, points)
+        partial(KMeans(seed=seed, predictionCol="cluster", **settings).fit, points)
         for seed in range(1, starts + 1)
     )
     model = min(in_parallel(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
