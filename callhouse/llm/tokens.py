@@ -4,7 +4,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
 
@@ -27,7 +27,8 @@ ID_TYPE = np.dtype("<u4")
 
 # Words whose ids a task remembers, at about 150 bytes each.
 REMEMBERED_WORDS = 600_000
-ENCODED_AT_ONCE = 2_000
+# New words that go to the tokenizer in one call, and in one text.
+WORDS_PER_CALL, WORDS_PER_TEXT = 5_000, 50
 # The first bytes, in UTF-8, of all white-space characters.
 WHITE_SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
@@ -103,13 +104,19 @@ class WordwiseEncoder:
         )
         added_starts = b"".join(token["content"].encode()[:1] for token in added)
         self._is_visible = ~_byte_set(WHITE_SPACE_STARTS + added_starts)
+        self._safe_starts = {bytes([ord(" "), byte]) for byte in np.flatnonzero(self._is_visible)}
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab(False).items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds of each text's."""
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds) if self._wordwise else np.unique(bounds)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._ids_of(distinct), pa.large_binary())
         ids, id_bounds = flat_bytes(encoded.take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
@@ -126,12 +133,26 @@ class WordwiseEncoder:
         if len(self._known) > REMEMBERED_WORDS or not self._wordwise:
             self._known.clear()
         known = self._known
-        for new in batched([word for word in words if word not in known], ENCODED_AT_ONCE):
-            texts = [word.decode() for word in new]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(new, (array("I", result.ids).tobytes() for result in results)))
+        for new in batched([word for word in words if word not in known], WORDS_PER_CALL):
+            if self._wordwise:
+                spaced = [word for word in new if word[:2] in self._safe_starts]
+                known.update(zip(spaced, self._encode_together(spaced)))
+            others = [word for word in new if word not in known]
+            known.update(zip(others, (array("I", ids).tobytes() for ids in self._encode(others))))
         return [known[word] for word in words]
 
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Words that open with a cut can share a text, which saves a setup for each."""
+        texts = map(b"".join, batched(words, WORDS_PER_TEXT))
+        ids = np.fromiter(chain.from_iterable(self._encode(texts)), ID_TYPE)
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([*map(len, words)]))
+        return binaries(ids, firsts * ID_TYPE.itemsize).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode(self, texts: Iterable[bytes]) -> Iterator[list[int]]:
+        decoded = [text.decode() for text in texts]
+        results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return (result.ids for result in results)
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
