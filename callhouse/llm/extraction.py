@@ -72,15 +72,24 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _marked_article(blocks: list[Block]) -> list[Block]:
-    """The blocks in `article` or else `main`, if they hold the headline or a third of the prose."""
+    """The blocks of the element that the page sets apart for its article, if there is one.
+
+    That is `article` or `main`, if it holds the headline or a third of the prose; else the element
+    around the headline, if it holds a third of the prose but not all of it.
+    """
 
     def prose(some: list[Block]) -> float:
         return sum(len(block.text) * (1 - block.link_density) for block in some)
 
     candidates = [block for block in blocks if not block.element.furniture]
+    headlines = [block.element for block in candidates if block.element.tag == "h1"]
     for region in ("article", "main"):
         inside = [block for block in candidates if region in block.element.regions]
-        if any(b.element.tag == "h1" for b in inside) or 3 * prose(inside) > prose(candidates):
+        if any(region in h.regions for h in headlines) or 3 * prose(inside) > prose(candidates):
+            return inside
+    for around in (headline.container for headline in headlines[-1:]):
+        inside = [b for i, b in enumerate(blocks) if around.holds(i) and not b.element.furniture]
+        if 3 * prose(inside) > prose(candidates) and 1 < len(inside) < len(candidates):
             return inside
     return []
 
@@ -128,6 +137,5 @@ def _belongs_with(blocks: list[Block], number: int, good: int, likely: bool) ->
     element, neighbour = blocks[number].element, blocks[good].element
     if element.tag in HEADINGS:
         return number < good
-    parent = neighbour.container or neighbour
     alike = likely or element.tag in PROSE_TAGS or element.tag == neighbour.tag
-    return alike and parent.first_block <= number < parent.end_block
+    return alike and (neighbour.container or neighbour).holds(number)

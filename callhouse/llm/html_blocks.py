@@ -31,6 +31,11 @@ FURNITURE_WORDS = set(
 # Class names such as `has-sidebar` or `tag-social` describe a page, not a part of it.
 DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings under which the rest of an element is by readers or about other pages.
+FURNITURE_HEADING = re.compile(
+    r"(?i)(?:\d+ |reader(?:s'?)? )?(?:comments|replies|responses|kommentare|commentaires"
+    r"|comentarios|leave a (?:comment|reply)|related (?:articles|posts|stories))(?: \(\d+\))?:?"
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -46,6 +51,12 @@ class Element:
     linked: bool = False
     first_block: int = 0
     end_block: float = float("inf")
+    # What its children inherit from some point on.
+    later_furniture: frozenset[str] = frozenset()
+
+    def holds(self, block_number: int) -> bool:
+        """Whether the page's block with this number lies inside."""
+        return self.first_block <= block_number < self.end_block
 
 
 @dataclass(slots=True)
@@ -106,8 +117,11 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         """Turn the text since the last block tag into a block, if there is any."""
         if self._parts:
+            element = self._container()
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._link_chars / len(text), self._container()))
+                self.blocks.append(Block(text, self._link_chars / len(text), element))
+                if element.tag in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
+                    element.furniture = element.container.later_furniture = frozenset({"comment"})
             self._parts, self._link_chars = [], 0
 
     def _container(self) -> Element:
@@ -118,7 +132,7 @@ class _BlockReader(HTMLParser):
         outer = self._stack[-1]
         region = "main" if attributes.get("role") == "main" else tag
         marks = _furniture_marks(tag, attributes)
-        furniture, regions = outer.furniture | marks, outer.regions
+        furniture, regions = outer.furniture | outer.later_furniture | marks, outer.regions
         if region == "main" or tag in ("html", "body"):
             furniture = frozenset()
         elif region == "article":

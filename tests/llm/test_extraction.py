@@ -42,6 +42,14 @@ PAGES_AND_TEXTS = {
         f"<article>{OTHER}</article></article></form>",
         f"Flood No. {KEYWORDS} {FIRST}",
     ),
+    "an article marked only by its headline": (
+        f"<div><p>{OTHER}</p></div><div><h1>Flood</h1><div>{FIRST}</div><div>No.</div></div>",
+        f"Flood {FIRST} No.",
+    ),
+    "comments marked only by their heading": (
+        f"<div><p>{FIRST}</p><h3>2 Comments</h3><p>{OTHER}</p><div><p>{OTHER}</div></div>",
+        FIRST,
+    ),
     "a teaser marked as an article": (
         f"<div><p>{FIRST}</p><p>{SECOND}</p></div>{LINKS}<article>Next week</article>",
         f"{FIRST} {SECOND}",
