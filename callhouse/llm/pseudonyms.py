@@ -159,8 +159,8 @@ def _joined(first: Column, second: Column) -> Column:
 
 
 def _whole_number(pattern: str, joiners: str = ".-") -> str:
-    """The pattern, unless it is only part of a longer number."""
-    return f"(?<![0-9][{joiners}])(?:{pattern})(?![{joiners}][0-9])"
+    """The pattern, unless it is only part of a longer number. Most words fail the first test."""
+    return f"(?=[0-9A-Z(+])(?<![0-9][{joiners}])(?:{pattern})(?![{joiners}][0-9])"
 
 
 # Every repetition is bounded or can't fail, so that a scan is linear in the text.

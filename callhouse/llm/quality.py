@@ -40,9 +40,11 @@ def learn_quality_rules(
         .agg((F.max(F.col("quality").cast("int")) == 0).alias("bad"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    as_if_random = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = F.broadcast(labelled.orderBy(*as_if_random).limit(sample_size))
-    measured = _with_counts(docs.select("doc_id", "text").join(chosen, "doc_id"))
+    # Only the rows with low lots are ranked, about twice as many as are needed.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled.count(), 1)))
+    as_if_random = [lot, F.xxhash64("doc_id"), "doc_id"]
+    chosen = labelled.where(lot < 2 * sample_size).orderBy(*as_if_random).limit(sample_size)
+    measured = _with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     sample = (
         measured.where(~_fails_base_rules())
         .select("doc_id", "bad", *(ratio.alias(name) for name, ratio in _ratios().items()))
