@@ -1,5 +1,7 @@
 """Every query with a statement in SQL gives that statement's rows."""
 
+import codecs
+from contextlib import suppress
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +9,8 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from callhouse import queries
-from tests.support import assert_same_rows, run_sql
+from callhouse.queries import records_sql, shared_sql
+from tests.support import assert_same_rows, run_sql, write_dataset
 
 QUERIES = queries.by_name()
 
@@ -43,3 +46,42 @@ def test_on_empty_tables(spark, empty_dir, name):
     else:
         fixed_sizes = {"sampled_rule_preview": 4, "daily_volume_forecast": 28}
         assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+
+
+def without_mark(payload: bytes) -> bytes:
+    for encoding in ("utf-8", "utf-16-le", "utf-16-be"):
+        if payload.startswith(codecs.encode("\ufeff", encoding)):
+            with suppress(UnicodeDecodeError):
+                return payload.decode(encoding)[1:].encode()
+    return payload
+
+
+def test_reprocessed_files_match_the_sql_once_python_has_decoded_them(spark, sample_dir, tmp_path):
+    named = f"({records_sql.FILE_QUARANTINE}) ON object_key = source_file"
+    bad = run_sql(sample_dir, f"FROM call_files SEMI JOIN {named}").to_pylist()
+    decoded = [file | {"payload": without_mark(file["payload"])} for file in bad]
+    files = f"FROM '{write_dataset(tmp_path, {'call_files': decoded})}/call_files.parquet'"
+    zone = "(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
+    records = f"""(
+        SELECT * REPLACE (regexp_replace(raw_timestamp, '{zone}', '') AS raw_timestamp)
+        FROM ({shared_sql.parsed(files)}))"""
+    values = ("call_id", "agent_name", "call_timestamp", "transcript_text")
+    statement = f"""
+        WITH fates AS MATERIALIZED (
+            SELECT *, CASE
+                WHEN reason IS NOT NULL THEN 'rejected'
+                WHEN call_id IN (SELECT call_id
+                                 FROM ({shared_sql.silver_after(shared_sql.CHECKED_FILES)}))
+                    THEN 'already_stored'
+                WHEN source_file = min(source_file) OVER (PARTITION BY call_id, reason)
+                    THEN 'loaded'
+                ELSE 'repeated' END AS outcome
+            FROM ({shared_sql.checked(records, "file_reason")}))
+        SELECT source_file, old.reason, fates.reason, outcome,
+               {", ".join(f"if(outcome = 'rejected', NULL, fates.{name})" for name in values)},
+               is_conversion, upsell_amount, sentiment_score
+        FROM fates JOIN ({records_sql.FILE_QUARANTINE}) AS old USING (source_file)
+        LEFT JOIN ({shared_sql.fact_of("SELECT * FROM fates WHERE outcome = 'loaded'")}) AS scored
+            ON outcome = 'loaded' AND scored.call_id = fates.call_id"""
+    found = QUERIES["quarantine_reprocess"](spark, sample_dir)
+    assert_same_rows(found, run_sql(sample_dir, statement))
