@@ -6,6 +6,7 @@ Nothing else in the library depends on this package. All operators share these c
 - An operator that adds columns replaces input columns of the same names and keeps all others.
 - An empty input gives an empty result with the usual columns.
 - Intermediate tables go to the shared folder in `spark.checkpoint.dir`.
+- Operators that use Python give the session a small Arrow batch size, if it has none of its own.
 """
 
 import sys

@@ -10,13 +10,15 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that is worked on at once. The arrays derived from it are some tens of times as large.
 CHUNK_BYTES = 2**20
 # What a row weighs beyond its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 128
+# Spark's default lets a batch reach 64 MB, of which the JVM and Python each hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -40,9 +42,16 @@ def map_texts(
     def per_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([per_chunk(texts[part]) for part in _chunks(texts, chunk_bytes)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_batch, result_type)(text_or_empty(text))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def row_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

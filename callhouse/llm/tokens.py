@@ -17,6 +17,7 @@ from callhouse.llm.texts import (
     binaries,
     bounds_of,
     flat_bytes,
+    prefer_small_batches,
     ranges,
     row_chunks,
     text_or_empty,
@@ -55,6 +56,7 @@ def token_pieces(
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
+    prefer_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(
         cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
