@@ -55,11 +55,11 @@ def scrambled(text: Column, secret: Column) -> Column:
         small = F.lower(character)
         fitting = F.filter(alphabets, lambda letters: letters.contains(small))
         return let(
-            F.coalesce(F.get(fitting, 0), small),
+            F.coalesce(F.get(fitting, 0), character),
             lambda alphabet: F.struct(
                 alphabet.alias("alphabet"),
                 F.length(alphabet).alias("radix"),
-                (F.position(small, alphabet) - 1).alias("value"),
+                F.greatest(F.position(small, alphabet) - 1, F.lit(0)).alias("value"),
                 (small != character).alias("capital"),
             ),
         )

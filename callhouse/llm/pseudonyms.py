@@ -201,7 +201,7 @@ KINDS = {
     ),
     "phone": Kind(
         _whole_number(
-            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
+            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}"
             r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[ .-]?[0-9]"
         )
         + WORD_END,

@@ -15,6 +15,7 @@ from tests.support import plan_of
 
 PERSONAL = {
     "Zoé.Velm+7@mail.example.com": "email",
+    "İpek.Weiß@example.org": "email",
     'token = "0123456789abcdef0123"': "credential",
     "AKIA" + "MADEUP00" * 2: "credential",
     "DE89370400440532013000": "iban",
@@ -29,6 +30,7 @@ PERSONAL = {
     "December 31, 1999": "date",
     "+1 (017) 555-0142": "phone",
     "017-555-0142": "phone",
+    "(017) 555 0142": "phone",
     "+44 20 7946 0958": "phone",
 }
 LOOK_ALIKES = """4111111111111112 DE89370400440532013001 666-45-6789 123-00-6789 256.1.1.1 1.02.3.4
