@@ -46,21 +46,22 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
-    lot = F.pmod(F.xxhash64("text"), F.lit(2**31))
-    start = lot % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
+    # Lots are spread evenly up to a language's size, so about `quota` of them lie below `quota`.
+    draw, quota = F.pmod(F.xxhash64("text"), F.lit(2**52)), sample_size / max(len(sizes), 1)
+    lot = draw / 2**52 * F.col("count")
+    start = draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
+    excerpt = F.substring("text", start.cast("int"), excerpt_chars)
     sample = (
         labelled.select("lang", text_or_empty("text").alias("text"))
         .join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
-        .select(
-            (lot.cast("double") * F.col("count")).alias("lot"),
-            F.substring("text", start.cast("int"), excerpt_chars).alias("text"),
-            "lang",
-        )
-        .where(F.col("text").rlike(r"\p{L}"))
+        .where(lot < quota)
+        .select(lot.alias("lot"), excerpt.alias("text"), "lang")
+        .distinct()
         .orderBy("lot", "text", "lang")
         .limit(sample_size)
         .toArrow()
     )
+    sample = sample.filter(_has_letter(sample["text"]))
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -73,15 +74,15 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, the mean probability over all bytes of `text`. No shuffle.
 
-    A text that is null or has no letter is `und` with the score 0, as is any text under a model that
-    learned nothing. A tie goes to the first language by name. Only the text is read, in lower case,
-    so repeated rows fare alike.
+    A text that is null or has no letter is `und` with the score 0, as is any text under a model
+    that learned nothing. A tie goes to the first language by name. Only the text is read, in lower
+    case, so repeated rows fare alike.
     """
 
     def per_chunk(texts: pa.Array) -> pa.Array:
         pooled = np.zeros((len(texts), 1 + len(model.languages)))
         if model.network:
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            has_letter = _has_letter(texts).to_numpy(zero_copy_only=False)
             pooled[:, 1:] = pooled_probabilities(model.network, texts) * has_letter[:, None]
         names = pa.array([UNDETERMINED, *model.languages]).take(pooled.argmax(axis=1))
         return pa.StructArray.from_arrays([names, pooled.max(axis=1).round(4)], ["name", "score"])
@@ -106,6 +107,10 @@ def pooled_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     return sums / np.maximum(np.diff(bounds), 1)[:, None]
 
 
+def _has_letter(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     places = starts + np.arange(WINDOW)[:, None]
     return np.where(places < text_ends, data.take(places, mode="clip"), np.intp(PAD))
