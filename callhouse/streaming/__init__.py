@@ -1,6 +1,6 @@
 """Continuous jobs.
 
 Calls arrive up to weeks late and none may be dropped, so no stream here has a watermark. Every job
-takes a streaming DataFrame and returns the started query: with `every`, such as "1 minute", it
+takes a stream or a folder and returns the started query: with `every`, such as "1 minute", it
 runs until stopped; without, until the source is drained. Started again, it resumes where it was.
 """
