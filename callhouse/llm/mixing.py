@@ -5,14 +5,15 @@ Block `n`, counted from 0, of a source with the weight `w` is released at slot `
 due before slot `ceil((n + 1) / w)`. Each slot takes the released block with the earliest deadline.
 After any `t` slots, every source is then less than one block away from its target `w * t`.
 
-With whole-number weights the schedule repeats after their sum. So one period is worked out, and a
-block finds its slot by a join with it. All of this is DataFrame operations.
+With whole-number weights the schedule repeats after their sum. So one period is worked out, in
+parallel stretches, and a block finds its slot by a join with it. It is all DataFrame operations.
 """
 
 from collections.abc import Mapping, Sequence
-from math import gcd
+from fractions import Fraction
+from math import ceil, gcd, lcm
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callhouse.llm.expressions import div, let
@@ -21,8 +22,12 @@ from callhouse.operators.ordering import place_all
 
 # Weights are configuration: these two bound all that is collected or broadcast.
 MAX_SOURCES = 2_000
-# Weights are used exactly if they are whole numbers up to this sum, else rounded to such parts.
-PERIOD = 4_000
+# Weights are exact if they have a common denominator up to this, else rounded to such parts.
+PERIOD = 1_000_000
+# Slots that are filled in one step, and that one row of a period holds.
+SEGMENT = 512
+# Blocks sort by urgency. A `lane` is a source's number; `turn` and `phase` count within a period.
+BLOCK = "struct<deadline: long, lane: long, turn: long, release: long, phase: long>"
 
 type Weights = Mapping[str | None, float]
 
@@ -62,10 +67,11 @@ def mixing_schedule(
     sizes = dict(present.collect())
     sources = [source for source in weighted if source in sizes]
     shares = whole_shares([weights[source] for source in sources])
-    period = stored(_one_period(spark, shares), "period")
+    full_blocks, length = [sizes[source] // block_size for source in sources], sum(shares)
+    reach = max((ceil((n + 1) * length / s) for n, s in zip(full_blocks, shares)), default=0)
+    period = stored(_first_period(spark, shares, min(reach, length)), "period")
 
-    full_blocks = F.lit([sizes[source] // block_size for source in sources]).cast("array<long>")
-    missing = spark.range(1).select(F.posexplode(full_blocks).alias("lane", "block"))
+    missing = spark.range(1).select(F.posexplode(_longs(full_blocks)).alias("lane", "block"))
     dry_weight, end = 0.0, 0
     for lane in sorted(_with_slots(missing, period, shares).collect(), key=lambda row: row.slot):
         if dry_weight <= shortfall:
@@ -98,53 +104,103 @@ def mix_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the numbers of blocks in one period."""
-    if all(weight == int(weight) for weight in weights):
-        unit = gcd(*map(int, weights))
-        if sum(weights) <= PERIOD * unit:
-            return [int(weight) // unit for weight in weights]
+    """Positive weights as the numbers of blocks in one period. Each gets at least one."""
     total = sum(weights)
-    shares = [max(round(weight / total * PERIOD), 1) for weight in weights]
+    parts = [Fraction(float(weight / total)).limit_denominator(PERIOD) for weight in weights]
+    length = min(lcm(*(part.denominator for part in parts)), PERIOD) if all(parts) else PERIOD
+    shares = [max(round(part * length), 1) for part in parts]
     unit = gcd(*shares)
     return [share // unit for share in shares]
 
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first: the `phase` of the period at which each `lane` has each `turn`."""
-    length = sum(shares)
+def _first_period(spark: SparkSession, shares: list[int], slots: int) -> DataFrame:
+    """The `phases` below `slots` at which each `lane` has its turns, a `page` of them in each row.
 
-    def next_slot(state: Column, slot: Column) -> Column:
-        def deadline_if_released(block: Column, share: Column) -> Column:
-            return F.when(_release(block, share, length) <= slot, _deadline(block, share, length))
+    Each stretch of slots is scheduled alone. It begins a run-up early, with stand-ins for the
+    blocks that wait there. All of those are due by the end of the run-up, so from then on only
+    their number matters, and the stretch equals that of a schedule played from slot 0.
+    """
+    length, share_of = sum(shares), _longs(shares)
+    run_up = SEGMENT * (length // min(shares, default=1) // SEGMENT + 1)
+    stretch, start = 4 * run_up, F.col("id")
+    first, last = F.greatest(start - run_up, F.lit(0)), F.least(start + stretch, F.lit(slots)) - 1
+
+    def next_segment(state: Column, opening: Column) -> Column:
+        def sorted_out(blocks: Column) -> Column:
+            waiting = F.filter(blocks, lambda block: block["phase"].isNull())
+            placed = F.filter(blocks, lambda block: block["phase"].between(start, last))
+            return F.struct(waiting, F.array_append(state["placed"], placed))
+
+        queue = F.sort_array(F.concat(state["waiting"], _released(opening, share_of, length)))
+        return let(let(queue, lambda blocks: _placed(blocks, opening)), sorted_out)
+
+    backlog = F.aggregate(share_of, -first, lambda n, s: n + _released_before(first, s, length))
+    stand_ins = F.array_repeat(_block(*[F.lit(0)] * 4), backlog.cast("int"))
+    nothing = F.array().cast(f"array<array<{BLOCK}>>")
+    begun = F.struct(stand_ins.alias("waiting"), nothing.alias("placed"))
+    played = F.aggregate(F.sequence(first, last, F.lit(SEGMENT)), begun, next_segment)
+    return (
+        spark.range(0, slots, stretch)
+        .select(F.inline_outer(F.flatten(played["placed"])))
+        .groupBy("lane", div(F.col("turn"), SEGMENT).alias("page"))
+        .agg(F.sort_array(F.collect_list("phase")).alias("phases"))
+    )
+
+
+def _released(opening: Column, shares: Column, period: int) -> Column:
+    """The blocks of all lanes that are released in the segment from the slot `opening` on."""
+
+    def of_lane(share: Column, lane: Column) -> Column:
+        def block(turn: Column) -> Column:
+            return _block(_deadline(turn, share, period), lane, turn, _release(turn, share, period))
 
-        def serve(lane: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == lane).cast("long"))
-            return _state(served, F.array_append(state["lanes"], lane))
+        first, end = (_released_before(opening + slots, share, period) for slots in (0, SEGMENT))
+        return F.transform(F.array_remove(F.sequence(first, end), end), block)
 
-        due = F.zip_with(state["served"], _longs(shares), deadline_if_released)
-        return let(let(due, lambda d: F.array_position(d, F.array_min(d)) - 1), serve)
+    return F.flatten(F.transform(shares, of_lane))
+
+
+def _placed(queue: Column, opening: Column) -> Column:
+    """Earliest deadline first: each block takes the segment's first free slot from its release on.
+
+    A block that finds none gets no `phase`. The free slots are the dots of a string.
+    """
 
-    slots = F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length)
-    lanes = F.aggregate(slots, _state(_longs([0] * len(shares)), _longs([])), next_slot)["lanes"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1
-    phases = spark.range(0, 1, 1, 1).select(F.posexplode_outer(lanes).alias("phase", "lane"))
-    return phases.withColumn("turn", turn.cast("long"))
+    def take(state: Column, block: Column) -> Column:
+        def taken(place: Column) -> Column:
+            free = F.coalesce(F.overlay(state["free"], F.lit("x"), place), state["free"])
+            return F.struct(free, F.array_append(state["phases"], opening + place - 1))
+
+        earliest = F.greatest(block["release"] - opening, F.lit(0)) + 1
+        found = F.position(F.lit("."), state["free"], earliest.cast("int"))
+        return let(found, lambda place: taken(F.when(place > 0, place)))
+
+    empty = F.struct(F.lit("." * SEGMENT).alias("free"), _longs([]).alias("phases"))
+    phases = F.aggregate(queue, empty, take)["phases"]
+    return F.zip_with(queue, phases, lambda block, phase: block.withField("phase", phase))
 
 
 def _with_slots(blocks: DataFrame, period: DataFrame, shares: list[int]) -> DataFrame:
     """Add `weight`, `release`, `deadline` and `slot` to rows with a `lane` and a `block`."""
     block, share, length = F.col("block"), _longs(shares)[F.col("lane")], sum(shares)
-    placed = blocks.withColumn("turn", block % share).join(F.broadcast(period), ["lane", "turn"])
-    return placed.withColumns(
-        {
-            "weight": share / length,
-            "release": _release(block, share, length),
-            "deadline": _deadline(block, share, length),
-            "slot": div(block, share) * length + F.col("phase"),
-        }
+    paged = blocks.withColumn("page", div(block % share, SEGMENT))
+    return paged.join(F.broadcast(period), ["lane", "page"]).select(
+        *blocks.columns,
+        (share / length).alias("weight"),
+        _release(block, share, length).alias("release"),
+        _deadline(block, share, length).alias("deadline"),
+        (div(block, share) * length + F.col("phases")[block % share % SEGMENT]).alias("slot"),
     )
 
 
+def _block(deadline: Column, lane: Column, turn: Column, release: Column) -> Column:
+    return F.struct(deadline, lane, turn, release, F.lit(None)).cast(BLOCK)
+
+
+def _released_before(slot: Column, share: Column, period: int) -> Column:
+    return div(slot * share + period - 1, period)
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
     return div(block * period, share)
 
@@ -162,13 +218,8 @@ def _same_source() -> Column:
     return F.col("source").eqNullSafe(F.col("name"))
 
 
-def _state(served: Column, lanes: Column) -> Column:
-    state = F.struct(served, lanes)
-    return state.cast("struct<served: array<long>, lanes: array<long>>")
-
-
 def _longs(numbers: list[int]) -> Column:
-    return F.lit(numbers).cast("array<long>")
+    return F.expr(f"array({', '.join(map(str, numbers))})").cast("array<long>")
 
 
 def _check_sources(count: int) -> None:

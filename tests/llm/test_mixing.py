@@ -51,6 +51,32 @@ def test_a_tiny_source_does_not_end_the_mix_and_a_dominant_one_is_tempered(spark
     assert taken == pytest.approx({"hot": 1_800, "plain": 900, "tiny": 1}, abs=2)
 
 
+def test_a_long_tail_of_tiny_sources_does_not_end_the_mix(spark):
+    tail = {f"tiny{n}": 1 for n in range(150)}
+    docs = corpus(spark, books=9_000, web=9_000, **tail)
+    schedule = mixing_schedule(docs, {"books": 50_000, "web": 50_000} | tail)
+    taken = Counter(row["source"] for row in records(schedule) if row["in_mix"])
+    assert taken["books"] == taken["web"] == 9_000
+
+
+@pytest.mark.parametrize(
+    "segment, shares",
+    [
+        (512, [123_457, 376_543, 499_877, 123]),
+        (8, [1_301, 97, 89, 211, 53, 401, 53]),
+        (4, [*range(60, 90), 700]),
+    ],
+)
+def test_stretches_of_a_long_period_join_up_exactly(spark, monkeypatch, segment, shares):
+    monkeypatch.setattr(mixing, "SEGMENT", segment)
+    weights = {f"s{n:02}": Fraction(share, sum(shares)) for n, share in enumerate(shares)}
+    slots = 100_000 // len(shares)
+    docs = corpus(spark, **{s: math.ceil(weight * slots) for s, weight in weights.items()})
+    schedule = mixing_schedule(docs, {s: float(weight) for s, weight in weights.items()})
+    found = [(row["slot"], row["source"]) for row in records(schedule, "slot")[:slots]]
+    assert found == list(enumerate(plain_schedule(weights, slots)))
+
+
 def test_odd_rows_come_out_in_the_order_of_their_slots(spark):
     rows = [(1, "", None, None), (None, None, None, None), (2, "x" * 10**6, None, "a")]
     rows += [(3, "twice", None, "a")] * 2 + [(4, "", None, "unweighted"), (5, "", None, "zero")]
@@ -73,6 +99,7 @@ def test_an_empty_corpus_has_an_empty_mix(spark):
 
 def test_weights_become_a_short_period():
     assert whole_shares([0.5, 0.3, 0.2]) == whole_shares([5e9, 3e9, 2e9]) == [5, 3, 2]
+    assert whole_shares([1 / 3, 1 / 7, 11 / 21]) == [7, 3, 11]
     assert whole_shares([1, 1e-9]) == [mixing.PERIOD, 1]
 
 
