@@ -34,8 +34,18 @@ MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 CREDENTIAL_LEAD = (
     r"""(?i:(?:api|access|auth|secret)[_-]?(?:key|token)|token|secret|password|passwd)"""
     r"""["']? ?[=:] ?["']?"""
+    r"|(?:Bearer |gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk-|[sr]k_live_)(?=[\w+/-]{20})"
 )
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# What a word is made of. Caseless letters are not, since Chinese or Thai text runs up to a value.
+WORD = r"\p{Ll}\p{Lu}\p{N}"
+WORD_START, WORD_END = f"(?<![{WORD}])", f"(?![{WORD}])"
+# Countries whose IBANs end with a full group of four, by the number of groups after the first.
+IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
 
 
 class Kind(NamedTuple):
@@ -58,7 +68,7 @@ def _credential(value: Column, secret: Column) -> Column:
 
 
 def _card(value: Column, secret: Column) -> Column:
-    """The network's digit stays, and the check digit is computed anew."""
+    """The network's two digits stay, and the check digit is computed anew."""
 
     def luhn(number: Column) -> Column:
         digits = F.split(F.reverse(number), "").cast("array<int>")
@@ -70,8 +80,8 @@ def _card(value: Column, secret: Column) -> Column:
         return F.concat(body, ((10 - luhn(F.concat(body, F.lit("0")))) % 10).cast("string"))
 
     number = _bare(value)
-    account = scrambled(F.substring(number, 2, F.length(number) - 2), secret)
-    new = let(F.concat(F.substring(number, 1, 1), account), completed)
+    account = scrambled(F.substring(number, 3, F.length(number) - 3), secret)
+    new = let(F.concat(F.substring(number, 1, 2), account), completed)
     return F.when(luhn(number) == 0, _laid_out(new, value))
 
 
@@ -166,21 +176,27 @@ def _whole_number(pattern: str, joiners: str = ".-") -> str:
 # Every repetition is bounded or can't fail, so that a scan is linear in the text.
 KINDS = {
     "email": Kind(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-        + WORD_END,
+        rf"(?:[{WORD}][{WORD}._%+-]{{0,63}}+|\p{{Lo}})@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        r"(?:[\p{Ll}\p{Lu}]{2,24}|\p{Lo}{2})" + WORD_END,
         _email,
     ),
     "credential": Kind(
-        rf"AKIA[0-9A-Z]{{16}}{WORD_END}|{CREDENTIAL_LEAD}(?=[\w+/-]{{0,63}}[0-9])[\w+/-]{{8,512}}+",
+        f"AKIA[0-9A-Z]{{16}}{WORD_END}"
+        rf"|(?:{CREDENTIAL_LEAD})(?=[\w+/-]{{0,63}}[0-9])[\w+/-]{{8,512}}+",
         _credential,
     ),
     "iban": Kind(
-        "[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?(?<=[0-9]))"
+        "(?=[A-Z]{2}[0-9]{2})(?:"
+        + "".join(f"(?:{codes})..(?: [0-9A-Z]{{4}}){{{n}}}|" for n, codes in IBAN_GROUPS.items())
+        + "[0-9A-Z]{15,34}|....(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?(?<=[0-9]))"
         + WORD_END,
         _iban,
     ),
     "card": Kind(
-        _whole_number("[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})")
+        _whole_number(
+            "(?:2[2-7]|[3-6][0-9])[0-9]{2}"
+            "(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
+        )
         + WORD_END,
         _card,
     ),
@@ -250,8 +266,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS
             F.filter(new, lambda item: item["value"].isNotNull()).alias("items"),
         )
 
-    # Every kind has a digit or an at sign, and those are far cheaper to look for.
-    suspect = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
+    # Every value has one of these, and they are far cheaper to look for.
+    has_hint = F.col("text").rlike("[0-9@]") | F.col("text").contains("AKIA")
+    suspect = F.when(has_hint, F.col("text")).otherwise("")
     found = F.regexp_extract_all(suspect, F.lit(any_kind), 0)
     result = let(found, lambda old: let(F.transform(old, replacement), lambda n: rewritten(old, n)))
     return docs.withColumn("pseudonyms", result).withColumns(

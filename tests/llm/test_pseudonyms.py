@@ -18,11 +18,18 @@ PERSONAL = {
     "İpek.Weiß@example.org": "email",
     'token = "0123456789abcdef0123"': "credential",
     "AKIA" + "MADEUP00" * 2: "credential",
+    "AKIA" + "MADEUPXY" * 2: "credential",
+    "ghp_" + "madeUp0" * 5: "credential",
+    "Bearer " + "madeUp0" * 3: "credential",
     "DE89370400440532013000": "iban",
+    "BE68 5390 0754 7034": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "4111111111111111": "card",
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
+    "3056 930902 5904": "card",
+    "2223003122003222": "card",
+    "5555 5555 5555 4444": "card",
     "123-45-6789": "social_security",
     "203.0.113.77": "ip_address",
     "1999-12-31": "date",
@@ -35,7 +42,7 @@ PERSONAL = {
 }
 LOOK_ALIKES = """4111111111111112 DE89370400440532013001 666-45-6789 123-00-6789 256.1.1.1 1.02.3.4
     1.2.3.4.5 2023-02-29 13/13/2020 1850-01-01 Maybe 3, 2001 x4111111111111111 user@host
-    version 4.0. +1 2 password: required"""
+    version 4.0. +1 2 password: required, the years 2013 2014 2015 2022, sk-learn2024"""
 
 
 def shape(text: str) -> str:
@@ -98,6 +105,16 @@ def test_equal_values_stay_linked_across_layouts_and_documents(spark, pseudonyms
     assert not any(new in other for new in pseudonyms.values())
 
 
+def test_a_value_is_found_whatever_stands_beside_it(spark, pseudonyms):
+    settings = [("valid until 2027 {} or so", "5555 5555 5555 4444")]
+    settings += [(f"pay {{}} {amount} EUR", "BE68 5390 0754 7034") for amount in (100, 2500)]
+    # Chinese and Japanese put no spaces around a value.
+    settings += [("请联系{}です", value) for value in PERSONAL]
+    docs = documents(spark, [setting.format(value) for setting, value in settings])
+    expected = [setting.format(pseudonyms[value]) for setting, value in settings]
+    assert values(pseudonymize(docs, "k"), "text") == expected
+
+
 def test_different_days_stay_different(spark):
     days = [date(2099, 12, 31) - timedelta(days=n) for n in range(0, 73_049, 92)]
     docs = documents(spark, [" ".join(f"{day}T10:00" for day in days)])
