@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callhouse.llm.html_blocks import HEADINGS, Block, page_blocks
+from callhouse.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 from callhouse.llm.texts import map_texts
 
 # Common function words of English, German, French and Spanish.
@@ -29,6 +29,8 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no o para pero por su sus una y ya""".split()
 )
 PROSE_TAGS = HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre", "td", "th"}
+# Marks of furniture that some sites also put on an element around the whole page.
+LAYOUT_MARKS = {"form", "sidebar"}
 
 GOOD, BAD, LIKELY, UNCLEAR = "good", "bad", "likely", "unclear"
 
@@ -65,12 +67,32 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page."""
     blocks = page_blocks(html)
+    if wrappers := _wrappers(blocks, rules):
+        blocks = page_blocks(html, wrappers)
     article = _marked_article(blocks)
     in_article, blocks = bool(article), article or blocks
     labels = _inherit(blocks, [_judge(block, rules, in_article) for block in blocks], in_article)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
+def _wrappers(blocks: list[Block], rules: BlockRules) -> list[Element]:
+    """The elements around the headline, if their `LAYOUT_MARKS` leave the page without content."""
+
+    def is_content(block: Block) -> bool:
+        element = block.element
+        prose = element.tag in PROSE_TAGS or len(block.text) >= rules.short_length
+        free = not element.furniture and block.link_density <= rules.max_link_density
+        return free and (prose or bool(element.regions))
+
+    if any(map(is_content, blocks)):
+        return []
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    around = [headline for headline in headlines if headline.furniture <= LAYOUT_MARKS][-1:]
+    while around and around[-1].container:
+        around.append(around[-1].container)
+    return around
+
+
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The blocks of the element that the page sets apart for its article, if there is one.
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -50,6 +51,8 @@ class Element:
     unread: bool = False
     linked: bool = False
     first_block: int = 0
+    # The line and column of its start tag.
+    position: tuple[int, int] | None = None
     end_block: float = float("inf")
     # What its children inherit from some point on.
     later_furniture: frozenset[str] = frozenset()
@@ -68,9 +71,12 @@ class Block:
     element: Element
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order. Unclosed and stray tags are forgiven, as in a browser."""
-    reader = _BlockReader()
+def page_blocks(html: str, wrappers: Collection[Element] = ()) -> list[Block]:
+    """The blocks in page order. Unclosed and stray tags are forgiven, as in a browser.
+
+    `wrappers` are elements of an earlier reading that aren't furniture, however they are marked.
+    """
+    reader = _BlockReader(wrappers)
     # The parser refuses marked sections that it doesn't know; browsers take them for comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
@@ -79,8 +85,9 @@ def page_blocks(html: str) -> list[Block]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Collection[Element]):
         super().__init__(convert_charrefs=True)
+        self._wrappers = {wrapper.position for wrapper in wrappers}
         self.blocks: list[Block] = []
         self._stack, self._open = [Element("html")], Counter()
         self._parts: list[str] = []
@@ -131,7 +138,9 @@ class _BlockReader(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         outer = self._stack[-1]
         region = "main" if attributes.get("role") == "main" else tag
-        marks = _furniture_marks(tag, attributes)
+        # In a listing, a class such as `comment` only colours the code.
+        unmarked = self._open["pre"] or self.getpos() in self._wrappers
+        marks = set() if unmarked else _furniture_marks(tag, attributes)
         furniture, regions = outer.furniture | outer.later_furniture | marks, outer.regions
         if region == "main" or tag in ("html", "body"):
             furniture = frozenset()
@@ -149,6 +158,7 @@ class _BlockReader(HTMLParser):
             bool(outer.unread or hidden or tag in UNREAD_TAGS or (marks and tag not in BLOCK_TAGS)),
             outer.linked or (tag == "a" and "href" in attributes),
             len(self.blocks),
+            self.getpos(),
         )
 
 

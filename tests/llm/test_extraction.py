@@ -54,6 +54,23 @@ PAGES_AND_TEXTS = {
         f"<div><p>{FIRST}</p><p>{SECOND}</p></div>{LINKS}<article>Next week</article>",
         f"{FIRST} {SECOND}",
     ),
+    "a page wrapped in a form": (
+        f"<form>{LINKS}<div><h1>Flood</h1><p>{FIRST}</p></div><footer>{OTHER}</footer></form>",
+        f"Flood {FIRST}",
+    ),
+    "a layout named after its sidebar": (
+        f"<div class=sidebar-left><div class=sidebar>{OTHER}</div>"
+        f"<article><h1>Flood</h1><p>{FIRST}</p></article></div><div>© Mill</div>",
+        f"Flood {FIRST}",
+    ),
+    "a headline in a real sidebar": (
+        f"<div class=sidebar><h1>The mill</h1><p>{OTHER}</p></div><p>Closed today.</p>",
+        "Closed today.",
+    ),
+    "highlighted code": (
+        f"<article><p>{FIRST}</p><pre>stop() <span class=comment># too high</span></pre></article>",
+        f"{FIRST} stop() # too high",
+    ),
     "unread parts": (
         f"<title>{OTHER}</title><style>p {{}}</style><script>x = '</p>{OTHER}'</script><!-- {OTHER}"
         f"--><main><![odd]><p>Seen <span hidden>not</span><button>Buy</button></p></main>",
