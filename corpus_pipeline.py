@@ -4,7 +4,7 @@
 
 DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one before
 kept. Its result is written to the shared folder in `spark.checkpoint.dir` and read back, so a lost
-executor never costs more than part of one stage.
+executor never costs more than part of one stage. OUTPUT_DIR gets the sequences with their tokens.
 """
 
 import argparse
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from callhouse.llm.mixing import mix_documents, mixing_schedule, temperature_weights
 from callhouse.llm.near_duplicates import drop_near_duplicates
-from callhouse.llm.packing import packing_index
+from callhouse.llm.packing import assemble_sequences, pack_pieces, packing_index
 from callhouse.llm.pseudonyms import pseudonymize, session_key
 from callhouse.llm.quality import judge_quality, learn_quality_rules
 from callhouse.llm.tables import read_table, stored
+from callhouse.llm.tokens import token_pieces
 from callhouse.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -67,8 +68,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the folder's documents."""
+    return _applied(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that `run` lays out, one in each row, with their token `ids` and `pieces`."""
+    return assemble_sequences(pack_pieces(token_pieces(_applied(STAGES[:-1], spark, sf_dir))))
+
+
+def _applied(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents", spread=True)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -76,6 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
-    parser.add_argument("output_dir", help="a new folder for the index of packed pieces")
+    parser.add_argument("output_dir", help="a new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    sequences = training_sequences(build_session("corpus pipeline"), arguments.data_dir)
+    sequences.write.parquet(arguments.output_dir)
