@@ -1,5 +1,6 @@
 """The five stages on a made-up corpus with planted junk, copies and a made-up card number."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -51,6 +52,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed.keys() == mixed.keys() and packed[120] > 1
 
 
+def test_the_training_sequences_hold_the_pieces_where_the_index_says(spark, tmp_path):
+    docs = [(n, f"{prose(40 * n, n)} {CARD}", "en", "web") for n in range(1, 30)]
+    folder = corpus_folder(spark, tmp_path, docs, [])
+    sequences = records(corpus_pipeline.training_sequences(spark, folder))
+    pieces = records(corpus_pipeline.run(spark, folder))
+    assert {piece["doc_id"] for piece in pieces} == set(range(1, 30))
+    assert sum(len(row["ids"]) for row in sequences) == 4 * sum(row["length"] for row in pieces)
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :]
+        assert zlib.crc32(ids[: 4 * piece["length"]]) == piece["ids_crc32"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
