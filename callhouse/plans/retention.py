@@ -3,16 +3,17 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
 from callhouse.functions.clock import month_of
 from callhouse.operators.frames import stack
+from callhouse.operators.keys import broadcast_if_small
 from callhouse.plans.gold import settled_calls
 from callhouse.plans.marts import refresh_marts
 from callhouse.plans.steps import append_new, in_parallel
-from callhouse.storage.scratch import staged
+from callhouse.storage.scratch import checkpointed
 from callhouse.storage.warehouse import CALL_QUARANTINE, FACT, SILVER, Warehouse
 
 
@@ -30,27 +31,37 @@ def archive_expired(warehouse: Warehouse, archive: Warehouse, cut_off: datetime)
     limit = F.lit(cut_off.isoformat()).cast(schemas.TIME)
     is_old = (F.col("call_month") <= month_of(limit)) & (F.col("call_timestamp") < limit)
 
-    decided = calls.read().select("call_id", is_old.alias("call_is_old"))
-    scores = fact.read().join(decided, "call_id", "left")
-    with staged(scores.withColumn("expired", F.coalesce("call_is_old", is_old))) as scores:
-        expired = {SILVER: calls.read().where(is_old), FACT: scores.where("expired")}
+    scores = with_expiry(fact.read(), calls.read(), is_old)
+    expired = {SILVER: calls.read().where(is_old), FACT: scores.where("expired")}
 
-        def copy(name: str) -> int:
-            count = expired[name].count()
-            append_new(archive.table(name), expired[name], ["call_id"], count)
-            return count
+    def copy(name: str) -> int:
+        count = expired[name].count()
+        append_new(archive.table(name), expired[name], ["call_id"], count)
+        return count
 
-        old_calls, old_scores = in_parallel(calls.spark, *(partial(copy, name) for name in expired))
-        if old_calls or old_scores:
-            live_calls = calls.read().where(~is_old)
-            settled = settled_calls(warehouse.table(CALL_QUARANTINE), live_calls, scores)
-            fact.replace(scores.where("NOT expired"), **settled)
+    old_calls, old_scores = in_parallel(calls.spark, *(partial(copy, name) for name in expired))
+    if old_calls or old_scores:
+        live_calls = calls.read().where(~is_old)
+        settled = settled_calls(warehouse.table(CALL_QUARANTINE), live_calls, fact.read())
+        fact.replace(scores.where("NOT expired"), **settled)
     if old_calls:
         calls.take_out(is_old)
     refresh_marts(warehouse)
     return {SILVER: old_calls, FACT: old_scores}
 
 
+def with_expiry(fact: DataFrame, calls: DataFrame, is_old: Column) -> DataFrame:
+    """Add `expired` to each fact row: whether its call is old, or else, without a call, itself.
+
+    Both tables nearly always agree. So only ids are shuffled, to find the rows where they don't.
+    """
+    verdicts = calls.select("call_id", is_old.alias("call_is_old"))
+    opposites = fact.select("call_id", (~is_old).alias("call_is_old"))
+    overruled = checkpointed(verdicts.join(opposites, verdicts.columns, "left_semi"))
+    scores = fact.join(broadcast_if_small(overruled, overruled.count()), "call_id", "left")
+    return scores.withColumn("expired", F.coalesce("call_is_old", is_old)).drop("call_is_old")
+
+
 def whereabouts(warehouse: Warehouse, archive: Warehouse) -> DataFrame:
     """For each call, its deciding time and whether its two rows are `live` or in the `archive`."""
     rows = (

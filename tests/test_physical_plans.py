@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callhouse import queries
 from callhouse.operators import backlog, keys, scoring, silver
-from callhouse.plans import intake
+from callhouse.plans import intake, retention
 from callhouse.sources.dataset import CALL_FILES, Dataset
 from callhouse.storage.scratch import checkpointed
 from callhouse.storage.warehouse import BRONZE, FACT, SILVER
@@ -93,6 +93,12 @@ def test_a_large_load_picks_winners_on_keys_alone(data, warehouse, capsys, monke
         assert "call_id" in moved and "_text" not in moved
 
 
+def test_expired_fact_rows_are_marked_where_they_lie(data, capsys):
+    is_old = F.year("call_timestamp") < 2025
+    plan = plan_of(retention.with_expiry(data.read(FACT), data.read(SILVER), is_old), capsys)
+    assert not shuffled_columns(plan) and "transcript_text" not in plan
+
+
 def test_a_large_stratum_is_cut_down_before_the_shuffle(plan_of_query):
     assert re.search(r"row_number\(\), 3, Partial", plan_of_query("review_sample"))
 
