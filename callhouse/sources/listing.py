@@ -7,6 +7,7 @@ names in one process. Arrow's file systems, used here inside tasks, do neither.
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from urllib.parse import quote
 
@@ -22,6 +23,8 @@ from callhouse.storage.folders import Folder
 from callhouse.storage.scratch import checkpointed
 
 FILES_PER_TASK = 20_000
+# A small file's cost is the wait for an object store's answer, so a task asks for several at once.
+OPEN_REQUESTS = 16
 
 _ENTRIES = schemas.struct(
     object_key=schemas.TEXT, modified_at=schemas.TIME, size_bytes=schemas.LONG, is_file=schemas.FLAG
@@ -69,11 +72,13 @@ def with_payloads(keys: DataFrame, root: str) -> DataFrame:
 
     def fetch(names: pyarrow.Array) -> pyarrow.Array:
         system, top = FileSystem.from_uri(uri)
-        payloads = []
-        for name in names.to_pylist():
+
+        def read(name: str) -> bytes:
             with system.open_input_stream(f"{top}/{name}", compression=None) as file:
-                payloads.append(file.read())
-        return pyarrow.array(payloads, pyarrow.binary())
+                return file.read()
+
+        with ThreadPoolExecutor(OPEN_REQUESTS) as pool:
+            return pyarrow.array(pool.map(read, names.to_pylist()), pyarrow.binary())
 
     tasks = max(min(count, spark.sparkContext.defaultParallelism), count // FILES_PER_TASK, 1)
     payload = F.arrow_udf(fetch, schemas.BYTES)("object_key")
