@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callhouse.llm.bag_minhash import Bags, band_keys, shingle_bag, shingle_bags
+from callhouse.llm.repeats import merge_repeats
 from callhouse.llm.tables import stored
 from callhouse.llm.texts import owned, ranges, text_or_empty
 from callhouse.operators.components import connected_components
@@ -124,6 +125,8 @@ def _linked_nodes(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty("text").alias("text"))
     wanted = broadcast_if_small(members.select("node"), count)
     texts = stored(texts.join(wanted, "node", "left_semi"), "texts")
+    # Tiles are sized by their nodes, so a repeated row may bring its text only once.
+    texts = merge_repeats(texts, "node").drop("copies")
 
     deals = F.explode(F.sequence(F.lit(1), F.least("parts", F.lit(2))))
     tile = F.array("deal", F.pmod(F.xxhash64("deal", "node"), "parts"))

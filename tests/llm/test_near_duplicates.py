@@ -85,6 +85,14 @@ def test_one_of_a_large_group_stays_when_nothing_may_be_broadcast(spark, monkeyp
     assert values(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 1, 301]
 
 
+def test_a_row_that_is_repeated_very_often_is_verified_once(spark):
+    # A tile of all these rows would need a matrix of 320 GB.
+    rows = [*[(1, prose(30, 9))] * 200_000, (2, prose(30, 9) + " more"), (3, prose(30, 10))]
+    classes = near_duplicate_classes(table(spark, DOCUMENTS, rows))
+    sizes = sorted(classes.groupBy("doc_id", "class_id").count().collect())
+    assert sizes == [(1, 1, 200_000), (2, 1, 1), (3, 3, 1)]
+
+
 def test_odd_rows(spark):
     rows = [*enumerate([*ODD_TEXTS, ODD_TEXTS[6] + " more"]), (4, ODD_TEXTS[4]), *[(None, "x")] * 2]
     docs = with_clashes(table(spark, DOCUMENTS, rows), "class_id node digest row rows")
