@@ -4,11 +4,11 @@ See Brants et al., "Large Language Models in Machine Translation" (2007). A word
 frequency of its longest n-gram that was seen, times 0.4 for each word of context given up.
 
 1. Documents are hashed into blocks. A block's n-grams are exploded and summed up, so even the
-   commonest n-gram leaves a block only once.
+   commonest n-gram leaves a block only once. A repeated row enters its block once, with a weight.
 2. The n-grams are partitioned into shards by their hash. A shard's count table is joined to them.
 3. The counts return to their blocks, where each document's log scores are summed.
 
-No table is collected, broadcast or pruned. Blocks and shards grow in number, not in size.
+No counts are collected, broadcast or pruned. Blocks and shards grow in number, not in size.
 """
 
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from callhouse.llm.ngram_runs import (
     unpack_keys,
     unpack_numbers,
 )
+from callhouse.llm.repeats import merge_repeats, restore_repeats
 from callhouse.llm.texts import (
     ROW_BYTES,
     bounds_of,
@@ -97,7 +98,8 @@ def score_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Each document's `block` and compressed `words`, and the number of blocks."""
+    """Each distinct row's `block`, `copies` and compressed `words`, and the number of blocks."""
+    docs = merge_repeats(docs.select("doc_id", "text"), "doc_id")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
     count = max(-(-(size or 0) // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
@@ -108,7 +110,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     words = map_texts("text", compressed_words, "binary")
-    return docs.select(block.alias("block"), "doc_id", words.alias("words")), count
+    return docs.select(block.alias("block"), "doc_id", "copies", words.alias("words")), count
 
 
 def _ngram_keys(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +128,22 @@ def _ngram_keys(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), bounds_of(sizes)
 
 
+def _block_counts(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams in ascending order, counted over all copies of its rows."""
+    ngrams, bounds = _ngram_keys(block, order)
+    keys, counts = np.unique(ngrams, return_counts=True)
+    further = np.repeat(block["copies"].to_numpy() - 1, np.diff(bounds))
+    places = np.flatnonzero(further)
+    for row in ngrams:
+        np.add.at(counts, np.searchsorted(keys, row[places]), further[places])
+    return keys, counts
+
+
 def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """The distinct n-grams of each block with their counts, as one run per shard."""
 
     def explode(block: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_ngram_keys(block, order)[0], return_counts=True)
+        keys, counts = _block_counts(block, order)
         shard = keys // -(-(2**KEY_BITS) // shards)
         firsts = run_starts(shard)
         place = {"block": pa.repeat(block["block"][0], len(firsts)), "shard": shard[firsts]}
@@ -182,11 +195,13 @@ def _summed(blocks: DataFrame, found: DataFrame, order: int, leave_out: bool) ->
             _looked_up(row, keys, totals) - (_occurrences(row, owner) if leave_out else 0)
             for row in ngrams
         ]
-        return pa.table({"doc_id": block["doc_id"]} | _document_scores(counts, bounds))
+        rows = {"doc_id": block["doc_id"], "copies": block["copies"]}
+        return pa.table(rows | _document_scores(counts, bounds))
 
     id_type = blocks.schema["doc_id"].dataType.simpleString()
     together = blocks.groupBy("block").cogroup(found.groupBy("block"))
-    return together.applyInArrow(score, f"doc_id {id_type}, {SCORE_COLUMNS}").withColumn(
+    scores = together.applyInArrow(score, f"doc_id {id_type}, copies long, {SCORE_COLUMNS}")
+    return restore_repeats(scores, "doc_id").withColumn(
         "perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), F.col("n_words")))
     )
 

@@ -80,6 +80,15 @@ def test_repeated_rows_vouch_for_each_other_and_null_ids_stay(spark):
     assert score_corpus(docs.limit(0)).collect() == []
 
 
+def test_a_repeated_row_counts_like_copies_under_ids_of_their_own(spark):
+    rows = [*enumerate(TEXTS), *[(7, TEXTS[7])] * 25_000, *[(None, TEXTS[3])] * 3]
+    repeated = score_corpus(table(spark, DOCUMENTS, rows), block_bytes=2_000).collect()
+    numbered = score_corpus(documents(spark, [text for _, text in rows])).collect()
+    assert Counter(row.doc_id for row in repeated) == Counter(doc_id for doc_id, _ in rows)
+    expected = sorted(row.log10_score for row in numbered)
+    assert sorted(row.log10_score for row in repeated) == pytest.approx(expected)
+
+
 @given(st.lists(st.lists(st.integers(0, 2**63 - 1), min_size=1).map(sorted), min_size=1))
 def test_packed_runs_come_back_whole(runs):
     keys, bounds = np.array(sum(runs, []), np.int64), bounds_of([len(run) for run in runs])
