@@ -29,6 +29,7 @@ DATE_LAYOUTS = (
     *("MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy"),
     *("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy"),
 )
+HEX = "[0-9A-Fa-f]"
 MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 # What announces a credential, and stays readable.
 CREDENTIAL_LEAD = (
@@ -127,6 +128,28 @@ def _ip_address(value: Column, secret: Column) -> Column:
     return F.when(valid, F.array_join(written, "."))
 
 
+def _ipv6_address(value: Column, secret: Column) -> Column:
+    """The first group and all leading zeros stay, so an address has one pseudonym in any layout."""
+    significant, lead = "[1-9A-Fa-f][0-9A-Fa-f]*", F.left(value, F.lit(4))
+    rest = F.substr(value, F.lit(5))
+
+    def least(group: Column) -> Column:
+        return F.lit([0x1, 0x10, 0x100, 0x1000])[F.length(group) - 1]
+
+    groups = F.regexp_extract_all(rest, F.lit(significant), 0)
+    old = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int") - least(group))
+    radices = F.transform(groups, lambda group: 15 * least(group))
+    new = let(radices, lambda bound: permuted(old, bound, secret))
+
+    def written(group: Column, number: Column) -> Column:
+        capitals = F.hex(number + least(group))
+        return F.when(value.rlike("[A-F]"), capitals).otherwise(F.lower(capitals))
+
+    pieces = F.zip_with(F.split(rest, significant), F.zip_with(groups, new, written), _joined)
+    n_groups, n_gaps = F.size(F.split(value, ":+")), F.regexp_count(value, F.lit("::"))
+    return F.when(n_gaps == (n_groups < 8).cast("int"), F.concat(lead, F.array_join(pieces, "")))
+
+
 def _date(value: Column, secret: Column) -> Column:
     """A day has the same pseudonym in every layout."""
     eras, era_days = DAY_RADICES
@@ -206,6 +229,12 @@ KINDS = {
     "ip_address": Kind(
         _whole_number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", ".") + WORD_END, _ip_address
     ),
+    # Global, unique local and link-local addresses, which are those that name a device.
+    "ipv6_address": Kind(
+        f"(?=[23Ff])(?<!{HEX}{{4}}:)(?=[A-Fa-f:]{{0,38}}[0-9])(?:[23]{HEX}|[Ff][C-Ec-e]){HEX}{{2}}"
+        rf"(?:::?{HEX}{{1,4}}+){{1,7}}+(?!::?{HEX}|\.[0-9]){WORD_END}",
+        _ipv6_address,
+    ),
     "date": Kind(
         _whole_number(
             "[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"

@@ -115,6 +115,22 @@ def test_a_value_is_found_whatever_stands_beside_it(spark, pseudonyms):
     assert values(pseudonymize(docs, "k"), "text") == expected
 
 
+def test_an_ipv6_address_has_one_valid_pseudonym_in_every_layout(spark):
+    firsts = ("2001:db8::1", "2001:db8:85a3:8d3:1319:8a2e:370:7348", "fe80::a", "fd12:3456::1:fff")
+    addresses = [ipaddress.ip_address(first) + step for first in firsts for step in range(20)]
+    texts = [f"at {one}, [{one.exploded}]:443 or {one.exploded.upper()}." for one in addresses]
+    found = set()
+    for text, new in zip(texts, values(pseudonymize(documents(spark, texts), "k"), "text")):
+        assert re.sub(r"\w", "0", new) == re.sub(r"\w", "0", text)
+        layouts = re.fullmatch(r"at (.+), \[(.+)]:443 or (.+)\.", new).groups()
+        (address,) = set(map(ipaddress.ip_address, layouts))
+        found.add(address)
+    assert len(found) == len(addresses) and not found & set(addresses[20:40])
+
+    others = "2001:12:30 12:30:45 2001::1::2 2001:1:2:3:4:5:6:7:8 2001::12345 feed::add std::f 1"
+    assert values(pseudonymize(documents(spark, [others]), "k"), "text") == [others]
+
+
 def test_different_days_stay_different(spark):
     days = [date(2099, 12, 31) - timedelta(days=n) for n in range(0, 73_049, 92)]
     docs = documents(spark, [" ".join(f"{day}T10:00" for day in days)])
