@@ -4,6 +4,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
@@ -26,8 +27,8 @@ from callhouse.llm.texts import (
 STANDARD_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Words whose ids a task remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a Python worker remembers, at about 150 bytes each.
+REMEMBERED_WORDS = 300_000
 # New words that go to the tokenizer in one call, and in one text.
 WORDS_PER_CALL, WORDS_PER_TEXT = 5_000, 50
 # The first bytes, in UTF-8, of all white-space characters.
@@ -50,11 +51,12 @@ def token_pieces(
     description = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(description.value)
-        for rows in row_chunks(batches, 2 * 2**20):
+        encoder = _encoder(description.value)
+        for rows in row_chunks(batches):
             ids, bounds = encoder.encode(rows["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     prefer_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -63,6 +65,12 @@ def token_pieces(
     )
 
 
+@lru_cache(maxsize=1)
+def _encoder(description: str) -> "WordwiseEncoder":
+    """Shared by a worker's tasks, since a discarded tokenizer leaves some megabytes behind."""
+    return WordwiseEncoder(description)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)
