@@ -59,8 +59,11 @@ def clean_agent_name(name: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Number of non-empty pieces between spaces."""
-    return F.array_size(F.array_remove(F.split(text, " "), ""))
+    """Number of non-empty pieces between spaces. Single-spaced text isn't cut up for this."""
+    trimmed = F.trim(text)
+    gaps = F.octet_length(trimmed) - F.octet_length(F.replace(text, F.lit(" ")))
+    pieces = F.array_size(F.array_remove(F.split(text, " "), ""))
+    return F.when((trimmed != "") & ~text.contains("  "), gaps + 1).otherwise(pieces)
 
 
 def seconds_by_words(words: Column) -> Column:

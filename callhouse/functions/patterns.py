@@ -34,6 +34,13 @@ def any_phrase(patterns: Sequence[str]) -> str:
     return f"(?d){_guard(_openings(choice))}(?:{choice.replace(' ', f'{WHITE_SPACE}+')})"
 
 
+def any_phrase_in_re2(patterns: Sequence[str]) -> str:
+    """`any_phrase` for Arrow's matcher, which reads a text once and needs no look-ahead."""
+    white_space = re.sub(r"\\u(....)", r"\\x{\1}", WHITE_SPACE)
+    choice = re.sub(r"\((?!\?)", "(?:", "|".join(patterns))
+    return choice.replace(" ", f"{white_space}+")
+
+
 def opening_of(pattern: str) -> str | None:
     """The `yes` of an open-ended pattern like `yes.*book`; None for any other."""
     found = _OPEN_ENDED.fullmatch(pattern)

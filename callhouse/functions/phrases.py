@@ -18,8 +18,11 @@ def as_scored(transcript: Column, rules: Rules) -> Column:
     """The transcript in the form that the rules are matched against; null reads as silence."""
     transcript = F.coalesce(transcript, F.lit(""))
     if rules.straighten_apostrophes:
+        straightened = transcript
         for curly in "‘’":
-            transcript = F.replace(transcript, F.lit(curly), F.lit("'"))
+            straightened = F.replace(straightened, F.lit(curly), F.lit("'"))
+        is_ascii = F.octet_length(transcript) == F.length(transcript)
+        transcript = F.when(is_ascii, transcript).otherwise(straightened)
     return F.lower(transcript)
 
 

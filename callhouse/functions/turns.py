@@ -14,6 +14,12 @@ def tagged_turns(transcript: Column) -> Column:
     return F.filter(pieces, lambda piece: ~piece.rlike(rf"\A(?:{_TAG})? *\z"))
 
 
+def turn_count(transcript: Column) -> Column:
+    """The number of `tagged_turns`, without cutting them out. Tags are looked for at colons."""
+    with_speech = rf":(?<= {_TAG})(?! *+(?:\z|(?<= ){_TAG}))"
+    return F.regexp_count(F.concat(F.lit(f" {SPEAKERS[0]}: "), transcript), F.lit(with_speech))
+
+
 def speaker(tagged_turn: Column) -> Column:
     """`agent` or `customer`; `unknown` for text before the first tag."""
     tag = F.lower(F.substring_index(tagged_turn, ":", 1))

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from callhouse.functions.cleaning import word_count
 from callhouse.functions.clock import day_of
 from callhouse.functions.sentiment import LABELS
-from callhouse.functions.turns import SPEAKERS, speech_of, tagged_turns, untagged_opening
-from callhouse.functions.words import tokens
+from callhouse.functions.turns import speech_of, turn_count, untagged_opening
+from callhouse.learning.terms import term_vector
 from callhouse.operators.frames import computed_once
 from callhouse.operators.scoring import with_scored_text, with_sentiment
 from callhouse.rules import Rules
@@ -117,24 +116,8 @@ class _WordClassifier(TranscriptModel):
         return LogisticRegression(regParam=0.01, standardization=False, maxIter=20)
 
     def with_features(self, calls: DataFrame) -> DataFrame:
-        text, gap = F.col("scored_text"), _FEATURE_RULES.negation_reach
-        texts = computed_once(
-            with_scored_text(calls, _FEATURE_RULES),
-            unknown=untagged_opening(text),
-            **{who: speech_of(text, who, gap) for who in SPEAKERS},
-        )
-        hashing = HashingTF(
-            inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-        )
-        return hashing.transform(self.with_terms(texts))
-
-    def with_terms(self, texts: DataFrame) -> DataFrame:
-        """Add the `terms` whose presence makes up the features."""
-
-        def words_of(who: str) -> Column:
-            return F.transform(tokens(F.col(who)), lambda word: F.concat(F.lit(f"{who}:"), word))
-
-        return texts.withColumn("terms", F.concat(*map(words_of, ("unknown", *SPEAKERS))))
+        features = term_vector(F.col("scored_text"), HASHED_FEATURES)
+        return with_scored_text(calls, _FEATURE_RULES).withColumn("features", features)
 
 
 class ConversionClassifier(_WordClassifier):
@@ -163,11 +146,15 @@ class SentimentClassifier(_WordClassifier):
     def target(self, label: Column) -> Column:
         return (F.array_position(F.lit(list(LABELS)), label) - 1).cast("double")
 
-    def with_terms(self, texts: DataFrame) -> DataFrame:
+    def with_features(self, calls: DataFrame) -> DataFrame:
+        text, gap = F.col("whole_text"), _FEATURE_RULES.negation_reach
+        not_the_agent = computed_once(
+            with_scored_text(calls, _FEATURE_RULES).withColumnRenamed("scored_text", "whole_text"),
+            scored_text=F.concat_ws(" ", untagged_opening(text), speech_of(text, "customer", gap)),
+        )
         verdict = F.concat(F.lit("keywords say "), "sentiment_score")
-        not_the_agent = texts.withColumn("scored_text", F.concat_ws(" ", "unknown", "customer"))
-        ruled = super().with_terms(with_sentiment(not_the_agent, _FEATURE_RULES))
-        return ruled.withColumn("terms", F.array_append("terms", verdict))
+        features = term_vector(text, HASHED_FEATURES, verdict)
+        return with_sentiment(not_the_agent, _FEATURE_RULES).withColumn("features", features)
 
     def score_of_prediction(self) -> Column:
         return F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
@@ -191,7 +178,7 @@ class TalkTimeModel(TranscriptModel):
     def with_features(self, calls: DataFrame) -> DataFrame:
         text = F.col("transcript_text")
         holds = F.regexp_count(text, F.lit(r"\[(?i:on +hold)\]"))
-        sizes = F.array(word_count(text), F.size(tagged_turns(text)), holds)
+        sizes = F.array(word_count(text), turn_count(text), holds)
         return calls.withColumn("features", array_to_vector(sizes.cast("array<double>")))
 
     def estimator(self) -> Estimator:

@@ -88,10 +88,14 @@ def first_of_new_keys(
     new = checkpointed(without_keys_of(firsts, stored, [key], batch_rows))
     if not (count := new.count()):
         return None
-    placed = batch.withColumn("_place", place)
+    # The order columns travel inside `_place`. Single and repeated keys then need the same columns
+    # of the batch, and share one scan and shuffle of it.
+    folded = {name: F.col("_place")[name] for name in order if name != key}
+    placed = batch.withColumn("_place", place).drop(*folded)
     winners = placed.join(broadcast_if_small(new, count), [key, "_place"])
-    repeated = first_per_key(winners.where("_rows > 1"), [key], order)
-    return winners.where("_rows = 1").unionByName(repeated).select(*batch.columns)
+    repeated = first_per_key(winners.where("_rows > 1"), [key], ["_place"])
+    one_each = winners.where("_rows = 1").unionByName(repeated)
+    return one_each.withColumns(folded).select(*batch.columns)
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

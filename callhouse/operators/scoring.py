@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callhouse import schemas
-from callhouse.functions import phrases, sentiment, turns
+from callhouse.functions import batches, phrases, sentiment, turns
 from callhouse.operators.frames import computed_once
 from callhouse.rules import STANDARD_RULES, Rules
 
@@ -94,6 +94,23 @@ def with_sentiment_label(calls: DataFrame, name: str, rules: Rules = STANDARD_RU
     return with_sentiment(calls, rules).select(*calls.columns, F.col("sentiment_score").alias(name))
 
 
+def with_verdicts(calls: DataFrame) -> DataFrame:
+    """Add only the standard rules' `is_conversion` and `sentiment_score`.
+
+    Neither depends on where in a call something is said. One pass over Arrow batches of the whole
+    transcripts therefore first sets aside what no rule can match, which changes no verdict.
+    """
+    text = F.col("scored_text")
+    excerpts = with_scored_text(calls).select(
+        *calls.columns,
+        batches.phrase_excerpt(text, STANDARD_RULES.conversion_patterns).alias("_phrase"),
+        batches.keyword_excerpt(text, STANDARD_RULES).alias("_keywords"),
+    )
+    converted = with_conversion(excerpts.withColumn("scored_text", F.col("_phrase")))
+    ruled = with_sentiment(converted.withColumn("scored_text", F.col("_keywords")))
+    return ruled.select(*calls.columns, "is_conversion", "sentiment_score")
+
+
 def with_customer_speech(calls: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Narrow `scored_text` to the customer's words, which are also added as `customer_turns`.
 

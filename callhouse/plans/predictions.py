@@ -11,6 +11,7 @@ from callhouse.operators import scoring
 from callhouse.operators.backlog import waiting_among_many
 from callhouse.plans.steps import in_parallel
 from callhouse.storage.folders import Folder
+from callhouse.storage.scans import spread_evenly
 from callhouse.storage.table import Table
 
 # The last model's score has the name of a column that the others use while they work.
@@ -44,9 +45,10 @@ def store_predictions(calls: DataFrame, folder: str, predictions: Table) -> int:
     scored = calls.select("call_id", "transcript_text")
     if predictions.folders:
         scored = waiting_among_many(scored, predictions.read())
+    scored = spread_evenly(scored, "call_id")
     for name, model in MODELS.items():
         scored = model.score(scored, f"{saved.uri}/{name}")
-    ruled = scoring.with_sentiment(scoring.with_conversion(scored)).withColumnsRenamed(
+    ruled = scoring.with_verdicts(scored).withColumnsRenamed(
         {
             "predicted": "predicted_sentiment",
             "is_conversion": "rule_conversion",

@@ -14,6 +14,9 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 TASK_BYTES = 128 * 2**10
 # An input that Spark gives this many tasks is never shuffled for parallelism.
 ENOUGH_TASKS = 64
+# Fewest and most calls that `spread_evenly` aims to give a task.
+LEAST_TASK_ROWS = 500
+MOST_TASK_ROWS = 50_000
 
 
 def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -28,3 +31,14 @@ def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     scan_tasks = sum(ceil(size / SMALLEST_SPLIT_BYTES) for size in sizes)
     tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // TASK_BYTES)
     return rows.repartition(tasks) if scan_tasks < min(ENOUGH_TASKS, tasks * 0.75) else rows
+
+
+def spread_evenly(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out rows to equal tasks of bounded size, as many for every core.
+
+    This is for work that costs far more than a shuffle. A scan can't split a row group, so it would
+    leave most cores waiting for the largest files.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * ceil(count / (cores * MOST_TASK_ROWS)), count // LEAST_TASK_ROWS)
+    return rows.repartition(max(tasks, 1), unique_key)
