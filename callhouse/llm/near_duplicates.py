@@ -121,10 +121,10 @@ def _parts(similarity: Similarity, among: Column | None = None) -> Column:
 
 def _linked_nodes(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `root` for every node that is connected to a lesser one."""
-    count = members.count()
+    count, in_crowd = members.count(), F.col("parts") > 1
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty("text").alias("text"))
-    wanted = broadcast_if_small(members.select("node"), count)
-    texts = stored(texts.join(wanted, "node", "left_semi"), "texts")
+    wanted = members.groupBy("node").agg(F.bool_or(in_crowd).alias("in_crowd"))
+    texts = stored(texts.join(broadcast_if_small(wanted, count), "node"), "texts")
     # Tiles are sized by their nodes, so a repeated row may bring its text only once.
     texts = merge_repeats(texts, "node").drop("copies")
 
@@ -133,9 +133,11 @@ def _linked_nodes(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     dealt = members.withColumn("deal", deals).withColumn("tile", tile)
     roots = connected_components(_verified_links(dealt, texts, similarity), count)
 
-    crowded = members.where(F.col("parts") > 1)
+    crowded = members.where(in_crowd)
     if crowded.isEmpty():
         return roots
+    # Both joins below shuffle their texts, and neither has a use for those outside the crowds.
+    texts = texts.where("in_crowd")
     labelled = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unsettled = stored(_unsettled(labelled, texts, similarity), "unsettled")
     more = _verified_links(_tiles_between_classes(unsettled, similarity), texts, similarity)
@@ -197,6 +199,7 @@ def _verified_links(tiled: DataFrame, texts: DataFrame, similarity: Similarity)
         return pa.table({"node": nodes.take(linked), "root": nodes.take(least[linked])})
 
     id_type = texts.schema["node"].dataType.simpleString()
+    texts = texts.select("node", "text")
     rows = tiled.select("leader", "tile", "node").join(texts.hint("merge"), "node")
     return rows.groupBy("leader", "tile").applyInArrow(verify, f"node {id_type}, root {id_type}")
 

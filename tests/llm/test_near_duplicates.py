@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from callhouse.llm import near_duplicates
 from callhouse.llm.bag_minhash import Bags, shingle_bags, signatures
 from callhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from callhouse.operators import keys
@@ -85,6 +87,26 @@ def test_one_of_a_large_group_stays_when_nothing_may_be_broadcast(spark, monkeyp
     assert values(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 1, 301]
 
 
+@pytest.mark.parametrize("broadcast_keys", [keys.BROADCAST_KEYS, 0])
+def test_only_the_texts_of_crowds_are_compared_again(spark, monkeypatch, broadcast_keys):
+    bound = Mock(wraps=near_duplicates._unsettled)
+    verify = Mock(wraps=near_duplicates._verified_links)
+    monkeypatch.setattr(near_duplicates, "_unsettled", bound)
+    monkeypatch.setattr(near_duplicates, "_verified_links", verify)
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", broadcast_keys)
+    crowd = [f"{prose(90, 9)} {n}" for n in range(20)]
+    pairs = [f"{prose(90, 20 + n // 2)} {n}" for n in range(10)]
+    odd = [(3, crowd[3]), (21, pairs[1]), (30, None), (31, ""), (None, crowd[0])]
+    docs = table(spark, DOCUMENTS, [*enumerate(crowd + pairs), *odd])
+
+    classes = near_duplicate_classes(docs, Similarity(tile_nodes=6))
+    expected = [*enumerate(plain_classes(crowd + pairs)), (3, 0), (21, 20), (30, 30), (31, 30)]
+    assert Counter(map(tuple, classes.collect())) == Counter([*expected, (None, None)])
+    for step in (bound, verify):
+        _, texts, _ = step.call_args.args
+        assert values(texts, "node") == list(range(len(crowd)))
+
+
 def test_a_row_that_is_repeated_very_often_is_verified_once(spark):
     # A tile of all these rows would need a matrix of 320 GB.
     rows = [*[(1, prose(30, 9))] * 200_000, (2, prose(30, 9) + " more"), (3, prose(30, 10))]
