export_replay_load: store uncontested calls in one scan, without a join

Symptom: Restoring 300,000 exported calls read 1,800,000 rows and shuffled 260 MB, though no call was repeated or already stored.
Evidence: The staged documents were joined back to the list of all winning ids, and were scanned and shuffled whole twice for it: once for single calls and once for repeated ones (105 and 104 MB).
Fix: When few ids are stored or repeated, only those are looked up and all other calls go straight to the table. Where the join is still needed, both kinds of call share one scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 653 -> 532 s, shuffle 2.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 2646 -> 1855 s, shuffle 15.72 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 29.31 -> 24.32 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 247 -> 419 MB; with hot keys, at 1 GB of input CPU 719 -> 591 s, shuffle 2.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 319 -> 176 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callhouse.storage.scratch import checkpointed
@@ -64,15 +64,22 @@ def with_keys_of(
 def without_keys_of(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:
-    """The rows of a batch whose key isn't stored.
+    """The rows of a batch whose key isn't stored."""
+    return batch.join(_stored_keys(batch, stored, keys, batch_rows), list(keys), "left_anti")
 
-    An anti join can't broadcast its left side, so even a tiny batch would shuffle every stored
+
+def _stored_keys(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], batch_rows: int | None
+) -> DataFrame:
+    """The stored keys, as the right side of an anti or outer join with the batch.
+
+    Such a join can't broadcast its left side, so even a tiny batch would shuffle every stored
     key. For a small batch the stored keys are only scanned, for those that the batch has too.
     """
     known = stored.select(*keys)
     if is_small(batch_rows):
         known = F.broadcast(with_keys_of(known, batch, keys, batch_rows).distinct())
-    return batch.join(known, list(keys), "left_anti")
+    return known
 
 
 def first_of_new_keys(
@@ -81,20 +88,35 @@ def first_of_new_keys(
     """For each key that isn't stored, the batch's first row by `order`; None if there is none.
 
     Winners are picked on the key and order columns alone, so a batch without news moves no wide
-    row. Otherwise they are fetched by a join, and only those of repeated keys are reduced again.
+    row. If few keys are contested, that is stored or repeated, the rows of all others pass without
+    a shuffle; else they are fetched by a join. Only the winners of repeated keys are reduced again.
     """
     place = F.struct(*order)
     firsts = batch.groupBy(key).agg(F.min(place).alias("_place"), F.count("*").alias("_rows"))
-    new = checkpointed(without_keys_of(firsts, stored, [key], batch_rows))
-    if not (count := new.count()):
+    known = _stored_keys(firsts, stored, [key], batch_rows).withColumn("_stored", F.lit(True))
+    is_new = F.col("_stored").isNull()
+    is_contested = ~is_new | (F.col("_rows") > 1)
+    seen = Observation()
+    counts = F.count_if(is_new).alias("new"), F.count_if(is_contested).alias("contested")
+    firsts = checkpointed(firsts.join(known, key, "left").observe(seen, *counts))
+    new, contested = seen.get["new"], seen.get["contested"]
+    if not new:
         return None
     # The order columns travel inside `_place`. Single and repeated keys then need the same columns
-    # of the batch, and share one scan and shuffle of it.
+    # of the batch, and share one scan and shuffle of it if there must be a shuffle.
     folded = {name: F.col("_place")[name] for name in order if name != key}
-    placed = batch.withColumn("_place", place).drop(*folded)
-    winners = placed.join(broadcast_if_small(new, count), [key, "_place"])
-    repeated = first_per_key(winners.where("_rows > 1"), [key], ["_place"])
-    one_each = winners.where("_rows = 1").unionByName(repeated)
+    placed = batch.where(F.col(key).isNotNull()).withColumn("_place", place).drop(*folded)
+
+    def winners(among: DataFrame, at_most: int) -> DataFrame:
+        wanted = among.where(is_new).select(key, "_place")
+        return placed.join(broadcast_if_small(wanted, at_most), [key, "_place"])
+
+    if contested < new and is_small(contested):
+        single = without_keys_of(placed, F.broadcast(firsts.where(is_contested)), [key])
+    else:
+        single = winners(firsts.where(~is_contested), new)
+    repeated = winners(firsts.where(is_contested), min(new, contested))
+    one_each = single.unionByName(first_per_key(repeated, [key], ["_place"]))
     return one_each.withColumns(folded).select(*batch.columns)
 
 

@@ -69,8 +69,13 @@ def load_documents(documents: DataFrame, warehouse: Warehouse) -> FileIntake:
 
     Of several documents with one call, that with the least raw id is stored.
     """
+
+    def store(records: DataFrame, count: int) -> int:
+        # Spark would prune the unused time for single calls only, and scan again for repeated ones.
+        records = records.drop("received_at")
+        return _store_calls(records, count, warehouse, order=("raw_id", "source_file"))
+
     checked = silver.check_files(documents).withColumn("raw_id", F.col("call_id"))
-    store = partial(_store_calls, warehouse=warehouse, order=("raw_id", "source_file"))
     return _sort_files(checked, warehouse, store, identity=("source_file",))
 
 
