stream_silver_load: count, check and key each batch of records in one pass

Symptom: Streaming 350,000 raw records into silver read 4,207,741 rows in 44 stages.
Evidence: Each micro-batch was scanned six times, transcripts included: for its count, its rejects, its ids, its first deliveries, and twice for the winners.
Fix: One pass counts the records and checkpoints only their keys and the rejects. Quarantine and the choice of winners work from that, so a batch is read three times, or once if it brings no new call.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 730 -> 671 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 2581 -> 2246 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 27.53 -> 19.04 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 714 -> 665 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -83,17 +83,26 @@ def _stored_keys(
 
 
 def first_of_new_keys(
-    batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str], batch_rows: int | None
+    batch: DataFrame,
+    stored: DataFrame,
+    key: str,
+    order: Sequence[str],
+    batch_rows: int | None,
+    outline: DataFrame | None = None,
 ) -> DataFrame | None:
     """For each key that isn't stored, the batch's first row by `order`; None if there is none.
 
     Winners are picked on the key and order columns alone, so a batch without news moves no wide
     row. If few keys are contested, that is stored or repeated, the rows of all others pass without
     a shuffle; else they are fetched by a join. Only the winners of repeated keys are reduced again.
+
+    A caller who has those columns of the batch's rows at hand passes them as `outline`. The batch
+    is then read only for its winners.
     """
+    outline = batch if outline is None else outline
     place = F.struct(*order)
-    firsts = batch.groupBy(key).agg(F.min(place).alias("_place"), F.count("*").alias("_rows"))
-    known = _stored_keys(firsts, stored, [key], batch_rows).withColumn("_stored", F.lit(True))
+    firsts = outline.groupBy(key).agg(F.min(place).alias("_place"), F.count("*").alias("_rows"))
+    known = _stored_keys(outline, stored, [key], batch_rows).withColumn("_stored", F.lit(True))
     is_new = F.col("_stored").isNull()
     is_contested = ~is_new | (F.col("_rows") > 1)
     seen = Observation()

@@ -11,7 +11,7 @@ from callhouse.operators import bronze, silver
 from callhouse.operators.keys import first_of_new_keys
 from callhouse.plans.steps import append_new, in_parallel, stamped
 from callhouse.sources.call_files import PREFIX, Source, files_of, listed
-from callhouse.storage.scratch import cached, staged
+from callhouse.storage.scratch import cached, checkpointed, staged
 from callhouse.storage.warehouse import (
     BRONZE,
     FILE_QUARANTINE,
@@ -82,12 +82,23 @@ def load_documents(documents: DataFrame, warehouse: Warehouse) -> FileIntake:
 def load_records(
     records: DataFrame, warehouse: Warehouse, order: Sequence[str] = silver.LISTING_ORDER
 ) -> RecordIntake:
-    """Add the calls in raw records to silver. Of several records of one call, `order` picks."""
-    count = records.count()
+    """Add the calls in raw records to silver. Of several records of one call, `order` picks.
+
+    One pass counts the records, sets the rejects aside and notes the keys that pick the winners.
+    Spark can't prune the columns of a micro-batch, so every pass over one reads its transcripts.
+    """
+    reject = F.when(silver.reject_reason().isNotNull(), F.struct("*")).alias("reject")
+    key_columns = [name for name in records.columns if name in ("call_id", *order)]
+    seen = Observation()
+    checked = silver.with_clean_id(records.select(*key_columns, reject))
+    checked = checkpointed(checked.observe(seen, F.count("*").alias("records")))
+    count = seen.get["records"]
+    rejects = checked.where(F.col("reject").isNotNull()).select("reject.*")
+    outline = checked.where(F.col("reject").isNull()).select(*key_columns)
     rejected, inserted = in_parallel(
         warehouse.spark,
-        lambda: quarantine_records(records, warehouse),
-        lambda: _store_calls(silver.valid_records(records), count, warehouse, order),
+        lambda: quarantine_records(rejects, warehouse),
+        lambda: _store_calls(silver.valid_records(records), count, warehouse, order, outline),
     )
     return RecordIntake(count, rejected, inserted)
 
@@ -116,12 +127,21 @@ def quarantine_records(records: DataFrame, warehouse: Warehouse) -> dict[str, in
     return by_reason
 
 
-def _store_calls(records: DataFrame, count: int, warehouse: Warehouse, order: Sequence[str]) -> int:
-    """Insert the first of the `count` valid records of each new call; only those are cleaned."""
+def _store_calls(
+    records: DataFrame,
+    count: int,
+    warehouse: Warehouse,
+    order: Sequence[str],
+    outline: DataFrame | None = None,
+) -> int:
+    """Insert the first of the `count` valid records of each new call; only those are cleaned.
+
+    `outline` has their cleaned ids and `order` columns, if those have been read already.
+    """
     if count == 0:
         return 0
-    table = warehouse.table(SILVER)
-    new = first_of_new_keys(silver.with_clean_id(records), table.read(), "call_id", order, count)
+    table, records = warehouse.table(SILVER), silver.with_clean_id(records)
+    new = first_of_new_keys(records, table.read(), "call_id", order, count, outline)
     if new is None:
         return 0
     return table.append(stamped(silver.with_clean_values(new), "created_at", "updated_at"))

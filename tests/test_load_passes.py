@@ -6,10 +6,10 @@ import pytest
 
 from callhouse import schemas
 from callhouse.operators import keys, silver
-from callhouse.plans import exports
-from callhouse.storage.table import Table
-from callhouse.storage.warehouse import BRONZE, SILVER
-from tests.support import assert_same_rows, at, call, frame, plan_of, record
+from callhouse.plans import exports, intake
+from callhouse.storage.table import Table, no_rows
+from callhouse.storage.warehouse import BRONZE, RECORD_QUARANTINE, SILVER
+from tests.support import assert_same_rows, at, call, frame, plan_of, record, tuples
 
 
 @pytest.fixture
@@ -73,3 +73,49 @@ def test_every_route_picks_the_same_winners(
     stored = frame(spark, SILVER, map(call, [None, *"STUVVW"]))
     new = keys.first_of_new_keys(batch, stored, "call_id", silver.ARRIVAL_ORDER, batch.count())
     assert_same_rows(new, frame(spark, BRONZE, winners))
+
+
+def test_records_are_checked_in_one_pass_and_read_again_only_for_new_calls(spark, warehouse):
+    rows = [*map(record, "ABCC"), record(None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    # As with a micro-batch, Spark can push neither filters nor a choice of columns into this.
+    records = frame(spark, BRONZE, rows).mapInArrow(counted, schemas.RAW_RECORDS)
+    for inserted, passes in [(3, 3), (0, 1)]:
+        reads.value = 0
+        taken = intake.load_records(records, warehouse, silver.ARRIVAL_ORDER)
+        assert taken == intake.RecordIntake(5, {"missing_call_id": 1}, inserted)
+        assert reads.value == passes * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_keys", [keys.BROADCAST_KEYS, 0])
+def test_rejects_stay_whole_and_never_beat_a_valid_record(
+    spark, warehouse, like_a_cluster, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", broadcast_keys)
+    # Made-up faults: a missing text, a time that is none, and a record of nulls that comes twice.
+    bad = [record("A", received_at=at(hours=-2), transcript_text=None)]
+    bad += [record("B", raw_timestamp="soon"), {}, {}]
+    good = [record(" A", received_at=at(hours=-1)), *map(record, "ACCD")]
+    records = frame(spark, BRONZE, bad + good)
+
+    taken = intake.load_records(records, warehouse, silver.ARRIVAL_ORDER)
+    reasons = {"missing_transcript_text": 1, "bad_timestamp": 1, "missing_call_id": 2}
+    assert taken == intake.RecordIntake(9, reasons, 3)
+    quarantined = warehouse.read(RECORD_QUARANTINE).select(*records.columns)
+    assert_same_rows(quarantined, frame(spark, BRONZE, bad))
+    origins = sorted(tuples(warehouse.read(SILVER).select("call_id", "source_file")))
+    assert origins == [("A", "bronze/ A.json"), ("C", "bronze/C.json"), ("D", "bronze/D.json")]
+
+
+def test_batches_without_a_valid_record_store_nothing(spark, warehouse):
+    for empty in (no_rows(spark, schemas.RAW_RECORDS), frame(spark, BRONZE, [])):
+        assert intake.load_records(empty, warehouse) == intake.RecordIntake(0, {}, 0)
+    taken = intake.load_records(frame(spark, BRONZE, [record(" ")]), warehouse)
+    assert taken == intake.RecordIntake(1, {"empty_call_id": 1}, 0)
+    assert warehouse.table(SILVER).version == 0
