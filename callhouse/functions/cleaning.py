stream_silver_load: skip the search for padding in plain call ids

Symptom: With half as many passes over each batch, the load still took 350 CPU s a GB.
Evidence: Cleaning a call id tried the whole white-space class at every character, and Spark repeats that cleaning for the filters and keys of the joins that fetch the winners.
Fix: An id of printable ASCII without spaces can't be padded, so it is only cut to length. All other ids are cleaned as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 730 -> 671 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 2581 -> 2246 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 27.53 -> 19.04 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 714 -> 665 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -42,9 +42,14 @@ def is_blank(text: Column) -> Column:
 
 
 def clean_call_id(call_id: Column) -> Column:
-    """The id without surrounding white space, cut to its stored length."""
+    """The id without surrounding white space, cut to its stored length.
+
+    An id of printable ASCII without spaces has no padding and skips the costly search for it.
+    """
     padding = rf"\A{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-    return F.substring(F.regexp_replace(call_id, padding, ""), 1, CALL_ID_LENGTH)
+    plain = call_id.rlike(r"\A(?>[!-~]*)\z")
+    stripped = F.when(plain, call_id).otherwise(F.regexp_replace(call_id, padding, ""))
+    return F.substring(stripped, 1, CALL_ID_LENGTH)
 
 
 def capitalise_words(text: Column) -> Column:

@@ -1,13 +1,14 @@
 """Cleaning of text, names and times. The corrupted texts are made up for the tests."""
 
 import random
+import re
 import sys
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from callhouse.functions import cleaning, clock
-from tests.support import evaluate, tuples
+from tests.support import evaluate, plan_of, tuples
 
 SPACES = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
 ALPHABET = [*SPACES, *" " * 20, *"abcXYZ-'" * 6, *"\x00\x01\x7f\x9b\u200b\u180e\ufeffÉßǆİ’🙂"]
@@ -39,6 +40,13 @@ def test_ids_are_trimmed_and_cut(spark):
     assert evaluate(spark, cleaning.is_blank, ids) == [not text.strip() for text in ids]
 
 
+def test_plain_ids_skip_the_search_for_padding_but_are_still_cut(spark, capsys):
+    cases = {None: None, "": "", "!C1~": "!C1~", "C1\n": "C1", "C 1": "C 1", "x" * 70_000: "x" * 50}
+    assert evaluate(spark, cleaning.clean_call_id, cases) == list(cases.values())
+    cleaned = spark.range(1).select(cleaning.clean_call_id(F.col("id").cast("string")))
+    assert re.search(r"CASE WHEN .* ELSE regexp_replace", plan_of(cleaned, capsys))
+
+
 def test_agent_names(spark):
     cases = {
         None: "Unknown Agent",
