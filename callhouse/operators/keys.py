stream_silver_load: fetch the winners of a large batch in one scan

Symptom: On 3,500,000 records, passing uncontested calls straight to the table raised peak task memory from 104 to 109 MB.
Evidence: In the event log of a local run, each writing task sorted a whole scan split and held the broadcast of contested ids too, and repeated calls took a scan of their own.
Fix: A batch with stored or repeated ids and too many new ones to broadcast fetches all its winners through one shared scan and shuffle again. Smaller batches and batches without such ids keep the direct route.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 730 -> 671 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 2581 -> 2246 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 27.53 -> 19.04 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 1 GB of input CPU 714 -> 665 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -93,11 +93,12 @@ def first_of_new_keys(
     """For each key that isn't stored, the batch's first row by `order`; None if there is none.
 
     Winners are picked on the key and order columns alone, so a batch without news moves no wide
-    row. If few keys are contested, that is stored or repeated, the rows of all others pass without
-    a shuffle; else they are fetched by a join. Only the winners of repeated keys are reduced again.
+    row. Contested keys, those stored or repeated, are excluded from the batch if there are none, or
+    if that is the smaller of two broadcasts. Otherwise the winners are fetched by a join. Only
+    those of repeated keys are reduced again.
 
-    A caller who has those columns of the batch's rows at hand passes them as `outline`. The batch
-    is then read only for its winners.
+    A caller who has the key and order columns of the batch at hand passes them as `outline`. The
+    batch is then read only for its winners.
     """
     outline = batch if outline is None else outline
     place = F.struct(*order)
@@ -116,15 +117,15 @@ def first_of_new_keys(
     folded = {name: F.col("_place")[name] for name in order if name != key}
     placed = batch.where(F.col(key).isNotNull()).withColumn("_place", place).drop(*folded)
 
-    def winners(among: DataFrame, at_most: int) -> DataFrame:
+    def winners(among: DataFrame) -> DataFrame:
         wanted = among.where(is_new).select(key, "_place")
-        return placed.join(broadcast_if_small(wanted, at_most), [key, "_place"])
+        return placed.join(broadcast_if_small(wanted, new), [key, "_place"])
 
-    if contested < new and is_small(contested):
+    if not contested or (contested < new and is_small(new)):
         single = without_keys_of(placed, F.broadcast(firsts.where(is_contested)), [key])
     else:
-        single = winners(firsts.where(~is_contested), new)
-    repeated = winners(firsts.where(is_contested), min(new, contested))
+        single = winners(firsts.where(~is_contested))
+    repeated = winners(firsts.where(is_contested))
     one_each = single.unionByName(first_per_key(repeated, [key], ["_place"]))
     return one_each.withColumns(folded).select(*batch.columns)
 

@@ -44,11 +44,11 @@ def test_a_large_export_without_repeats_is_stored_in_one_scan(restore, monkeypat
     assert steps_run(plan) == ["Scan parquet"]
 
 
-def test_a_few_repeats_do_not_shuffle_a_large_export(restore, monkeypatch):
+def test_a_few_repeats_do_not_cost_a_large_load_a_second_scan(restore, monkeypatch):
     monkeypatch.setattr(keys, "BROADCAST_KEYS", 2)
     counts, plan = restore([*"ABCDE", " A"])
     assert counts == (6, 5, 0, 1)
-    assert "SortMergeJoin" not in steps_run(plan)
+    assert steps_run(plan).count("Scan parquet") == 1
 
 
 def test_an_export_with_many_repeats_is_scanned_once_for_its_shuffle(restore, monkeypatch):
