export_replay_load: don't scan for repeated calls when there are none

Symptom: After the previous commit, restoring 300,000 calls read 1,800,000 rows again and shuffled 130 MB.
Evidence: Only 25 MB of that shuffle was read; Spark started the scan for repeated calls before it found their list empty.
Fix: The empty list is broadcast again, so the join is dropped before its scan starts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 653 -> 532 s, shuffle 2.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 2646 -> 1855 s, shuffle 15.72 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 29.31 -> 24.32 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 247 -> 419 MB; with hot keys, at 1 GB of input CPU 719 -> 591 s, shuffle 2.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 319 -> 176 MB.

@@ -119,7 +119,8 @@ def first_of_new_keys(
 
     def winners(among: DataFrame) -> DataFrame:
         wanted = among.where(is_new).select(key, "_place")
-        return placed.join(broadcast_if_small(wanted, new), [key, "_place"])
+        # An empty broadcast lets Spark drop the join before it scans the batch for it.
+        return placed.join(broadcast_if_small(wanted, new if contested else 0), [key, "_place"])
 
     if not contested or (contested < new and is_small(new)):
         single = without_keys_of(placed, F.broadcast(firsts.where(is_contested)), [key])

@@ -42,6 +42,7 @@ def test_a_large_export_without_repeats_is_stored_in_one_scan(restore, monkeypat
     counts, plan = restore("ABCDE")
     assert counts == (5, 5, 0, 0)
     assert steps_run(plan) == ["Scan parquet"]
+    assert "SortMergeJoin" not in plan
 
 
 def test_a_few_repeats_do_not_cost_a_large_load_a_second_scan(restore, monkeypatch):
